@@ -1,6 +1,8 @@
 """Holding Spark results against SQL run by DuckDB over the same files."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(map(tuple, frame.collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -7,10 +7,10 @@ stands for the statement of that name. The library never runs them; the tests co
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+SPEC_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def sql_spec(name: str) -> str:
     """The statement of a name, with all the statements that it uses filled in."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = SPEC_FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{sql_spec(used[1])})", text)
