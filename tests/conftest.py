@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler or large buffers pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("waxtally-tests", "local[*]", settings)

@@ -5,7 +5,7 @@ ids lead nowhere, names repeat or differ only in case, and documents and pages a
 """
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.building import at, document, item, page
 
@@ -36,6 +36,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def _quarter_hour(number: int) -> datetime:
+    return at("2025-12-31 23:00") + timedelta(minutes=15 * number)
+
+
 def _flags(draw) -> list:
     return draw.choices([True, True, False, None], k=2)
 
@@ -89,7 +93,7 @@ def _polls(draw) -> list[tuple]:
         bodies.append(document(*events, None, start_date=start, end_date=start + draw.choice([0, 600, 600, 1500])))
     bodies += [bodies[-1], bodies[-2], bodies[-3][:-1]]
     draw.shuffle(bodies)
-    times = (at("2025-12-31 23:00") + timedelta(minutes=15 * draw.randrange(12)) for _ in bodies)
+    times = (_quarter_hour(draw.randrange(12)) for _ in bodies)
     return [(poll_id, *poll) for poll_id, poll in enumerate(zip(times, bodies, strict=True), start=1)]
 
 
@@ -98,12 +102,13 @@ def _pages(draw) -> list[tuple]:
     comments = ["album id 007", "track id 1", "track id 2 of\nalbum id 3", "Album id 4"]
     fetches = []
     for _ in range(50):
-        html = page(*draw.choices(TAGS, k=draw.randrange(5)), released=draw.choice(dates), comment=draw.choice(comments))
+        tags = draw.choices(TAGS, k=draw.randrange(5))
+        html = page(*tags, released=draw.choice(dates), comment=draw.choice(comments))
         shop = draw.choice([0, 0, 0, *range(7)])
         fetches.append((shop, draw.choice([200, 200, 200, 503, None]), draw.choice([html] * 10 + ["", None])))
     fetches += [(0, 200, page(*TAGS)), (7, 404, page("error")), (7, None, None)]
     return [
-        (fetch_id, f"https://shop{shop}.example/x", at("2025-12-31 23:00") + timedelta(minutes=15 * (fetch_id // 4)), *rest)
+        (fetch_id, f"https://shop{shop}.example/x", _quarter_hour(fetch_id // 4), *rest)
         for fetch_id, (shop, *rest) in enumerate(fetches, start=1)
     ]
 

@@ -33,7 +33,8 @@ def test_no_step_improves_the_communities_of_a_tangled_graph(spark):
     for _ in range(60):
         a, b = draw.sample("abcdefghijklmnop", 2)
         weights.update([(a, b), (b, a)])
-    edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], ["node", "neighbour", "weight"])
+    links = [(*ends, weight) for ends, weight in weights.items()]
+    edges = spark.createDataFrame(links, ["node", "neighbour", "weight"])
     found = {row.node: row.community for row in communities(stage(edges), tolerance=0.005).collect()}
     assert by_hand.best_gain(weights, found) <= 0.005
 

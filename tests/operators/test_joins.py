@@ -3,17 +3,17 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup, narrowed, salted_join
+from waxtally.operators.joins import lookup, narrowed
 from waxtally.operators.ranking import top_k
 from waxtally.session import setting
 
 
 @pytest.fixture
 def skewed(spark):
-    """6,000 rows: a third have the key 1, a sixth have none, and the rest are spread evenly."""
+    """240,000 rows: a third have the key 1, a sixth have none, and the rest are spread evenly."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 1).when(number % 6 != 1, number % 500)
-    return spark.range(6000, numPartitions=16).withColumn("key", key)
+    return spark.range(240_000, numPartitions=16).withColumn("key", key)
 
 
 @pytest.fixture
@@ -23,15 +23,18 @@ def labels(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(as_if_large, skewed, labels, how):
-    salted = salted_join(skewed, labels, ["key"], how, rows_per_split=100)
-    assert rows_of(salted) == rows_of(skewed.join(labels, "key", how))
+    salted, plain = lookup(skewed, labels, "key", how), skewed.join(labels, "key", how)
+    assert "_salt" in plan_of(salted)
+    assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
 
 
-def test_hot_keys_are_spread_over_tasks(as_if_large, skewed, labels):
-    joined = salted_join(skewed, labels, ["key"], "left", rows_per_split=100).withColumn("task", F.spark_partition_id())
-    tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
+def test_hot_keys_are_spread_over_tasks_whatever_the_key_types(as_if_large, skewed, labels):
+    joined = lookup(skewed, labels.withColumn("key", F.col("key").cast("int")), "key", "left")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
     assert min(tasks[1], tasks[None]) >= 4
     assert tasks[2] == 1
+    assert joined.where("key = 1 AND label IS NULL").isEmpty()
 
 
 def test_only_a_small_table_is_broadcast(spark, skewed, labels):
@@ -49,12 +52,12 @@ def test_a_large_table_is_narrowed_only_for_a_small_batch(spark, skewed, labels)
 def test_top_k_limits_each_group_before_the_shuffle(skewed):
     best = top_k(skewed, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in plan_of(best)
-    assert rows_of(best.where("key = 1")) == [(5994, 1, 2), (5997, 1, 1)]
+    assert rows_of(best.where("key = 1")) == [(239_994, 1, 2), (239_997, 1, 1)]
 
 
 def test_new_ids_are_unique_nearly_dense_and_independent_of_the_layout(skewed):
-    numbered = rows_of(with_new_ids(skewed, "new_id", ["id"], after=10**12))
-    ids = {row[-1] for row in numbered}
-    assert len(ids) == 6000
-    assert 10**12 < min(ids) and max(ids) < 10**12 + 7000
-    assert rows_of(with_new_ids(skewed.repartition(3), "new_id", ["id"], after=10**12)) == numbered
+    numbered, again = (with_new_ids(rows, "new_id", ["id"], after=10**12) for rows in (skewed, skewed.repartition(3)))
+    distinct, lowest, highest = numbered.agg(F.count_distinct("new_id"), F.min("new_id"), F.max("new_id")).first()
+    assert distinct == 240_000
+    assert 10**12 < lowest < highest < 10**12 + 280_000
+    assert numbered.exceptAll(again).isEmpty()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from waxtally.operators.running import Fold, latest, with_position, with_running
-from waxtally.operators.trailing import contending_windows, growing_windows
 from waxtally.sources.scratch import stage
 
 
@@ -14,7 +13,8 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     draw = random.Random(3)
-    rows = [(draw.choice(["hot", "hot", "a", "b", None]), step, draw.choice([None] * 9 + [step])) for step in range(400)]
+    keys = ["hot", "hot", "a", "b", None]
+    rows = [(draw.choice(keys), step, draw.choice([None] * 9 + [step])) for step in range(400)]
     value = F.col("value")
     folded = with_running(
         stage(spark.createDataFrame(rows, "key string, step int, value bigint")),
@@ -29,56 +29,11 @@ def test_running_values_equal_a_walk_through_each_group(spark, request, large):
     for key, step, _ in rows:
         values = [other for other_key, _, other in rows if other_key == key and other is not None]
         before, after = [v for v in values if v < step], [v for v in values if v > step]
-        expected.append((step, sum(before) if before else None, min(after, default=None), -before[-1] if before else None))
+        total, last = (sum(before), -before[-1]) if before else (None, None)
+        expected.append((step, total, min(after, default=None), last))
     assert rows_of(folded.select("step", "total", "following", "last.value")) == in_order(expected)
 
 
 def test_positions_run_on_across_tasks(spark, as_if_large):
     numbered = with_position(spark.range(1000).repartition(5), ["id"])
     assert sorted(map(tuple, numbered.collect())) == [(number, number + 1) for number in range(1000)]
-
-
-@pytest.fixture(scope="module")
-def counts():
-    """(key, dated, due and seen hour, units) for a period of six hours, with two strong keys and a long tail."""
-    draw = random.Random(5)
-    rows = []
-    for _ in range(400):
-        dated = draw.randrange(-20, 40)
-        due = dated + draw.randrange(2)
-        key = draw.choice([0, 1, draw.randrange(50)])
-        rows.append((key, dated, due, due + draw.choice([0, 0, 0, 1, 5]), draw.randint(1, 3)))
-    return rows
-
-
-def windows_by_hand(counts) -> dict[tuple, tuple]:
-    windows = {}
-    for key, dated, due, seen, units in counts:
-        for hour in range(seen, dated + 7):
-            recent, historic = windows.get((key, hour), (0, 0))
-            windows[key, hour] = (recent + units, historic + units * (due < hour))
-    return windows
-
-
-def as_frame(spark, counts):
-    return spark.createDataFrame(counts, "key int, dated_hour int, due_hour int, seen_hour int, units bigint")
-
-
-def by_key_and_hour(frame) -> dict[tuple, tuple]:
-    return {(row.key, row.hour): (row.recent_units, row.historic_units) for row in frame.collect()}
-
-
-def test_growing_windows_are_all_those_that_the_last_hour_added_to(spark, counts):
-    expected = {place: units for place, units in windows_by_hand(counts).items() if units[0] > units[1]}
-    assert by_key_and_hour(growing_windows(as_frame(spark, counts), "key", [6])) == expected
-
-
-def test_contending_windows_keep_every_leader_and_drop_the_tail(spark, counts):
-    everything = windows_by_hand(counts)
-    kept = by_key_and_hour(contending_windows(as_frame(spark, counts).withColumn("all", F.lit(1)), "all", "key", 6))
-    assert kept.items() <= everything.items()
-    assert len(kept) < len(everything) / 2
-    for (key, hour), units in everything.items():
-        rivals = [other for (_, other_hour), other in everything.items() if other_hour == hour]
-        if any(units[window] == max(rival[window] for rival in rivals) for window in (0, 1)):
-            assert (key, hour) in kept

@@ -36,12 +36,13 @@ def test_centrality_is_near_the_exact_solution(spark, either_dir):
 
     nodes = artist_genre_centrality(spark, either_dir).collect()
     assert {node[:2]: node.total_weight for node in nodes} == totals
-    assert {node[:2]: node.score for node in nodes} == pytest.approx(by_hand.pagerank(weights, "artist", "genre"), rel=1e-3)
+    exact = by_hand.pagerank(weights, "artist", "genre")
+    assert {node[:2]: node.score for node in nodes} == pytest.approx(exact, rel=1e-3)
 
 
 def test_scenes_beat_closest_neighbours_and_no_step_improves_them(spark, either_dir):
-    releases = select(either_dir, "SELECT list(genre_name) FROM release_genres JOIN genres USING (genre_id) GROUP BY release_id")
-    weights = Counter(pair for (genres,) in releases for pair in permutations(genres, 2))
+    releases = "SELECT list(genre_name) FROM release_genres JOIN genres USING (genre_id) GROUP BY release_id"
+    weights = Counter(pair for (genres,) in select(either_dir, releases) for pair in permutations(genres, 2))
     links = defaultdict(list)
     for (genre, other), weight in weights.items():
         links[genre].append((-weight, other))
@@ -59,7 +60,8 @@ def test_scenes_beat_closest_neighbours_and_no_step_improves_them(spark, either_
 def test_frequent_sets_equal_counting_level_by_level(spark, either_dir):
     releases = select(
         either_dir,
-        """SELECT list(genre_name ORDER BY genre_name), (SELECT count(*) FROM sale_facts s WHERE s.release_id = r.release_id)
+        """SELECT list(genre_name ORDER BY genre_name),
+                  (SELECT count(*) FROM sale_facts s WHERE s.release_id = r.release_id)
            FROM releases r JOIN release_genres USING (release_id) JOIN genres USING (genre_id)
            GROUP BY r.release_id""",
     )
@@ -96,7 +98,7 @@ def test_similar_artists_are_nearly_the_best_and_exactly_scored(spark, either_di
 
     found = best = 0
     for name, own in sets.items():
-        truth = sorted((-len(own & genres) / len(own | genres), other) for other, genres in sets.items() if other != name)
+        truth = sorted((-len(own & sets[other]) / len(own | sets[other]), other) for other in sets.keys() - {name})
         assert listed[name] == [entry for entry in truth if entry in listed[name]]
         found -= sum(score for score, _ in listed[name])
         best -= sum(score for score, _ in truth[:5])
@@ -104,7 +106,7 @@ def test_similar_artists_are_nearly_the_best_and_exactly_scored(spark, either_di
 
 
 def test_spellings_are_joined_and_namesakes_kept_apart(spark, tables_of):
-    names = ["Björk Owl", "björk  OWL ", "Björk Owl", "BJÖRK OWL", "Bjork Owl", "Moth", "Various", "🦉", "🎷"]
+    names = ["Björk Owl", "bjo\u0308rk  OWL ", "Björk Owl", "BJÖRK OWL", "Bjork Owl", "Moth", "Various", "🦉", "🎷"]
     titles = [("One", 1), ("Two", 1), ("Three", 2), ("Four", 3), ("Five", 5), ("Tides", 6)]
     folder = tables_of(
         artists=list(enumerate(names, start=1)),
@@ -112,7 +114,8 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark, tables_of):
         release_genres=[(1, 10), (2, 11), (3, 11), (4, 20), (5, 10), (6, 10)],
         feed_polls=[(1, at("2025-12-29"), document(item(), item("Fresh", artist_name="MOTH!")))],
     )
-    assert rows_of(artist_identity_resolution(spark, folder).select("artist_id", "act_id", "act_records", "verdict")) == [
+    records = artist_identity_resolution(spark, folder)
+    assert rows_of(records.select("artist_id", "act_id", "act_records", "verdict")) == [
         (1, 1, 3, "linked"),
         (2, 1, 3, "linked"),
         (3, 3, 1, "separate"),

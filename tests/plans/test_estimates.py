@@ -11,7 +11,8 @@ def assert_close_counts(estimated, exact) -> None:
     """The first three columns are equal, and the others are estimates."""
     estimated, exact = ({row[:3]: row[3:] for row in rows} for rows in (estimated, exact))
     assert estimated.keys() == exact.keys()
-    errors = [(abs(guess - count), count) for key in exact for guess, count in zip(estimated[key], exact[key], strict=True)]
+    pairs = (pair for key in exact for pair in zip(estimated[key], exact[key], strict=True))
+    errors = [(abs(guess - count), count) for guess, count in pairs]
     assert all(error <= max(0.2 * count, 5) for error, count in errors)
     assert sum(error <= max(0.05 * count, 2) for error, count in errors) >= 0.95 * len(errors)
 

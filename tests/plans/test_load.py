@@ -21,7 +21,7 @@ MARKET = {
     "artists": [(3, "Moth"), (9, "Moth")],
     "countries": [(1, "Norland")],
     "genres": [(1, "Folk"), (2, "Hip-Hop")],
-    "releases": [(2, "Tides", RELEASED, 9, "album"), (5, "Tides", RELEASED, 3, "album"), (6, "Tides", RELEASED, 3, "album")],
+    "releases": [(release, "Tides", RELEASED, artist, "album") for release, artist in ((2, 9), (5, 3), (6, 3))],
     "release_genres": [(5, 1)],
     "sale_facts": numbered_sales(("2025-12-01", 5)),
     "place_names": [("Oslo", "city")],

@@ -93,7 +93,7 @@ def test_outages_and_surges_are_flagged_and_little_else(spark, sample_dir):
     assert sum(abs(hour.units - hour.expected_units) for hour in hours) < sum(abs(hour.units - mean) for hour in hours)
 
 
-def test_genre_suggestions_beat_the_most_used_genres_without_the_held_out_links(spark, sample_dir, altered_sample, out_dir):
+def test_genre_suggestions_beat_the_baseline_without_the_held_out_links(spark, sample_dir, altered_sample, out_dir):
     suggested = release_genre_prediction(spark, sample_dir, out_dir=out_dir)
     asked = """SELECT release_id, list(genre_name)
                FROM releases LEFT JOIN release_genres USING (release_id) LEFT JOIN genres USING (genre_id)
@@ -103,8 +103,10 @@ def test_genre_suggestions_beat_the_most_used_genres_without_the_held_out_links(
     assert sorted(row[:2] for row in rows) == [(release, pos) for release in sorted(genres) for pos in (1, 2, 3)]
     assert len({(row.release_id, row.genre_name) for row in rows}) == len(rows)
     for row in rows:
-        assert (row.held_out, row.is_hit) == (genres[row.release_id] != [None], row.genre_name in genres[row.release_id])
-    assert sum(row.is_hit for row in rows) == quality(out_dir)["model_hits"] >= 2 * quality(out_dir)["baseline_hits"] > 0
+        assert row.held_out == (genres[row.release_id] != [None])
+        assert row.is_hit == (row.genre_name in genres[row.release_id])
+    reported = quality(out_dir)
+    assert sum(row.is_hit for row in rows) == reported["model_hits"] >= 2 * reported["baseline_hits"] > 0
 
     scrambled = """SELECT DISTINCT release_id, if(day(release_date) % 5 = 0, 1, genre_id) AS genre_id
                    FROM release_genres JOIN releases USING (release_id)"""

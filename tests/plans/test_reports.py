@@ -28,7 +28,8 @@ def test_a_rerun_replaces_its_date_and_queues_only_new_readers(spark, tables_of,
     revenue = DailyOutput(spark, out_dir, REPORTS).read().where("section = 'revenue' AND pos = 1")
     assert rows_of(revenue.select("report_date", "amount")) == [(FIRST, 1.3), (THIRD, 5.0)]
     queued = DailyOutput(spark, out_dir, OUTBOX).read().select("report_date", "subscriber_email")
-    assert rows_of(queued) == [(FIRST, "early@post.example"), (FIRST, "late@post.example"), (THIRD, "early@post.example")]
+    early, late = (reader[1] for reader in READERS)
+    assert rows_of(queued) == [(FIRST, early), (FIRST, late), (THIRD, early)]
 
 
 def test_the_report_is_for_yesterday_by_default_and_may_be_empty(spark, tables_of, out_dir):
@@ -36,7 +37,8 @@ def test_the_report_is_for_yesterday_by_default_and_may_be_empty(spark, tables_o
     report = run_daily_report(Tables(spark, tables_of()), out_dir).collect()
     assert {row.report_date + timedelta(days=1) for row in report} <= {started, utc_now().date()}
     assert [row.amount for row in report] == [0] * 11
-    assert {row.section for row in report if row.entry_name == "N/A"} == {"genres", "artists", "countries", "album", "track"}
+    blank = {row.section for row in report if row.entry_name == "N/A"}
+    assert blank == {"genres", "artists", "countries", "album", "track"}
 
 
 def test_nothing_is_queued_before_the_report_is_stored(spark, tables_of, out_dir):

@@ -41,7 +41,12 @@ def test_the_audit_counts_and_keeps_rows_that_no_database_would_hold(spark, tabl
     folder = tables_of(
         artists=[(1, "Moth"), (1, "Moth"), (1, "Moth"), (1, "Owl"), (None, None), (None, None)],
         genres=[(10, "Folk"), (9, "Folk"), (2, "folk")],
-        sale_facts=[(1, 1.0, noon, 7, None), (2, 1.0, noon, None, 7), (3, 1.0, just_after, 7, None), (4, None, noon, 7, 7)],
+        sale_facts=[
+            (1, 1.0, noon, 7, None),
+            (2, 1.0, noon, None, 7),
+            (3, 1.0, just_after, 7, None),
+            (4, None, noon, 7, 7),
+        ],
         release_genres=[(1, 2), (1, 2), (2, 1), (None, 2)],
         # Made-up addresses.
         subscribers=[(1, "a@b.c", True, None), (2, "a@b.c", None, None), (3, None, None, None)],

@@ -51,7 +51,13 @@ def test_only_one_complete_object_with_events_is_readable(polls_of, fields):
 def test_a_field_of_the_wrong_type_spoils_nothing_else(polls_of):
     polls = polls_of(document(item("First", amount_paid_usd={"odd": 1}), None, [], item("Second")))
     sold = feed.sold_music(polls, "item_description", "amount_paid_usd")
-    assert rows_of(sold.select("event_pos", "item_description", "amount_paid_usd")) == [(0, "First", None), (3, "Second", 7.0)]
+    prices = sold.select("event_pos", "item_description", "amount_paid_usd")
+    assert rows_of(prices) == [(0, "First", None), (3, "Second", 7.0)]
+
+
+def test_an_event_that_is_no_object_spoils_no_other_event(polls_of):
+    polls = polls_of(GOOD.replace('"events": [', '"events": [5, {"items": ["odd"]}, '))
+    assert rows_of(feed.sold_music(polls, "utc_date").select("event_pos", "utc_date")) == [(2, item()["utc_date"])]
 
 
 def test_polls_land_unchanged(spark, polls_of, out_dir):

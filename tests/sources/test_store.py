@@ -6,8 +6,10 @@ import pytest
 from tests.building import numbered_sales
 from tests.comparing import plan_of, rows_of
 from waxtally.plans import star
+from waxtally.session import run_together
+from waxtally.sources.files import Folder
 from waxtally.sources.schemas import ARTISTS, SALES
-from waxtally.sources.scratch import new_folder, shared_folder
+from waxtally.sources.scratch import new_folder, shared_folder, stage, temporary_stages
 from waxtally.sources.store import Store, open_tables
 from waxtally.sources.tables import Tables
 
@@ -61,6 +63,17 @@ def test_working_folders_lie_in_the_checkpoint_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_stages_of_a_block_are_removed_after_it(spark):
+    def is_there(staged) -> bool:
+        return Folder(spark, staged.inputFiles()[0]).exists()
+
+    outside = stage(spark.range(1))
+    with temporary_stages(spark):
+        inside = [stage(outside), *run_together(spark, lambda: stage(outside))]
+        assert all(map(is_there, inside))
+    assert is_there(outside) and not any(map(is_there, inside))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

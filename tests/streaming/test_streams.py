@@ -47,7 +47,7 @@ def test_the_board_counts_once_across_crashes_and_forgets_old_hours(spark, odd_d
     run_with_crashes(spark, odd_dir, tmp_path, monkeypatch, lambda sales: start_genre_trending(sales, tables, out_dir))
     store = Store(spark, out_dir)
     assert_matches_spec(store.read(BOARD), odd_dir, "stream_genre_trending")
-    assert store.read(GENRE_HOURS).selectExpr("max(dated_hour) - min(dated_hour)").first()[0] < 48
+    assert store.read(GENRE_HOURS).selectExpr("max(next_hour) - min(next_hour)").first()[0] < 48
 
 
 @pytest.mark.parametrize("deliveries", [1, 2])
@@ -63,7 +63,7 @@ def test_late_sales_do_not_reopen_a_decided_hour(spark, tables_of, deliveries):
 
 def test_a_sale_waits_for_its_page_and_a_late_poll_finds_an_old_one(spark, tables_of, tmp_path, out_dir):
     url = "https://moth.example/Tides"
-    polls = [(poll_id, at(time), document(item())) for poll_id, time in enumerate(["2025-12-29 23:50", "2025-12-30 00:05"])]
+    polls = [(0, at("2025-12-29 23:50"), document(item())), (1, at("2025-12-30 00:05"), document(item()))]
     fetches = [(fetch_id, url, at(time), 200, "") for fetch_id, time in enumerate(["2025-12-30 00:05", "2026-01-02"])]
     source = Tables(spark, tables_of(feed_polls=polls, item_pages=fetches))
     poll_inbox, fetch_inbox = (Inbox(spark, str(tmp_path / table.name), table) for table in (FEED_POLLS, ITEM_PAGES))

@@ -37,3 +37,8 @@ def growth_pct(current: Column | str, previous: Column | str) -> Column:
 def change_pct(current: Column | str, previous: Column | str) -> Column:
     """Like `growth_pct`, but 0 where there is nothing to compare with, as reports show it."""
     return or_zero(growth_pct(current, previous))
+
+
+def with_decimals(number: Column | str, decimals: int) -> Column:
+    """A number as text without thousands separators. Unlike '%f', exact halves go to the even digit."""
+    return F.call_function("format_number", column(number), F.lit("0." + "0" * decimals))

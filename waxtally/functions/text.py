@@ -19,7 +19,7 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 
 def none_if_empty(text: Column | str) -> Column:
     """Empty text as null."""
-    return F.nullif(text, F.lit(""))
+    return F.when(column(text) != "", column(text))
 
 
 def or_no_names(names: Column | str) -> Column:

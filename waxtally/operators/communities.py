@@ -1,90 +1,109 @@
 """Communities of a weighted graph, found by raising its modularity step by step.
 
-`edges` holds every link in both directions as `node`, `neighbour` and `weight`. `members` holds each `node`
-with its `strength`, the sum of its weights, and its `community`.
+`edges` holds every link in both directions as `node`, `neighbour` and `weight`. A node's `strength` is the sum of
+its weights, a community's `volume` the sum of its strengths, and a node's `pull` towards a `target` community the
+weight of its links into it.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waxtally.operators.components import connected_components
 from waxtally.operators.joins import lookup
+from waxtally.operators.ranking import first_by
 from waxtally.session import run_together
-from waxtally.sources.scratch import checkpoint, observed, stage
+from waxtally.sources.scratch import checkpoint_measured, stage, stage_measured
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """One grouping with its modularity, and what single steps would add to that."""
+
+    members: DataFrame
+    modularity: float
+    # Each node's best `target` with its `gain`, and the highest such gain.
+    moves: DataFrame
+    move_gain: float
+    # The best pair of `community` and `target` to merge with its `gain`; none if no two are linked.
+    merge: Row | None
+
+    @property
+    def best_gain(self) -> float:
+        return max(self.move_gain, self.merge.gain if self.merge else 0)
 
 
 def communities(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Group the nodes until no move of one node and no merge of two groups gains more than `tolerance`.
+    """Each node's `strength` and `community`, such that no move of a node and no merge gains over `tolerance`.
 
-    Every node starts out with its most heavily linked neighbour. Each pass then makes all promising moves
-    at once. Should they cancel out, only the single best step is taken, so modularity always rises.
+    Every node starts out with its most heavily linked neighbour. Each pass then makes all promising moves at once.
+    Should they cancel out, only the single best step is taken, so modularity rises by over `tolerance` every time.
     """
-    nodes = stage(
-        edges.groupBy("node").agg(
-            F.sum("weight").alias("strength"),
-            F.min(F.struct(-F.col("weight"), "neighbour"))["neighbour"].alias("closest"),
-        )
-    )
+    closest = first_by("neighbour", -F.col("weight")).alias("closest")
+    nodes = stage(edges.groupBy("node").agg(F.sum("weight").alias("strength"), closest))
     groups = connected_components(nodes.select("node", "closest").toDF("a", "b"))
-    grouping = _Grouping(edges, nodes.join(groups, "node").withColumnRenamed("component", "community"))
+    grouping = _rate(edges, nodes.join(groups, "node").withColumnRenamed("component", "community"))
 
-    while max(grouping.best_move, grouping.best_merge) > tolerance:
-        bold = _Grouping(edges, grouping.after_moves()) if grouping.best_move > 0 else grouping
-        if bold.modularity <= grouping.modularity + tolerance:
-            bold = _Grouping(edges, grouping.after_best_step())
-        grouping = bold
-    return grouping.members.select("node", "strength", "community")
+    while grouping.best_gain > tolerance:
+        after_all_moves = _rate(edges, _moved(grouping.members, grouping.moves))
+        if after_all_moves.modularity > grouping.modularity + tolerance:
+            grouping = after_all_moves
+        else:
+            grouping = _rate(edges, _after_best_step(grouping))
+    return grouping.members.drop("volume")
 
 
-class _Grouping:
-    """One grouping with its modularity, and with what each move and each merge would add to that."""
-
-    def __init__(self, edges: DataFrame, members: DataFrame):
-        members = members.select("node", "strength", "community")
-        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-        members, whole = observed(members.join(volumes, "community"), weight=F.sum("strength"))
-        self.members = stage(members)
-        self._total = float(whole.get["weight"] or 1)
-
-        far_ends = self.members.select("node", "community", "volume").toDF("neighbour", "target", "target_volume")
-        pulls = lookup(edges, far_ends, "neighbour").groupBy("node", "target", "target_volume")
-        self._pulls = lookup(pulls.agg(F.sum("weight").alias("pull")), self.members, "node")
-        (self._moves, self.best_move), (self._merge, self.modularity) = run_together(
-            edges.sparkSession, self._rate_moves, self._rate_merges
-        )
-        self.best_merge = self._merge.gain if self._merge else 0
-
-    def after_moves(self, moves: DataFrame | None = None) -> DataFrame:
-        moves = (self._moves if moves is None else moves).where(F.col("gain") > 0).select("node", "target")
-        return self.members.join(moves, "node", "left").withColumn("community", F.coalesce("target", "community"))
-
-    def after_best_step(self) -> DataFrame:
-        if self.best_move >= self.best_merge:
-            return self.after_moves(self._moves.orderBy(F.desc("gain"), "node").limit(1))
-        return self.members.replace(self._merge.community, self._merge.target, "community")
-
-    def _rate_moves(self) -> tuple[DataFrame, float]:
-        """Each node's best other community with the `gain` of going there, and the highest such gain."""
-        at_home = F.col("target") == F.col("community")
-        share = F.col("strength") / self._total
-        appeal = F.struct((F.col("pull") - share * F.col("target_volume")).alias("appeal"), "target")
-        options = self._pulls.groupBy("node", "strength", "volume").agg(
-            F.max(F.when(~at_home, appeal)).alias("best"),
-            F.sum(F.when(at_home, F.col("pull")).otherwise(0)).alias("home_pull"),
-        )
-        staying = F.col("home_pull") - share * (F.col("volume") - F.col("strength"))
-        gain = 2 * (F.col("best.appeal") - staying) / self._total
-        moves, best = observed(options.select("node", "best.target", gain.alias("gain")), gain=F.max("gain"))
-        return checkpoint(moves), best.get["gain"] or 0
-
-    def _rate_merges(self):
-        """The best merge as `gain`, `community` and `target`, if there is any, and the modularity."""
-        inside = F.col("target") == F.col("community")
-        chance = F.col("volume") / self._total * F.col("target_volume")
-        between = self._pulls.groupBy("community", "volume", "target", "target_volume").agg(F.sum("pull").alias("pull"))
-        merge = F.struct((2 * (F.col("pull") - chance) / self._total).alias("gain"), "community", "target")
-        expected = self.members.agg(F.sum(F.col("strength") / self._total * F.col("volume"))).scalar()
-        rated = between.agg(
-            F.max(F.when(~inside, merge)).alias("merge"), F.sum(F.when(inside, F.col("pull")).otherwise(0)).alias("kept")
-        )
-        return rated.select("merge", (F.col("kept") - expected) / self._total).first()
+def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
+    gainful = moves.where(F.col("gain") > 0)
+    return members.join(gainful, "node", "left").withColumn("community", F.coalesce("target", "community"))
+
+
+def _after_best_step(grouping: _Grouping) -> DataFrame:
+    if grouping.move_gain == grouping.best_gain:
+        return _moved(grouping.members, grouping.moves.orderBy(F.desc("gain"), "node").limit(1))
+    return grouping.members.replace(grouping.merge.community, grouping.merge.target, "community")
+
+
+def _rate(edges: DataFrame, members: DataFrame) -> _Grouping:
+    members = members.select("node", "strength", "community")
+    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+    members, whole = stage_measured(members.join(volumes, "community"), weight=F.sum("strength"))
+    total = float(whole["weight"] or 1)
+
+    far_ends = members.select("node", "community", "volume").toDF("neighbour", "target", "target_volume")
+    pulls = (
+        lookup(edges, far_ends, "neighbour")
+        .groupBy("node", "target", "target_volume")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    pulls = lookup(pulls, members, "node").withColumn("at_home", F.col("target") == F.col("community"))
+    (moves, best_move), (merge, modularity) = run_together(
+        edges.sparkSession,
+        lambda: checkpoint_measured(_best_moves(pulls, total), gain=F.max("gain")),
+        lambda: _best_merge_and_modularity(pulls, members, total),
+    )
+    return _Grouping(members, modularity, moves, best_move["gain"] or 0, merge)
+
+
+def _best_moves(pulls: DataFrame, total: float) -> DataFrame:
+    """A community's appeal to a node is its pull beyond what chance would give it."""
+    share = F.col("strength") / total
+    appeal = F.struct((F.col("pull") - share * F.col("target_volume")).alias("appeal"), "target")
+    options = pulls.groupBy("node", "strength", "volume").agg(
+        F.max(F.when(~F.col("at_home"), appeal)).alias("best"),
+        F.sum(F.when(F.col("at_home"), F.col("pull")).otherwise(0)).alias("home_pull"),
+    )
+    home_appeal = F.col("home_pull") - share * (F.col("volume") - F.col("strength"))
+    return options.select("node", "best.target", (2 * (F.col("best.appeal") - home_appeal) / total).alias("gain"))
+
+
+def _best_merge_and_modularity(pulls: DataFrame, members: DataFrame, total: float) -> Row:
+    pairs = pulls.groupBy("community", "volume", "target", "target_volume", "at_home").agg(F.sum("pull").alias("pull"))
+    gain = 2 * (F.col("pull") - F.col("volume") / total * F.col("target_volume")) / total
+    rated = pairs.agg(
+        F.max(F.when(~F.col("at_home"), F.struct(gain.alias("gain"), "community", "target"))).alias("merge"),
+        F.sum(F.when(F.col("at_home"), F.col("pull")).otherwise(0)).alias("inside"),
+    )
+    inside_by_chance = members.agg(F.sum(F.col("strength") / total * F.col("volume"))).scalar()
+    return rated.select("merge", (F.col("inside") - inside_by_chance) / total).first()

@@ -11,8 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.operators.joins import lookup
-from waxtally.sources.scratch import checkpoint, observed, stage
+from waxtally.operators.joins import is_small, lookup
+from waxtally.sources.scratch import checkpoint, checkpoint_measured, stage
+
+ENDS = ("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,27 +22,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         merges.append(stage(_merge_targets(edges, step)))
-        edges, observation = observed(_contracted(edges, merges[-1]), left=F.count("*"))
-        edges = checkpoint(edges)
-        if not observation.get["left"]:
+        edges, counted = checkpoint_measured(_contracted(edges, merges[-1]), edges=F.count("*"))
+        if not counted["edges"]:
             break
 
     components = merges[0].withColumnRenamed("target", "component")
     for merge in merges[1:]:
         onward = lookup(components, merge.withColumnRenamed("node", "component"), "component", "left")
         components = onward.select("node", F.coalesce("target", "component").alias("component"))
+        if not is_small(merge):
+            components = checkpoint(components)
     return components
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `target` that it is merged into."""
-    better_end = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
-    offers = edges.select(better_end.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    ends = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in ENDS)
+    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array(*ENDS)).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in "ab":
+    for end in ENDS:
         edges = lookup(edges, merge.toDF(end, f"new_{end}"), end)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return edges.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from waxtally.operators.joins import shuffle_width
 
+# Lanes reach partitions by hash, so it takes several for each to keep the tasks even.
+LANES_PER_PARTITION = 16
 
-def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], after: int) -> DataFrame:
-    """Give every row an id of its own above `after`. No two rows may have the same `key`.
+
+def with_new_ids(
+    rows: DataFrame, id_column: str, key: Sequence[str], after: int, known: str | None = None
+) -> DataFrame:
+    """Give every row an id of its own above `after`, unless it has one in the column `known`.
 
     Rows are hashed into n lanes, and lane i hands out i, i + n, i + 2n and so on. Lanes fill evenly, so
-    few ids are skipped, and an id depends on the keys alone, so a retried task gives the same ones.
+    few ids are skipped. No two rows may have the same `key`; a retried task then gives the same ids.
     """
-    lanes = shuffle_width(rows)
+    lanes = LANES_PER_PARTITION * shuffle_width(rows)
     lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
-    return rows.withColumn(id_column, turn * lanes + lane + (after + 1))
+    # Nulls sort first, so the rows that need an id take the first turns.
+    given = [known] if known else []
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*given, *key)).cast("bigint") - 1
+    return rows.withColumn(id_column, F.coalesce(*given, turn * lanes + lane + (after + 1)))

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxtally.sources.scratch import checkpoint_measured
+
 # At most this many keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
 ROWS_PER_SPLIT = 5000
+PROBE_SHARE = 0.02
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -24,43 +27,24 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join rows that cannot be aggregated first to a table: by broadcast if it is small, else salted.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Hot keys are spotted in a probe of the rows, which decides
+    only how the work is spread; every row is joined. Pass one made from `probe_of` their source if rows are costly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    hot, found = checkpoint_measured(_hot_keys(probe_of(rows) if probe is None else probe, keys), keys=F.count("*"))
+    return _salted_join(rows, table, keys, how, hot) if found["keys"] else rows.join(table, keys, how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_split: int = ROWS_PER_SPLIT
-) -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over several tasks.
-
-    Only the table rows of hot keys are copied, once for each split. The salt is the number of the input
-    partition, which a retried task finds unchanged.
-    """
-    fingerprint = F.xxhash64(*keys)
-    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(shuffle_width(rows)))
-    hot = (
-        rows.groupBy(fingerprint.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(HOT_KEYS)
-        .select("_hot_key", splits.cast("int").alias("_splits"))
-    )
-
-    def marked(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), fingerprint == F.col("_hot_key"), "left")
-
-    ways = F.coalesce("_splits", F.lit(1))
-    spread = marked(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), ways).alias("_salt"))
-    copied = marked(table).select(*table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def probe_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys are hot."""
+    return rows.sample(PROBE_SHARE, seed=0)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -71,3 +55,26 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     if is_small(table) or not is_small(wanted):
         return table
     return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+
+
+def _hot_keys(probe: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that are too frequent for one task, with the number of splits that each needs."""
+    splits = F.least(F.ceil(F.count("*") / PROBE_SHARE / ROWS_PER_SPLIT), F.lit(shuffle_width(probe)))
+    sized = probe.groupBy(F.xxhash64(*keys).alias("_hot_key")).agg(splits.alias("_splits"), F.count("*").alias("rows"))
+    return sized.where(F.col("_splits") > 1).orderBy(F.desc("rows")).limit(HOT_KEYS).drop("rows")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """A shuffle join that spreads each hot key over several tasks and copies its table rows to each of them.
+
+    The salt is the number of the input partition, which a retried task finds unchanged.
+    """
+
+    def marked(side: DataFrame) -> DataFrame:
+        fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        return side.join(F.broadcast(hot), fingerprint == F.col("_hot_key"), "left")
+
+    splits = F.coalesce("_splits", F.lit(1))
+    spread = marked(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), splits).alias("_salt"))
+    copied = marked(table).select(*table.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt"))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

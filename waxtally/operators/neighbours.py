@@ -10,10 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxtally.functions.money import or_zero
 from waxtally.operators import union_all
+from waxtally.operators.joins import shuffle_width
 from waxtally.operators.ranking import top_k
 from waxtally.operators.running import latest, with_running
-from waxtally.sources.scratch import checkpoint, observed, stage
+from waxtally.sources.scratch import checkpoint_measured, stage
 
 ORDERS_PER_PASS = 20
 SIGNATURE_LENGTH = 4
@@ -24,26 +26,29 @@ def nearest_sets(sets: DataFrame, k: int, min_gain: float = 0.05) -> DataFrame:
 
     It stops after the first pass that raises the sum of the listed similarities by less than `min_gain`.
     """
-    sets = stage(sets.select("owner", "basket"))
-    best, total = [], 0.0
+    # Each row is about to be copied once per order, so it is spread wider than its size asks for.
+    sets = stage(sets.select("owner", "basket").repartition(shuffle_width(sets), "owner"))
+    found, total = [], 0.0
     for first_order in count(0, ORDERS_PER_PASS):
-        pairs = union_all([_adjacent_pairs(sets, first_order), *(found.drop("pos") for found in best)])
         # An owner has at most two pairs per order, so partitions by owner are even.
-        ranked = top_k(pairs.repartition("owner").distinct(), ["owner"], [F.desc("similarity"), "neighbour"], k)
-        ranked, observation = observed(ranked, total=F.sum("similarity"))
-        best = [checkpoint(ranked)]
-        before, total = total, observation.get["total"] or 0.0
-        if total - before <= min_gain * total:
-            return best[0]
+        pairs = union_all([_adjacent_pairs(sets, first_order), *found]).repartition("owner").distinct()
+        best = top_k(pairs, ["owner"], [F.desc("similarity"), "neighbour"], k)
+        best, listed = checkpoint_measured(best, total=or_zero(F.sum("similarity")))
+        if listed["total"] - total <= min_gain * listed["total"]:
+            return best
+        found, total = [best.drop("pos")], listed["total"]
 
 
 def _adjacent_pairs(sets: DataFrame, first_order: int) -> DataFrame:
-    def min_hash(index: int):
-        return F.array_min(F.transform("basket", lambda item: F.xxhash64("order", F.lit(index), item)))
-
-    signature = {f"hash_{index}": min_hash(index) for index in range(SIGNATURE_LENGTH)}
     orders = F.explode(F.sequence(F.lit(first_order), F.lit(first_order + ORDERS_PER_PASS - 1)))
-    placed = sets.withColumn("order", orders).withColumns({**signature, "lot": F.xxhash64("order", "owner")})
+    hashes = F.sort_array(F.transform("basket", lambda item: F.xxhash64("order", item)))
+    signature = {f"hash_{index}": F.get("hashes", index) for index in range(SIGNATURE_LENGTH)}
+    placed = (
+        sets.withColumn("order", orders)
+        .withColumn("hashes", hashes)
+        .withColumns({**signature, "lot": F.xxhash64("order", "owner")})
+        .drop("hashes")
+    )
 
     first, *rest = *signature, "lot"
     lined_up = with_running(placed, ["order", first], rest, before=latest(F.struct("owner", "basket"), rest))

@@ -16,6 +16,11 @@ def top_k(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str],
     return ranked.where(F.col("pos") <= k)
 
 
+def first_by(value: str, order: Column) -> Column:
+    """Aggregate to the value with the smallest `order`. Unlike with `min_by`, ties go to the smaller value."""
+    return F.min(F.struct(order, value))[value]
+
+
 def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest `version` for each key, reduced in every task before the shuffle."""
     values = [name for name in rows.columns if name not in key]

@@ -8,7 +8,7 @@ as many tasks as it needs.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
@@ -62,7 +62,7 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _fold(rows: DataFrame, within: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    def others(ahead: bool):
+    def others(ahead: bool) -> WindowSpec:
         direction = F.desc if ahead else F.asc
         window = Window.partitionBy(*within).orderBy(*map(direction, order))
         return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,90 +1,120 @@
 """Counts over trailing windows, for every whole hour at once.
 
 At hour H, the recent window runs from H - period to H and the historic one from H - period to H - 1, all
-ends included. A sliding `window()` would copy each row once per hour of the period; this does not.
+ends included. A sliding `window()` would copy each row once per hour of the period. Here a window's count
+is all that has entered it minus all that has left: two running sums, however long the period.
 
-The input holds `units` per key and these hour numbers:
+*Flows* are these counts per key and `hour`. They add up, so they can be rolled up to other keys:
 
-- `dated_hour`: the time of the rows, rounded down. They leave the windows one period after it.
-- `due_hour`: their time rounded up, the first hour whose recent window holds them.
-- `seen_hour`: the first hour that knows of them; later than `due_hour` if they arrived late, but no more
-  than a period after `dated_hour`.
+- `entered`: the rows that this hour is the first to count.
+- `fresh`: those of them that are dated within the last hour, and so are not historic yet.
+- `dated`: the rows dated in the clock hour before this one. They leave one period later.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import or_zero
+from waxtally.functions.times import hour_number, next_hour_number
+from waxtally.operators import union_all
+from waxtally.operators.joins import lookup
+from waxtally.sources.scratch import stage
 
-HOURS = ("dated_hour", "due_hour", "seen_hour")
+FLOWS = ("entered", "fresh", "dated")
 
 
-def growing_windows(counts: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:
-    """`recent_units` and `historic_units` per key, `period_hours` and `hour` in which the two differ.
+def with_hours(rows: DataFrame, time: str) -> DataFrame:
+    """Add the first whole hour after each row's time as `next_hour`, and the first not before it as `due_hour`.
 
-    A window's count is all that has entered minus all that has left: two running sums, however long the
-    period. A key has at most one row per hour of the history, so its rows fit one task.
+    `seen_hour`, the first hour that knows of the row, is `due_hour`; raise it for rows that came late.
     """
+    hours = {"next_hour": hour_number(time) + 1, "due_hour": next_hour_number(time)}
+    return rows.withColumns(hours).withColumn("seen_hour", F.col("due_hour"))
 
-    def move(hour: str, entered: Column, fresh: Column, dated: Column) -> Column:
-        parts = {"hour": F.col(hour), "entered": entered, "fresh": fresh, "dated": dated}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    units, none = F.col("units"), F.lit(None).cast("bigint")
-    on_time = F.when(F.col("seen_hour") == F.col("due_hour"), units)
-    moves = F.array(move("seen_hour", units, on_time, none), move("dated_hour", none, none, units))
-    hourly = (
-        counts.repartition(key)
-        .select(key, F.inline(moves))
+def hourly_flows(rows: DataFrame, key: str) -> DataFrame:
+    """The flows of rows with hours. No row may be seen later than the hour at which it leaves."""
+    seen, hour = F.col("seen_hour"), F.col("hour")
+    hours = F.when(seen == F.col("next_hour"), F.array(seen)).otherwise(F.array(seen, "next_hour"))
+    return (
+        rows.withColumn("hour", F.explode(hours))
         .groupBy(key, "hour")
-        .agg(*(F.sum(name).alias(name) for name in ("entered", "fresh", "dated")))
+        .agg(
+            F.count_if(hour == seen).alias("entered"),
+            F.count_if((hour == seen) & (hour == F.col("due_hour"))).alias("fresh"),
+            F.count_if(hour == F.col("next_hour")).alias("dated"),
+        )
     )
 
-    def so_far(name: str, hours_ago: int) -> Column:
-        frame = Window.partitionBy(key).orderBy("hour").rangeBetween(Window.unboundedPreceding, -hours_ago)
-        return or_zero(F.sum(name).over(frame))
 
-    recent = F.map_from_arrays(
-        F.lit(list(periods)), F.array(*(so_far("entered", 0) - so_far("dated", period + 1) for period in periods))
-    )
-    return (
-        hourly.withColumn("recent", recent)
-        .where(F.col("fresh") > 0)
-        .select(key, "hour", "fresh", F.explode("recent").alias("period_hours", "recent_units"))
-        .withColumn("historic_units", F.col("recent_units") - F.col("fresh"))
-        .drop("fresh")
+def growing_windows(flows: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:
+    """`recent_units` and `historic_units` per key, `period_hours` and `hour` in which the two differ."""
+    recent = F.array(
+        *(
+            F.struct(F.lit(period).alias("period_hours"), _recent([key], period).alias("recent_units"))
+            for period in periods
+        )
     )
+    windows = flows.withColumn("recent", recent).where(F.col("fresh") > 0).select("*", F.inline("recent"))
+    return windows.select(key, "hour", "period_hours", "recent_units", _historic())
 
 
-def contending_windows(counts: DataFrame, contest: str, key: str, period: int) -> DataFrame:
+def contending_windows(flows: DataFrame, contest: str, key: str, period: int) -> DataFrame:
     """`recent_units` and `historic_units` per `hour` for every key that can lead its contest in that hour.
 
-    Hours are taken in blocks of half a period. Throughout a block, a key has at least the units that are in
-    all of the block's windows, and at most those that are in any. A key whose most is below another key's
-    least cannot lead, so the long tail drops out before anything is spelled out by the hour. Leaders and
-    their ties always remain.
+    Hours are taken in blocks of half a period. Throughout a block, a key has at least what was fresh in the
+    block before. The windows of a block reach over three blocks or so, and a key that wants to match that
+    needs a third of it in one of them. The long tail fails this test early; leaders and their ties never do.
     """
-    length = max(period // 2, 1)
-    first, last = F.col("seen_hour"), F.col("dated_hour") + period
-    first_historic = F.greatest(first, F.col("due_hour") + 1)
-    block_start = F.col("block") * length
-    block_end = block_start + length - 1
-
-    in_blocks = counts.withColumn("block", F.explode(F.sequence(F.floor(first / length), F.floor(last / length))))
-    throughout = (first_historic <= block_start) & (last >= block_end)
-    bounds = in_blocks.groupBy(contest, key, "block").agg(
-        F.sum("units").alias("at_most"), F.sum(F.when(throughout, F.col("units")).otherwise(0)).alias("at_least")
+    if period < 2:
+        raise ValueError("The period must be longer than the one hour that it is compared with")
+    length = period // 2
+    reach = math.ceil(period / length) + 1
+    block = F.col("block")
+    # Both bounds read both sums, so that the two branches share one shuffle.
+    sums = F.sum("fresh"), F.sum("entered")
+    blocks = flows.groupBy(contest, key, F.floor(F.col("hour") / length).cast("int").alias("block")).agg(
+        F.least(*sums).alias("certain"), F.greatest(*sums).alias("possible")
+    )
+    # One row per contest and block of the calendar.
+    to_beat = F.broadcast(blocks.groupBy(contest, (block + 1).alias("block")).agg(F.max("certain").alias("to_beat")))
+    contenders = stage(
+        blocks.withColumn("block", F.explode(F.sequence(block, block + reach - 1)))
+        .join(to_beat, [contest, "block"], "left")
+        .where(F.col("possible") * reach >= or_zero("to_beat"))
+        .select(contest, key, "block")
+        .distinct()
     )
-    to_beat = bounds.groupBy(contest, "block").agg(F.max("at_least").alias("to_beat"))
-    contenders = bounds.join(to_beat, [contest, "block"]).where(F.col("at_most") >= F.col("to_beat"))
 
-    hours = F.sequence(F.greatest(first, block_start), F.least(last, block_end))
-    historic = F.when(F.col("hour") >= first_historic, F.col("units")).otherwise(0)
+    hours = F.explode(F.sequence(block * length, (block + 1) * length - 1)).alias("hour")
+    asked = contenders.select(contest, key, hours, F.lit(True).alias("asked"))
+    same_hour = Window.partitionBy(contest, key).orderBy("hour").rangeBetween(0, 0)
     return (
-        in_blocks.join(contenders, [contest, key, "block"], "left_semi")
-        .withColumn("hour", F.explode(hours))
-        .groupBy(contest, key, "hour")
-        .agg(F.sum("units").alias("recent_units"), F.sum(historic).alias("historic_units"))
+        union_all([lookup(flows, contenders, [contest, key], "left_semi"), asked])
+        .withColumns({"recent_units": _recent([contest, key], period), "fresh": F.sum("fresh").over(same_hour)})
+        .where(F.col("asked") & (F.col("recent_units") > 0))
+        .select(contest, key, "hour", "recent_units", _historic())
     )
+
+
+def flows_needed_from(flows: DataFrame, keys: Sequence[str], first_hour: int, period: int) -> DataFrame:
+    """Flows that give the same windows from `first_hour` on, but span only one period before it."""
+    long_ago = first_hour - period - 1
+    folded = flows.groupBy(*keys, F.greatest("hour", F.lit(long_ago)).alias("hour"))
+    settled = (F.col("hour") == long_ago) & (F.col("entered") == F.col("dated"))
+    return folded.agg(*(F.sum(flow).alias(flow) for flow in FLOWS)).where(~settled)
+
+
+def _recent(keys: Sequence[str], period: int) -> Column:
+    """A key has about one row per hour of the history, however much it sold, so its rows fit one task."""
+    so_far = Window.partitionBy(*keys).orderBy("hour")
+    entered = F.sum("entered").over(so_far.rangeBetween(Window.unboundedPreceding, 0))
+    left = F.sum("dated").over(so_far.rangeBetween(Window.unboundedPreceding, -period))
+    return entered - or_zero(left)
+
+
+def _historic() -> Column:
+    return (F.col("recent_units") - or_zero("fresh")).alias("historic_units")

@@ -9,35 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import or_zero
-from waxtally.functions.times import hour_number, hour_start, next_hour_number
+from waxtally.functions.times import hour_start
 from waxtally.operators.calendar import every_step
-from waxtally.operators.trailing import HOURS, contending_windows, growing_windows
+from waxtally.operators.trailing import FLOWS, contending_windows, growing_windows, hourly_flows, with_hours
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
-from waxtally.sources.scratch import checkpoint
+from waxtally.sources.scratch import stage
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
 
-def with_hours(sales: DataFrame) -> DataFrame:
-    """Add the hour numbers of the trailing windows, as if every sale had been known at once."""
-    due = next_hour_number("sale_date")
-    return sales.withColumns({"dated_hour": hour_number("sale_date"), "due_hour": due, "seen_hour": due})
-
-
-def hourly_release_units(tables: Tables, sales: DataFrame) -> DataFrame:
-    """`units` per stored release and hour numbers."""
-    return star.release_totals(tables, sales, *HOURS).select("release_id", "artist_id", *HOURS, "units")
+def release_flows(tables: Tables, sales: DataFrame) -> DataFrame:
+    """The hourly flows of each stored release, from sales that have their hours."""
+    return star.with_releases(tables, hourly_flows(sales, "release_id"))
 
 
 def leader_change_replay(spark: SparkSession, data_dir: str, period_hours: int = rules.PERIOD_HOURS) -> DataFrame:
     """The top artist and top genre of both windows at every hour, and whether their alert fired."""
     tables = open_tables(spark, data_dir)
-    sales = with_hours(tables.sales)
-    counts = checkpoint(rules.by_topic(tables, hourly_release_units(tables, sales), *HOURS, measures=["units"]))
-    leaders = rules.leaders(contending_windows(counts, "alert_kind", "topic", period_hours), "hour")
+    sales = with_hours(tables.sales, "sale_date")
+    flows = stage(rules.by_topic(tables, release_flows(tables, sales), "hour", measures=FLOWS))
+    leaders = rules.leaders(contending_windows(flows, "alert_kind", "topic", period_hours), "hour")
 
-    runs = every_step(sales.select((F.col("dated_hour") + 1).alias("hour")), "hour")
+    runs = every_step(sales.withColumnRenamed("next_hour", "hour"), "hour")
     contests = runs.withColumn("alert_kind", F.explode(F.lit(list(rules.LEADER_KINDS))))
     return contests.join(leaders, ["hour", "alert_kind"], "left").select(
         hour_start("hour").alias("as_of"),
@@ -95,6 +89,6 @@ def alert_threshold_backtest(
 
 
 def _growth_alerts(tables: Tables, periods: Sequence[int], threshold_pct: float) -> DataFrame:
-    releases = hourly_release_units(tables, with_hours(tables.sales))
-    counts = star.by_genre(tables, releases, *HOURS, measures=["units"]).withColumnRenamed("genre_name", "topic")
-    return rules.growth_alerts(tables, growing_windows(counts, "topic", periods), threshold_pct)
+    releases = release_flows(tables, with_hours(tables.sales, "sale_date"))
+    flows = star.by_genre(tables, releases, "hour", measures=FLOWS).withColumnRenamed("genre_name", "topic")
+    return rules.growth_alerts(tables, growing_windows(flows, "topic", periods), threshold_pct)

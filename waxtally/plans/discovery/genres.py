@@ -8,8 +8,9 @@ from waxtally.functions.money import or_zero
 from waxtally.operators.baskets import baskets, cooccurrence
 from waxtally.operators.communities import communities
 from waxtally.operators.joins import lookup, shuffle_width
+from waxtally.operators.ranking import first_by
 from waxtally.plans import star
-from waxtally.sources.scratch import observed, stage
+from waxtally.sources.scratch import stage, stage_measured
 from waxtally.sources.store import open_tables
 
 
@@ -25,7 +26,7 @@ def genre_scenes(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -
     members = communities(stage(shared.select("node", "neighbour", "weight")), tolerance)
 
     scenes = members.groupBy("community").agg(
-        F.min(F.struct(-F.col("strength"), "node"))["node"].alias("scene_name"), F.count("*").alias("scene_size")
+        first_by("node", -F.col("strength")).alias("scene_name"), F.count("*").alias("scene_size")
     )
     return members.join(scenes, "community").select(
         F.col("node").alias("genre_name"), F.col("strength").alias("total_weight"), "scene_name", "scene_size"
@@ -40,29 +41,34 @@ def frequent_genre_sets(
     `lift` says how many times more often the set occurs than it would if genres were independent.
     """
     tables = open_tables(spark, data_dir)
-    genres = baskets(lookup(tables.release_genres, tables.genres, "genre_id"), "release_id", "genre_name")
-    releases = star.catalogue_totals(tables).join(genres, "release_id").select("basket", "units")
-    releases, observation = observed(releases, tagged=F.count("*"))
-    releases = stage(releases)
-    tagged = max(observation.get["tagged"], 1)
+    releases = star.catalogue_totals(tables).join(star.genre_lists(tables), "release_id")
+    releases, counted = stage_measured(releases.select("genres", "units"), tagged=F.count("*"))
+    tagged = max(counted["tagged"], 1)
 
     # Half a release of slack keeps rounding in the miner from dropping a set that is just frequent enough.
     needed = max(min_releases, round(min_share * tagged, 6))
-    miner = FPGrowth(itemsCol="basket", minSupport=min((needed - 0.5) / tagged, 1), numPartitions=shuffle_width(releases))
-    frequent = stage(miner.fit(releases).freqItemsets.where(F.col("freq") >= needed))
+    support = min((needed - 0.5) / tagged, 1)
+    model = FPGrowth(itemsCol="genres", minSupport=support, numPartitions=shuffle_width(releases)).fit(releases)
+    sets = _described_sets(stage(model.freqItemsets.where(F.col("freq") >= needed)), tagged)
 
+    # To sum its units, a set is tested only against the releases of its rarest genre.
+    return (
+        lookup(releases.withColumn("rarest", F.explode("genres")), stage(sets), "rarest")
+        .where(F.size(F.array_except("genre_names", "genres")) == 0)
+        .groupBy("genre_names", "release_count")
+        .agg(or_zero(F.sum("units")).alias("units"), F.max("lift").alias("lift"))
+    )
+
+
+def _described_sets(frequent: DataFrame, tagged: int) -> DataFrame:
+    """The mined sets of two or more, each with its `lift` and its `rarest` genre."""
     singles = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("genre"), F.col("freq").alias("own"))
-    sets = (
+    lift = F.col("release_count") / tagged / F.product(F.col("own") / tagged)
+    return (
         frequent.where(F.size("items") > 1)
-        .select(F.sort_array("items").alias("genre_names"), "freq", F.explode("items").alias("genre"))
+        .withColumns({"genre_names": F.sort_array("items"), "release_count": F.col("freq")})
+        .withColumn("genre", F.explode("items"))
         .join(singles, "genre")
-        .groupBy("genre_names", F.col("freq").alias("release_count"))
-        .agg(F.min(F.struct("own", "genre"))["genre"].alias("genre"), F.product(F.col("own") / tagged).alias("chance"))
-    )
-    # A set is tested only against the releases of its rarest genre.
-    candidates = lookup(releases.withColumn("genre", F.explode("basket")), stage(sets), "genre")
-    return (
-        candidates.where(F.size(F.array_except("genre_names", "basket")) == 0)
         .groupBy("genre_names", "release_count")
-        .agg(or_zero(F.sum("units")).alias("units"), (F.col("release_count") / tagged / F.max("chance")).alias("lift"))
+        .agg(first_by("genre", F.col("own")).alias("rarest"), lift.alias("lift"))
     )

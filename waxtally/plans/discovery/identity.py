@@ -1,18 +1,18 @@
 """Telling which artist names are one act, and which equal names are different acts.
 
-The loader takes a name for an identity. That splits an act whose name is typed in two ways, and cannot say
-whether two stored artists of one name are the same. Here a *record* is a stored artist, or a name that only
-the feed knows. Records are one act if their names agree but for case, spacing, punctuation and Unicode
-form, and they are linked, directly or through others, by a shared clue:
+The loader takes a name for an identity. That splits an act whose name is typed in two ways, and cannot say whether
+two stored artists of one name are the same. Here a *record* is a stored artist, or a name that only the feed knows.
+Records are one act if their names agree but for case, spacing, punctuation and Unicode form, and they are linked,
+directly or through others, by a shared clue:
 
 - one of their main genres,
 - a release title,
 - a shop host at which one of their own titles sold.
 
-Each record is linked only to the first record with the same name and clue, never to all of them.
+Each record is linked only to the first record with a like name and the same clue, never to all of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import or_zero
@@ -40,31 +40,10 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     - 'separate': it has a like name but shares no clue with any other record.
     """
     tables = Tables(spark, data_dir)
-    items = feed.all_items(tables.feed_polls, "artist_name", "item_description", "url")
-    sold = checkpoint(
-        items.where(~F.col("artist_name").isin("", *star.COMPILATIONS))
-        .select("artist_name", F.col("item_description").alias("release_name"), url_host("url").alias("host"))
-        .distinct()
-    )
-    records = stage(_with_name_groups(_records(tables, sold)))
+    sold = checkpoint(_sold_titles(tables))
+    records = stage(_with_like_names(checkpoint(_records(tables, sold))))
     clues = stage(_clues(tables, sold, records.where(F.col("alike") > 1)))
-
-    firsts = clues.groupBy("largest", "clue").agg(F.min("record").alias("b"))
-    links = lookup(clues, firsts, ["largest", "clue"]).select(F.col("record").alias("a"), "b")
-    linked = connected_components(links.where(F.col("a") != F.col("b"))).toDF("record", "component")
-    tagged = clues.where(F.col("clue").startswith("genre")).groupBy("record").agg(F.lit(True).alias("tagged"))
-
-    verdict = (
-        F.when(F.col("alike") == 1, "unique")
-        .when(F.col("component").isNotNull(), "linked")
-        .when(F.isnull("tagged") & (F.col("record") != F.col("largest")), "assumed")
-        .otherwise("separate")
-    )
-    linked = stage(linked)
-    judged = records.join(linked, "record", "left").join(tagged, "record", "left").withColumn("verdict", verdict)
-    judged = lookup(judged, linked.toDF("largest", "component_of_largest"), "largest", "left")
-    assumed_act = F.when(F.col("verdict") == "assumed", F.coalesce("component_of_largest", "largest"))
-    members = stage(judged.withColumn("act", F.coalesce("component", assumed_act, "record")))
+    members = stage(_with_acts(records, clues))
 
     acts = members.groupBy("act").agg(F.min(_seniority()).alias("head"), F.count("*").alias("act_records"))
     return lookup(members, acts, "act").select(
@@ -82,6 +61,15 @@ def _seniority() -> Column:
     return F.struct(-F.col("releases"), F.isnull("artist_id"), "artist_id", "artist_name", "record")
 
 
+def _sold_titles(tables: Tables) -> DataFrame:
+    items = feed.all_items(tables.feed_polls, "artist_name", "item_description", "url")
+    return (
+        items.where(~F.col("artist_name").isin("", *star.COMPILATIONS))
+        .select("artist_name", F.col("item_description").alias("release_name"), url_host("url").alias("host"))
+        .distinct()
+    )
+
+
 def _records(tables: Tables, sold: DataFrame) -> DataFrame:
     sizes = tables.releases.groupBy("artist_id").agg(F.count("*").alias("releases"))
     stored = star.real_artists(tables).join(sizes, "artist_id", "left")
@@ -90,33 +78,57 @@ def _records(tables: Tables, sold: DataFrame) -> DataFrame:
     return union_all([stored, unstored]).withColumns({"record": record, "releases": or_zero("releases")})
 
 
-def _with_name_groups(records: DataFrame) -> DataFrame:
+def _with_like_names(records: DataFrame) -> DataFrame:
     """Add how many records have a like name, as `alike`, and the `largest` of them."""
-    letters = F.regexp_replace("artist_name", r"[^\p{L}\p{M}\p{N}]+", "")
-    # The collation ignores case and treats composed and decomposed accents as equal.
-    spelled = records.withColumn("spelling", F.collate(F.coalesce(none_if_empty(letters), "artist_name"), "UNICODE_CI"))
-    spelled = checkpoint(spelled)
-    groups = spelled.groupBy("spelling").agg(F.count("*").alias("alike"), F.min(_seniority())["record"].alias("largest"))
+    letters = F.regexp_replace(F.lower("artist_name"), r"[^\p{L}\p{M}\p{N}]+", "")
+    spelled = records.withColumn("spelling", F.coalesce(none_if_empty(letters), "artist_name"))
+    spellings = spelled.groupBy("spelling").agg(F.count("*").alias("alike"), F.min(_seniority()).alias("largest"))
+    # Spark cannot normalise Unicode, but under a collation composed and decomposed accents are equal.
+    any_form = Window.partitionBy(F.collate("spelling", "UNICODE_CI"))
+    groups = spellings.withColumns(
+        {"alike": F.sum("alike").over(any_form), "largest": F.min("largest").over(any_form)["record"]}
+    )
     return lookup(spelled, stage(groups), "spelling").drop("spelling")
 
 
 def _clues(tables: Tables, sold: DataFrame, records: DataFrame) -> DataFrame:
-    """Each `record`'s distinct `clue`s, with the `largest` record of its name."""
+    """Each `record`'s distinct clues as `kind` and `value`, with the `largest` record of its name."""
     own = lookup(tables.releases, records, "artist_id")
     uses = own.join(tables.release_genres, "release_id").groupBy("record", "largest", "genre_id").count()
-    main_genres = top_k(uses, ["record"], [F.desc("count"), "genre_id"], MAIN_GENRES)
-
     titles = own.select("record", "largest", "artist_name", "release_name").distinct()
     unstored = lookup(sold, records.where(F.isnull("artist_id")), "artist_name")
     sources = (
-        ("genre", "genre_id", main_genres),
-        ("title", "release_name", titles),
-        ("title", "release_name", unstored),
-        ("host", "host", sold.join(titles, ["artist_name", "release_name"])),
-        ("host", "host", unstored),
+        ("genre_id", top_k(uses, ["record"], [F.desc("count"), "genre_id"], MAIN_GENRES)),
+        ("release_name", titles),
+        ("release_name", unstored),
+        ("host", sold.join(titles, ["artist_name", "release_name"])),
+        ("host", unstored),
     )
     clues = union_all(
-        rows.select("record", "largest", F.concat(F.lit(f"{kind} "), value).alias("clue"))
-        for kind, value, rows in sources
+        rows.select("record", "largest", F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("value"))
+        for kind, rows in sources
     )
     return clues.dropna().distinct()
+
+
+def _with_acts(records: DataFrame, clues: DataFrame) -> DataFrame:
+    """Add each record's `verdict` and a label for its `act`."""
+    same_clue = ["largest", "kind", "value"]
+    firsts = clues.groupBy(*same_clue).agg(F.min("record").alias("b"))
+    links = lookup(clues, firsts, same_clue).select(F.col("record").alias("a"), "b")
+    linked = stage(connected_components(links.where(F.col("a") != F.col("b"))))
+    tagged = clues.where(F.col("kind") == "genre_id").groupBy("record").agg(F.count("*").alias("genres"))
+
+    judged = (
+        lookup(records, linked.toDF("largest", "component_of_largest"), "largest", "left")
+        .join(linked.toDF("record", "component"), "record", "left")
+        .join(tagged, "record", "left")
+    )
+    verdict = (
+        F.when(F.col("alike") == 1, "unique")
+        .when(F.col("component").isNotNull(), "linked")
+        .when(F.isnull("genres") & (F.col("record") != F.col("largest")), "assumed")
+        .otherwise("separate")
+    )
+    assumed_act = F.when(verdict == "assumed", F.coalesce("component_of_largest", "largest"))
+    return judged.withColumns({"verdict": verdict, "act": F.coalesce("component", assumed_act, "record")})

@@ -19,8 +19,7 @@ from waxtally.sources.tables import Tables
 
 # How a page's description states the release date, and how its comments state the player ids.
 RELEASED = r"(?U)released\s([0-9]{1,2}\s[A-Za-z]+\s[0-9]{4})"
-ALBUM_ID = "album id ([0-9]+)"
-TRACK_ID = "track id ([0-9]+)"
+PLAYER_IDS = {"album_id": "album id ([0-9]+)", "track_id": "track id ([0-9]+)"}
 
 
 def succeeded() -> Column:
@@ -28,35 +27,29 @@ def succeeded() -> Column:
     return F.col("http_status") == 200
 
 
-def release_dates(fetches: DataFrame, **other_facts: Column) -> DataFrame:
-    """Each page's `description`, the first `date_text` in it and, if that is a real day, `release_date`."""
-    found = F.regexp_extract(markup.decode_entities("description"), RELEASED, 1)
-    return (
-        _pages(fetches, description=markup.meta_description("html"), **other_facts)
-        .withColumn("date_text", none_if_empty(F.regexp_replace(found, r"(?U)\s", " ")))
-        .withColumn("release_date", written_date("date_text"))
-    )
+def release_dates(fetches: DataFrame) -> DataFrame:
+    """Each page's `release_date`, the `date_text` that it was read from, and whether it `has_description`."""
+    return _pages(_with_release_date(fetches), "has_description", "date_text", "release_date")
 
 
 def page_details(fetches: DataFrame, place_names: DataFrame) -> DataFrame:
     """All that the loader needs of each page: its `release_date` and its `genres` as they are written."""
-    pages = release_dates(fetches, anchors=markup.tag_anchors("html"))
-    tags = _tags(pages, place_names)
+    tags = _tags(_pages(_with_anchors(_with_release_date(fetches)), "release_date", "anchors"), place_names)
     return tags.groupBy("url", "fetch_id", "release_date").agg(sorted_set("genre_tag").alias("genres"))
 
 
 def player_ids(fetches: DataFrame) -> DataFrame:
     """Each page's first `album_id` and `track_id`. The album's is the `player_id` even on a track's page."""
-    remarks = F.array_join(markup.comments("html"), "\n")
-    album_id, track_id = (F.regexp_extract(remarks, pattern, 1) for pattern in (ALBUM_ID, TRACK_ID))
-    pages = _pages(fetches, album_id=album_id, track_id=track_id).replace("", None, ["album_id", "track_id"])
+    ids = {name: F.regexp_extract("remarks", pattern, 1) for name, pattern in PLAYER_IDS.items()}
+    remarked = fetches.withColumn("remarks", F.array_join(markup.comments("html"), "\n"))
+    pages = _pages(remarked.withColumns(ids), *ids).replace("", None, list(ids))
     return pages.withColumn("player_id", F.coalesce("album_id", "track_id"))
 
 
 def page_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's tags, split into genres and places, and the title-cased genre names to store."""
     tables = Tables(spark, data_dir)
-    tags = _tags(_pages(tables.item_pages, anchors=markup.tag_anchors("html")), tables.place_names)
+    tags = _tags(_pages(_with_anchors(tables.item_pages), "anchors"), tables.place_names)
     return tags.groupBy("url", "fetch_id").agg(
         sorted_set("genre_tag").alias("genre_tags"),
         sorted_set("place_tag").alias("place_tags"),
@@ -69,7 +62,7 @@ def page_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (
         F.when(F.col("release_date").isNotNull(), "ok")
         .when(F.col("date_text").isNotNull(), "bad_date")
-        .when(F.col("description") != "", "no_date")
+        .when(F.col("has_description"), "no_date")
         .otherwise("no_description")
     )
     pages = release_dates(Tables(spark, data_dir).item_pages)
@@ -88,7 +81,7 @@ def page_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     fetches = tables.item_pages.where(succeeded() & (F.col("html") != ""))
-    fetches = stage(fetches.select("url", "fetch_id", markup.tag_anchors("html").alias("anchors")))
+    fetches = stage(_with_anchors(fetches).select("url", "fetch_id", "anchors"))
     paired = with_running(fetches, ["url"], ["fetch_id"], before=latest(F.col("anchors"), ["fetch_id"]))
 
     both_sides = F.create_map(F.lit("now"), "anchors", F.lit("before"), "before.value")
@@ -125,10 +118,23 @@ def place_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pages(fetches: DataFrame, **facts: Column) -> DataFrame:
+def _pages(fetches: DataFrame, *facts: str) -> DataFrame:
     """`url`, `fetch_id` and the given facts of each URL's page."""
-    columns = (fact.alias(name) for name, fact in facts.items())
-    return newest(fetches.where(succeeded()).select("url", "fetch_id", *columns), ["url"], "fetch_id")
+    return newest(fetches.where(succeeded()).select("url", "fetch_id", *facts), ["url"], "fetch_id")
+
+
+def _with_anchors(fetches: DataFrame) -> DataFrame:
+    return fetches.withColumn("anchors", markup.tag_anchors("html"))
+
+
+def _with_release_date(fetches: DataFrame) -> DataFrame:
+    return (
+        fetches.withColumn("description", markup.meta_description("html"))
+        .withColumn("has_description", F.col("description") != "")
+        .withColumn("found", F.regexp_extract(markup.decode_entities("description"), RELEASED, 1))
+        .withColumn("date_text", F.regexp_replace(none_if_empty("found"), r"(?U)\s", " "))
+        .withColumn("release_date", written_date("date_text"))
+    )
 
 
 def _tags(pages: DataFrame, place_names: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.text import full_url, none_if_empty
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, probe_of
 from waxtally.plans.ingest.pages import page_details, release_dates
 from waxtally.sources import feed
 from waxtally.sources.schemas import Table
@@ -56,7 +56,9 @@ def judged_events(polls: DataFrame, pages: DataFrame, item_fields: Iterable[str]
     }
     for name, if_missing in needed.items():
         reason = reason.when(F.isnull(name), if_missing)
-    return lookup(items, pages, "url", "left").withColumn("reason", reason).fillna({"event_pos": -1})
+    first_url = full_url(F.get("event.items", 0)["url"]).alias("url")
+    paged = lookup(items, pages, "url", "left", probe=feed.events(probe_of(polls), ["url"]).select(first_url))
+    return paged.withColumn("reason", reason).fillna({"event_pos": -1})
 
 
 def with_rejected_text(judged: DataFrame) -> DataFrame:

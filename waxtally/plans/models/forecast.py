@@ -7,7 +7,7 @@ recent days weighing most. Days without any sale are taken for outages and left
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
@@ -58,7 +58,7 @@ def forecast(history: DataFrame) -> DataFrame:
     return days.select("genre_name", "day", F.round(units, 4).alias("forecast_units"))
 
 
-def _fit_market(history: DataFrame):
+def _fit_market(history: DataFrame) -> Column:
     """The fitted units of all genres together, as an expression of `day`."""
     points = history.groupBy("day").agg(F.log(F.sum("units")).alias("log_units"))
     weekdays = (

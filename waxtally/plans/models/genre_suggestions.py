@@ -1,7 +1,7 @@
 """Suggesting genres: for releases that have none, and for subscribers to follow.
 
-Both models count in whole numbers and break ties by name, so the same input gives the same suggestions.
-Where a model has too little to go on, the most used genres fill the list.
+Both models count in whole numbers and break ties by name, so the same input gives the same suggestions. Where a model
+has too little to go on, the most used genres fill the list; on their own, they are the baseline that it must beat.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.money import or_zero
 from waxtally.functions.text import or_no_names
-from waxtally.operators.baskets import baskets, cooccurrence
+from waxtally.operators.baskets import cooccurrence
 from waxtally.operators.joins import lookup
+from waxtally.plans import star
 from waxtally.plans.models.quality import publish
 from waxtally.plans.subscriptions.merge import accounts
 from waxtally.sources.scratch import checkpoint, stage
@@ -28,42 +29,22 @@ def release_genre_prediction(
 ) -> DataFrame:
     """Suggest genres for untagged releases, and for held-out tagged ones to measure how often that is right.
 
-    Artists keep to their genres, so those of the artist's other releases come first, then those of the
-    artists with the same main genre. Releases dated on every fifth day of a month are held out.
+    The tagged releases dated on every fifth day of a month are held out.
     """
     tables = open_tables(spark, data_dir)
-    genres = baskets(lookup(tables.release_genres, tables.genres, "genre_id"), "release_id", "genre_name")
-    held_out = F.col("basket").isNotNull() & (F.dayofmonth("release_date") % 5 == 0)
-    releases = tables.releases.join(genres, "release_id", "left")
-    releases = checkpoint(releases.select("release_id", "artist_id", "basket", held_out.alias("held_out")))
+    held_out = F.col("genres").isNotNull() & (F.dayofmonth("release_date") % 5 == 0)
+    releases = tables.releases.join(star.genre_lists(tables), "release_id", "left")
+    releases = checkpoint(releases.select("release_id", "artist_id", "genres", held_out.alias("held_out")))
 
-    shown = releases.where(~F.col("held_out")).select("artist_id", F.explode("basket").alias("genre_name"))
+    shown = releases.where(~F.col("held_out")).select("artist_id", F.explode("genres").alias("genre_name"))
     uses = checkpoint(shown.groupBy("artist_id", "genre_name").agg(F.count("*").alias("votes")))
-    own = uses.dropna().groupBy("artist_id").agg(_most_voted(per_release).alias("own"))
-    own = own.withColumn("main_genre", F.col("own")[0])
-    peers = (
-        own.select("main_genre", F.explode("own").alias("genre_name"))
-        .groupBy("main_genre", "genre_name")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("main_genre")
-        .agg(_most_voted(per_release).alias("of_peers"))
-    )
-    per_artist = own.join(peers, "main_genre").select("artist_id", F.concat("own", "of_peers").alias("learned"))
-
-    asked = releases.where(F.col("held_out") | F.isnull("basket"))
-    asked = lookup(asked, stage(per_artist), "artist_id", "left")
-    asked = asked.withColumn("popular", F.slice(_popular(tables, uses), 1, per_release))
-    choices = F.slice(F.array_union(or_no_names("learned"), "popular"), 1, per_release)
-    really_has = or_no_names("basket")
-    suggestions = asked.select("*", F.posexplode(choices).alias("index", "genre_name")).select(
-        "release_id",
-        (F.col("index") + 1).alias("pos"),
-        "held_out",
-        "genre_name",
-        F.array_contains(really_has, F.col("genre_name")).alias("is_hit"),
-        F.array_contains(really_has, F.get("popular", "index")).alias("baseline_hit"),
-    )
-    return publish("genre_suggestions", suggestions, _hit_counts, out_dir).drop("baseline_hit")
+
+    asked = releases.where(F.col("held_out") | F.isnull("genres"))
+    cases = lookup(asked, stage(_usual_genres(uses, per_release)), "artist_id", "left")
+    cases = cases.withColumn("popular", F.slice(_by_popularity(tables, uses), 1, per_release))
+    suggestions = _suggest(cases, ["release_id"], or_no_names("genres"), per_release)
+    written = publish("genre_suggestions", suggestions, _hit_counts, out_dir)
+    return written.select("release_id", "pos", "held_out", "genre_name", "is_hit")
 
 
 def subscriber_genre_recommendations(
@@ -75,64 +56,81 @@ def subscriber_genre_recommendations(
     """
     tables = open_tables(spark, data_dir)
     hidden = F.when(F.size("genre_names") >= 3, F.array_max("genre_names"))
-    subscribers = checkpoint(
-        accounts(tables).select(
-            "subscriber_id", hidden.alias("hidden_genre"), F.array_except("genre_names", F.array(hidden)).alias("basket")
-        )
-    )
+    visible = F.array_except("genre_names", F.array(hidden))
+    subscribers = accounts(tables).select("subscriber_id", hidden.alias("hidden_genre"), visible.alias("basket"))
+    subscribers = checkpoint(subscribers)
     follows = subscribers.select("subscriber_id", "basket", F.explode("basket").alias("item"))
-    followers = follows.groupBy("item").agg(F.count("*").alias("votes"))
+    followers = follows.groupBy("item").agg(F.count("*").alias("followers"))
 
-    together = cooccurrence(subscribers, F.floor(F.try_divide(F.lit(VOTE), F.size("basket") - 1)))
-    confidence = F.floor(F.col("weight") / (F.col("votes") + 1))
-    rules = together.join(followers, "item").select("item", F.col("other").alias("genre_name"), confidence.alias("votes"))
     learned = (
-        lookup(follows, stage(rules.where(F.col("votes") >= MIN_CONFIDENCE * VOTE)), "item")
+        lookup(follows, stage(_related_genres(subscribers, followers)), "item")
         .where(~F.array_contains("basket", F.col("genre_name")))
         .repartition("subscriber_id")
         .groupBy("subscriber_id", "genre_name")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("subscriber_id")
-        .agg(_most_voted(per_subscriber).alias("learned"))
+        .agg(F.slice(_most_voted(), 1, per_subscriber).alias("learned"))
     )
+    ranking = _by_popularity(tables, followers.toDF("genre_name", "votes"))
+    popular = F.array_except(F.slice(ranking, 1, F.size("basket") + per_subscriber), "basket")
+    cases = subscribers.join(learned, "subscriber_id", "left")
+    cases = cases.withColumns({"popular": popular, "held_out": F.col("hidden_genre").isNotNull()})
+    recommendations = _suggest(cases, ["subscriber_id", "hidden_genre"], F.array("hidden_genre"), per_subscriber)
+    written = publish("genre_recommendations", recommendations, _hit_counts, out_dir)
+    return written.select("subscriber_id", "pos", "genre_name", "hidden_genre")
+
 
-    enough = F.slice(_popular(tables, followers.toDF("genre_name", "votes")), 1, F.size("basket") + per_subscriber)
-    popular = F.slice(F.array_except(enough, "basket"), 1, per_subscriber)
-    choices = F.slice(F.array_union(or_no_names("learned"), "popular"), 1, per_subscriber)
-    recommendations = (
-        subscribers.join(learned, "subscriber_id", "left")
-        .withColumn("popular", popular)
-        .select("*", F.posexplode(choices).alias("index", "genre_name"))
-        .select(
-            "subscriber_id",
-            (F.col("index") + 1).alias("pos"),
-            "genre_name",
-            "hidden_genre",
-            F.col("hidden_genre").isNotNull().alias("held_out"),
-            (F.col("genre_name") == F.col("hidden_genre")).alias("is_hit"),
-            (F.get("popular", "index") == F.col("hidden_genre")).alias("baseline_hit"),
-        )
+def _usual_genres(uses: DataFrame, count: int) -> DataFrame:
+    """Artists keep to their genres: each one's own as `learned`, then those of artists with the same main genre."""
+    best = F.slice(_most_voted(), 1, count)
+    own = uses.dropna().groupBy("artist_id").agg(best.alias("own")).withColumn("main_genre", F.col("own")[0])
+    peers = (
+        own.select("main_genre", F.explode("own").alias("genre_name"))
+        .groupBy("main_genre", "genre_name")
+        .agg(F.count("*").alias("votes"))
+        .groupBy("main_genre")
+        .agg(best.alias("of_peers"))
     )
-    written = publish("genre_recommendations", recommendations, _hit_counts, out_dir)
-    return written.drop("held_out", "is_hit", "baseline_hit")
+    return own.join(peers, "main_genre").select("artist_id", F.concat("own", "of_peers").alias("learned"))
 
 
-def _most_voted(count: int | None = None) -> Column:
-    """Aggregate one row per genre to the names with most `votes`, best first."""
-    names = F.sort_array(F.collect_list(F.struct(-or_zero("votes"), "genre_name")))["genre_name"]
-    return F.slice(names, 1, count) if count else names
+def _related_genres(subscribers: DataFrame, followers: DataFrame) -> DataFrame:
+    """The `votes` that following the genre `item` gives to each related `genre_name`."""
+    together = cooccurrence(subscribers, F.floor(F.try_divide(F.lit(VOTE), F.size("basket") - 1)))
+    # One silent follower more keeps a genre with a single follower from being sure of anything.
+    votes = F.floor(F.col("weight") / (F.col("followers") + 1)).alias("votes")
+    rules = together.join(followers, "item").select("item", F.col("other").alias("genre_name"), votes)
+    return rules.where(F.col("votes") >= MIN_CONFIDENCE * VOTE)
+
 
+def _most_voted() -> Column:
+    """Aggregate one row per genre to the list of their names, those with most `votes` first."""
+    return F.sort_array(F.collect_list(F.struct(-or_zero("votes"), "genre_name")))["genre_name"]
 
-def _popular(tables: Tables, votes: DataFrame) -> Column:
+
+def _by_popularity(tables: Tables, votes: DataFrame) -> Column:
     """All stored genre names, those with most `votes` first."""
     totals = tables.genres.join(votes, "genre_name", "left").groupBy("genre_name").agg(F.sum("votes").alias("votes"))
     return totals.agg(_most_voted()).scalar()
 
 
+def _suggest(cases: DataFrame, kept: list[str], truth: Column, count: int) -> DataFrame:
+    """One row for each of a case's first `learned`, then `popular`, genres, scored against the true list."""
+    choices = F.slice(F.array_union(or_no_names("learned"), "popular"), 1, count)
+    return cases.select("*", F.posexplode(choices).alias("index", "genre_name")).select(
+        *kept,
+        (F.col("index") + 1).alias("pos"),
+        "genre_name",
+        "held_out",
+        F.array_contains(truth, F.col("genre_name")).alias("is_hit"),
+        F.array_contains(truth, F.get("popular", "index")).alias("baseline_hit"),
+    )
+
+
 def _hit_counts(suggestions: DataFrame) -> dict[str, float | None]:
-    """The hits of the model and of suggesting the most used genres, in all and per held-out case."""
+    """The hits of the model and of the baseline, in all and per held-out case."""
     cases = F.count_if(F.col("held_out") & (F.col("pos") == 1))
     figures = [cases.alias("held_out")]
-    for name, hit in (("model", "is_hit"), ("baseline", "baseline_hit")):
-        figures += [F.count_if(hit).alias(f"{name}_hits"), F.try_divide(F.count_if(hit), cases).alias(f"{name}_rate")]
+    for name, hits in (("model", F.count_if("is_hit")), ("baseline", F.count_if("baseline_hit"))):
+        figures += [hits.alias(f"{name}_hits"), F.try_divide(hits, cases).alias(f"{name}_rate")]
     return suggestions.agg(*figures).first().asDict()

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from waxtally.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 
-def publish(name: str, predictions: DataFrame, measure, out_dir: str | None) -> DataFrame:
+def publish(name: str, predictions: DataFrame, measure: Callable[[DataFrame], dict], out_dir: str | None) -> DataFrame:
     """Write the predictions to a new folder, log what `measure` makes of them, and keep that as `quality.json`."""
     spark = predictions.sparkSession
     out_dir = out_dir or new_folder(spark, name)

@@ -3,16 +3,18 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import or_zero
+from waxtally.functions.text import sorted_set
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
-from waxtally.sources.scratch import checkpoint, new_folder, observed, stage
+from waxtally.sources.scratch import checkpoint, new_folder, stage_measured
 from waxtally.sources.store import open_tables
+from waxtally.sources.tables import Tables
 
-ARTISTS_PER_TASK = 20_000
+ARTISTS_PER_TASK = 5000
 # A profile this close to a mean differs from it by rounding alone.
 SAME_PROFILE = 1e-12
 
@@ -24,25 +26,12 @@ def artist_audience_segments(
 
     The mean share of every segment and country is written to `segment_profiles`.
     """
-    tables = open_tables(spark, data_dir)
-    releases = star.release_totals(tables, tables.sales.where(F.col("country_id").isNotNull()), "country_id")
-    bought = star.by_artist(tables, releases, "country_id", measures=["units"])
-    by_country = F.map_from_entries(F.collect_list(F.struct("country_id", "units")))
-    artists = bought.groupBy("artist_name").agg(F.sum("units").alias("units"), by_country.alias("by_country"))
-    artists = stage(artists.where(F.col("units") >= min_units))
-
-    buyers = artists.select(F.posexplode(F.map_keys("by_country")).alias("index", "country_id"))
-    artist_count, countries = buyers.agg(F.count_if(F.col("index") == 0), F.sort_array(F.collect_set("country_id"))).first()
-    countries = F.lit(countries).cast("array<bigint>")
-    profile = F.transform(countries, lambda country: or_zero(F.try_element_at("by_country", country)) / F.col("units"))
-    # K-means draws its start by position, so the layout must depend on the data alone.
-    laid_out = artists.repartition(artist_count // ARTISTS_PER_TASK + 1, "artist_name").sortWithinPartitions("artist_name")
-    profiles = checkpoint(laid_out.select("artist_name", "units", array_to_vector(profile).alias("features")))
-
-    members = profiles.withColumn("segment", F.lit(1))
-    if artist_count > 1:
-        model = KMeans(k=segments, seed=1, maxIter=50, tol=1e-3).fit(profiles)
-        members = model.transform(profiles).withColumn("segment", F.col("prediction") + 1)
+    audiences = _audiences(open_tables(spark, data_dir)).where(F.col("units") >= min_units)
+    audiences, counted = stage_measured(audiences, artists=F.count("*"))
+    country_ids = audiences.select(F.explode("by_country")).agg(sorted_set("key")).first()[0]
+    countries = F.lit(country_ids).cast("array<bigint>")
+
+    members = _clustered(_profiles(audiences, countries, counted["artists"]), min(segments, counted["artists"]))
     measured, means = _with_no_segment_empty(members, segments)
 
     shares = means.select("segment", F.explode(F.map_from_arrays(countries, "mean")).alias("country_id", "share"))
@@ -50,22 +39,44 @@ def artist_audience_segments(
     return measured.select("artist_name", "units", "segment", "distance")
 
 
+def _audiences(tables: Tables) -> DataFrame:
+    """Each artist's `units` with a country, in all and `by_country`."""
+    releases = star.release_totals(tables, tables.sales.where(F.col("country_id").isNotNull()), "country_id")
+    bought = star.by_artist(tables, releases, "country_id", measures=["units"])
+    by_country = F.map_from_entries(F.collect_list(F.struct("country_id", "units")))
+    return bought.groupBy("artist_name").agg(F.sum("units").alias("units"), by_country.alias("by_country"))
+
+
+def _profiles(audiences: DataFrame, countries: Column, artists: int) -> DataFrame:
+    """The shares as `features`. K-means draws its start by position, so the layout depends on the data alone."""
+    shares = F.transform(countries, lambda country: or_zero(F.try_element_at("by_country", country)) / F.col("units"))
+    laid_out = audiences.repartition(artists // ARTISTS_PER_TASK + 1, "artist_name").sortWithinPartitions("artist_name")
+    return checkpoint(laid_out.select("artist_name", "units", array_to_vector(shares).alias("features")))
+
+
+def _clustered(profiles: DataFrame, segments: int) -> DataFrame:
+    if segments < 2:
+        return profiles.withColumn("segment", F.lit(1))
+    model = KMeans(k=segments, seed=1, maxIter=50, tol=1e-3).fit(profiles)
+    return model.transform(profiles).withColumn("segment", F.col("prediction") + 1)
+
+
 def _with_no_segment_empty(members: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
     """The members with their `distance`, and each segment's `mean`.
 
     K-means can leave a segment empty. It then gets the profile that fits its own segment worst.
     """
+    profile = vector_to_array(F.col("features"))
+    squares = F.zip_with(profile, "mean", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     while True:
         means = members.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-        means, observation = observed(means, used=F.collect_set("segment"))
-        means = stage(means)
-        squares = F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, mean: (own - mean) * (own - mean))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        means, found = stage_measured(means, segments=F.collect_set("segment"))
         measured = lookup(members, means, "segment").withColumn("distance", distance)
 
-        empty = set(range(1, segments + 1)) - set(observation.get["used"])
+        empty = set(range(1, segments + 1)) - set(found["segments"])
         worst = measured.orderBy(F.desc(F.round("distance", 12)), "artist_name").first() if empty else None
         if not worst or worst.distance <= SAME_PROFILE:
             return measured, means
-        is_worst = vector_to_array(F.col("features")) == F.lit(worst.features.toArray().tolist())
+        is_worst = profile == F.lit(worst.features.toArray().tolist())
         members = members.withColumn("segment", F.when(is_worst, min(empty)).otherwise(F.col("segment")))

@@ -58,6 +58,8 @@ def daily_summaries(tables: Tables, first_day: date | None = None, last_day: dat
         F.col("sale_day").alias("report_date"),
         or_zero("units").alias("transactions"),
         dollars("cents").alias("revenue"),
+        or_zero("previous_units").alias("previous_transactions"),
+        dollars("previous_cents").alias("previous_revenue"),
         change_pct(or_zero("units"), "previous_units").alias("transactions_change_pct"),
         change_pct(or_zero("cents"), "previous_cents").alias("revenue_change_pct"),
         *leader_columns,

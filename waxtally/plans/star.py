@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents
+from waxtally.functions.text import sorted_set
 from waxtally.functions.times import instant
 from waxtally.operators import union_all
-from waxtally.operators.joins import is_small
+from waxtally.operators.joins import is_small, lookup
 from waxtally.operators.ranking import top_k
 from waxtally.sources.tables import Tables
 
@@ -145,6 +146,12 @@ def leaders_side_by_side(totals: DataFrame, *keys: str, charts: Collection[str]
     return best_entries(totals, *keys, k=1).groupBy(*keys).agg(*columns)
 
 
+def genre_lists(tables: Tables) -> DataFrame:
+    """The sorted `genres` of each `release_id` that has any."""
+    links = lookup(tables.release_genres, tables.genres, "genre_id")
+    return links.groupBy("release_id").agg(sorted_set("genre_name").alias("genres"))
+
+
 def followers_by_genre(tables: Tables) -> DataFrame:
     """`followers` per `genre_name` that has any."""
     per_id = tables.subscriber_genres.groupBy("genre_id").agg(F.count("*").alias("followers"))

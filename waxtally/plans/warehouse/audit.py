@@ -4,7 +4,10 @@ A first pass over narrow hashes finds the few suspects: keys and contents that o
 a parent. A second pass picks up their rows. So no table is shuffled whole, and a clean one hardly at all.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from waxtally.operators.joins import lookup
 from waxtally.session import run_together
 from waxtally.sources import schemas
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder, stage
+from waxtally.sources.scratch import new_folder, stage_measured
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
@@ -43,16 +46,12 @@ class Constraints:
 
     def row_rules(self) -> dict[str, Column]:
         """The other rules, with the condition under which a row breaks them."""
-
-        def any_null(names) -> Column:
-            return F.array_contains(F.array(*map(F.isnull, names)), True)
-
         required = [name for name in self.table.columns if name not in self.optional + self.flags]
-        rules = {"missing_value": any_null(required)}
+        rules = {"missing_value": reduce(or_, map(F.isnull, required))}
         if self.optional:
-            rules["null_reference"] = any_null(self.optional)
+            rules["null_reference"] = reduce(or_, map(F.isnull, self.optional))
         if self.parents:
-            rules["dangling_reference"] = F.coalesce(*(f"lost_{parent.name}" for parent in self.parents))
+            rules["dangling_reference"] = reduce(or_, (F.col(f"lost_{parent.name}") for parent in self.parents))
         if self.email:
             rules["bad_email"] = F.col(self.email).isNotNull() & ~matches_whole(self.email, DATABASE_EMAIL)
         return rules
@@ -92,11 +91,16 @@ CONSTRAINTS = (
 
 def offending_rows(tables: Tables) -> DataFrame:
     """Every `row`, as JSON, that breaks a rule; `violations` exceeds 1 for rows that are exact copies."""
-    repeated, lost = run_together(
-        tables.spark, lambda: stage(_repeated_fingerprints(tables)), lambda: stage(_lost_ids(tables))
+    (repeated, with_repeats), (lost, with_losses) = run_together(
+        tables.spark,
+        lambda: stage_measured(_repeated_fingerprints(tables), tables=F.collect_set("table_number")),
+        lambda: stage_measured(_lost_ids(tables), parents=F.collect_set("parent")),
     )
-    broken = (_broken_rows(tables, constraints, lost) for constraints in CONSTRAINTS)
-    return union_all([_surplus_rows(tables, repeated), *broken]).select(*OFFENDERS.columns)
+    lost_ids = {parent: lost.where(F.col("parent") == parent) for parent in with_losses["parents"]}
+    findings = [_broken_rows(tables, constraints, lost_ids) for constraints in CONSTRAINTS]
+    if suspected := [CONSTRAINTS[number] for number in with_repeats["tables"]]:
+        findings.append(_surplus_rows(tables, suspected, repeated))
+    return union_all(findings).select(*OFFENDERS.columns)
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,7 +115,7 @@ def star_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     return findings.agg(or_zero(F.sum("violations")).alias("violations"))
 
 
-def _as_json(names) -> Column:
+def _as_json(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*names), _EXACT_JSON)
 
 
@@ -124,11 +128,14 @@ def _fingerprinted(tables: Tables, constraints: Constraints) -> DataFrame:
 
 
 def _repeated_fingerprints(tables: Tables) -> DataFrame:
-    hashes = union_all(_fingerprinted(tables, constraints).select("fingerprint") for constraints in CONSTRAINTS)
-    return hashes.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
+    hashes = union_all(
+        _fingerprinted(tables, constraints).select(F.lit(number).alias("table_number"), "fingerprint")
+        for number, constraints in enumerate(CONSTRAINTS)
+    )
+    return hashes.groupBy("table_number", "fingerprint").count().where(F.col("count") > 1)
 
 
-def _surplus_rows(tables: Tables, repeated: DataFrame) -> DataFrame:
+def _surplus_rows(tables: Tables, suspected: list[Constraints], repeated: DataFrame) -> DataFrame:
     """The rows beyond the first of each group of repeats, compared by their values rather than by hash."""
 
     def suspects(constraints: Constraints) -> DataFrame:
@@ -142,7 +149,7 @@ def _surplus_rows(tables: Tables, repeated: DataFrame) -> DataFrame:
         )
 
     group = ("table_name", "rule_name", "values")
-    members = union_all(map(suspects, CONSTRAINTS)).groupBy(*group, "id", "row").count()
+    members = union_all(map(suspects, suspected)).groupBy(*group, "id", "row").count()
     firsts = members.groupBy(*group).agg(F.min(F.struct("id", "row", "count"))["row"].alias("row"))
     balance = union_all([members, firsts.withColumn("count", F.lit(-1))]).groupBy("table_name", "rule_name", "row")
     return balance.agg(F.sum("count").alias("violations")).where(F.col("violations") > 0)
@@ -152,9 +159,8 @@ def _lost_ids(tables: Tables) -> DataFrame:
     """Each `id` that some row refers to although the `parent` table lacks it."""
 
     def ids(table: Table, parent: Table) -> DataFrame:
-        return tables.read(table).select(
-            F.lit(parent.name).alias("parent"), F.col(parent.columns[0]).alias("id"), F.lit(table is parent).alias("own")
-        )
+        mentioned = tables.read(table).select(F.col(parent.columns[0]).alias("id"))
+        return mentioned.withColumns({"parent": F.lit(parent.name), "own": F.lit(table is parent)})
 
     references = [(constraints.table, parent) for constraints in CONSTRAINTS for parent in constraints.parents]
     owners = [(parent, parent) for parent in dict.fromkeys(parent for _, parent in references)]
@@ -162,13 +168,15 @@ def _lost_ids(tables: Tables) -> DataFrame:
     return mentions.groupBy("parent", "id").agg(F.bool_or("own").alias("stored")).where(~F.col("stored"))
 
 
-def _broken_rows(tables: Tables, constraints: Constraints, lost: DataFrame) -> DataFrame:
+def _broken_rows(tables: Tables, constraints: Constraints, lost_ids: dict[str, DataFrame]) -> DataFrame:
     rows = tables.read(constraints.table)
     for parent in constraints.parents:
-        reference = parent.columns[0]
-        ids = lost.where(F.col("parent") == parent.name)
-        flags = ids.select(F.col("id").alias(reference), F.lit(True).alias(f"lost_{parent.name}"))
-        rows = lookup(rows, flags, reference, "left")
+        reference, flag = parent.columns[0], f"lost_{parent.name}"
+        if parent.name in lost_ids:
+            flagged = lost_ids[parent.name].select(F.col("id").alias(reference), F.lit(True).alias(flag))
+            rows = lookup(rows, flagged, reference, "left")
+        else:
+            rows = rows.withColumn(flag, F.lit(False))
     verdicts = F.array(*(F.when(broken, rule) for rule, broken in constraints.row_rules().items()))
     return (
         rows.withColumn("rule_name", F.explode(verdicts))

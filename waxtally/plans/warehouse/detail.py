@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.text import or_no_names, sorted_set
+from waxtally.functions.text import or_no_names
 from waxtally.operators.joins import lookup
+from waxtally.plans import star
 from waxtally.sources.schemas import Table
 from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.sinks import DailyOutput
@@ -22,10 +23,8 @@ SALE_DETAILS = Table(
 
 def detailed_releases(tables: Tables, releases: DataFrame) -> DataFrame:
     """Add `artist_name` and the sorted `genres` to releases."""
-    links = lookup(tables.release_genres, tables.genres, "genre_id")
-    genres = links.groupBy("release_id").agg(sorted_set("genre_name").alias("genres"))
     named = lookup(releases, tables.artists, "artist_id", "left")
-    return named.join(genres, "release_id", "left").withColumn("genres", or_no_names("genres"))
+    return named.join(star.genre_lists(tables), "release_id", "left").withColumn("genres", or_no_names("genres"))
 
 
 def detailed_sales(tables: Tables, sales: DataFrame) -> DataFrame:

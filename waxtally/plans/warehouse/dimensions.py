@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.functions.text import title_case
-from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup, narrowed
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASE_GENRES, RELEASES, Table
-from waxtally.sources.scratch import observed, stage
+from waxtally.sources.scratch import stage_measured
 from waxtally.sources.store import Batch
 from waxtally.sources.tables import Tables
 
@@ -74,11 +73,9 @@ def identify_releases(batch: Batch, rows: DataFrame) -> DataFrame:
     stored = stored.groupBy(*STORED_RELEASE).agg(F.min("release_id").alias("stored_id"))
     matched = lookup(sold, ARTIST.ids(batch, rows), "artist_name").join(stored, list(STORED_RELEASE), "left")
 
-    known = matched.where(F.col("stored_id").isNotNull()).withColumn("release_id", F.col("stored_id"))
-    new = with_new_ids(matched.where(F.isnull("stored_id")), "release_id", SOLD_RELEASE, batch.marks["release_id"])
-    identified, observation = observed(union_all([known, new]), highest=F.max("release_id"))
-    identified = stage(identified)
-    batch.raise_mark("release_id", observation.get["highest"])
+    numbered = with_new_ids(matched, "release_id", SOLD_RELEASE, batch.marks["release_id"], known="stored_id")
+    identified, ids = stage_measured(numbered, highest=F.max("release_id"))
+    batch.raise_mark("release_id", ids["highest"])
     return identified
 
 

@@ -7,13 +7,13 @@ left out, so a rerun or a restart loads no poll twice.
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents, dollars, or_zero
 from waxtally.functions.times import day_of
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import is_small, lookup
 from waxtally.operators.ranking import newest
 from waxtally.plans.ingest import transform
 from waxtally.plans.ingest.pages import page_details, succeeded
@@ -24,7 +24,7 @@ from waxtally.session import run_together
 from waxtally.sources import feed
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASES, SALES, Table
-from waxtally.sources.scratch import new_folder, observed, stage
+from waxtally.sources.scratch import new_folder, stage, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def catch_up(store: Store, polls: DataFrame, source: Tables) -> None:
 def daily_ledger(store: Store) -> DataFrame:
     """What the committed batches of each day of a backlog added."""
 
-    def total(figure: str):
+    def total(figure: str) -> Column:
         return F.sum(F.col("figures")[figure]).alias(figure)
 
     batches = store.ledger().withColumn("batch_day", F.col("batch").try_cast("date")).dropna(subset="batch_day")
@@ -138,11 +138,12 @@ def _write_polls(batch: Batch, polls: DataFrame) -> dict[str, int]:
     judged = transform.with_rejected_text(transform.judged_events(_unloaded(batch, polls), pages, feed.ITEM_FIELDS))
     kept = (*transform.REJECTS.columns, *SOLD_RELEASE, "sale_date", "amount_paid_usd", "country", "genre_names")
     opens_poll = F.col("event_pos") <= 0
-    judged, observation = observed(judged.select(*kept), polls=F.count_if(opens_poll))
-    judged, _ = run_together(
-        spark, lambda: stage(judged), lambda: batch.note_highest_ids(SALES, RELEASES, ARTISTS, GENRES, COUNTRIES)
+    (judged, counted), _ = run_together(
+        spark,
+        lambda: stage_measured(judged.select(*kept), polls=F.count_if(opens_poll)),
+        lambda: batch.note_highest_ids(SALES, RELEASES, ARTISTS, GENRES, COUNTRIES),
     )
-    if not observation.get["polls"]:
+    if not counted["polls"]:
         return {}
 
     rows = transform.accepted(judged)
@@ -161,7 +162,7 @@ def _write_polls(batch: Batch, polls: DataFrame) -> dict[str, int]:
         lambda: dimensions.add_genre_links(batch, rows, sold),
     )
     return {
-        "polls": observation.get["polls"],
+        "polls": counted["polls"],
         "sales_added": sales["rows"],
         "cents_added": sales["cents"],
         "countries_added": countries,
@@ -172,7 +173,11 @@ def _write_polls(batch: Batch, polls: DataFrame) -> dict[str, int]:
 
 
 def _unloaded(tables: Tables, polls: DataFrame) -> DataFrame:
-    return polls.join(tables.read(LOADED_POLLS), "poll_id", "left_anti")
+    loaded = tables.read(LOADED_POLLS)
+    if not is_small(loaded):
+        # Matching ids alone first mostly leaves so few that the bodies need no shuffle.
+        loaded = stage(loaded.join(polls.select("poll_id"), "poll_id", "left_semi"))
+    return polls.join(loaded, "poll_id", "left_anti")
 
 
 def _add_sales(batch: Batch, rows: DataFrame, sold: DataFrame) -> dict[str, int]:

@@ -54,25 +54,29 @@ def documents(polls: DataFrame, item_fields: Iterable[str] = ITEM_FIELDS) -> Dat
 
     Spark's parser stops after the first value and salvages what it can of a broken one. To tell a whole
     document from that, the body is parsed inside a wrapper whose last field is reached only if exactly one
-    complete value came before it. A field of the wrong type is null and does not spoil its document.
+    complete value came before it. The rare document with a value of the wrong type is read again, leniently, so
+    that only this value is lost.
     """
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    wrapper = f"values array<struct<feed_data: {feed_type(item_fields)}>>, closed boolean, flaw string"
+    declared = feed_type(item_fields)
+    wrapper = f"values array<struct<feed_data: {declared}>>, closed boolean, flaw string"
     # Filters are not pushed through a generator, so every body is parsed once.
     parsed = polls.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
 
+    flawless, leniently = F.isnull("flaw"), F.try_parse_json("body")
     document = F.get("values", 0)
-    well_formed = F.col("flaw").isNull() | F.try_parse_json("body").isNotNull()
-    whole = F.col("closed") & (F.size("values") == 1) & document.isNotNull() & well_formed
-    readable = whole & document["feed_data"]["events"].isNotNull()
+    whole = F.col("closed") & (F.size("values") == 1) & document.isNotNull() & (flawless | leniently.isNotNull())
+    feed = F.when(flawless, document["feed_data"]).otherwise(F.try_variant_get(leniently, "$.feed_data", declared))
+    checked = parsed.withColumn("whole", whole).withColumn("feed", F.when(F.col("whole"), feed))
+
+    readable = F.col("feed.events").isNotNull()
     status = (
         F.when(readable, "ok")
-        .when(whole, "no_feed")
+        .when(F.col("whole"), "no_feed")
         .when(F.col("body").rlike(r"(?U)\S"), "malformed")
         .otherwise("empty")
     )
-    feed = F.when(readable, document["feed_data"])
-    return parsed.select(*polls.columns, status.alias("status"), feed.alias("feed"))
+    return checked.select(*polls.columns, status.alias("status"), F.when(readable, F.col("feed")).alias("feed"))
 
 
 def events(polls: DataFrame, item_fields: Iterable[str]) -> DataFrame:

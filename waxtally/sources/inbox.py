@@ -1,6 +1,7 @@
 """Folders in which new rows land as files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import FEED_POLLS, Table
@@ -36,5 +37,5 @@ class Inbox:
         """The rows as they land."""
         return self._load(self.spark.readStream)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return self.table.with_day(reader.load(self.folder, schema=self.table.ddl, mode="FAILFAST", **self._options))

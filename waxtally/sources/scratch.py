@@ -1,10 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session gets one made for it."""
@@ -34,9 +40,36 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune it, and size checks see its true size."""
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _staged_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the folders that `stage` made within. Nothing that outlives the block may read them."""
+    made: list[str] = []
+    outer = _staged_folders.set(made)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stage_measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage rows, and return with them some aggregates that were measured on the way."""
+    rows, observation = observed(rows, **figures)
+    return stage(rows), observation.get
+
+
+def checkpoint_measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows, and return with them some aggregates that were measured on the way."""
+    rows, observation = observed(rows, **figures)
+    return checkpoint(rows), observation.get
+
+
 def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
     """Have aggregates measured by the first job that computes the rows, instead of by a second pass."""
     observation = Observation()

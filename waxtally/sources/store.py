@@ -3,7 +3,7 @@
 A load touches half a dozen tables, and Spark commits one write at a time. So a batch writes to folders of
 its own and then publishes one small record that lists the folders now making up each table:
 
-    commits/0000000002.json
+    commits/00000002.json
     artists/batch=<id>/part-*.parquet
     sale_facts/batch=<id>/sale_day=2025-12-29/part-*.parquet
 
@@ -12,6 +12,8 @@ or removed. A store has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -28,6 +30,8 @@ from waxtally.sources.schemas import STAR, Table
 from waxtally.sources.scratch import observed
 from waxtally.sources.tables import Tables, no_rows
 
+_VERSION_DIGITS = 8
+
 
 @dataclass
 class Commit:
@@ -101,9 +105,10 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, copy_of: Tables | None = None):
         self._commits = Folder(spark, f"{root}/commits")
-        records = [name for name in self._commits.names() if name.endswith(".json")]
-        if records:
-            state = Commit(**json.loads(self._commits.read_text(records[-1])))
+        # Versions have no gaps, so the newest is found without listing years of commits.
+        versions = range(1, 10**_VERSION_DIGITS)
+        if newest := bisect_left(versions, True, key=lambda version: not self._commits.holds(_record(version))):
+            state = Commit(**json.loads(self._commits.read_text(_record(newest))))
         else:
             state = Commit(inherited={table.name: copy_of.root for table in STAR} if copy_of else {})
         super().__init__(spark, root, state)
@@ -112,7 +117,7 @@ class Store(Snapshot):
         return Batch(self, name)
 
     def publish(self, state: Commit) -> None:
-        self._commits.publish_text(f"{state.version:010d}.json", json.dumps(asdict(state)))
+        self._commits.publish_text(_record(state.version), json.dumps(asdict(state)))
         self.state = state
 
     def ledger(self) -> DataFrame:
@@ -155,10 +160,19 @@ class Batch(Snapshot):
         if table.name in self.state.inherited:
             raise ValueError(f"{table.name} started from files that are not laid out by day")
         folders, _ = self._write(table, rows, {})
-        days = tuple(folder.rpartition("/")[2] for folder in folders)
-        kept = [folder for folder in self._folders(table) if not folder.endswith(days)]
+        days = set(map(_day_part, folders))
+        kept = [folder for folder in self._folders(table) if _day_part(folder) not in days]
         self.state.folders[table.name] = kept + folders
 
+    def compact(self, table: Table) -> None:
+        """Rewrite what many batches added to a table, or to some of its days, as few files of a good size."""
+        batches_per_day = Counter(map(_day_part, self._folders(table)))
+        scattered = [folder for folder in self._folders(table) if batches_per_day[_day_part(folder)] > 1]
+        if scattered:
+            rows = self._read(table, scattered, [])
+            merged, _ = self._write(table, rows if table.day else rows.hint("rebalance"), {})
+            self.state.folders[table.name] = sorted(set(self._folders(table)) - set(scattered)) + merged
+
     def note_highest_ids(self, *tables: Table) -> None:
         """Make sure that `marks` holds each table's highest id under the name of its first column.
 
@@ -198,3 +212,12 @@ class Batch(Snapshot):
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a warehouse or of a plain folder of Parquet files, whichever `folder` is."""
     return Store(spark, folder) if Folder(spark, str(folder)).holds("commits") else Tables(spark, folder)
+
+
+def _record(version: int) -> str:
+    return f"{version:0{_VERSION_DIGITS}d}.json"
+
+
+def _day_part(folder: str) -> str:
+    """The `<day column>=<day>` that a folder ends with; empty for a table that is not laid out by day."""
+    return folder.partition("/")[2]

@@ -7,21 +7,20 @@ not depend on where micro-batches end, and a late sale counts only for the hours
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waxtally.functions.times import hour_start
-from waxtally.operators import union_all
+from waxtally.operators import trailing, union_all
 from waxtally.operators.joins import lookup
-from waxtally.operators.trailing import HOURS, contending_windows, growing_windows
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
-from waxtally.plans.alerts.replay import hourly_release_units, with_hours
+from waxtally.plans.alerts.replay import release_flows
 from waxtally.plans.alerts.rules import PERIOD_HOURS
 from waxtally.session import run_together
 from waxtally.sources.schemas import SALES, Table
-from waxtally.sources.scratch import checkpoint, new_folder, observed, stage
+from waxtally.sources.scratch import new_folder, stage, stage_measured
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -30,10 +29,11 @@ from waxtally.streaming.runner import start_stream
 ALERTS = Table(
     "alerts", "as_of timestamp_ntz, alert_kind string, topic string, recent_units bigint, historic_units bigint"
 )
-# The counts that undecided hours still need: one period's worth.
-OPEN_COUNTS = Table(
-    "open_counts", "alert_kind string, topic string, dated_hour int, due_hour int, seen_hour int, units bigint"
+# What the undecided hours still need: one period's worth.
+OPEN_FLOWS = Table(
+    "open_flows", "alert_kind string, topic string, hour int, entered bigint, fresh bigint, dated bigint"
 )
+CONTESTANT = ("alert_kind", "topic")
 FIRST_OPEN_HOUR = "first_open_hour"
 
 
@@ -51,60 +51,60 @@ def stream_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERI
 
 
 def _decide_hours(tables: Tables, batch: Batch, sales: DataFrame) -> dict[str, int]:
-    sales = with_hours(sales)
-    overtakers, observation = observed(_overtakers(sales), first=F.min("due_hour"), last=F.max("due_hour"))
-    overtakers = stage(overtakers)
-    if observation.get["last"] is None:
+    sales = trailing.with_hours(sales, "sale_date")
+    overtakers, due = stage_measured(_overtakers(sales), first=F.min("due_hour"), last=F.max("due_hour"))
+    if due["last"] is None:
         return {}
-    first_decided = batch.marks.get(FIRST_OPEN_HOUR, observation.get["first"])
-    batch.raise_mark(FIRST_OPEN_HOUR, observation.get["last"])
+    first_decided = batch.marks.get(FIRST_OPEN_HOUR, due["first"])
+    batch.raise_mark(FIRST_OPEN_HOUR, due["last"])
     first_open = batch.marks[FIRST_OPEN_HOUR]
 
-    releases = hourly_release_units(tables, _as_seen(sales, overtakers))
-    arrived = rules.by_topic(tables, releases, *HOURS, measures=["units"])
-    counts = checkpoint(union_all([batch.read(OPEN_COUNTS), arrived]))
+    releases = release_flows(tables, _as_seen(sales, overtakers))
+    arrived = rules.by_topic(tables, releases, "hour", measures=trailing.FLOWS)
+    flows = union_all([batch.read(OPEN_FLOWS), arrived])
+    flows = stage(star.add_up(flows, *CONTESTANT, "hour", measures=trailing.FLOWS))
 
     decided = F.col("hour").between(first_decided, first_open - 1)
-    contenders = contending_windows(counts, "alert_kind", "topic", PERIOD_HOURS)
-    genres = growing_windows(counts.where(F.col("alert_kind") == rules.TOP_GENRE), "topic", [PERIOD_HOURS])
-    alerts = union_all(
-        [
-            rules.leader_alerts(contenders.where(decided), "hour"),
-            rules.growth_alerts(tables, genres.where(decided), rules.THRESHOLD_PCT),
-        ]
-    )
-    needed = counts.where(F.col("dated_hour") >= first_open - PERIOD_HOURS)
     fired, _ = run_together(
         batch.spark,
-        lambda: batch.append(ALERTS, alerts.withColumn("as_of", hour_start("hour"))),
-        lambda: batch.replace(OPEN_COUNTS, star.add_up(needed, "alert_kind", "topic", *HOURS, measures=["units"])),
+        lambda: batch.append(ALERTS, _alerts(tables, flows).where(decided)),
+        lambda: batch.replace(OPEN_FLOWS, trailing.flows_needed_from(flows, CONTESTANT, first_open, PERIOD_HOURS)),
     )
     return {"hours_decided": first_open - first_decided, "alerts": fired["rows"]}
 
 
+def _alerts(tables: Tables, flows: DataFrame) -> DataFrame:
+    contenders = trailing.contending_windows(flows, *CONTESTANT, PERIOD_HOURS)
+    genres = trailing.growing_windows(flows.where(F.col("alert_kind") == rules.TOP_GENRE), "topic", [PERIOD_HOURS])
+    kinds = [rules.leader_alerts(contenders, "hour"), rules.growth_alerts(tables, genres, rules.THRESHOLD_PCT)]
+    return union_all(kinds).withColumn("as_of", hour_start("hour"))
+
+
 def _overtakers(sales: DataFrame) -> DataFrame:
-    """For each `due_hour`, the first sales of later hours: those of the next period, and the first beyond it.
+    """For each `due_hour`, the first sales of later hours: of any, of those over a period later, and of each between.
 
     The windows run over one row per hour, whatever the number of sales.
     """
+
+    def hours_later(least: int, most: int | None = None) -> WindowSpec:
+        return Window.orderBy(F.desc("due_hour")).rangeBetween(-most if most else Window.unboundedPreceding, -least)
+
     firsts = sales.groupBy("due_hour").agg(F.min("sale_id").alias("first_id"))
-    latest_first = Window.orderBy(F.desc("due_hour"))
     return firsts.select(
         "due_hour",
-        F.min("first_id").over(latest_first.rangeBetween(Window.unboundedPreceding, -1)).alias("closed_by"),
-        F.min("first_id").over(latest_first.rangeBetween(Window.unboundedPreceding, -PERIOD_HOURS - 1)).alias("expired_by"),
-        F.collect_list(F.struct("due_hour", "first_id")).over(latest_first.rangeBetween(-PERIOD_HOURS, -1)).alias("later"),
+        F.min("first_id").over(hours_later(1)).alias("closed_by"),
+        F.min("first_id").over(hours_later(PERIOD_HOURS + 1)).alias("expired_by"),
+        F.collect_list(F.struct("due_hour", "first_id")).over(hours_later(1, PERIOD_HOURS)).alias("later"),
     )
 
 
 def _as_seen(sales: DataFrame, overtakers: DataFrame) -> DataFrame:
-    """Move the `seen_hour` of late sales to the hour that was open when they came; drop those no window holds."""
-    sale_id = F.col("sale_id")
-    open_hour = F.array_max(F.filter("later", lambda hour: hour["first_id"] < sale_id))["due_hour"]
-    seen_hour = (
-        F.when(sale_id > F.col("expired_by"), None)
-        .when(sale_id > F.col("closed_by"), open_hour)
-        .otherwise(F.col("due_hour"))
-    )
-    seen = lookup(sales, overtakers, "due_hour").withColumn("seen_hour", seen_hour)
-    return seen.where(F.col("seen_hour") <= F.col("dated_hour") + PERIOD_HOURS)
+    """Move the `seen_hour` of late sales to the hour that was open when they came, if any window still holds them."""
+
+    def came_after(overtaker: str) -> Column:
+        return F.coalesce(F.col("sale_id") > F.col(overtaker), F.lit(False))
+
+    sales = lookup(sales, overtakers, "due_hour")
+    open_hour = F.array_max(F.filter("later", lambda hour: hour["first_id"] < F.col("sale_id")))["due_hour"]
+    late = sales.where(came_after("closed_by") & ~came_after("expired_by")).withColumn("seen_hour", open_hour)
+    return union_all([sales.where(~came_after("closed_by")), late])

@@ -14,9 +14,9 @@ from waxtally.functions.money import or_zero
 from waxtally.functions.times import hour_start
 from waxtally.operators import union_all
 from waxtally.operators.running import with_position
+from waxtally.operators.trailing import with_hours
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
-from waxtally.plans.alerts.replay import with_hours
 from waxtally.sources.schemas import SALES, Table
 from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store, open_tables
@@ -24,7 +24,7 @@ from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
 from waxtally.streaming.runner import start_stream
 
-GENRE_HOURS = Table("genre_hours", "genre_name string, dated_hour int, due_hour int, units bigint")
+GENRE_HOURS = Table("genre_hours", "genre_name string, next_hour int, due_hour int, units bigint")
 BOARD = Table(
     "genre_board",
     "genre_name string, as_of timestamp_ntz, pos int, recent_units bigint, historic_units bigint, "
@@ -47,14 +47,14 @@ def stream_genre_trending(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def _refresh_board(tables: Tables, batch: Batch, sales: DataFrame) -> None:
-    sales = with_hours(sales)
-    batch.raise_mark(BOARD_HOUR, sales.agg(F.max("dated_hour") + 1).first()[0])
+    sales = with_hours(sales, "sale_date")
+    batch.raise_mark(BOARD_HOUR, sales.agg(F.max("next_hour")).first()[0])
     if BOARD_HOUR not in batch.marks:
         return
     hour = batch.marks[BOARD_HOUR]
-    in_period = F.col("dated_hour") >= hour - rules.PERIOD_HOURS
+    in_period = F.col("next_hour") > hour - rules.PERIOD_HOURS
 
-    hours = ("dated_hour", "due_hour")
+    hours = ("next_hour", "due_hour")
     arrived = star.by_genre(tables, star.release_totals(tables, sales.where(in_period), *hours), *hours)
     counts = union_all([batch.read(GENRE_HOURS).where(in_period), arrived])
     batch.replace(GENRE_HOURS, star.add_up(counts, "genre_name", *hours, measures=["units"]))

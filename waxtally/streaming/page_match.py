@@ -21,7 +21,7 @@ from waxtally.plans.ingest.pages import succeeded
 from waxtally.session import run_together
 from waxtally.sources import feed
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, Table
-from waxtally.sources.scratch import checkpoint, new_folder, observed, stage
+from waxtally.sources.scratch import checkpoint, new_folder, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -31,7 +31,9 @@ RUN_LIMIT = timedelta(minutes=15)
 FETCH_DELAY = timedelta(hours=1)
 
 SALE = ("poll_id", "event_pos", "full_url", "polled_at")
-_MATCH = "poll_id bigint, event_pos int, full_url string, polled_at timestamp_ntz, fetch_id bigint, fetched_at timestamp_ntz"
+_MATCH = (
+    "poll_id bigint, event_pos int, full_url string, polled_at timestamp_ntz, fetch_id bigint, fetched_at timestamp_ntz"
+)
 SETTLED = Table("settled_sales", _MATCH)
 OPEN = Table("open_sales", _MATCH)
 FETCHES = Table(
@@ -61,14 +63,13 @@ def stream_sale_page_match(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def _match_arrivals(batch: Batch, arrivals: DataFrame) -> None:
-    pending, observation = observed(
+    pending, times = stage_measured(
         union_all([batch.read(OPEN).select(*SALE), arrivals]),
         latest_fetch=unix_second(F.max("fetched_at")),
         poll_days=F.collect_set(day_of("polled_at")),
     )
-    pending = stage(pending)
-    batch.raise_mark(LATEST_FETCH, observation.get["latest_fetch"])
-    days = {day + timedelta(days=later) for day in observation.get["poll_days"] for later in (0, 1)}
+    batch.raise_mark(LATEST_FETCH, times["latest_fetch"])
+    days = {day + timedelta(days=later) for day in times["poll_days"] for later in (0, 1)}
     matched = checkpoint(_with_next_fetch(union_all([pending, batch.read_days(FETCHES, days)])))
 
     patience = (RUN_LIMIT + FETCH_DELAY).total_seconds()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from waxtally.sources.scratch import temporary_stages
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
@@ -32,7 +33,8 @@ def start_stream(
         store = Store(spark, out_dir, copy_of)
         if number > store.marks.get(mark, -1):
             batch = store.begin(f"{mark} {number}")
-            figures = step(batch, rows)
+            with temporary_stages(spark):
+                figures = step(batch, rows)
             batch.raise_mark(mark, number)
             batch.commit(**figures or {})
         else:

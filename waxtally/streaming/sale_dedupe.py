@@ -16,7 +16,7 @@ from waxtally.operators.joins import narrowed
 from waxtally.sources import feed
 from waxtally.sources.feed import ITEM_FIELDS, SALE_IDENTITY
 from waxtally.sources.schemas import FEED_POLLS, Table
-from waxtally.sources.scratch import new_folder, observed, stage
+from waxtally.sources.scratch import new_folder, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -45,8 +45,7 @@ def stream_sale_dedupe(spark: SparkSession, data_dir: str, deliveries: int = DEL
 
 def _append_unseen(batch: Batch, sales: DataFrame) -> dict[str, int]:
     day = F.coalesce(day_of(from_unix_second("utc_date")), F.lit(date.max))
-    arrived, observation = observed(sales.distinct().withColumn("sale_day", day), days=F.collect_set("sale_day"))
-    arrived = stage(arrived)
-    known = narrowed(batch.read_days(DISTINCT_SALES, observation.get["days"]), arrived.select("utc_date"))
+    arrived, named = stage_measured(sales.distinct().withColumn("sale_day", day), days=F.collect_set("sale_day"))
+    known = narrowed(batch.read_days(DISTINCT_SALES, named["days"]), arrived.select("utc_date"))
     unseen = arrived.subtract(known.select(*arrived.columns))
     return {"sales_added": batch.append(DISTINCT_SALES, unseen)["rows"]}
