@@ -8,7 +8,7 @@ from waxtally.operators.communities import communities
 from waxtally.operators.components import connected_components
 from waxtally.operators.neighbours import nearest_sets
 from waxtally.operators.pagerank import bipartite_pagerank
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 
 
 def test_components_join_long_chains_and_large_stars(spark):

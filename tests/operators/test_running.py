@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from waxtally.operators.running import Fold, latest, with_position, with_running
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 
 
 @pytest.mark.parametrize("large", [False, True])

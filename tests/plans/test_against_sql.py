@@ -1,8 +1,10 @@
 """Every query with a SQL statement of its name, on the odd tables."""
 
+import re
+
 import pytest
 
-from tests.comparing import assert_matches_spec
+from tests.comparing import assert_matches_spec, plan_of
 from waxtally.catalog import QUERIES
 from waxtally.sql_specs import SPEC_FILES
 
@@ -12,7 +14,9 @@ NAMES = [name for name in QUERIES if name in SPEC_FILES]
 
 
 def check(spark, folder: str, name: str) -> None:
-    assert_matches_spec(QUERIES[name](spark, folder).drop(FREE_IDS.get(name, "")), folder, name)
+    result = QUERIES[name](spark, folder)
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
+    assert_matches_spec(result.drop(FREE_IDS.get(name, "")), folder, name)
 
 
 @pytest.mark.parametrize("name", NAMES)

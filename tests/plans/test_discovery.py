@@ -73,7 +73,7 @@ def test_frequent_sets_equal_counting_level_by_level(spark, either_dir):
     expected, level = [], list(combinations(sorted(holders), 2))
     while level:
         frequent = {genres: set.intersection(*(holders[genre] for genre in genres)) for genres in level}
-        frequent = {genres: found for genres, found in frequent.items() if len(found) >= 5}
+        frequent = {genres: found for genres, found in frequent.items() if len(found) >= max(5, len(releases) / 1000)}
         for genres, found in frequent.items():
             lift = len(found) / len(releases) / math.prod(len(holders[genre]) / len(releases) for genre in genres)
             expected.append((list(genres), len(found), sum(releases[index][1] for index in found), lift))

@@ -3,40 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import RELEASED, at, document, item, numbered_sales, page
+from tests.building import page
 from tests.comparing import rows_of
+from tests.small_market import MARKET, MONDAY, TUESDAY
 from waxtally.plans.ingest.extract import feed_extract
 from waxtally.plans.ingest.transform import REJECTS
 from waxtally.plans.warehouse import dimensions
 from waxtally.plans.warehouse.detail import detailed_sales
-from waxtally.plans.warehouse.load import load_polls, loaded_sales
+from waxtally.plans.warehouse.load import load_polls, loaded_sales, retry_rejects
 from waxtally.plans.warehouse.upserts import name_dimensions_upsert, release_genre_upsert
 from waxtally.sources.schemas import STAR
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
-MONDAY, TUESDAY = at("2025-12-29 10:00"), at("2025-12-30 10:00")
-FRESH = item("Fresh", artist_name="Newcomer", country="Newland")
-MARKET = {
-    "artists": [(3, "Moth"), (9, "Moth")],
-    "countries": [(1, "Norland")],
-    "genres": [(1, "Folk"), (2, "Hip-Hop")],
-    "releases": [(release, "Tides", RELEASED, artist, "album") for release, artist in ((2, 9), (5, 3), (6, 3))],
-    "release_genres": [(5, 1)],
-    "sale_facts": numbered_sales(("2025-12-01", 5)),
-    "place_names": [("Oslo", "city")],
-    "item_pages": [
-        (1, "https://moth.example/Tides", MONDAY, 200, page("hip-hop", "HIP-HOP", "oslo")),
-        (2, "https://moth.example/Fresh", MONDAY, 200, page("90s r&b")),
-    ],
-    # The second body is broken on purpose.
-    "feed_polls": [
-        (1, MONDAY, document(item(), FRESH, item(artist_name="Unpaid", amount_paid_usd=None))),
-        (2, MONDAY, "<html>Busy</html>"),
-        (3, TUESDAY, document(FRESH)),
-    ],
-}
-
 
 def contents(store: Store) -> dict[str, list]:
     return {table.name: rows_of(store.read(table)) for table in STAR}
@@ -73,10 +52,23 @@ def test_a_load_survives_a_crash_and_repeats_nothing(spark, tables_of, out_dir,
     }
 
     event, body = rows_of(store.read(REJECTS))
-    assert body == (2, -1, "bad_document", "<html>Busy</html>")
+    assert body == (2, -1, "bad_document", "<html>Busy</html>", MONDAY)
     assert event[:3] == (1, 2, "no_price") and json.loads(event[3])["items"][0]["artist_name"] == "Unpaid"
 
 
+def test_sales_whose_page_came_later_are_recovered_once(spark, tables_of, out_dir):
+    early = Tables(spark, tables_of(**MARKET | {"item_pages": MARKET["item_pages"][:1]}))
+    store = Store(spark, out_dir, copy_of=early)
+    load_polls(store, early.feed_polls, early, "before the page")
+    assert loaded_sales(store).count() == 1
+
+    for _ in range(2):
+        retry_rejects(store, Tables(spark, tables_of(**MARKET)))
+    assert store.state.version == 2
+    sales = detailed_sales(store, loaded_sales(store)).select("poll_id", "release_name", "sale_date")
+    assert rows_of(sales) == [(1, "Fresh", MONDAY), (1, "Tides", MONDAY), (3, "Fresh", TUESDAY)]
+
+
 @pytest.mark.parametrize("upsert", [name_dimensions_upsert, release_genre_upsert])
 def test_a_second_upsert_changes_nothing(spark, tables_of, out_dir, upsert):
     folder = tables_of(**MARKET)

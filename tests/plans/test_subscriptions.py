@@ -3,7 +3,8 @@ import pytest
 from tests.by_hand import SignUpForm
 from tests.comparing import in_order, rows_of
 from waxtally.plans.subscriptions.changes import subscription_change_outcomes, subscription_history
-from waxtally.plans.subscriptions.merge import REJECTED, accounts, merge_changes, subscription_merge
+from waxtally.plans.subscriptions.lists import accounts
+from waxtally.plans.subscriptions.merge import REJECTED, merge_changes, subscription_merge
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 

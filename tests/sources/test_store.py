@@ -6,10 +6,10 @@ import pytest
 from tests.building import numbered_sales
 from tests.comparing import plan_of, rows_of
 from waxtally.plans import star
+from waxtally.scratch import new_folder, shared_folder, stage, temporary_stages
 from waxtally.session import run_together
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import ARTISTS, SALES
-from waxtally.sources.scratch import new_folder, shared_folder, stage, temporary_stages
 from waxtally.sources.store import Store, open_tables
 from waxtally.sources.tables import Tables
 

@@ -2,7 +2,7 @@ import pytest
 
 from tests.building import at
 from tests.comparing import rows_of
-from tests.plans.test_load import MARKET
+from tests.small_market import MARKET
 from waxtally.cli import main
 from waxtally.plans.trends.rollup import stored_totals
 from waxtally.plans.warehouse.load import loaded_sales

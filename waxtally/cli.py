@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +19,11 @@ from waxtally.plans.trends.rollup import merge_sales
 from waxtally.plans.warehouse.bootstrap import bootstrap
 from waxtally.plans.warehouse.compaction import compact_warehouse
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
-from waxtally.plans.warehouse.load import catch_up, load_landed
+from waxtally.plans.warehouse.load import catch_up, load_landed, retry_rejects
+from waxtally.scratch import temporary_stages
 from waxtally.session import start_session
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, SUBSCRIPTION_CHANGES, Table
-from waxtally.sources.scratch import temporary_stages
 from waxtally.sources.store import Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.alerts import start_alerts
@@ -83,6 +83,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         load_landed(store, landing, pages)
 
 
+def _retry_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Load the rejected sales whose page has been fetched since."""
+    retry_rejects(Store(spark, args.warehouse), Tables(spark, args.pages))
+
+
 def _merge_subscriptions(spark: SparkSession, args: Namespace) -> None:
     """Apply the sign-up form's commands."""
     merge_changes(Store(spark, args.warehouse), _inbox(spark, args, SUBSCRIPTION_CHANGES).read())
@@ -148,6 +153,11 @@ def _inbox(spark: SparkSession, args: Namespace, table: Table) -> Inbox:
     return Inbox(spark, f"{args.inbox}/{table.name}", table)
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="waxtally", description="Sales-trend analytics for a music marketplace.")
     parser.add_argument("--save", metavar="FOLDER", help="write a result as Parquet instead of showing it")
@@ -165,6 +175,7 @@ def _parser() -> ArgumentParser:
     command("bootstrap", _bootstrap, "data", "warehouse")
     load = command("load", _load, "warehouse", "inbox", "pages")
     load.add_argument("--by-day", action="store_true", help="commit one batch for each day of polling")
+    command("retry-rejects", _retry_rejects, "warehouse", "pages")
     command("merge-subscriptions", _merge_subscriptions, "warehouse", "inbox")
     command("merge-genres", _merge_genres, "warehouse")
     command("compact", _compact, "warehouse")
@@ -177,7 +188,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("last_day", type=day, nargs="?")
 
     alerts = command("alerts", _alerts, "data", "out")
-    alerts.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC; default: the last whole hour")
+    alerts.add_argument("--as-of", type=_utc_time, help="in UTC unless it has an offset; default: the last whole hour")
     alerts.add_argument("--interval-minutes", type=int, default=STANDARD_RULES.interval_minutes)
     alerts.add_argument("--period-minutes", type=int, default=STANDARD_RULES.period_minutes)
     alerts.add_argument("--threshold-pct", type=float, default=STANDARD_RULES.threshold_pct)

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waxtally.functions import column
+from waxtally.functions.numbers import or_zero
 
 
 def cents(amount: Column | str) -> Column:
@@ -19,26 +20,6 @@ def cents(amount: Column | str) -> Column:
     )
 
 
-def or_zero(number: Column | str) -> Column:
-    """A count or total that is 0 where an outer join found nothing."""
-    return F.coalesce(number, F.lit(0))
-
-
 def dollars(amount_in_cents: Column | str) -> Column:
     """Cents as dollars; a missing total is 0."""
     return or_zero(amount_in_cents) / 100
-
-
-def growth_pct(current: Column | str, previous: Column | str) -> Column:
-    """The change from `previous` to `current` in percent; null if `previous` is 0 or null."""
-    return F.try_divide((column(current) - column(previous)) * 100.0, previous)
-
-
-def change_pct(current: Column | str, previous: Column | str) -> Column:
-    """Like `growth_pct`, but 0 where there is nothing to compare with, as reports show it."""
-    return or_zero(growth_pct(current, previous))
-
-
-def with_decimals(number: Column | str, decimals: int) -> Column:
-    """A number as text without thousands separators. Unlike '%f', exact halves go to the even digit."""
-    return F.call_function("format_number", column(number), F.lit("0." + "0" * decimals))

@@ -22,16 +22,6 @@ def none_if_empty(text: Column | str) -> Column:
     return F.when(column(text) != "", column(text))
 
 
-def or_no_names(names: Column | str) -> Column:
-    """A list of names that is empty rather than null."""
-    return F.coalesce(names, F.array().cast("array<string>"))
-
-
-def sorted_set(value: Column | str) -> Column:
-    """Aggregate to the distinct non-null values in order. Only for groups of a bounded size."""
-    return F.sort_array(F.collect_set(value))
-
-
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of cased letters: '90s r&b' becomes '90S R&B'.
 

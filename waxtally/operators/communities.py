@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from waxtally.operators.components import connected_components
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import first_by
+from waxtally.scratch import checkpoint_measured, stage, stage_measured
 from waxtally.session import run_together
-from waxtally.sources.scratch import checkpoint_measured, stage, stage_measured
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.operators.joins import is_small, lookup
-from waxtally.sources.scratch import checkpoint, checkpoint_measured, stage
+from waxtally.scratch import checkpoint, checkpoint_measured, stage
 
 ENDS = ("a", "b")
 

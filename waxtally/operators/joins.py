@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.sources.scratch import checkpoint_measured
+from waxtally.scratch import checkpoint_measured
 
 # At most this many keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000

@@ -10,12 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.operators import union_all
 from waxtally.operators.joins import shuffle_width
 from waxtally.operators.ranking import top_k
 from waxtally.operators.running import latest, with_running
-from waxtally.sources.scratch import checkpoint_measured, stage
+from waxtally.scratch import checkpoint_measured, stage
 
 ORDERS_PER_PASS = 20
 SIGNATURE_LENGTH = 4

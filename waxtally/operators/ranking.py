@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1 in `pos`.
+def top_k(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int, with_ties: bool = False
+) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in `pos`. `with_ties` lets equal rows share a place.
 
     Spark runs a filter on a row number as a limit on both sides of the shuffle (`WindowGroupLimit`), so a
     group of any size sends at most `k` rows from each task.
     """
-    ranked = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    place = F.dense_rank() if with_ties else F.row_number()
+    ranked = rows.withColumn("pos", place.over(Window.partitionBy(*within).orderBy(*order)))
     return ranked.where(F.col("pos") <= k)
 
 

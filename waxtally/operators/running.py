@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
 from waxtally.operators.joins import is_small
-from waxtally.sources.scratch import checkpoint
+from waxtally.scratch import checkpoint
 
 
 class Fold(NamedTuple):

@@ -17,11 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import hour_number, next_hour_number
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 
 FLOWS = ("entered", "fresh", "dated")
 
@@ -51,7 +51,10 @@ def hourly_flows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def growing_windows(flows: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:
-    """`recent_units` and `historic_units` per key, `period_hours` and `hour` in which the two differ."""
+    """`recent_units` and `historic_units` per key, `period_hours` and `hour` in which the two differ.
+
+    The flows must have one row per key and hour.
+    """
     recent = F.array(
         *(
             F.struct(F.lit(period).alias("period_hours"), _recent([key], period).alias("recent_units"))

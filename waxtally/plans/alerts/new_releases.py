@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
-from waxtally.functions.money import or_zero
-from waxtally.functions.text import sorted_set
+from waxtally.functions.lists import sorted_list
+from waxtally.functions.numbers import or_zero
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 
@@ -35,12 +35,13 @@ def new_release_alerts(
         .where(F.col("release_date").between(first_day, last_day))
         .select("release_id", "release_name", or_zero("units").alias("units"))
     )
-    per_genre = top_k(new.join(tables.release_genres, "release_id"), ["genre_id"], best_first, per_subscriber)
+    linked = new.join(tables.release_genres, "release_id")
+    per_genre = top_k(linked, ["genre_id"], best_first, per_subscriber, with_ties=True)
     offers = (
         lookup(tables.subscriber_genres, stage(per_genre.join(tables.genres, "genre_id")), "genre_id")
         .repartition("subscriber_id")
         .groupBy("subscriber_id", "release_id", "release_name", "units")
-        .agg(sorted_set("genre_name").alias("matched_genres"))
+        .agg(sorted_list("genre_name").alias("matched_genres"))
     )
     chosen = top_k(offers, ["subscriber_id"], best_first, per_subscriber)
     return chosen.join(tables.subscribers, "subscriber_id").select(

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import hour_start
 from waxtally.operators.calendar import every_step
 from waxtally.operators.trailing import FLOWS, contending_windows, growing_windows, hourly_flows, with_hours
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 

@@ -19,13 +19,6 @@ from waxtally.sources import feed
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
-LEADER_OF_CHART = {
-    "genres": "top_genre",
-    "countries": "top_country",
-    "artists": "top_artist",
-    "albums": "top_album",
-    "tracks": "top_track",
-}
 PLAYER = '<iframe class="player" src="%s/%s=%s/" loading="lazy"><a href="%s">%s</a></iframe>'
 
 
@@ -38,7 +31,7 @@ def overview(tables: Tables, day: date | None = None) -> DataFrame:
     sales = star.sales_on(tables, day)
     leaders = star.best_entries(star.with_blank_entries(star.chart_totals(tables, sales)), k=1)
     total = star.tally(sales).withColumn("chart", F.lit("total_sales"))
-    return union_all([total, leaders.replace(LEADER_OF_CHART, subset="chart")]).select(
+    return union_all([total, leaders.replace(star.LEADER_OF_CHART, subset="chart")]).select(
         F.lit(day).alias("sale_day"),
         F.col("chart").alias("metric"),
         F.col("entry_name").alias("leader"),

@@ -4,13 +4,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
-from waxtally.operators.baskets import baskets, cooccurrence
+from waxtally.functions.numbers import or_zero
+from waxtally.operators.baskets import cooccurrence
 from waxtally.operators.communities import communities
 from waxtally.operators.joins import lookup, shuffle_width
 from waxtally.operators.ranking import first_by
 from waxtally.plans import star
-from waxtally.sources.scratch import stage, stage_measured
+from waxtally.scratch import stage, stage_measured
 from waxtally.sources.store import open_tables
 
 
@@ -20,10 +20,9 @@ def genre_scenes(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -
     No move of one genre and no merge of two scenes would raise the modularity by more than `tolerance`.
     """
     tables = open_tables(spark, data_dir)
-    shared = cooccurrence(baskets(tables.release_genres, "release_id", "genre_id"), F.lit(1))
-    for id_column, name_column in (("item", "node"), ("other", "neighbour")):
-        shared = shared.join(tables.genres.toDF(id_column, name_column), id_column)
-    members = communities(stage(shared.select("node", "neighbour", "weight")), tolerance)
+    releases = star.genre_lists(tables).withColumnRenamed("genres", "basket")
+    shared = cooccurrence(releases, tables.genres.select("genre_name"), F.lit(1))
+    members = communities(stage(shared.toDF("node", "neighbour", "weight")), tolerance)
 
     scenes = members.groupBy("community").agg(
         first_by("node", -F.col("strength")).alias("scene_name"), F.count("*").alias("scene_size")
@@ -42,7 +41,8 @@ def frequent_genre_sets(
     """
     tables = open_tables(spark, data_dir)
     releases = star.catalogue_totals(tables).join(star.genre_lists(tables), "release_id")
-    releases, counted = stage_measured(releases.select("genres", "units"), tagged=F.count("*"))
+    releases = releases.select(F.array_distinct("genres").alias("genres"), "units")
+    releases, counted = stage_measured(releases, tagged=F.count("*"))
     tagged = max(counted["tagged"], 1)
 
     # Half a release of slack keeps rounding in the miner from dropping a set that is just frequent enough.

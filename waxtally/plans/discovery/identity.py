@@ -15,15 +15,15 @@ Each record is linked only to the first record with a like name and the same clu
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import none_if_empty, url_host
 from waxtally.operators import union_all
 from waxtally.operators.components import connected_components
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
+from waxtally.scratch import checkpoint, stage
 from waxtally.sources import feed
-from waxtally.sources.scratch import checkpoint, stage
 from waxtally.sources.tables import Tables
 
 MAIN_GENRES = 5
@@ -95,11 +95,12 @@ def _clues(tables: Tables, sold: DataFrame, records: DataFrame) -> DataFrame:
     """Each `record`'s distinct clues as `kind` and `value`, with the `largest` record of its name."""
     own = lookup(tables.releases, records, "artist_id")
     uses = own.join(tables.release_genres, "release_id").groupBy("record", "largest", "genre_id").count()
-    titles = own.select("record", "largest", "artist_name", "release_name").distinct()
+    # Records that share a title are linked by it, so one of them can stand for all at its hosts.
+    titles = own.groupBy("largest", "artist_name", "release_name").agg(F.min("record").alias("record"))
     unstored = lookup(sold, records.where(F.isnull("artist_id")), "artist_name")
     sources = (
         ("genre_id", top_k(uses, ["record"], [F.desc("count"), "genre_id"], MAIN_GENRES)),
-        ("release_name", titles),
+        ("release_name", own),
         ("release_name", unstored),
         ("host", sold.join(titles, ["artist_name", "release_name"])),
         ("host", unstored),

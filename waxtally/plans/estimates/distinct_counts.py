@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from waxtally.functions.times import week_of
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 

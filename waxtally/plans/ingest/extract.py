@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import full_url
 from waxtally.functions.times import from_unix_second
+from waxtally.scratch import new_folder
 from waxtally.sources import feed
 from waxtally.sources.inbox import Inbox
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.tables import Tables
 
 

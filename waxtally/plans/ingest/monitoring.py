@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import cents, dollars, or_zero
+from waxtally.functions.money import cents, dollars
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import full_url
 from waxtally.functions.times import day_of, from_unix_second, hour_number, hour_start, unix_second
 from waxtally.operators.running import Fold, with_running

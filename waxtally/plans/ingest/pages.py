@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from waxtally.functions import markup
 from waxtally.functions.date_text import written_date
-from waxtally.functions.text import none_if_empty, sorted_set, title_case
+from waxtally.functions.lists import sorted_set
+from waxtally.functions.text import none_if_empty, title_case
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import newest
 from waxtally.operators.running import latest, with_running
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.tables import Tables
 
 # How a page's description states the release date, and how its comments state the player ids.

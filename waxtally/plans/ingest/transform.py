@@ -8,57 +8,73 @@ from pyspark.sql import functions as F
 from waxtally.functions.text import full_url, none_if_empty
 from waxtally.operators.joins import lookup, probe_of
 from waxtally.plans.ingest.pages import page_details, release_dates
+from waxtally.scratch import new_folder, stage
 from waxtally.sources import feed
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.tables import Tables
 
-REJECTS = Table("feed_rejects", "poll_id bigint, event_pos int, reason string, rejected string")
+REJECTS = Table(
+    "feed_rejects", "poll_id bigint, event_pos int, reason string, rejected string, polled_at timestamp_ntz"
+)
 SALE_FIELDS = ("item_type", "item_description", "album_title", "artist_name", "country", "amount_paid_usd", "url")
 # A readable document without events gives neither a sale nor a reject.
 NO_EVENTS = "no_events"
+# What an event's first item and its page must have, in the order of checking, and the reason if it is missing.
+NEEDED = {
+    "release_type": "not_music",
+    "url": "no_url",
+    "fetch_id": "no_page",
+    "release_date": "no_release_date",
+    "artist_name": "no_artist",
+    "release_name": "no_title",
+    "amount_paid_usd": "no_price",
+}
+
+
+def judged_polls(polls: DataFrame, pages: DataFrame, item_fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
+    """`judged_events` for all events of the polls.
+
+    A document without events, readable or not, has one row with an `event_pos` of -1, so that every poll is accounted
+    for.
+    """
+    unreadable = F.col("status") != "ok"
+    events = (
+        feed.documents(polls, item_fields)
+        .withColumn("unreadable_body", F.when(unreadable, F.col("body")))
+        .select("*", F.posexplode_outer("feed.events").alias("event_pos", "event"))
+        .drop("body", "feed")
+    )
+    judged = judged_events(events, pages, probe=needed_urls(probe_of(polls)))
+    reason = F.when(unreadable, "bad_document").when(F.isnull("event_pos"), NO_EVENTS).otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason).fillna({"event_pos": -1})
 
 
-def judged_events(polls: DataFrame, pages: DataFrame, item_fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
-    """Every event's first item beside the columns of its page, with the `reason` why it is no sale, if any.
+def judged_events(events: DataFrame, pages: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Each `event`'s first item beside the columns of its page, with the `reason` why it is no sale, if any.
 
-    `pages` has one row per `url` with `fetch_id` and `release_date`. A document without events, readable or
-    not, has one row with an `event_pos` of -1, so that every poll is accounted for.
+    `pages` has one row per `url` with `fetch_id` and `release_date`.
     """
-    unreadable = F.col("status") != "ok"
-    events = feed.documents(polls, item_fields).select(
-        "poll_id",
-        F.col("polled_at").alias("sale_date"),
-        "status",
-        F.when(unreadable, F.col("body")).alias("unreadable_body"),
-        "feed.events",
-    )
     items = (
-        events.select("*", F.posexplode_outer("events").alias("event_pos", "event"))
-        .withColumn("item", F.get("event.items", 0))
-        .select("*", "item.*")
-        .withColumns({"url": full_url("url"), "release_type": feed.release_type()})
+        events.withColumn("item", F.get("event.items", 0))
+        .select(*events.columns, "item.*")
+        .withColumns({"url": full_url("url"), "release_type": feed.release_type(), "sale_date": F.col("polled_at")})
         .withColumnRenamed("item_description", "release_name")
     )
-    reason = (
-        F.when(unreadable, "bad_document")
-        .when(F.isnull("event_pos"), NO_EVENTS)
-        .when(F.isnull("event.items") | (F.size("event.items") == 0), "no_item")
-    )
-    needed = {
-        "release_type": "not_music",
-        "url": "no_url",
-        "fetch_id": "no_page",
-        "release_date": "no_release_date",
-        "artist_name": "no_artist",
-        "release_name": "no_title",
-        "amount_paid_usd": "no_price",
-    }
-    for name, if_missing in needed.items():
+    reason = F.when(F.isnull("event.items") | (F.size("event.items") == 0), "no_item")
+    for name, if_missing in NEEDED.items():
         reason = reason.when(F.isnull(name), if_missing)
-    first_url = full_url(F.get("event.items", 0)["url"]).alias("url")
-    paged = lookup(items, pages, "url", "left", probe=feed.events(probe_of(polls), ["url"]).select(first_url))
-    return paged.withColumn("reason", reason).fillna({"event_pos": -1})
+    return lookup(items, pages, "url", "left", probe).withColumn("reason", reason)
+
+
+def needed_urls(polls: DataFrame) -> DataFrame:
+    """The `url` whose page each event needs."""
+    return feed.events(polls, ["url"]).select(full_url(F.get("event.items", 0)["url"]).alias("url"))
+
+
+def waiting_events(rejected: DataFrame) -> DataFrame:
+    """The rejected events that a later fetch of their page can still turn into sales."""
+    waiting = rejected.where(F.col("reason").isin(NEEDED["fetch_id"], NEEDED["release_date"]))
+    return waiting.withColumn("event", F.from_json("rejected", feed.event_type())).drop("reason", "rejected")
 
 
 def with_rejected_text(judged: DataFrame) -> DataFrame:
@@ -84,7 +100,7 @@ def feed_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects them.
     """
     tables = Tables(spark, data_dir)
-    judged = judged_events(tables.feed_polls, stage(page_details(tables.item_pages, tables.place_names)))
+    judged = judged_polls(tables.feed_polls, stage(page_details(tables.item_pages, tables.place_names)))
     own_title = F.when(F.col("release_type") == "album", F.col("release_name"))
     return judged.dropna(subset=["release_type", "release_date"]).select(
         "poll_id",
@@ -106,7 +122,7 @@ def feed_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every document and event that gives no sale to a new folder, and return each one's reason."""
     tables = Tables(spark, data_dir)
-    judged = judged_events(tables.feed_polls, release_dates(tables.item_pages), feed.ITEM_FIELDS)
+    judged = judged_polls(tables.feed_polls, release_dates(tables.item_pages), feed.ITEM_FIELDS)
     written = Tables(spark, out_dir or new_folder(spark, "rejects"))
     rejects(with_rejected_text(judged)).select(*REJECTS.columns).write.parquet(written.path(REJECTS))
-    return written.read(REJECTS).drop("rejected")
+    return written.read(REJECTS).select("poll_id", "event_pos", "reason")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.times import hour_number, hour_start
 from waxtally.operators.calendar import every_step
-from waxtally.sources.scratch import checkpoint
+from waxtally.scratch import checkpoint
 from waxtally.sources.store import open_tables
 
 HOURS_PER_WEEK = 168

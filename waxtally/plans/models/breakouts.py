@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waxtally import defaults
 from waxtally.plans import star
 from waxtally.plans.models.quality import publish
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 WINDOW_DAYS = 14

@@ -1,8 +1,8 @@
 """Next week's daily sales of each genre.
 
-A genre's sales are its own level times the market. The market is a weekday rhythm on an exponential trend,
-fitted by least squares to the logarithm of its daily units. The level is the genre's share of that fit, with
-recent days weighing most. Days without any sale are taken for outages and left out.
+A genre's sales are its share of the market. The market is a weekday rhythm on an exponential trend, fitted by least
+squares to the logarithm of its daily units and then scaled to meet its last week. The share is a mean over all days in
+which recent ones weigh most. Days without any sale are taken for outages and left out.
 """
 
 from datetime import date, timedelta
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.plans import star
 from waxtally.plans.models.quality import publish
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 HORIZON_DAYS = 7
@@ -48,19 +48,22 @@ def genre_sales_forecast(
 
 def forecast(history: DataFrame) -> DataFrame:
     """`forecast_units` for each `day` from 0 on, from the `units` per `genre_name` on the days before it."""
-    market = _fit_market(history)
+    market_days = star.add_up(history, "day", measures=["units"])
+    fit = _fit_market(market_days)
+    level = market_days.orderBy(F.desc("day")).limit(7).agg(F.sum("units") / F.sum(fit)).scalar()
+
     # The floor keeps a history that ended years ago from weighing nothing at all.
-    weight = F.greatest(F.pow(2, F.col("day") / HALF_LIFE_DAYS), F.lit(1e-100))
-    market_weight = history.select("day").distinct().agg(F.sum(weight * market)).scalar()
-    levels = history.groupBy("genre_name").agg(F.sum(weight * F.col("units")).alias("weighted_units"))
-    days = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
-    units = F.col("weighted_units") / market_weight * market
-    return days.select("genre_name", "day", F.round(units, 4).alias("forecast_units"))
+    weighted_units = F.sum(F.greatest(F.pow(2, F.col("day") / HALF_LIFE_DAYS), F.lit(1e-100)) * F.col("units"))
+    genres = history.groupBy("genre_name").agg(weighted_units.alias("weighted_units"))
+    share = F.col("weighted_units") / market_days.agg(weighted_units).scalar()
+
+    days = genres.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
+    return days.select("genre_name", "day", F.round(share * level * fit, 4).alias("forecast_units"))
 
 
-def _fit_market(history: DataFrame) -> Column:
+def _fit_market(market_days: DataFrame) -> Column:
     """The fitted units of all genres together, as an expression of `day`."""
-    points = history.groupBy("day").agg(F.log(F.sum("units")).alias("log_units"))
+    points = market_days.withColumn("log_units", F.log("units"))
     weekdays = (
         points.groupBy(F.pmod("day", F.lit(7)).alias("weekday"))
         .agg(

@@ -7,14 +7,15 @@ has too little to go on, the most used genres fill the list; on their own, they
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
-from waxtally.functions.text import or_no_names
+from waxtally.functions.lists import or_no_names, sorted_list
+from waxtally.functions.numbers import or_zero
+from waxtally.operators import union_all
 from waxtally.operators.baskets import cooccurrence
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
 from waxtally.plans.models.quality import publish
-from waxtally.plans.subscriptions.merge import accounts
-from waxtally.sources.scratch import checkpoint, stage
+from waxtally.plans.subscriptions.lists import accounts
+from waxtally.scratch import checkpoint, stage
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
@@ -36,7 +37,7 @@ def release_genre_prediction(
     releases = tables.releases.join(star.genre_lists(tables), "release_id", "left")
     releases = checkpoint(releases.select("release_id", "artist_id", "genres", held_out.alias("held_out")))
 
-    shown = releases.where(~F.col("held_out")).select("artist_id", F.explode("genres").alias("genre_name"))
+    shown = releases.where(~F.col("held_out")).withColumn("genre_name", F.explode(F.array_distinct("genres")))
     uses = checkpoint(shown.groupBy("artist_id", "genre_name").agg(F.count("*").alias("votes")))
 
     asked = releases.where(F.col("held_out") | F.isnull("genres"))
@@ -63,7 +64,7 @@ def subscriber_genre_recommendations(
     followers = follows.groupBy("item").agg(F.count("*").alias("followers"))
 
     learned = (
-        lookup(follows, stage(_related_genres(subscribers, followers)), "item")
+        lookup(follows, stage(_related_genres(tables, subscribers, followers)), "item")
         .where(~F.array_contains("basket", F.col("genre_name")))
         .repartition("subscriber_id")
         .groupBy("subscriber_id", "genre_name")
@@ -83,7 +84,7 @@ def subscriber_genre_recommendations(
 def _usual_genres(uses: DataFrame, count: int) -> DataFrame:
     """Artists keep to their genres: each one's own as `learned`, then those of artists with the same main genre."""
     best = F.slice(_most_voted(), 1, count)
-    own = uses.dropna().groupBy("artist_id").agg(best.alias("own")).withColumn("main_genre", F.col("own")[0])
+    own = checkpoint(uses.dropna().groupBy("artist_id").agg(best.alias("own"), best[0].alias("main_genre")))
     peers = (
         own.select("main_genre", F.explode("own").alias("genre_name"))
         .groupBy("main_genre", "genre_name")
@@ -91,12 +92,13 @@ def _usual_genres(uses: DataFrame, count: int) -> DataFrame:
         .groupBy("main_genre")
         .agg(best.alias("of_peers"))
     )
-    return own.join(peers, "main_genre").select("artist_id", F.concat("own", "of_peers").alias("learned"))
+    return lookup(own, stage(peers), "main_genre").select("artist_id", F.concat("own", "of_peers").alias("learned"))
 
 
-def _related_genres(subscribers: DataFrame, followers: DataFrame) -> DataFrame:
+def _related_genres(tables: Tables, subscribers: DataFrame, followers: DataFrame) -> DataFrame:
     """The `votes` that following the genre `item` gives to each related `genre_name`."""
-    together = cooccurrence(subscribers, F.floor(F.try_divide(F.lit(VOTE), F.size("basket") - 1)))
+    share_of_vote = F.floor(VOTE / (F.size("basket") - 1))
+    together = cooccurrence(subscribers, tables.genres.select("genre_name"), share_of_vote)
     # One silent follower more keeps a genre with a single follower from being sure of anything.
     votes = F.floor(F.col("weight") / (F.col("followers") + 1)).alias("votes")
     rules = together.join(followers, "item").select("item", F.col("other").alias("genre_name"), votes)
@@ -105,12 +107,12 @@ def _related_genres(subscribers: DataFrame, followers: DataFrame) -> DataFrame:
 
 def _most_voted() -> Column:
     """Aggregate one row per genre to the list of their names, those with most `votes` first."""
-    return F.sort_array(F.collect_list(F.struct(-or_zero("votes"), "genre_name")))["genre_name"]
+    return sorted_list(F.struct(-or_zero("votes"), "genre_name"))["genre_name"]
 
 
 def _by_popularity(tables: Tables, votes: DataFrame) -> Column:
     """All stored genre names, those with most `votes` first."""
-    totals = tables.genres.join(votes, "genre_name", "left").groupBy("genre_name").agg(F.sum("votes").alias("votes"))
+    totals = star.add_up(union_all([tables.genres, votes]), "genre_name", measures=["votes"])
     return totals.agg(_most_voted()).scalar()
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from waxtally.scratch import new_folder
 from waxtally.sources.files import Folder
-from waxtally.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 

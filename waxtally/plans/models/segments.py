@@ -6,11 +6,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
-from waxtally.functions.text import sorted_set
+from waxtally.functions.lists import sorted_set
+from waxtally.functions.numbers import or_zero
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
-from waxtally.sources.scratch import checkpoint, new_folder, stage_measured
+from waxtally.scratch import checkpoint, new_folder, stage_measured
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 

@@ -5,21 +5,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import change_pct, dollars, or_zero
+from waxtally.functions.money import dollars
+from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.operators.calendar import every_step
 from waxtally.plans import star
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
-LEADER_OF_CHART = {"genres": "top_genre", "artists": "top_artist", "albums": "top_album", "tracks": "top_track"}
+LEADERS = {chart: leader for chart, leader in star.LEADER_OF_CHART.items() if chart != "countries"}
 SUMMARIES = Table(
     "daily_summaries",
     "report_date date, transactions bigint, revenue double, transactions_change_pct double, "
     "revenue_change_pct double, "
-    + ", ".join(f"{leader} string, {leader}_revenue double" for leader in LEADER_OF_CHART.values()),
+    + ", ".join(f"{leader} string, {leader}_revenue double" for leader in LEADERS.values()),
     day="report_date",
 )
 
@@ -44,14 +45,14 @@ def daily_summaries(tables: Tables, first_day: date | None = None, last_day: dat
         F.col("units").alias("previous_units"),
         F.col("cents").alias("previous_cents"),
     )
-    charts = star.chart_totals(tables, sales, "sale_day", charts=LEADER_OF_CHART)
-    leaders = star.leaders_side_by_side(charts, "sale_day", charts=LEADER_OF_CHART)
+    charts = star.chart_totals(tables, sales, "sale_day", charts=LEADERS)
+    leaders = star.leaders_side_by_side(charts, "sale_day", charts=LEADERS)
 
     days = every_step(ends, "sale_day")
     for part in (totals, day_before, leaders):
         days = days.join(part, "sale_day", "left")
     leader_columns = []
-    for chart, leader in LEADER_OF_CHART.items():
+    for chart, leader in LEADERS.items():
         leader_columns.append(F.coalesce(f"{chart}.entry_name", F.lit(star.NO_NAME)).alias(leader))
         leader_columns.append(dollars(f"{chart}.cents").alias(f"{leader}_revenue"))
     return days.select(

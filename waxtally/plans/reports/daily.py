@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
-from waxtally.functions.money import change_pct, dollars, or_zero
+from waxtally.functions.money import dollars
+from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.functions.times import utc_now
 from waxtally.operators import union_all
 from waxtally.plans import star
 from waxtally.plans.reports.archive import report_name
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables

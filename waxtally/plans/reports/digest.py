@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
-from waxtally.functions.money import change_pct, dollars, or_zero
+from waxtally.functions.money import dollars
+from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
-from waxtally.sources.scratch import stage
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 

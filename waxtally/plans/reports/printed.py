@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import with_decimals
-from waxtally.plans.reports.backfill import LEADER_OF_CHART, daily_summaries
+from waxtally.functions.numbers import with_decimals
+from waxtally.plans.reports.backfill import LEADERS, daily_summaries
 from waxtally.sources.store import open_tables
 
 
@@ -23,7 +23,7 @@ def daily_report_text(
 
     leaders = [
         F.format_string(f"{leader.replace('_', ' ').title()}: %s (%s)", leader, money(f"{leader}_revenue"))
-        for leader in LEADER_OF_CHART.values()
+        for leader in LEADERS.values()
     ]
     transactions = F.col("transactions"), F.col("previous_transactions")
     sections = {

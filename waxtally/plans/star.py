@@ -10,8 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waxtally.functions.lists import sorted_list
 from waxtally.functions.money import cents
-from waxtally.functions.text import sorted_set
 from waxtally.functions.times import instant
 from waxtally.operators import union_all
 from waxtally.operators.joins import is_small, lookup
@@ -20,7 +20,14 @@ from waxtally.sources.tables import Tables
 
 # The artist names that stand for compilations and never rank as artists.
 COMPILATIONS = ("Various Artists", "Various")
-CHARTS = ("genres", "artists", "countries", "albums", "tracks")
+LEADER_OF_CHART = {
+    "genres": "top_genre",
+    "countries": "top_country",
+    "artists": "top_artist",
+    "albums": "top_album",
+    "tracks": "top_track",
+}
+CHARTS = tuple(LEADER_OF_CHART)
 CHART_LENGTH = 5
 NO_NAME = "N/A"
 MEASURES = ("units", "cents")
@@ -149,7 +156,7 @@ def leaders_side_by_side(totals: DataFrame, *keys: str, charts: Collection[str]
 def genre_lists(tables: Tables) -> DataFrame:
     """The sorted `genres` of each `release_id` that has any."""
     links = lookup(tables.release_genres, tables.genres, "genre_id")
-    return links.groupBy("release_id").agg(sorted_set("genre_name").alias("genres"))
+    return links.groupBy("release_id").agg(sorted_list("genre_name").alias("genres"))
 
 
 def followers_by_genre(tables: Tables) -> DataFrame:

@@ -10,14 +10,15 @@ The *log* that is played holds the accepted commands and, for each stored accoun
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
-from waxtally.functions.text import DATABASE_EMAIL, FORM_EMAIL, matches_whole, or_no_names
+from waxtally.functions.lists import or_no_names
+from waxtally.functions.numbers import or_zero
+from waxtally.functions.text import DATABASE_EMAIL, FORM_EMAIL, matches_whole
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
 from waxtally.operators.running import Fold, latest, with_running
 from waxtally.plans.subscriptions.lists import with_followed_genres
+from waxtally.scratch import new_folder, stage
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.tables import Tables
 
 ADDRESS = ["subscriber_email"]

@@ -12,10 +12,10 @@ from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup
 from waxtally.plans.subscriptions.changes import ADDRESS, account_versions, as_opening_inserts, checked_changes
-from waxtally.plans.subscriptions.lists import with_followed_genres
+from waxtally.plans.subscriptions.lists import accounts, with_followed_genres
+from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
 from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS, SUBSCRIPTION_CHANGES, Table
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
@@ -48,12 +48,6 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
         batch.commit(**figures)
 
 
-def accounts(tables: Tables) -> DataFrame:
-    """Each subscriber with the sorted `genre_names` that they follow."""
-    subscribers = with_followed_genres(tables, tables.subscribers).drop("genre_ids")
-    return subscribers.withColumn("genre_names", F.sort_array(F.array_distinct("genre_names")))
-
-
 def subscription_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all changes into a copy of the tables and return the accounts as written.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import dollars, growth_pct, or_zero
+from waxtally.functions.money import dollars
+from waxtally.functions.numbers import growth_pct, or_zero
 from waxtally.functions.times import week_of
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star

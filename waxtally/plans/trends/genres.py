@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import change_pct, dollars, or_zero
+from waxtally.functions.money import dollars
+from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.functions.times import week_of
 from waxtally.plans import star
 from waxtally.sources.store import open_tables

@@ -10,8 +10,8 @@ from waxtally import defaults
 from waxtally.functions.money import dollars
 from waxtally.operators import union_all
 from waxtally.plans import star
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
 

@@ -12,14 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import DATABASE_EMAIL, matches_whole
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
+from waxtally.scratch import new_folder, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import schemas
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder, stage_measured
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 

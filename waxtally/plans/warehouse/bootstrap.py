@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents, dollars
 from waxtally.operators.joins import lookup
+from waxtally.scratch import new_folder
 from waxtally.session import run_together
 from waxtally.sources.schemas import STAR, Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 

@@ -2,7 +2,7 @@
 
 from waxtally.plans.ingest.transform import REJECTS
 from waxtally.plans.subscriptions.merge import LOG, REJECTED
-from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, TRACED_SALES
+from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, RECOVERED_EVENTS, TRACED_SALES
 from waxtally.sources.schemas import SALES, STAR
 from waxtally.sources.store import Store
 
@@ -11,6 +11,7 @@ WAREHOUSE_TABLES = (
     LOADED_POLLS,
     PAGES,
     REJECTS,
+    RECOVERED_EVENTS,
     LOG,
     REJECTED,
 )

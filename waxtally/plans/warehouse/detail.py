@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.text import or_no_names
+from waxtally.functions.lists import or_no_names
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
+from waxtally.scratch import new_folder, stage
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from waxtally.functions.text import title_case
 from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup, narrowed
+from waxtally.scratch import stage_measured
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASE_GENRES, RELEASES, Table
-from waxtally.sources.scratch import stage_measured
 from waxtally.sources.store import Batch
 from waxtally.sources.tables import Tables
 
@@ -45,8 +45,7 @@ class NameDimension:
     def add_missing(self, batch: Batch, rows: DataFrame) -> int:
         """Store the names that are new, and return their number."""
         id_column, name_column = self.table.columns
-        named = self.mentions(rows)
-        new = named.distinct().join(narrowed(batch.read(self.table), named), name_column, "left_anti")
+        new = self.mentions(rows).distinct().join(self.ids(batch, rows), name_column, "left_anti")
         numbered = with_new_ids(new, id_column, [name_column], batch.marks[id_column])
         written = batch.append(self.table, numbered, highest=F.max(id_column))
         batch.raise_mark(id_column, written["highest"])

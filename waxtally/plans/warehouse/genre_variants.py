@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import letters_and_digits, none_if_empty
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
+from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
 from waxtally.sources.schemas import GENRES, RELEASE_GENRES, SUBSCRIBER_GENRES, Table
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 

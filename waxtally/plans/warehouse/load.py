@@ -6,25 +6,27 @@ left out, so a rerun or a restart loads no poll twice.
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import cents, dollars, or_zero
+from waxtally.functions.money import cents, dollars
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import day_of
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import is_small, lookup
+from waxtally.operators.joins import is_small, lookup, narrowed
 from waxtally.operators.ranking import newest
 from waxtally.plans.ingest import transform
 from waxtally.plans.ingest.pages import page_details, succeeded
 from waxtally.plans.warehouse import dimensions
 from waxtally.plans.warehouse.detail import detailed_sales
 from waxtally.plans.warehouse.dimensions import ARTIST, COUNTRY, GENRE, SOLD_RELEASE
+from waxtally.scratch import new_folder, stage, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import feed
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASES, SALES, Table
-from waxtally.sources.scratch import new_folder, stage, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
@@ -32,6 +34,10 @@ from waxtally.sources.tables import Tables
 TRACED_SALES = Table(SALES.name, f"{SALES.ddl}, poll_id bigint, event_pos int", SALES.day, SALES.day_from)
 LOADED_POLLS = Table("loaded_polls", "poll_id bigint")
 PAGES = Table("page_details", "url string, fetch_id bigint, release_date date, genre_names array<string>")
+RECOVERED_EVENTS = Table("recovered_events", "poll_id bigint, event_pos int")
+
+NUMBERED_TABLES = (SALES, RELEASES, ARTISTS, GENRES, COUNTRIES)
+SALE_ROW = (*SOLD_RELEASE, "sale_date", "amount_paid_usd", "country", "genre_names")
 
 
 def write_batch(batch: Batch, polls: DataFrame, source: Tables) -> dict[str, int]:
@@ -51,6 +57,25 @@ def load_landed(store: Store, landing: Inbox, source: Tables) -> None:
     load_polls(store, landing.read(), source, "landed polls")
 
 
+def retry_rejects(store: Store, source: Tables) -> None:
+    """Load, once, the events that were rejected for want of a page and whose page has come since.
+
+    A page is fetched only after a poll names it, so the first sales of a new release always come this way.
+    """
+    batch = store.begin("retried rejects")
+    figures = _write_new_pages(batch, source)
+    event = RECOVERED_EVENTS.columns
+    rejected = batch.read(transform.REJECTS).join(batch.read(RECOVERED_EVENTS), event, "left_anti")
+    judged = transform.judged_events(transform.waiting_events(rejected), newest(batch.read(PAGES), ["url"], "fetch_id"))
+    rows, counted = stage_measured(transform.accepted(judged).select(*event, *SALE_ROW), recovered=F.count("*"))
+    if counted["recovered"]:
+        batch.note_highest_ids(*NUMBERED_TABLES)
+        batch.append(RECOVERED_EVENTS, rows)
+        figures |= _write_sales(batch, rows)
+    if figures:
+        batch.commit(**figures)
+
+
 def pending_days(store: Store, polls: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """The days that have polls not yet loaded, oldest first, each with its polls."""
     day = day_of("polled_at")
@@ -91,8 +116,9 @@ def feed_to_star_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     landing.deliver(source.feed_polls)
     store = Store(spark, out_dir or new_folder(spark, "warehouse"), copy_of=source)
     load_landed(store, landing, source)
+    genres = F.array_distinct("genres").alias("genres")
     return detailed_sales(store, loaded_sales(store)).select(
-        "poll_id", "event_pos", "sale_id", "sale_date", "sale_price", "country_name", *SOLD_RELEASE, "genres"
+        "poll_id", "event_pos", "sale_id", "sale_date", "sale_price", "country_name", *SOLD_RELEASE, genres
     )
 
 
@@ -133,36 +159,40 @@ def _write_new_pages(batch: Batch, source: Tables) -> dict[str, int]:
 
 def _write_polls(batch: Batch, polls: DataFrame) -> dict[str, int]:
     """Write all that the polls not yet loaded add, uncommitted; return the ledger's figures, if any."""
-    spark = batch.spark
-    pages = newest(batch.read(PAGES), ["url"], "fetch_id")
-    judged = transform.with_rejected_text(transform.judged_events(_unloaded(batch, polls), pages, feed.ITEM_FIELDS))
-    kept = (*transform.REJECTS.columns, *SOLD_RELEASE, "sale_date", "amount_paid_usd", "country", "genre_names")
+    pages = newest(narrowed(batch.read(PAGES), transform.needed_urls(polls)), ["url"], "fetch_id")
+    judged = transform.with_rejected_text(transform.judged_polls(_unloaded(batch, polls), pages, feed.ITEM_FIELDS))
     opens_poll = F.col("event_pos") <= 0
     (judged, counted), _ = run_together(
-        spark,
-        lambda: stage_measured(judged.select(*kept), polls=F.count_if(opens_poll)),
-        lambda: batch.note_highest_ids(SALES, RELEASES, ARTISTS, GENRES, COUNTRIES),
+        batch.spark,
+        partial(stage_measured, judged.select(*transform.REJECTS.columns, *SALE_ROW), polls=F.count_if(opens_poll)),
+        partial(batch.note_highest_ids, *NUMBERED_TABLES),
     )
     if not counted["polls"]:
         return {}
+    added, *_ = run_together(
+        batch.spark,
+        lambda: _write_sales(batch, transform.accepted(judged)),
+        lambda: batch.append(transform.REJECTS, transform.rejects(judged)),
+        lambda: batch.append(LOADED_POLLS, judged.where(opens_poll)),
+    )
+    return counted | added
 
-    rows = transform.accepted(judged)
-    (artists, sold), countries, genres, *_ = run_together(
-        spark,
+
+def _write_sales(batch: Batch, rows: DataFrame) -> dict[str, int]:
+    """Write accepted rows as sales, after the names and releases that they need."""
+    (artists, sold), countries, genres = run_together(
+        batch.spark,
         lambda: (ARTIST.add_missing(batch, rows), dimensions.identify_releases(batch, rows)),
         lambda: COUNTRY.add_missing(batch, rows),
         lambda: GENRE.add_missing(batch, rows),
-        lambda: batch.append(transform.REJECTS, transform.rejects(judged)),
-        lambda: batch.append(LOADED_POLLS, judged.where(opens_poll)),
     )
     sales, releases, _ = run_together(
-        spark,
+        batch.spark,
         lambda: _add_sales(batch, rows, sold),
         lambda: dimensions.add_releases(batch, sold),
         lambda: dimensions.add_genre_links(batch, rows, sold),
     )
     return {
-        "polls": counted["polls"],
         "sales_added": sales["rows"],
         "cents_added": sales["cents"],
         "countries_added": countries,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import cents, change_pct, dollars
+from waxtally.functions.money import cents, dollars
+from waxtally.functions.numbers import change_pct
 from waxtally.sources.store import open_tables
 
 

@@ -14,9 +14,9 @@ from waxtally.plans.ingest import transform
 from waxtally.plans.ingest.pages import page_details, release_dates
 from waxtally.plans.warehouse import dimensions
 from waxtally.plans.warehouse.dimensions import ARTIST, COUNTRY, GENRE, SOLD_RELEASE
+from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASES
-from waxtally.sources.scratch import new_folder, stage
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
@@ -82,7 +82,7 @@ def _begin(source: Tables, out_dir: str | None, name: str, pages: DataFrame) ->
     """An open batch on a copy of the stored tables, and the feed's accepted sale rows."""
     spark = source.spark
     batch = Store(spark, out_dir or new_folder(spark, "warehouse"), copy_of=source).begin(name)
-    rows = transform.accepted(transform.judged_events(source.feed_polls, pages))
+    rows = transform.accepted(transform.judged_polls(source.feed_polls, pages))
     named = [column for column in (*SOLD_RELEASE, COUNTRY.source, GENRE.source) if column in rows.columns]
     rows, _ = run_together(
         spark,

@@ -41,12 +41,16 @@ _STRICT_JSON = {
 }
 
 
-def feed_type(item_fields: Iterable[str] = ITEM_FIELDS) -> str:
-    """The declared type of a document's `feed_data`. Item fields that are left out are not parsed."""
+def event_type(item_fields: Iterable[str] = ITEM_FIELDS) -> str:
+    """The declared type of an event. Item fields that are left out are not parsed."""
     item = ", ".join(f"{name}: {ITEM_FIELDS[name]}" for name in item_fields)
-    event = f"event_type: string, utc_date: double, items: array<struct<{item}>>"
+    return f"struct<event_type: string, utc_date: double, items: array<struct<{item}>>>"
+
+
+def feed_type(item_fields: Iterable[str] = ITEM_FIELDS) -> str:
+    """The declared type of a document's `feed_data`."""
     window = "start_date: bigint, end_date: bigint, data_delay_sec: int, server_time: bigint"
-    return f"struct<{window}, events: array<struct<{event}>>>"
+    return f"struct<{window}, events: array<{event_type(item_fields)}>>"
 
 
 def documents(polls: DataFrame, item_fields: Iterable[str] = ITEM_FIELDS) -> DataFrame:

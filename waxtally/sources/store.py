@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
+from waxtally.scratch import observed
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import STAR, Table
-from waxtally.sources.scratch import observed
 from waxtally.sources.tables import Tables, no_rows
 
 _VERSION_DIGITS = 8
@@ -109,6 +109,8 @@ class Store(Snapshot):
         versions = range(1, 10**_VERSION_DIGITS)
         if newest := bisect_left(versions, True, key=lambda version: not self._commits.holds(_record(version))):
             state = Commit(**json.loads(self._commits.read_text(_record(newest))))
+        elif isinstance(copy_of, Snapshot):
+            raise ValueError("A store can start only as a copy of plain Parquet tables, not of another store")
         else:
             state = Commit(inherited={table.name: copy_of.root for table in STAR} if copy_of else {})
         super().__init__(spark, root, state)

@@ -9,7 +9,7 @@ from waxtally.sources.schemas import Table
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
-    return table.with_day(spark.range(0).selectExpr(*nulls).limit(0))
+    return table.with_day(spark.range(1).selectExpr(*nulls).where("false"))
 
 
 class Tables:

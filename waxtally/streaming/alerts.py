@@ -18,9 +18,9 @@ from waxtally.plans import star
 from waxtally.plans.alerts import rules
 from waxtally.plans.alerts.replay import release_flows
 from waxtally.plans.alerts.rules import PERIOD_HOURS
+from waxtally.scratch import new_folder, stage, stage_measured
 from waxtally.session import run_together
 from waxtally.sources.schemas import SALES, Table
-from waxtally.sources.scratch import new_folder, stage, stage_measured
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -61,8 +61,7 @@ def _decide_hours(tables: Tables, batch: Batch, sales: DataFrame) -> dict[str, i
 
     releases = release_flows(tables, _as_seen(sales, overtakers))
     arrived = rules.by_topic(tables, releases, "hour", measures=trailing.FLOWS)
-    flows = union_all([batch.read(OPEN_FLOWS), arrived])
-    flows = stage(star.add_up(flows, *CONTESTANT, "hour", measures=trailing.FLOWS))
+    flows = stage(union_all([batch.read(OPEN_FLOWS), arrived]))
 
     decided = F.col("hour").between(first_decided, first_open - 1)
     fired, _ = run_together(
@@ -75,7 +74,8 @@ def _decide_hours(tables: Tables, batch: Batch, sales: DataFrame) -> dict[str, i
 
 def _alerts(tables: Tables, flows: DataFrame) -> DataFrame:
     contenders = trailing.contending_windows(flows, *CONTESTANT, PERIOD_HOURS)
-    genres = trailing.growing_windows(flows.where(F.col("alert_kind") == rules.TOP_GENRE), "topic", [PERIOD_HOURS])
+    genres = star.add_up(flows.where(F.col("alert_kind") == rules.TOP_GENRE), "topic", "hour", measures=trailing.FLOWS)
+    genres = trailing.growing_windows(genres, "topic", [PERIOD_HOURS])
     kinds = [rules.leader_alerts(contenders, "hour"), rules.growth_alerts(tables, genres, rules.THRESHOLD_PCT)]
     return union_all(kinds).withColumn("as_of", hour_start("hour"))
 

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from waxtally.functions.money import dollars
 from waxtally.operators import union_all
 from waxtally.plans import star
-from waxtally.plans.dashboard.front_page import LEADER_OF_CHART
+from waxtally.plans.star import LEADER_OF_CHART
 from waxtally.plans.trends.rollup import add_to_days
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import SALES, Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay

@@ -11,8 +11,8 @@ from waxtally.plans import star
 from waxtally.plans.warehouse.detail import detailed_releases
 from waxtally.plans.warehouse.dimensions import SOLD_RELEASE
 from waxtally.plans.warehouse.load import loaded_sales, write_batch
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import FEED_POLLS, RELEASES
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -43,6 +43,6 @@ def stream_feed_to_star(spark: SparkSession, data_dir: str, deliveries: int = DE
             F.col("units").alias("new_sales"),
             dollars("cents").alias("new_revenue"),
             "total_sales",
-            "genres",
+            F.array_distinct("genres").alias("genres"),
         )
     )

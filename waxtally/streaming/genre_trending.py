@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waxtally.functions.money import or_zero
+from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import hour_start
 from waxtally.operators import union_all
 from waxtally.operators.running import with_position
 from waxtally.operators.trailing import with_hours
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import SALES, Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay

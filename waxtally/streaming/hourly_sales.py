@@ -9,9 +9,9 @@ from waxtally.functions.times import hour_number, hour_start
 from waxtally.operators import union_all
 from waxtally.operators.ranking import newest
 from waxtally.plans import star
+from waxtally.scratch import new_folder
 from waxtally.session import setting
 from waxtally.sources.schemas import SALES, Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.streaming.replay import DELIVERIES, replay
 from waxtally.streaming.runner import start_stream

@@ -18,10 +18,10 @@ from waxtally.functions.times import day_of, unix_second
 from waxtally.operators import union_all
 from waxtally.operators.running import Fold, with_running
 from waxtally.plans.ingest.pages import succeeded
+from waxtally.scratch import checkpoint, new_folder, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import feed
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, Table
-from waxtally.sources.scratch import checkpoint, new_folder, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waxtally.functions import column
+from waxtally.scratch import new_folder
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import Table
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.tables import Tables
 
 DELIVERIES = 3

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waxtally.sources.scratch import temporary_stages
+from waxtally.scratch import temporary_stages
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 

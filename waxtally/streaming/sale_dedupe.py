@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waxtally.functions.times import day_of, from_unix_second
 from waxtally.operators.joins import narrowed
+from waxtally.scratch import new_folder, stage_measured
 from waxtally.sources import feed
 from waxtally.sources.feed import ITEM_FIELDS, SALE_IDENTITY
 from waxtally.sources.schemas import FEED_POLLS, Table
-from waxtally.sources.scratch import new_folder, stage_measured
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waxtally.plans.subscriptions.merge import accounts, write_changes
+from waxtally.plans.subscriptions.lists import accounts
+from waxtally.plans.subscriptions.merge import write_changes
+from waxtally.scratch import new_folder
 from waxtally.sources.schemas import SUBSCRIPTION_CHANGES
-from waxtally.sources.scratch import new_folder
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
