@@ -45,7 +45,7 @@ def test_growing_windows_are_all_those_that_the_last_hour_added_to(flows, all_wi
 
 
 def test_contending_windows_keep_every_leader_and_drop_the_tail(flows, all_windows):
-    kept = by_key_and_hour(contending_windows(flows.withColumn("all", F.lit(1)), "all", "key", PERIOD))
+    kept = by_key_and_hour(contending_windows(flows.withColumn("all", F.lit(1)), "all", "key", PERIOD, range(-99, 99)))
     assert kept.items() <= all_windows.items()
     assert len(kept) < len(all_windows) / 2
     for (key, hour), units in all_windows.items():

@@ -1,10 +1,12 @@
 import pytest
 
+from tests.building import at
 from tests.by_hand import SignUpForm
 from tests.comparing import in_order, rows_of
 from waxtally.plans.subscriptions.changes import subscription_change_outcomes, subscription_history
 from waxtally.plans.subscriptions.lists import accounts
 from waxtally.plans.subscriptions.merge import REJECTED, merge_changes, subscription_merge
+from waxtally.plans.warehouse.genre_variants import merge_genre_variants
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
@@ -48,3 +50,19 @@ def test_changes_may_arrive_in_any_order_and_again(spark, odd_dir, out_dir):
     assert rows_of(accounts(store).drop("subscriber_id")) == in_order(SignUpForm(odd_dir).accounts())
     merge_changes(store, changes)
     assert store.state.version == 2
+
+
+def test_a_follower_keeps_a_genre_that_was_merged_between_two_saves(spark, tables_of, out_dir):
+    # A made-up address.
+    saves = [
+        (1, at("2026-01-01"), "fan@post.example", "insert", True, True, ["Hip-Hop", "Hiphop"]),
+        (2, at("2026-01-02"), "fan@post.example", "update", False, True, []),
+    ]
+    genres = [(1, "Hip Hop"), (2, "Hip-Hop"), (3, "Hiphop")]
+    source = Tables(spark, tables_of(genres=genres, subscription_changes=saves))
+    store = Store(spark, out_dir, copy_of=source)
+    merge_changes(store, source.subscription_changes.where("change_id = 1"))
+    merge_genre_variants(store)
+    merge_changes(store, source.subscription_changes)
+    assert rows_of(accounts(store).drop("subscriber_id")) == [("fan@post.example", False, True, ["Hip Hop"])]
+    assert store.subscriber_genres.count() == 1

@@ -57,3 +57,8 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", "anywhere"])
     assert "dashboard_trends" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_created(spark, out_dir):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["compact", "--warehouse", out_dir])

@@ -75,7 +75,7 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the polls that have landed."""
-    store, pages = Store(spark, args.warehouse), Tables(spark, args.pages)
+    store, pages = _warehouse(spark, args), Tables(spark, args.pages)
     landing = _inbox(spark, args, FEED_POLLS)
     if args.by_day:
         catch_up(store, landing.read(), pages)
@@ -85,22 +85,22 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _retry_rejects(spark: SparkSession, args: Namespace) -> None:
     """Load the rejected sales whose page has been fetched since."""
-    retry_rejects(Store(spark, args.warehouse), Tables(spark, args.pages))
+    retry_rejects(_warehouse(spark, args), Tables(spark, args.pages))
 
 
 def _merge_subscriptions(spark: SparkSession, args: Namespace) -> None:
     """Apply the sign-up form's commands."""
-    merge_changes(Store(spark, args.warehouse), _inbox(spark, args, SUBSCRIPTION_CHANGES).read())
+    merge_changes(_warehouse(spark, args), _inbox(spark, args, SUBSCRIPTION_CHANGES).read())
 
 
 def _merge_genres(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge genres that are spellings of one tag."""
-    return merge_genre_variants(Store(spark, args.warehouse)).where("genre_id <> survivor_id")
+    return merge_genre_variants(_warehouse(spark, args)).where("genre_id <> survivor_id")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent loads leave."""
-    compact_warehouse(Store(spark, args.warehouse))
+    compact_warehouse(_warehouse(spark, args))
 
 
 def _daily_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,6 +149,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.warehouse)
+    if not store.state.version:
+        raise FileNotFoundError(f"There is no warehouse in {args.warehouse}; set one up with `bootstrap`")
+    return store
+
+
 def _inbox(spark: SparkSession, args: Namespace, table: Table) -> Inbox:
     return Inbox(spark, f"{args.inbox}/{table.name}", table)
 

@@ -3,9 +3,15 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def listed(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """A few constants as one column. Unlike `createDataFrame`, this starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -21,7 +21,7 @@ from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import hour_number, next_hour_number
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
-from waxtally.scratch import stage
+from waxtally.scratch import checkpoint, stage
 
 FLOWS = ("entered", "fresh", "dated")
 
@@ -65,40 +65,27 @@ def growing_windows(flows: DataFrame, key: str, periods: Sequence[int]) -> DataF
     return windows.select(key, "hour", "period_hours", "recent_units", _historic())
 
 
-def contending_windows(flows: DataFrame, contest: str, key: str, period: int) -> DataFrame:
-    """`recent_units` and `historic_units` per `hour` for every key that can lead its contest in that hour.
+def contending_windows(flows: DataFrame, contest: str, key: str, period: int, hours: range) -> DataFrame:
+    """`recent_units` and `historic_units` for each `hour` of `hours` and every key that can lead its contest then.
 
-    Hours are taken in blocks of half a period. Throughout a block, a key has at least what was fresh in the
-    block before. The windows of a block reach over three blocks or so, and a key that wants to match that
-    needs a third of it in one of them. The long tail fails this test early; leaders and their ties never do.
+    The long tail drops out before anything is spelled out by the hour; leaders and their ties never do.
     """
     if period < 2:
         raise ValueError("The period must be longer than the one hour that it is compared with")
     length = period // 2
-    reach = math.ceil(period / length) + 1
+    contenders = _contenders(flows, contest, key, period, length)
     block = F.col("block")
-    # Both bounds read both sums, so that the two branches share one shuffle.
-    sums = F.sum("fresh"), F.sum("entered")
-    blocks = flows.groupBy(contest, key, F.floor(F.col("hour") / length).cast("int").alias("block")).agg(
-        F.least(*sums).alias("certain"), F.greatest(*sums).alias("possible")
-    )
-    # One row per contest and block of the calendar.
-    to_beat = F.broadcast(blocks.groupBy(contest, (block + 1).alias("block")).agg(F.max("certain").alias("to_beat")))
-    contenders = stage(
-        blocks.withColumn("block", F.explode(F.sequence(block, block + reach - 1)))
-        .join(to_beat, [contest, "block"], "left")
-        .where(F.col("possible") * reach >= or_zero("to_beat"))
-        .select(contest, key, "block")
-        .distinct()
-    )
+    contenders = stage(contenders.where(block.between(hours.start // length, (hours.stop - 1) // length)))
 
-    hours = F.explode(F.sequence(block * length, (block + 1) * length - 1)).alias("hour")
-    asked = contenders.select(contest, key, hours, F.lit(True).alias("asked"))
+    each_hour = F.explode(F.sequence(block * length, (block + 1) * length - 1)).alias("hour")
+    asked = contenders.select(contest, key, each_hour, F.lit(True).alias("asked"))
+    last_asked = contenders.groupBy(contest, key).agg(((F.max(block) + 1) * length).alias("asked_before"))
+    needed = lookup(flows, last_asked, [contest, key]).where(F.col("hour") < F.col("asked_before"))
     same_hour = Window.partitionBy(contest, key).orderBy("hour").rangeBetween(0, 0)
     return (
-        union_all([lookup(flows, contenders, [contest, key], "left_semi"), asked])
+        union_all([needed, asked])
         .withColumns({"recent_units": _recent([contest, key], period), "fresh": F.sum("fresh").over(same_hour)})
-        .where(F.col("asked") & (F.col("recent_units") > 0))
+        .where(F.col("asked") & F.col("hour").between(hours.start, hours.stop - 1) & (F.col("recent_units") > 0))
         .select(contest, key, "hour", "recent_units", _historic())
     )
 
@@ -111,6 +98,22 @@ def flows_needed_from(flows: DataFrame, keys: Sequence[str], first_hour: int, pe
     return folded.agg(*(F.sum(flow).alias(flow) for flow in FLOWS)).where(~settled)
 
 
+def _contenders(flows: DataFrame, contest: str, key: str, period: int, length: int) -> DataFrame:
+    """The keys that may lead at some time in each `block` of `length` hours, which is at most half a period.
+
+    Throughout a block, a key has at least what was fresh in the block before. The windows of a block reach over a few
+    blocks, and a key that is to match that must have its even share of it in one of them.
+    """
+    reach = math.ceil(period / length) + 1
+    block = F.col("block")
+    per_block = flows.groupBy(contest, key, F.floor(F.col("hour") / length).cast("int").alias("block"))
+    blocks = checkpoint(per_block.agg(F.sum("entered").alias("entered"), F.sum("fresh").alias("fresh")))
+    to_beat = stage(blocks.groupBy(contest, (block + 1).alias("block")).agg(F.max("fresh").alias("to_beat")))
+    reached = blocks.withColumn("block", F.explode(F.sequence(block, block + reach - 1)))
+    rated = lookup(reached, to_beat, [contest, "block"], "left")
+    return rated.where(F.col("entered") * reach >= or_zero("to_beat")).select(contest, key, "block").distinct()
+
+
 def _recent(keys: Sequence[str], period: int) -> Column:
     """A key has about one row per hour of the history, however much it sold, so its rows fit one task."""
     so_far = Window.partitionBy(*keys).orderBy("hour")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.numbers import or_zero
 from waxtally.functions.times import hour_start
-from waxtally.operators.calendar import every_step
+from waxtally.operators import listed
 from waxtally.operators.trailing import FLOWS, contending_windows, growing_windows, hourly_flows, with_hours
 from waxtally.plans import star
 from waxtally.plans.alerts import rules
@@ -29,9 +29,11 @@ def leader_change_replay(spark: SparkSession, data_dir: str, period_hours: int =
     tables = open_tables(spark, data_dir)
     sales = with_hours(tables.sales, "sale_date")
     flows = stage(rules.by_topic(tables, release_flows(tables, sales), "hour", measures=FLOWS))
-    leaders = rules.leaders(contending_windows(flows, "alert_kind", "topic", period_hours), "hour")
+    first, last = sales.agg(F.min("next_hour"), F.max("next_hour")).first()
+    hours = range(0) if first is None else range(first, last + 1)
+    leaders = rules.leaders(contending_windows(flows, "alert_kind", "topic", period_hours, hours), "hour")
 
-    runs = every_step(sales.withColumnRenamed("next_hour", "hour"), "hour")
+    runs = spark.range(hours.start, hours.stop).toDF("hour")
     contests = runs.withColumn("alert_kind", F.explode(F.lit(list(rules.LEADER_KINDS))))
     return contests.join(leaders, ["hour", "alert_kind"], "left").select(
         hour_start("hour").alias("as_of"),
@@ -80,11 +82,7 @@ def alert_threshold_backtest(
             F.sum("followers").alias("messages"),
         )
     )
-    settings = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(periods))).alias("period_hours"))
-        .withColumn("threshold_pct", each_threshold)
-    )
+    settings = listed(spark, "period_hours", periods).withColumn("threshold_pct", each_threshold)
     return settings.join(outcomes, ["period_hours", "threshold_pct"], "left").fillna(0)
 
 

@@ -62,6 +62,13 @@ def single_date_trends(spark: SparkSession, data_dir: str, day: date = defaults.
 
 def _rankings(tables: Tables, sales: DataFrame, *keys: str) -> DataFrame:
     """The best artists by units, and the best genres and countries by revenue."""
-    totals = star.chart_totals(tables, sales, *keys, charts=("artists", "genres", "countries"))
+    releases = star.shared_release_totals(tables, sales, *keys)
+    totals = union_all(
+        [
+            star.as_chart("artists", star.by_artist(tables, releases, *keys), "artist_name"),
+            star.as_chart("genres", star.by_genre(tables, releases, *keys), "genre_name"),
+            star.as_chart("countries", star.by_country(tables, sales, *keys), "country_name"),
+        ]
+    )
     amount = F.when(F.col("chart") == "artists", F.col("units")).otherwise(dollars("cents"))
     return star.best_entries(totals.withColumn("amount", amount), *keys, by="amount")

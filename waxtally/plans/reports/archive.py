@@ -40,7 +40,7 @@ def archived_reports(spark: SparkSession, folder: str, first_day: date, last_day
     day = written_day.try_cast("date")
     return (
         spark.read.schema("transactions bigint, revenue double")
-        .json(folder)
+        .json(folder, mode="FAILFAST")
         .where(day.between(first_day, last_day))
         .select(day.alias("report_date"), name.alias("report_name"), "transactions", "revenue")
     )

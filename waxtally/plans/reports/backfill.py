@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.money import dollars
 from waxtally.functions.numbers import change_pct, or_zero
+from waxtally.operators import listed
 from waxtally.operators.calendar import every_step
 from waxtally.plans import star
-from waxtally.scratch import new_folder
+from waxtally.scratch import checkpoint, new_folder
 from waxtally.sources.schemas import Table
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.store import open_tables
@@ -32,22 +33,18 @@ def daily_summaries(tables: Tables, first_day: date | None = None, last_day: dat
     """
     if last_day and not first_day:
         raise ValueError("A range needs its first day")
-    if first_day:
-        last_day = last_day or first_day
-        sales = star.sales_on(tables, first_day - timedelta(days=1), last_day)
-        ends = tables.spark.range(1).select(F.explode(F.lit([first_day, last_day])).alias("sale_day"))
-    else:
-        sales = ends = tables.sales
-
-    totals = star.tally(sales, "sale_day")
+    last_day = last_day or first_day
+    sales = star.sales_on(tables, first_day - timedelta(days=1), last_day) if first_day else tables.sales
+    totals = checkpoint(star.tally(sales, "sale_day"))
     day_before = totals.select(
         F.date_add("sale_day", 1).alias("sale_day"),
         F.col("units").alias("previous_units"),
         F.col("cents").alias("previous_cents"),
     )
-    charts = star.chart_totals(tables, sales, "sale_day", charts=LEADERS)
+    charts = star.chart_totals(tables, sales, "sale_day", with_countries=False)
     leaders = star.leaders_side_by_side(charts, "sale_day", charts=LEADERS)
 
+    ends = listed(tables.spark, "sale_day", [first_day, last_day]) if first_day else totals
     days = every_step(ends, "sale_day")
     for part in (totals, day_before, leaders):
         days = days.join(part, "sale_day", "left")

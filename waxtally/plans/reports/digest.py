@@ -21,7 +21,7 @@ def subscriber_genre_digest(spark: SparkSession, data_dir: str, day: date = defa
     The figures are worked out once per genre and only then handed to the followers.
     """
     tables = open_tables(spark, data_dir)
-    releases = star.release_totals(tables, star.sales_on(tables, day))
+    releases = star.shared_release_totals(tables, star.sales_on(tables, day))
     releases_before = star.release_totals(tables, star.sales_on(tables, day - timedelta(days=1)))
     before = star.by_genre(tables, releases_before).select("genre_name", F.col("cents").alias("previous"))
     artists = star.by_genre_and_artist(tables, releases)

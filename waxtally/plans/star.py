@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from waxtally.functions.lists import sorted_list
 from waxtally.functions.money import cents
 from waxtally.functions.times import instant
-from waxtally.operators import union_all
+from waxtally.operators import listed, union_all
 from waxtally.operators.joins import is_small, lookup
 from waxtally.operators.ranking import top_k
+from waxtally.scratch import checkpoint
 from waxtally.sources.tables import Tables
 
 # The artist names that stand for compilations and never rank as artists.
@@ -70,6 +71,11 @@ def release_totals(tables: Tables, sales: DataFrame, *keys: Column | str) -> Dat
     return with_releases(tables, tally(sales, "release_id", *keys))
 
 
+def shared_release_totals(tables: Tables, sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """`release_totals`, computed now. Spark shares a scan only between readers of the very same columns."""
+    return with_releases(tables, checkpoint(tally(sales, "release_id", *keys)))
+
+
 def catalogue_totals(tables: Tables) -> DataFrame:
     """Every stored release, sold or not, with the `CATALOGUE_MEASURES` of its whole history."""
     releases = tables.releases.join(tally(tables.sales, "release_id"), "release_id", "left")
@@ -77,9 +83,7 @@ def catalogue_totals(tables: Tables) -> DataFrame:
     return releases.withColumns({"release_count": F.lit(1), "sold_releases": sold})
 
 
-def by_name(
-    totals: DataFrame, names: DataFrame, *keys: str, measures: Sequence[str] = MEASURES, how: str = "inner"
-) -> DataFrame:
+def by_name(totals: DataFrame, names: DataFrame, *keys: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Trade the id in `totals` for its name in `names` (id, name) and merge equal names.
 
     A table of names that is too large to broadcast is joined only after the totals are summed per id, so
@@ -90,7 +94,7 @@ def by_name(
         names = F.broadcast(names)
     else:
         totals = add_up(totals, id_column, *keys, measures=measures)
-    return add_up(totals.join(names, id_column, how), name_column, *keys, measures=measures)
+    return add_up(totals.join(names, id_column), name_column, *keys, measures=measures)
 
 
 def by_artist(tables: Tables, releases: DataFrame, *keys: str, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -109,30 +113,32 @@ def by_genre_and_artist(tables: Tables, releases: DataFrame, measures: Sequence[
     return by_artist(tables, per_genre, "genre_name", measures=measures)
 
 
-def chart_totals(tables: Tables, sales: DataFrame, *keys: str, charts: Collection[str] = CHARTS) -> DataFrame:
+def by_country(tables: Tables, sales: DataFrame, *keys: str) -> DataFrame:
+    """Sales summed per `country_name`."""
+    return by_name(tally(sales, "country_id", *keys), tables.countries, *keys)
+
+
+def as_chart(chart: Column | str, totals: DataFrame, name: str) -> DataFrame:
+    """Label totals with their `chart`, and call their name column `entry_name`."""
+    return totals.withColumn("chart", F.lit(chart)).withColumnRenamed(name, "entry_name")
+
+
+def chart_totals(tables: Tables, sales: DataFrame, *keys: str, with_countries: bool = True) -> DataFrame:
     """`units` and `cents` per key, `chart` and `entry_name`.
 
-    A sale that lacks a chart's name drops out of that chart only. The charts that go through releases share
-    one scan and one shuffle of the sales.
+    A sale that lacks a chart's name drops out of that chart only. The four charts that go through releases share one
+    scan and one shuffle of the sales.
     """
     releases = release_totals(tables, sales, *keys)
-
-    def entries(totals: DataFrame, chart: Column, name: str) -> DataFrame:
-        return totals.select(*keys, chart.alias("chart"), F.col(name).alias("entry_name"), *MEASURES)
-
-    parts = []
-    if "genres" in charts:
-        parts.append(entries(by_genre(tables, releases, *keys), F.lit("genres"), "genre_name"))
-    if "artists" in charts:
-        parts.append(entries(by_artist(tables, releases, *keys), F.lit("artists"), "artist_name"))
-    if "countries" in charts:
-        countries = by_name(tally(sales, "country_id", *keys), tables.countries, *keys)
-        parts.append(entries(countries, F.lit("countries"), "country_name"))
-    if types := [kind for kind in ("album", "track") if f"{kind}s" in charts]:
-        typed = releases.where(F.col("release_type").isin(types))
-        titles = add_up(typed, "release_type", "release_name", *keys)
-        parts.append(entries(titles, F.concat("release_type", F.lit("s")), "release_name"))
-    return union_all(parts)
+    titles = add_up(releases.where(F.col("release_type").isin("album", "track")), "release_type", "release_name", *keys)
+    charts = [
+        as_chart("genres", by_genre(tables, releases, *keys), "genre_name"),
+        as_chart("artists", by_artist(tables, releases, *keys), "artist_name"),
+        as_chart(F.concat("release_type", F.lit("s")), titles, "release_name").drop("release_type"),
+    ]
+    if with_countries:
+        charts.append(as_chart("countries", by_country(tables, sales, *keys), "country_name"))
+    return union_all(charts)
 
 
 def best_entries(totals: DataFrame, *keys: str, by: str = "cents", k: int = CHART_LENGTH) -> DataFrame:
@@ -142,8 +148,7 @@ def best_entries(totals: DataFrame, *keys: str, by: str = "cents", k: int = CHAR
 
 def with_blank_entries(totals: DataFrame) -> DataFrame:
     """Give every chart a nameless entry without `units`, which ranks first only if nothing else does."""
-    one_row = totals.sparkSession.range(1, numPartitions=1)
-    return union_all([totals, one_row.select(F.explode(F.lit(list(CHARTS))).alias("chart"))])
+    return union_all([totals, listed(totals.sparkSession, "chart", CHARTS)])
 
 
 def leaders_side_by_side(totals: DataFrame, *keys: str, charts: Collection[str] = CHARTS) -> DataFrame:

@@ -13,6 +13,7 @@ from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup
 from waxtally.plans.subscriptions.changes import ADDRESS, account_versions, as_opening_inserts, checked_changes
 from waxtally.plans.subscriptions.lists import accounts, with_followed_genres
+from waxtally.plans.warehouse.genre_variants import FORMER_GENRES
 from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
 from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS, SUBSCRIPTION_CHANGES, Table
@@ -83,8 +84,8 @@ def _rewrite_accounts(batch: Batch, touched: DataFrame) -> None:
     log = lookup(batch.read(LOG), touched, ADDRESS, "left_semi")
     current = stage(account_versions(log).where(F.isnull("valid_to")))
 
-    genre_ids = batch.genres.groupBy("genre_name").agg(F.min("genre_id").alias("genre_id"))
-    new_links = lookup(current.withColumn("genre_name", F.explode("genre_names")), genre_ids, "genre_name")
+    chosen = current.select("subscriber_id", F.explode("genre_names").alias("genre_name"))
+    new_links = lookup(chosen, _genre_ids(batch), "genre_name").drop("genre_name").distinct()
     outdated = batch.subscribers.join(touched, ADDRESS, "left_semi")
     links = union_all([batch.subscriber_genres.join(outdated, "subscriber_id", "left_anti"), new_links])
     subscribers = union_all([batch.subscribers.join(touched, ADDRESS, "left_anti"), current])
@@ -93,3 +94,9 @@ def _rewrite_accounts(batch: Batch, touched: DataFrame) -> None:
         lambda: batch.replace(SUBSCRIBERS, subscribers),
         lambda: batch.replace(SUBSCRIBER_GENRES, links),
     )
+
+
+def _genre_ids(tables: Tables) -> DataFrame:
+    """The `genre_id` for each name in the log, which may have been merged into another genre since."""
+    names = union_all([tables.genres, tables.read(FORMER_GENRES).withColumnRenamed("genre_id", "successor_id")])
+    return names.groupBy("genre_name").agg(F.coalesce(F.min("genre_id"), F.min("successor_id")).alias("genre_id"))

@@ -8,6 +8,7 @@ from waxtally.functions.numbers import growth_pct, or_zero
 from waxtally.functions.times import week_of
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
+from waxtally.scratch import checkpoint
 from waxtally.sources.store import open_tables
 
 
@@ -19,7 +20,7 @@ def rising_artists(spark: SparkSession, data_dir: str, min_units: int = 10, fact
     tables = open_tables(spark, data_dir)
     sales = tables.sales.withColumn("week_start", week_of("sale_day"))
     keys = ("week_start", "country_id")
-    weekly = (
+    weekly = checkpoint(
         star.by_artist(tables, star.release_totals(tables, sales, *keys), *keys, measures=["units"])
         .groupBy("artist_name", "week_start")
         .agg(F.sum("units").alias("units"), F.count("country_id").alias("buyer_countries"))
@@ -51,7 +52,7 @@ def rising_artists(spark: SparkSession, data_dir: str, min_units: int = 10, fact
 def artist_top_releases(spark: SparkSession, data_dir: str, per_type: int = 3) -> DataFrame:
     """Each artist's best-earning albums and tracks, with their share of all that the artist earned."""
     tables = open_tables(spark, data_dir)
-    releases = star.release_totals(tables, tables.sales)
+    releases = star.shared_release_totals(tables, tables.sales)
     earned = star.by_artist(tables, releases).select("artist_name", F.col("cents").alias("artist_cents"))
     typed = releases.where(F.col("release_type").isNotNull())
     titles = star.by_artist(tables, typed, "release_type", "release_name")

@@ -7,6 +7,7 @@ from waxtally.functions.money import dollars
 from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.functions.times import week_of
 from waxtally.plans import star
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 
@@ -17,8 +18,8 @@ def genre_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     sales = tables.sales.withColumn("week_start", week_of("sale_day"))
-    market = star.tally(sales, "week_start").select("week_start", F.col("cents").alias("market_cents"))
-    all_weeks = sales.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS")))
+    market = stage(star.tally(sales, "week_start").select("week_start", F.col("cents").alias("market_cents")))
+    all_weeks = market.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS")))
 
     sold = star.by_genre(tables, star.release_totals(tables, sales, "week_start"), "week_start")
     by_week = F.map_from_entries(F.collect_list(F.struct("week_start", F.struct(*star.MEASURES))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from waxtally import defaults
 from waxtally.functions.money import dollars
 from waxtally.operators import union_all
+from waxtally.operators.joins import lookup
 from waxtally.plans import star
 from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
@@ -83,6 +84,6 @@ def _contributions(tables: Tables, sales: DataFrame) -> DataFrame:
     keys = ("sale_day", "country_id")
     per_genre = star.by_genre(tables, star.release_totals(tables, sales, *keys), *keys)
     per_country_id = union_all([star.tally(sales, *keys), per_genre])
-    named = star.by_name(per_country_id, tables.countries, "sale_day", "genre_name", how="left")
+    named = lookup(per_country_id, tables.countries, "country_id", "left")
     own_and_all = F.array_distinct(F.array("country_name", F.lit(None)))
     return named.withColumn("country_name", F.explode(own_and_all))

@@ -1,7 +1,7 @@
 """Checking the keys, required values and references that a database would enforce and Parquet does not.
 
 A first pass over narrow hashes finds the few suspects: keys and contents that occur twice, and ids without
-a parent. A second pass picks up their rows. So no table is shuffled whole, and a clean one hardly at all.
+a parent. A second pass picks up their rows. So of a clean row, no more than its hashes is shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import DATABASE_EMAIL, matches_whole
-from waxtally.operators import union_all
+from waxtally.operators import listed, union_all
 from waxtally.operators.joins import lookup
 from waxtally.scratch import new_folder, stage_measured
 from waxtally.session import run_together
@@ -109,7 +109,7 @@ def star_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     offending_rows(open_tables(spark, data_dir)).write.parquet(written.path(OFFENDERS))
 
     rules = [[each.table.name, rule] for each in CONSTRAINTS for rule in (*each.unique, *each.row_rules())]
-    checklist = spark.range(1, numPartitions=1).select(F.explode(F.lit(rules)).alias("rule"))
+    checklist = listed(spark, "rule", rules)
     checklist = checklist.select(F.col("rule")[0].alias("table_name"), F.col("rule")[1].alias("rule_name"))
     findings = union_all([checklist, written.read(OFFENDERS)]).groupBy("table_name", "rule_name")
     return findings.agg(or_zero(F.sum("violations")).alias("violations"))
@@ -150,6 +150,7 @@ def _surplus_rows(tables: Tables, suspected: list[Constraints], repeated: DataFr
 
     group = ("table_name", "rule_name", "values")
     members = union_all(map(suspects, suspected)).groupBy(*group, "id", "row").count()
+    # Taking one copy of each group's first row off the count leaves the surplus, without ranking any group.
     firsts = members.groupBy(*group).agg(F.min(F.struct("id", "row", "count"))["row"].alias("row"))
     balance = union_all([members, firsts.withColumn("count", F.lit(-1))]).groupBy("table_name", "rule_name", "row")
     return balance.agg(F.sum("count").alias("violations")).where(F.col("violations") > 0)

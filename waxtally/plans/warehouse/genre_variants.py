@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import letters_and_digits, none_if_empty
+from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
 from waxtally.scratch import new_folder, stage
@@ -13,6 +14,9 @@ from waxtally.sources.schemas import GENRES, RELEASE_GENRES, SUBSCRIBER_GENRES,
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
+# The names that were merged away, each with the genre that now stands for it.
+FORMER_GENRES = Table("former_genres", GENRES.ddl)
+
 
 def survivors(tables: Tables) -> DataFrame:
     """Each genre with the `survivor_id` and `survivor_name` of its most used spelling.
@@ -33,15 +37,18 @@ def merge_genre_variants(store: Store) -> DataFrame:
     fates = stage(survivors(store))
     batch = store.begin("genre variants")
 
-    def move_links(table: Table) -> None:
-        moved = lookup(store.read(table), fates, "genre_id").withColumn("genre_id", F.col("survivor_id"))
+    def point_at_survivors(table: Table, rows: DataFrame) -> None:
+        moved = lookup(rows, fates.drop("genre_name"), "genre_id").withColumn("genre_id", F.col("survivor_id"))
         batch.replace(table, moved.select(*table.columns).distinct())
 
+    survives = F.col("genre_id") == F.col("survivor_id")
+    former = union_all([store.read(FORMER_GENRES), fates.where(~survives).select(*GENRES.columns)])
     run_together(
         store.spark,
-        lambda: batch.replace(GENRES, fates.where(F.col("genre_id") == F.col("survivor_id"))),
-        lambda: move_links(RELEASE_GENRES),
-        lambda: move_links(SUBSCRIBER_GENRES),
+        lambda: batch.replace(GENRES, fates.where(survives)),
+        lambda: point_at_survivors(RELEASE_GENRES, store.release_genres),
+        lambda: point_at_survivors(SUBSCRIBER_GENRES, store.subscriber_genres),
+        lambda: point_at_survivors(FORMER_GENRES, former),
     )
     batch.commit()
     return fates

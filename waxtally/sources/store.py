@@ -111,8 +111,10 @@ class Store(Snapshot):
             state = Commit(**json.loads(self._commits.read_text(_record(newest))))
         elif isinstance(copy_of, Snapshot):
             raise ValueError("A store can start only as a copy of plain Parquet tables, not of another store")
+        elif copy_of:
+            state = Commit(inherited=dict.fromkeys((table.name for table in STAR), Folder(spark, copy_of.root).uri()))
         else:
-            state = Commit(inherited={table.name: copy_of.root for table in STAR} if copy_of else {})
+            state = Commit()
         super().__init__(spark, root, state)
 
     def begin(self, name: str) -> "Batch":

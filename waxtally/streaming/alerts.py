@@ -63,27 +63,29 @@ def _decide_hours(tables: Tables, batch: Batch, sales: DataFrame) -> dict[str, i
     arrived = rules.by_topic(tables, releases, "hour", measures=trailing.FLOWS)
     flows = stage(union_all([batch.read(OPEN_FLOWS), arrived]))
 
-    decided = F.col("hour").between(first_decided, first_open - 1)
+    decided = range(first_decided, first_open)
     fired, _ = run_together(
         batch.spark,
-        lambda: batch.append(ALERTS, _alerts(tables, flows).where(decided)),
+        lambda: batch.append(ALERTS, _alerts(tables, flows, decided)),
         lambda: batch.replace(OPEN_FLOWS, trailing.flows_needed_from(flows, CONTESTANT, first_open, PERIOD_HOURS)),
     )
-    return {"hours_decided": first_open - first_decided, "alerts": fired["rows"]}
+    return {"hours_decided": len(decided), "alerts": fired["rows"]}
 
 
-def _alerts(tables: Tables, flows: DataFrame) -> DataFrame:
-    contenders = trailing.contending_windows(flows, *CONTESTANT, PERIOD_HOURS)
+def _alerts(tables: Tables, flows: DataFrame, hours: range) -> DataFrame:
+    contenders = trailing.contending_windows(flows, *CONTESTANT, PERIOD_HOURS, hours)
     genres = star.add_up(flows.where(F.col("alert_kind") == rules.TOP_GENRE), "topic", "hour", measures=trailing.FLOWS)
     genres = trailing.growing_windows(genres, "topic", [PERIOD_HOURS])
+    genres = genres.where(F.col("hour").between(hours.start, hours.stop - 1))
     kinds = [rules.leader_alerts(contenders, "hour"), rules.growth_alerts(tables, genres, rules.THRESHOLD_PCT)]
     return union_all(kinds).withColumn("as_of", hour_start("hour"))
 
 
 def _overtakers(sales: DataFrame) -> DataFrame:
-    """For each `due_hour`, the first sales of later hours: of any, of those over a period later, and of each between.
+    """For each `due_hour`, the ids after which its sales are late.
 
-    The windows run over one row per hour, whatever the number of sales.
+    It is `closed_by` the first sale of any later hour, and `expired_by` the first that is over a period later. `later`
+    lists the first sale of each hour in between. The windows run over one row per hour, however many sales there are.
     """
 
     def hours_later(least: int, most: int | None = None) -> WindowSpec:
