@@ -50,6 +50,22 @@ def test_the_board_counts_once_across_crashes_and_forgets_old_hours(spark, odd_d
     assert store.read(GENRE_HOURS).selectExpr("max(next_hour) - min(next_hour)").first()[0] < 48
 
 
+def test_a_running_stream_picks_up_sales_as_they_land(spark, odd_dir, tmp_path, out_dir):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SALES)
+    sales = Tables(spark, odd_dir).sales
+    inbox.deliver(sales.where("sale_price < 1"))
+    running = start_hourly_sales(inbox.stream(), out_dir, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        inbox.deliver(sales.where("sale_price >= 1"))
+        # The first wait can be ended by a listing that began before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_spec(Store(spark, out_dir).read(HOURLY_SALES), odd_dir, "stream_hourly_sales")
+
+
 @pytest.mark.parametrize("deliveries", [1, 2])
 def test_late_sales_do_not_reopen_a_decided_hour(spark, tables_of, deliveries):
     sales = [("2025-12-01 10:30", 1), ("2025-12-01 11:30", 1), *[("2025-12-01 10:40", 2)] * 3, ("2025-12-01 12:30", 1)]

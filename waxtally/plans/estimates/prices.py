@@ -1,9 +1,12 @@
 """What buyers pay."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxtally.functions.numbers import or_zero
+from waxtally.operators.running import Fold, with_running
 from waxtally.plans import star
+from waxtally.scratch import stage
 from waxtally.sources.store import open_tables
 
 PERCENTILES = (50, 90, 99)
@@ -20,14 +23,15 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = star.release_totals(tables, tables.sales, "sale_price").where(F.col("release_type").isNotNull())
     histogram = star.by_genre(tables, releases, "release_type", "sale_price", measures=["units"])
 
-    group = Window.partitionBy("genre_name", "release_type")
-    cumulative = histogram.withColumns(
-        {"up_to_here": F.sum("units").over(group.orderBy("sale_price")), "all_units": F.sum("units").over(group)}
-    )
-    quantiles = (
-        F.min(F.when(F.col("up_to_here") * 100 >= F.col("all_units") * rank, F.col("sale_price"))).alias(f"p{rank}")
-        for rank in PERCENTILES
-    )
-    return cumulative.groupBy("genre_name", "release_type").agg(
-        F.sum("units").alias("units"), F.max("sale_price").alias("max_price"), *quantiles
+    group, units = ["genre_name", "release_type"], F.col("units")
+    sums = {"cheaper": Fold(F.sum, units), "dearer": Fold(F.sum, units, ahead=True)}
+    cumulative = with_running(stage(histogram), group, ["sale_price"], **sums)
+    up_to_here = or_zero("cheaper") + units
+
+    def quantile(percent: int) -> Column:
+        reached = up_to_here * 100 >= (up_to_here + or_zero("dearer")) * percent
+        return F.min(F.when(reached, F.col("sale_price"))).alias(f"p{percent}")
+
+    return cumulative.groupBy(*group).agg(
+        F.sum(units).alias("units"), F.max("sale_price").alias("max_price"), *map(quantile, PERCENTILES)
     )
