@@ -6,7 +6,9 @@ leaves. Below depth two the trie falls into independent subtrees, each worked on
 most 256³ leaves whatever the size of the corpus. The two levels above them are one table of 256² counts.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,29 +58,48 @@ def _grams(texts: pa.Array, order: int) -> Ragged:
     return Ragged(pa.array(padded.values[predicted]), padded.sizes - 6)
 
 
+class _Level(NamedTuple):
+    """One depth of the trie, for each gram.
+
+    Its context has `seen` its symbol so often, and so many `kinds` of symbols. `total` counts those that the context
+    one byte longer has not seen.
+    """
+
+    seen: np.ndarray
+    kinds: np.ndarray | int
+    total: np.ndarray | float
+
+
 def _log_probabilities(grams: np.ndarray, counts: np.ndarray, pair_counts: np.ndarray, order: int) -> np.ndarray:
     """Walk all grams of one subtree from their longest context to their shortest, escaping until each is found.
 
     The symbols that a context has seen include those of every longer one, so the symbols to exclude are just those
     of the context one byte longer. A context with nothing new to offer is passed for free.
     """
-    scores, unfound = np.zeros(len(grams)), np.ones(len(grams), bool)
-    longer, is_child, excluded_kinds = np.zeros(len(grams), int), np.zeros(len(grams), bool), 0
-    for depth in range(order, -1, -1):
+    scores, unfound, excluded = np.zeros(len(grams)), np.ones(len(grams), bool), np.zeros(len(grams))
+    for level in _levels(grams, counts, pair_counts, order):
+        escapes = level.kinds - excluded
+        coded = unfound & (escapes > 0)
+        scores[coded] += np.log10(np.where(level.seen > 0, level.seen, escapes)[coded] / (level.total + escapes)[coded])
+        unfound &= level.seen == 0
+        excluded += escapes
+    return scores - unfound * np.log10(np.maximum(SYMBOLS - excluded, 1))
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray, pair_counts: np.ndarray, order: int) -> Iterator[_Level]:
+    def summed_by(group: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(group, amounts)[group]
+
+    # One gram is marked for each symbol that the longer context has seen.
+    longer, marked = np.zeros(len(grams), int), np.zeros(len(grams), bool)
+    for depth in range(order, 1, -1):
         nodes, first, node = np.unique(grams % SYMBOLS ** (depth + 1), return_index=True, return_inverse=True)
-        context = np.unique(nodes // SYMBOLS, return_inverse=True)[1][node]
-        stands_for_node = np.bincount(first, minlength=len(grams)) > 0
-        if depth >= 2:
-            seen = np.bincount(node, counts)[node]
-            total, kinds = (np.bincount(context, x)[context] for x in (counts, stands_for_node & (seen > 0)))
-        else:
-            shared = pair_counts[grams[0] // SYMBOLS % SYMBOLS] if depth else pair_counts.sum(0)
-            seen, total, kinds = shared[grams % SYMBOLS], shared.sum(), np.count_nonzero(shared)
-
-        new_kinds = kinds - excluded_kinds
-        mass = total - np.bincount(longer, seen * is_child)[longer] + new_kinds
-        coded = unfound & (new_kinds > 0)
-        scores[coded] += np.log10(np.where(seen > 0, seen, new_kinds)[coded] / mass[coded])
-        unfound &= seen == 0
-        longer, is_child, excluded_kinds = context, stands_for_node & (seen > 0), kinds
-    return scores - unfound * np.log10(max(SYMBOLS - excluded_kinds, 1))
+        context, seen = np.unique(nodes // SYMBOLS, return_inverse=True)[1][node], summed_by(node, counts)
+        total = summed_by(context, counts) - summed_by(longer, seen * marked)
+        longer, marked = context, (np.bincount(first, minlength=len(grams)) > 0) & (seen > 0)
+        yield _Level(seen, summed_by(context, marked), total)
+
+    symbols, after_byte, anywhere = grams % SYMBOLS, pair_counts[grams[0] // SYMBOLS % SYMBOLS], pair_counts.sum(axis=0)
+    total = after_byte.sum() - summed_by(longer, after_byte[symbols] * marked)
+    yield _Level(after_byte[symbols], np.count_nonzero(after_byte), total)
+    yield _Level(anywhere[symbols], np.count_nonzero(anywhere), anywhere[after_byte == 0].sum())
