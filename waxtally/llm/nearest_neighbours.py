@@ -89,8 +89,9 @@ def search_index(
     shards = plan.joined_to(index, "dimensions").withColumn("block", _each_below("blocks"))
     dealt = plan.joined_to(asked, "dimensions").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     sides = shards, dealt.withColumn("shard", _each_below("shards"))
-    left, right = (side.drop("shards", "blocks").repartition(shuffle_width(index), *key).groupBy(*key) for side in sides)
-    found = left.cogroup(right).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    left, right = (side.drop("shards", "blocks").repartition(shuffle_width(index), *key) for side in sides)
+    meetings = left.groupBy(*key).cogroup(right.groupBy(*key))
+    found = meetings.applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
     nearest = top_k(found, ["query_id"], ["score", "vec_id"], k)
     return nearest.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
 

@@ -78,8 +78,8 @@ def _sample(docs: DataFrame, labels: DataFrame, examples: int, total_bytes: int)
     """The sample is chosen from hashes and lengths, so that only its own texts are shuffled."""
     texts = docs.select("doc_id", or_empty("text").alias("text")).withColumn("text_key", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).distinct()
-    sized = texts.select("doc_id", "text_key", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= total_bytes)
-    by_text = sized.join(known, "doc_id").groupBy("text_key", "bytes")
+    sized = texts.select("doc_id", "text_key", F.octet_length("text").alias("bytes"))
+    by_text = sized.where(F.col("bytes") <= total_bytes).join(known, "doc_id").groupBy("text_key", "bytes")
     distinct = stage(by_text.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
     clean, toxic = (distinct.where(F.col("toxic") == label).orderBy("text_key").limit(examples) for label in (0, 1))
