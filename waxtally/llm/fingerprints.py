@@ -7,6 +7,7 @@ winner and t with a probability equal to their generalised Jaccard similarity, 
 The draws come from three uniforms: c = -ln(u₁u₂), r = -ln(u₃ ln u₁ / ln(u₁u₂)) and b = -ln u₃ / r have exactly the
 required joint distribution, as a sum of two exponentials is independent of their ratio. Then exp(-a) is
 u₁ ^ exp(-r t), which is u₁ itself for a term that occurs once, so most terms cost one hash and no logarithm.
+Most others need none either: cheap bounds show that their t is 0, or that their a is too large to win.
 """
 
 import random
@@ -18,6 +19,8 @@ from waxtally.llm.expressions import WORD, let, or_empty
 
 SAMPLES = 64
 WORDS_PER_TERM = 2
+# The winning a, times the total weight, is exponential: it exceeds this in one sample of a billion.
+HOPELESS = 21
 
 
 def weighted_signatures(
@@ -49,7 +52,7 @@ def as_text(signature: Column | str) -> Column:
 
 
 def _weighted_terms(text: Column, words_per_term: int) -> Column:
-    """The distinct hashed terms of a text, as structs of `term` and `weight`."""
+    """The distinct hashed terms of a text, as structs of `term`, `weight` and its `share` of the total."""
 
     def sorted_terms(words: Column) -> Column:
         def term(start: Column) -> Column:
@@ -62,7 +65,8 @@ def _weighted_terms(text: Column, words_per_term: int) -> Column:
         def counted(lasts: Column) -> Column:
             def run(last: Column, i: Column) -> Column:
                 length = last - F.coalesce(F.get(lasts, i - 1), F.lit(-1))
-                return F.struct(terms[last].alias("term"), length.alias("weight"))
+                share = length / F.size(terms)
+                return F.struct(terms[last].alias("term"), length.alias("weight"), share.alias("share"))
 
             return F.transform(lasts, run)
 
@@ -75,8 +79,11 @@ def _weighted_terms(text: Column, words_per_term: int) -> Column:
 def _strength(sample: int) -> Column:
     """exp(-a) of a row's `term` and `weight` in one sample."""
     seeds = random.Random(sample)
-    hashes = (f"xxhash64(term ^ {seeds.getrandbits(63)}L)" for _ in range(3))
-    u1, u2, u3 = (f"((shiftrightunsigned({bits}, 12) + 0.5D) * {2.0**-52!r}D)" for bits in hashes)
+    just_inside = (1 - 2.0**-50) / 2**64
+    u1, u2, u3 = (f"(xxhash64(term ^ {seeds.getrandbits(63)}L) * {just_inside!r}D + 0.5D)" for _ in range(3))
     exp_minus_r = f"({u3} * ln({u1}) / ln({u1} * {u2}))"
     t = f"floor(ln({u3} / weight) / ln({exp_minus_r}))"
-    return F.expr(f"if(weight = 1, {u1}, pow({u1}, pow({exp_minus_r}, {t})))")
+    # These hold because a ≥ (1 - u₁) u₃ / w, and t = 0 where u₁ ^ (w - 1) > u₂.
+    loses = f"(1 - {u1}) * {u3} > {HOPELESS} * share"
+    t_is_zero = f"1 - (weight - 1) * (1 - {u1}) > {u2}"
+    return F.expr(f"if(weight = 1 or {loses} or {t_is_zero}, {u1}, pow({u1}, pow({exp_minus_r}, {t})))")
