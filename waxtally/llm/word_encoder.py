@@ -1,4 +1,13 @@
-"""Token ids from a `tokenizers` file that drops white space, encoding each distinct word only once."""
+"""Token ids from a `tokenizers` file that drops white space, encoding each distinct word only once.
+
+Most of the library's time goes into normalising and splitting, with offsets that nobody needs here. A run of letters
+with some punctuation after it needs neither: the library is asked once what becomes of each letter, and the run goes
+straight to its merges. Every other word takes the library's whole path.
+"""
+
+import re
+import string
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +17,9 @@ from tokenizers import Tokenizer
 from waxtally.llm.batches import Ragged, expanded, words_of
 
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 100
-SEPARATOR = "~"
+# Latin, Greek and Cyrillic end here. No two letters below this code point compose into one.
+LETTERS_END = 0x530
+ID_LISTS = pa.list_(pa.uint32())
 
 
 class WordEncoder:
@@ -19,17 +29,25 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(SEPARATOR)
         probe = " It's  1,\n\nOK\t~ é "
-        if len(self._separator) != 1 or self._ids(probe) != [i for word in probe.split() for i in self._ids(word)]:
+        if self._library_ids(probe) != [i for word in probe.split() for i in self._library_ids(word)]:
             raise ValueError("The tokenizer must split at white space and drop it")
+
+        letters = [c for c in map(chr, range(LETTERS_END)) if c.isalpha() and self._stays_in_word(c)]
+        stops = [c for c in string.punctuation if self._pre_tokens(f"a{c}") == ["a", c]]
+        self._spelling = {ord(letter): self._pre_tokens(letter)[0] for letter in letters}
+        self._plain = re.compile(f"([{''.join(letters)}]+)([ {re.escape(''.join(stops))}]*)")
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(self._plain.fullmatch(f"a{content}") for content in added):
+            raise ValueError("The tokenizer must have no added token that could be part of a plain word")
+        self._merge, self._stop_ids = self._tokenizer.model.tokenize, lru_cache(4096)(self._library_ids)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         return expanded(words_of(texts), self._recalled)
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def _recalled(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
@@ -42,18 +60,28 @@ class WordEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        strings = new.to_numpy(zero_copy_only=False).tolist()
-        encoded = (self._encoded(strings[i : i + WORDS_PER_CALL]) for i in range(0, len(new), WORDS_PER_CALL))
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *encoded])
+        ids, sizes = [], []
+        for word in new.to_numpy(zero_copy_only=False):
+            ids += (own := self._ids(word))
+            sizes.append(len(own))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, Ragged(np.array(ids, np.uint32), np.array(sizes)).lists()])
         return self._word_ids.take(places)
 
-    def _encoded(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word from one call for all, unless a word's own ids hold the separator."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return pa.array(map(self._ids, words), pa.list_(pa.uint32()))
-        return Ragged(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1).lists()
+    def _ids(self, word: str) -> list[int]:
+        if plain := self._plain.fullmatch(word):
+            return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._stop_ids(plain[2])
+        return self._library_ids(word)
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _stays_in_word(self, letter: str) -> bool:
+        """Whether a letter comes out the same inside a word and at its end as alone, and never splits the word."""
+        alone = self._pre_tokens(letter)
+        return len(alone) == 1 and self._pre_tokens(f"a{letter}" * 2) == [f"a{alone[0]}" * 2]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _pre_tokens(self, text: str) -> list[str]:
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
