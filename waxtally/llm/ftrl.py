@@ -17,13 +17,15 @@ SMOOTHING = 10
 class Settings(NamedTuple):
     """A feature's learning rate is alpha / (beta + the root of its squared gradients so far).
 
+    Each step hides a `dropout` share of the features, so that a word which always came with others still counts alone.
     Few examples get more than `epochs` passes, so that they still make about `least_steps` steps.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 4.0
     l2: float = 0.1
+    dropout: float = 0.2
     epochs: int = 5
     least_steps: int = 20_000
     min_positives: int = 2
@@ -87,7 +89,8 @@ def follow_the_leader(
     order = np.random.default_rng(0)
     for _ in range(max(settings.epochs, settings.least_steps // max(len(examples), 100))):
         for i in order.permutation(len(examples)):
-            own = examples[i].astype(np.intp)
+            is_shown = order.random(len(examples[i])) >= settings.dropout
+            own = examples[i][is_shown | (examples[i] == len(values) - 1)].astype(np.intp)
             z, n, x = pull[own], squares[own], values[own]
             weights = weights_of(z, root := np.sqrt(n), l1[own])
             gradient = (_sigmoid(weights @ x) - labels[i]) * x

@@ -18,7 +18,7 @@ from waxtally.scratch import stage
 
 THRESHOLD = 0.7
 EXAMPLES_PER_LABEL = 8000
-BYTES_PER_LABEL = 24 << 20
+BYTES_PER_LABEL = 16 << 20
 
 
 def train_classifier(
