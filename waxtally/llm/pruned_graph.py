@@ -10,6 +10,8 @@ import numpy as np
 
 AT_ONCE = 256
 ENTRY_POINTS = 16
+LEAST_IN_EDGES = 3
+PLACES_PER_NEAREST = 5
 
 
 class GraphSettings(NamedTuple):
@@ -37,6 +39,7 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
             _, visited = beam_search(points, graph, entries, points[nodes], settings.beam)
             graph[nodes] = robust_prune(points, nodes, np.hstack([visited, graph[nodes]]), settings.degree, alpha)
         _add_reverse_edges(points, graph, alpha)
+    _connect_outliers(graph)
     return graph
 
 
@@ -81,6 +84,7 @@ def robust_prune(
     """Keep each node's nearest candidate, drop those `alpha` times nearer to it than to the node, and so on.
 
     Candidates that survive strict pruning are taken first, so a dense cluster cannot crowd out the edges leaving it.
+    The last few places go to the nearest of the rest, since the centre of a cluster would prune all its other members.
     """
     candidates = np.sort(np.where(candidates < 0, nodes[:, None], candidates), axis=1)
     offsets = points[candidates] - points[nodes, None]
@@ -91,6 +95,8 @@ def robust_prune(
     for place in range(degree):
         strict = free & (to_kept > away)
         allowed = np.where(strict.any(axis=1, keepdims=True), strict, free & (alpha**2 * to_kept > away))
+        if place >= degree - degree // PLACES_PER_NEAREST:
+            allowed = free
         pick, found = np.where(allowed, away, np.inf).argmin(axis=1), allowed.any(axis=1)
         kept[found, place] = candidates[rows, pick][found]
         free[rows, pick] = False
@@ -112,6 +118,24 @@ def _add_reverse_edges(points: np.ndarray, graph: np.ndarray, alpha: float) -> N
             graph[nodes] = robust_prune(points, nodes, np.hstack([graph[nodes], offers[nodes]]), degree, alpha)
 
 
+def _connect_outliers(graph: np.ndarray) -> None:
+    """Pruning can leave a node at the rim of a cluster that no search reaches. Its neighbours then point back to it.
+
+    Each uses a free place, or else gives up its edge to the node that needs it least.
+    """
+    is_free = graph == np.arange(len(graph))[:, None]
+    in_edges = np.bincount(graph[~is_free], minlength=len(graph))
+    for node in np.flatnonzero(in_edges < LEAST_IN_EDGES):
+        for host in graph[node]:
+            if in_edges[node] >= LEAST_IN_EDGES:
+                break
+            place = np.where(is_free[host], graph.size, in_edges[graph[host]]).argmax()
+            if node not in graph[host] and (is_free[host, place] or in_edges[graph[host, place]] > LEAST_IN_EDGES):
+                in_edges[graph[host, place]] -= not is_free[host, place]
+                graph[host, place], is_free[host, place] = node, False
+                in_edges[node] += 1
+
+
 def _in_parts(nodes: np.ndarray) -> list[np.ndarray]:
     return np.split(nodes, range(AT_ONCE, len(nodes), AT_ONCE))
 
