@@ -56,6 +56,9 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         "parcel 3782 822463 10005": None,
         "card for order 3782 822463 10005": None,
         "card 4111 1111 1111 1112": None,
+        "4111 1111 1111 1111 12/27": "<EMBEDDED_CARD> 12/27",
+        "+1 (202) 555-0143 4111111111111111": "<EMBEDDED_PHONE> <EMBEDDED_CARD>",
+        "2001 2002 2003 2004 2005 2006": None,
         "078-05-1120 is my SSN": "<SSN> is my SSN",
         "part 078-05-1120": None,
         "ssn 666-05-1120": None,

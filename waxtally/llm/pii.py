@@ -121,6 +121,22 @@ CERTAIN = (
 RECOGNISERS = (
     *CERTAIN,
     Recogniser("iban", _account_pattern(), passes_mod_97, 0.6, ACCOUNT_WORDS),
+    # A number that runs on into other digits, such as an expiry date, fails as a whole run but has its usual shape.
+    Recogniser(
+        "embedded_card",
+        r"[45](?<![0-9A-Za-z].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9A-Za-z])"
+        r"(?:(?=[ -][0-9])|(?<=[0-9][ -][0-9]{16}|[0-9][ -][0-9 -]{19}))",
+        passes_luhn,
+        0.55,
+        CARD_WORDS,
+    ),
+    Recogniser(
+        "embedded_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])(?=(?:[ ().-]*+[0-9]){3})",
+        lambda match: F.lit(True),
+        0.55,
+        PHONE_WORDS,
+    ),
     Recogniser("short_card", _digit_run(13, 15), passes_luhn, 0.3, CARD_WORDS),
     Recogniser(
         "ssn",
