@@ -58,6 +58,8 @@ def test_near_copies_of_a_marked_article_keep_their_text(spark):
         ("<form class='with-sidebar'><h1>T</h1><p>A story</p><div class='sidebar'>s</div></form>", "T\nA story"),
         ("<div><a href=/>Home</a> <a href=/b>News</a></div><p>See <a href=/c>this page</a>", "See this page"),
         ("<div><h1>T</h1><p>The story itself</p></div><div><p>Nice!</p></div>", "T\nThe story itself"),
+        (f"<main><div><h2>T</h2><p>a<p>{'b' * 400}</div><div><p>{'Nice! ' * 200}</div></main>", f"T\na\n{'b' * 400}"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>kept</p>" + "<a x='" * 50_000, "kept"),
     ],

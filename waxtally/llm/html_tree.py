@@ -33,6 +33,8 @@ MARKUP = re.compile(
            | [!?/][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Eight digits are beyond every code point already, and Python refuses to read thousands.
+OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 
 @dataclass(slots=True, eq=False)
@@ -63,7 +65,7 @@ def parse(html: str) -> Page:
     top.block = top
 
     def add_text(text: str) -> None:
-        page.parts.append(text := unescape(text))
+        page.parts.append(text := unescape(OVERLONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text)
         if words := " ".join(text.split()):
             top.content.append(words)
 

@@ -5,6 +5,7 @@ comments, and the furniture of a site with too few pages, can only be told by wh
 """
 
 import re
+from collections import Counter
 from collections.abc import Mapping
 from itertools import accumulate, groupby
 
@@ -18,6 +19,8 @@ FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt li ol p pre table tbody td th thead tr ul".split())
+# Longer than a byline and a standfirst.
+STORY_CHARS = 300
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -27,6 +30,7 @@ class Content:
 
     def __init__(self, page: Page):
         self._parts, self._elements = list(page.parts), page.elements
+        self._whole = Element("", "", None, None, 0, len(page.parts))
         self._words = {element: _attribute_words(element.attributes) for element in page.elements}
         self._delete([])
         self._delete(self._furniture())
@@ -43,10 +47,11 @@ class Content:
             recurring = [e for e in recurring if not self._is_prose(e) and 2 * self._chars(e) <= self._chars(marked)]
         self._delete([e for e in recurring if template[e.subtree] or not self._is_prose(e)])
 
-        root = self._marked_article() or self._around_headline()
-        if not marked:
+        root = self._marked_article() or self._whole
+        if root.tag != "article":
             self._delete(self._link_lists())
-        blocks = groupby(self._parts[root.start : root.end] if root else self._parts, lambda part: part is not None)
+            root = self._around_headline(root)
+        blocks = groupby(self._parts[root.start : root.end], lambda part: part is not None)
         return "\n".join(filter(None, (" ".join("".join(texts).split()) for is_text, texts in blocks if is_text)))
 
     def _delete(self, elements: list[Element]) -> None:
@@ -91,24 +96,35 @@ class Content:
             marks = (self._words[element] & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
             is_own_header = marks == {"header"} and element in in_article
             is_wrapper = element.tag != "header" and 2 * self._chars(element) > self._before[-1]
-            is_spared = element in titled and (is_own_header or is_wrapper)
+            is_spared = element in titled and (is_own_header or is_wrapper or element.tag in ("article", "main"))
             if "=hidden" in self._words[element] or (marks and not is_spared and element.tag not in ("html", "body")):
                 found.append(element)
         return found
 
     def _marked_article(self) -> Element | None:
-        """The largest `article`, unless it is a small part of the page's main element; else that."""
+        """The `article` with a headline, or else the largest unless it is a small part of the main element, or that."""
+        titled = self._sums_upward({element for element in self._elements if element.tag == "h1"})
         main = max(filter(self._is_main, self._elements), key=self._chars, default=None)
-        article = max((e for e in self._elements if e.tag == "article"), key=self._chars, default=None)
-        if article and main and article not in self._sums_upward({e for e in self._elements if e.tag == "h1"}):
-            return article if 2 * self._chars(article) > self._chars(main) else main
+        articles = (element for element in self._elements if element.tag == "article")
+        article = max(articles, key=lambda element: (element in titled, self._chars(element)), default=None)
+        if article and main and article not in titled and 2 * self._chars(article) <= self._chars(main):
+            return main
         return article or main
 
-    def _around_headline(self) -> Element | None:
-        """The smallest element with a headline and at least half of the other text."""
-        titled = self._sums_upward({element for element in self._elements if element.tag == "h1"})
-        rest = self._before[-1] - titled.get(None, 0)
-        return next((e for e in self._elements if e in titled and 2 * (self._chars(e) - titled[e]) >= rest), None)
+    def _around_headline(self, within: Element) -> Element:
+        """The smallest element that holds the one highest heading and a story: half the text, or some paragraphs."""
+        inside = [element for element in self._elements if within.start <= element.start < within.end]
+        headings = sorted((element for element in inside if element.tag in HEADINGS), key=lambda e: e.tag)
+        if not headings or headings[0].tag > "h2" or headings[0].tag in (other.tag for other in headings[1:]):
+            return within
+        paragraphs = Counter(element.parent for element in inside if element.tag == "p")
+        around, headline = headings[0], self._chars(headings[0])
+        while self._chars(around) < self._chars(within):
+            around = around.parent
+            story = self._chars(around) - headline
+            if 2 * story >= self._chars(within) - headline or (paragraphs[around] > 1 and story >= STORY_CHARS):
+                return around
+        return within
 
     def _link_lists(self) -> list[Element]:
         """The containers that hold little but links."""
