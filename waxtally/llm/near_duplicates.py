@@ -12,7 +12,7 @@ and returns one link for each node.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -49,6 +49,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     corpus = _Corpus(texts, shingle_words, percent)
     sketched = stage(corpus.sketched())
     linkable = sketched.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
+    if not linkable.groupBy("node").count().where(F.col("count") > 1).isEmpty():
+        # Every row of an id follows it into its tiles, which repeated rows could overfill.
+        corpus = replace(corpus, texts=texts.distinct())
 
     originals = _shared(linkable, "set_key")
     copies = originals.joined_to(linkable, "set_key", "left").withColumn("first", F.coalesce("first", "node"))
