@@ -12,6 +12,8 @@ from waxtally.llm.batches import Ragged, as_sets, expanded, hashed, mixed, non_e
 PAIR_DISTANCES = (1, 2, 3)
 # Every feature is taken to have occurred in this many more examples, with labels in their usual proportion.
 SMOOTHING = 10
+# A feature with this share of an example's highest value can carry the example alone.
+TELLING = 0.8
 
 
 class Settings(NamedTuple):
@@ -89,8 +91,7 @@ def follow_the_leader(
     order = np.random.default_rng(0)
     for _ in range(max(settings.epochs, settings.least_steps // max(len(examples), 100))):
         for i in order.permutation(len(examples)):
-            is_shown = order.random(len(examples[i])) >= settings.dropout
-            own = examples[i][is_shown | (examples[i] == len(values) - 1)].astype(np.intp)
+            own = _thinned(examples[i].astype(np.intp), values, order.random(len(examples[i])) >= settings.dropout)
             z, n, x = pull[own], squares[own], values[own]
             weights = weights_of(z, root := np.sqrt(n), l1[own])
             gradient = (_sigmoid(weights @ x) - labels[i]) * x
@@ -99,6 +100,13 @@ def follow_the_leader(
     return weights_of(pull, np.sqrt(squares), l1)
 
 
+def _thinned(example: np.ndarray, values: np.ndarray, is_shown: np.ndarray) -> np.ndarray:
+    """The shown features and the bias, unless that hides all the telling ones: the label would then be put on noise."""
+    is_shown[-1] = True
+    evidence = values[example[:-1]]
+    return example[is_shown] if evidence[is_shown[:-1]].max(initial=0) >= TELLING * evidence.max(initial=0) else example
+
+
 def _admitted(positives: pa.Array, min_positives: int) -> np.ndarray:
     """The features of enough positive examples. Most features occur just once, and would only cost memory."""
     parts = (features_of(positives[part]).values for part in slices(positives))
