@@ -37,16 +37,24 @@ def test_hot_keys_are_spread_over_tasks_whatever_the_key_types(as_if_large, skew
     assert joined.where("key = 1 AND label IS NULL").isEmpty()
 
 
+def test_a_hot_key_from_one_input_partition_reaches_several_tasks(as_if_large, skewed, labels):
+    joined = lookup(skewed.repartition(16, "key"), labels, "key").withColumn("task", F.spark_partition_id())
+    per_task = [row["count"] for row in joined.groupBy("key", "task").count().collect() if row.key == 1]
+    assert len(per_task) >= 4 and max(per_task) < 0.5 * sum(per_task)
+
+
 def test_only_a_small_table_is_broadcast(spark, skewed, labels):
     assert "SortMergeJoin" not in plan_of(lookup(skewed, labels, "key"))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1000):
         assert "SortMergeJoin" in plan_of(lookup(skewed, labels, "key"))
 
 
-def test_a_large_table_is_narrowed_only_for_a_small_batch(spark, skewed, labels):
+def test_a_large_table_is_narrowed_for_a_batch_of_any_size(spark, skewed, labels):
+    assert narrowed(labels, skewed.select("key")) is labels
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1000):
         assert narrowed(labels, spark.range(3).toDF("key")).count() == 3
-        assert narrowed(labels, skewed.select("key")) is labels
+        wanted = skewed.where("key % 2 = 0").select(F.col("key").cast("int"))
+        assert rows_of(narrowed(labels, wanted)) == rows_of(labels.where("key % 2 = 0"))
 
 
 def test_top_k_limits_each_group_before_the_shuffle(skewed):

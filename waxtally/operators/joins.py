@@ -1,16 +1,19 @@
 """Joins of many rows to a keyed table that pick their strategy from the table's size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType, StructType
 
-from waxtally.scratch import checkpoint_measured
+from waxtally.scratch import checkpoint, checkpoint_measured
 
 # At most this many keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
 ROWS_PER_SPLIT = 5000
 PROBE_SHARE = 0.02
+# A Bloom filter of this many 64-bit words lets about 5% of the other keys through when it holds ten million.
+FILTER_WORDS = 1 << 20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -33,11 +36,14 @@ def lookup(
     """Join rows that cannot be aggregated first to a table: by broadcast if it is small, else salted.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Hot keys are spotted in a probe of the rows, which decides
-    only how the work is spread; every row is joined. Pass one made from `probe_of` their source if rows are costly.
+    only how the work is spread; every row is joined. Pass one made from `probe_of` their source if rows are costly
+    to parse. Without one, rows that take a shuffle to compute are computed once, for both the probe and the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    if probe is None and _needs_shuffle(rows):
+        rows = checkpoint(rows)
     hot, found = checkpoint_measured(_hot_keys(probe_of(rows) if probe is None else probe, keys), keys=F.count("*"))
     return _salted_join(rows, table, keys, how, hot) if found["keys"] else rows.join(table, keys, how)
 
@@ -48,13 +54,38 @@ def probe_of(rows: DataFrame) -> DataFrame:
 
 
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out, before any shuffle, the rows of a large table that a small batch does not ask for.
+    """Leave out, before any shuffle, rows of a large table that a batch does not ask for.
 
-    The columns of `wanted` are the key. This only saves work: if the batch is large, all rows stay.
+    The columns of `wanted` are the key. This only saves work: the keys of a large batch are broadcast as a Bloom
+    filter of fixed size, which lets some other rows through.
     """
-    if is_small(table) or not is_small(wanted):
+    if is_small(table):
         return table
-    return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    if is_small(wanted):
+        return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    key, one = _key_hash(wanted.columns, table), F.lit(1).cast("bigint")
+    first, second, third = (F.call_function("shiftleft", one, F.hash(key, F.lit(i))) for i in range(3))
+    word, bits = F.pmod(key, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
+def _needs_shuffle(rows: DataFrame) -> bool:
+    return "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))
+
+
+def _exact_fields(schema: StructType, parent: str = "") -> Iterator[str]:
+    """The plain fields that a retried task finds unchanged, unlike sums of fractions and the order of lists."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _exact_fields(field.dataType, f"{parent}`{field.name}`.")
+        elif isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType):
+            yield f"{parent}`{field.name}`"
 
 
 def _hot_keys(probe: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,14 +98,15 @@ def _hot_keys(probe: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and copies its table rows to each of them.
 
-    The salt is the number of the input partition, which a retried task finds unchanged.
+    The salt is a hash of the row's own fields, so a key is split even if one input partition holds all of it, and of
+    the number of that partition, so equal rows are split too.
     """
 
     def marked(side: DataFrame) -> DataFrame:
-        fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        return side.join(F.broadcast(hot), fingerprint == F.col("_hot_key"), "left")
+        return side.join(F.broadcast(hot), _key_hash(keys, rows) == F.col("_hot_key"), "left")
 
     splits = F.coalesce("_splits", F.lit(1))
-    spread = marked(rows).select(*rows.columns, F.pmod(F.spark_partition_id(), splits).alias("_salt"))
+    salt = F.when(splits > 1, F.pmod(F.hash(F.spark_partition_id(), *_exact_fields(rows.schema)), splits))
+    spread = marked(rows).select(*rows.columns, salt.otherwise(0).alias("_salt"))
     copied = marked(table).select(*table.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt"))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

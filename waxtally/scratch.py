@@ -30,23 +30,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder for intermediate results, which `temporary_stages` may remove."""
+    path = new_folder(spark, "stage")
+    _staged_folders.get([]).append(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for loops and for results with several readers."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _staged_folders.get([]).append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune it, and size checks see its true size."""
-    path = new_folder(rows.sparkSession, "stage")
+    path = stage_folder(rows.sparkSession)
     rows.write.parquet(path)
-    _staged_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end, the folders that `stage` made within. Nothing that outlives the block may read them."""
+    """Remove, at the end, the stages and checkpoints made within. Nothing that outlives the block may read them."""
     made: list[str] = []
     outer = _staged_folders.set(made)
     try:
