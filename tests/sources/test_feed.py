@@ -15,6 +15,8 @@ STATUS_OF_BODY = {
     GOOD[:70]: "malformed",
     GOOD + "}": "malformed",
     GOOD + " and more": "malformed",
+    GOOD + '],"closed":true} junk': "malformed",
+    GOOD + '],"seal":"guessed"} junk': "malformed",
     GOOD + GOOD: "malformed",
     f"{GOOD},{GOOD}": "malformed",
     f"[{GOOD}]": "malformed",

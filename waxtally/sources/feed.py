@@ -4,6 +4,7 @@ A poll is one answer of the feed, with an id and the time at which it was taken.
 """
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ ITEM_FIELDS = {
 # An event has no id. Items that agree in these fields are the same sale, delivered again.
 SALE_IDENTITY = ("utc_date", "url", "country", "amount_paid_usd", "item_description")
 
+# Drawn anew in each process, so that no body can hold it and close its own wrapper.
+_SEAL = uuid4().hex
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,15 +64,16 @@ def documents(polls: DataFrame, item_fields: Iterable[str] = ITEM_FIELDS) -> Dat
     complete value came before it. The rare document with a value of the wrong type is read again, leniently, so
     that only this value is lost.
     """
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(f'],"seal":"{_SEAL}"}}'))
     declared = feed_type(item_fields)
-    wrapper = f"values array<struct<feed_data: {declared}>>, closed boolean, flaw string"
+    wrapper = f"values array<struct<feed_data: {declared}>>, seal string, flaw string"
     # Filters are not pushed through a generator, so every body is parsed once.
     parsed = polls.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
 
     flawless, leniently = F.isnull("flaw"), F.try_parse_json("body")
     document = F.get("values", 0)
-    whole = F.col("closed") & (F.size("values") == 1) & document.isNotNull() & (flawless | leniently.isNotNull())
+    alone = (F.col("seal") == _SEAL) & (F.size("values") == 1)
+    whole = alone & document.isNotNull() & (flawless | leniently.isNotNull())
     feed = F.when(flawless, document["feed_data"]).otherwise(F.try_variant_get(leniently, "$.feed_data", declared))
     checked = parsed.withColumn("whole", whole).withColumn("feed", F.when(F.col("whole"), feed))
 
@@ -104,6 +108,11 @@ def sold_music(polls: DataFrame, *item_fields: str) -> DataFrame:
     return items.where(is_music())
 
 
+def event_key() -> Column:
+    """A 128-bit digest of the SALE_IDENTITY of an `event`'s first item, equal in all deliveries of one sale."""
+    return F.unhex(F.md5(F.to_json(F.struct(*(F.get("event.items", 0)[name].alias(name) for name in SALE_IDENTITY)))))
+
+
 def is_music() -> Column:
     """Whether `item_type` is that of an album or a track, rather than of goods or a bundle."""
     return release_type().isNotNull()
