@@ -3,16 +3,31 @@ from itertools import permutations
 
 from pyspark.sql import functions as F
 
-from waxtally.operators import baskets
+from tests.comparing import rows_of
+from waxtally.operators.baskets import cooccurrence
+from waxtally.plans.models.genre_suggestions import subscriber_genre_recommendations
 
 
-def test_cooccurrence_equals_counting_pairs_also_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "VECTOR_LENGTH", 2)
-    rows = [(["a", "b", "c"], 333_333), (["a", "a", "b"], 7), (["", "c"], 1), (["d"], 5), ([], 5)] * 50
+def test_cooccurrence_equals_counting_pairs(spark):
+    rows = [(["a", "b", "c"], 333_333), (["b", "a", "a"], 7), (["", "c"], 1), (["d"], 5), ([], 5)] * 50
     expected = Counter()
     for basket, weight in rows:
         expected.update(dict.fromkeys(permutations(set(basket), 2), weight))
 
-    vocabulary = spark.createDataFrame(["a", "b", "c", "d", ""], "string")
-    found = baskets.cooccurrence(spark.createDataFrame(rows, ["basket", "size"]), vocabulary, F.col("size"))
+    found = cooccurrence(spark.createDataFrame(rows, ["basket", "size"]), F.col("size"))
     assert {(item, other): weight for item, other, weight in found.collect()} == expected
+
+
+def test_fifty_thousand_sparse_genres_and_rules_of_any_weakness(spark, tables_of):
+    """Genres are followed in pairs. Genre 0 is followed with a hundred others, so each has 1% of its votes."""
+    pairs = [(genre // 2, genre) for genre in range(50_000)]
+    spread = [(30_000 + fan, genre) for fan in range(100) for genre in (0, 49_900 + fan)]
+    follows = [*pairs[2:], *spread, *((40_000 + fan, 777) for fan in range(9)), (50_000, 0)]
+    folder = tables_of(
+        genres=[(genre, f"G{genre:05}") for genre in range(50_000)],
+        # Made-up addresses.
+        subscribers=[(fan, f"{fan}@post.example", None, None) for fan in dict(follows)],
+        subscriber_genres=follows,
+    )
+    best = subscriber_genre_recommendations(spark, folder).where("pos = 1 AND subscriber_id IN (40000, 50000)")
+    assert rows_of(best.select("subscriber_id", "genre_name")) == [(40_000, "G00776"), (50_000, "G49900")]

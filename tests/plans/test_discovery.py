@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -108,10 +109,12 @@ def test_similar_artists_are_nearly_the_best_and_exactly_scored(spark, either_di
 def test_spellings_are_joined_and_namesakes_kept_apart(spark, tables_of):
     names = ["Björk Owl", "bjo\u0308rk  OWL ", "Björk Owl", "BJÖRK OWL", "Bjork Owl", "Moth", "Various", "🦉", "🎷"]
     titles = [("One", 1), ("Two", 1), ("Three", 2), ("Four", 3), ("Five", 5), ("Tides", 6)]
+    # Two hundred other artists make genre 10 common and the rest rare.
+    titles += [("Other", 100 + other) for other in range(200)]
     folder = tables_of(
-        artists=list(enumerate(names, start=1)),
+        artists=list(enumerate([*names, "VARIOUS ARTISTS", "various artists"], start=1)),
         releases=[(number, title, RELEASED, artist_id, "album") for number, (title, artist_id) in enumerate(titles, 1)],
-        release_genres=[(1, 10), (2, 11), (3, 11), (4, 20), (5, 10), (6, 10)],
+        release_genres=[(1, 10), (2, 11), (3, 11), *((number, 10) for number in range(4, len(titles) + 1))],
         feed_polls=[(1, at("2025-12-29"), document(item(), item("Fresh", artist_name="MOTH!")))],
     )
     records = artist_identity_resolution(spark, folder)
@@ -126,3 +129,19 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark, tables_of):
         (9, 9, 1, "unique"),
         (None, 6, 2, "linked"),
     ]
+
+
+def test_precision_and_recall_on_planted_acts(spark, tables_of):
+    """Each name belongs to two acts with two records each. An act keeps to a few genres, and all use a common one."""
+    chance, artists, releases, links = random.Random(11), [], [], []
+    for act in range(400):
+        own = chance.sample(range(1, 300), 4)
+        for record in (2 * act, 2 * act + 1):
+            artists.append((record, f"Name {act // 2}"))
+            for _ in range(chance.randrange(1, 5)):
+                releases.append((len(releases), f"Title {len(releases)}", RELEASED, record, "album"))
+                links += [(len(releases) - 1, genre) for genre in {0, *chance.sample(own, 3), chance.randrange(300)}]
+    found = artist_identity_resolution(spark, tables_of(artists=artists, releases=releases, release_genres=links))
+    acts = by_hand.groups_of(dict(found.select("artist_id", "act_id").collect()))
+    joined = [a // 2 == b // 2 for act in acts for a, b in combinations(act, 2)]
+    assert sum(joined) >= 0.98 * len(joined) and sum(joined) >= 0.95 * 400

@@ -1,19 +1,9 @@
-"""Sets of items from a small, fixed vocabulary, such as the genres of a release or of a subscriber."""
+"""Short sets of items from a vocabulary of any size, such as the genres of a release or of a subscriber."""
 
-import json
-from itertools import batched
-
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.functions.lists import sorted_set
-from waxtally.operators import union_all
-
-# A larger vocabulary is counted in several passes, so that no vector is longer than this.
-VECTOR_LENGTH = 10_000
 
 
 def baskets(links: DataFrame, owner: str, item: str) -> DataFrame:
@@ -21,30 +11,20 @@ def baskets(links: DataFrame, owner: str, item: str) -> DataFrame:
     return links.groupBy(owner).agg(sorted_set(item).alias("basket"))
 
 
-def cooccurrence(rows: DataFrame, vocabulary: DataFrame, weight: Column) -> DataFrame:
-    """The summed whole-number `weight` of the baskets of names that hold both `item` and `other`, both ways round.
+def cooccurrence(rows: DataFrame, weight: Column) -> DataFrame:
+    """The summed `weight` of the baskets that hold both `item` and `other`, both ways round.
 
-    The pairs of a basket are never spelled out. Each basket becomes one sparse vector, and each item sums the vectors
-    of its baskets, so a task sends one vector per item however many baskets it read.
+    Equal baskets are merged first, and each task sums the pairs of its baskets before any is shuffled, so the work
+    follows the pairs that occur and not the size of the vocabulary.
     """
-    rows = rows.where(F.size("basket") > 1).select("basket", weight.cast("double").alias("weight"))
-    names = (name for (name,) in vocabulary.distinct().toLocalIterator())
-    blocks = [_summed_vectors(rows, list(block)) for block in batched(names, VECTOR_LENGTH)]
-    return union_all(blocks or [_summed_vectors(rows.limit(0), [""])])
-
-
-def _summed_vectors(rows: DataFrame, names: list[str]) -> DataFrame:
-    """The co-occurrence of every item with those of `names`."""
-    sums = (
-        CountVectorizerModel.from_vocabulary(names, "basket", "vector", binary=True)
-        .transform(rows)
-        .withColumn("item", F.explode(F.array_distinct("basket")))
-        .groupBy("item")
-        .agg(vector_to_array(Summarizer.sum(F.col("vector"), F.col("weight"))).alias("sums"))
-    )
-    other = F.from_json(F.lit(json.dumps(names)), "array<string>")[F.col("index")]
+    basket = F.sort_array(F.array_distinct("basket")).alias("basket")
+    distinct = rows.where(F.size("basket") > 1).select(basket, weight.alias("weight"))
     return (
-        sums.select("item", F.posexplode("sums").alias("index", "sum"))
-        .select("item", other.alias("other"), F.rint("sum").cast("bigint").alias("weight"))
-        .where((F.col("weight") > 0) & (F.col("item") != F.col("other")))
+        distinct.groupBy("basket")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("item", F.explode("basket"))
+        .withColumn("other", F.explode("basket"))
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("weight").alias("weight"))
     )

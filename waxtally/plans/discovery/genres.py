@@ -21,7 +21,7 @@ def genre_scenes(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -
     """
     tables = open_tables(spark, data_dir)
     releases = star.genre_lists(tables).withColumnRenamed("genres", "basket")
-    shared = cooccurrence(releases, tables.genres.select("genre_name"), F.lit(1))
+    shared = cooccurrence(releases, F.lit(1))
     members = communities(stage(shared.toDF("node", "neighbour", "weight")), tolerance)
 
     scenes = members.groupBy("community").agg(

@@ -5,28 +5,31 @@ two stored artists of one name are the same. Here a *record* is a stored artist,
 Records are one act if their names agree but for case, spacing, punctuation and Unicode form, and they are linked,
 directly or through others, by a shared clue:
 
-- one of their main genres,
+- a like profile over all their genres, with enough rare ones in common that chance is no explanation,
 - a release title,
 - a shop host at which one of their own titles sold.
 
-Each record is linked only to the first record with a like name and the same clue, never to all of them.
+Among the records with a like name, each is held against one other for each of its clues, never against all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxtally.functions.numbers import or_zero
-from waxtally.functions.text import none_if_empty, url_host
+from waxtally.functions.text import letters_and_digits, none_if_empty, url_host
 from waxtally.operators import union_all
 from waxtally.operators.components import connected_components
 from waxtally.operators.joins import lookup
-from waxtally.operators.ranking import top_k
+from waxtally.operators.ranking import first_by
 from waxtally.plans import star
 from waxtally.scratch import checkpoint, stage
 from waxtally.sources import feed
 from waxtally.sources.tables import Tables
 
-MAIN_GENRES = 5
+# The cosine of two genre profiles from which they count as alike.
+LIKE_PROFILES = 0.3
+# The genres that two namesakes share must be this unlikely to be shared by chance.
+COINCIDENCE = 0.02
 
 
 def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +45,10 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sold = checkpoint(_sold_titles(tables))
     records = stage(_with_like_names(checkpoint(_records(tables, sold))))
-    clues = stage(_clues(tables, sold, records.where(F.col("alike") > 1)))
-    members = stage(_with_acts(records, clues))
+    namesakes = records.where(F.col("alike") > 1)
+    profiles = stage(_genre_profiles(tables, namesakes))
+    links = union_all([_clue_links(stage(_clues(tables, sold, namesakes))), _profile_links(profiles)])
+    members = stage(_with_acts(records, stage(links), profiles))
 
     acts = members.groupBy("act").agg(F.min(_seniority()).alias("head"), F.count("*").alias("act_records"))
     return lookup(members, acts, "act").select(
@@ -61,10 +66,15 @@ def _seniority() -> Column:
     return F.struct(-F.col("releases"), F.isnull("artist_id"), "artist_id", "artist_name", "record")
 
 
+def _is_compilation() -> Column:
+    """Whether `artist_name` is any spelling of a name that stands for compilations, which are no act."""
+    return letters_and_digits("artist_name").isin(*(letters_and_digits(F.lit(name)) for name in star.COMPILATIONS))
+
+
 def _sold_titles(tables: Tables) -> DataFrame:
     items = feed.all_items(tables.feed_polls, "artist_name", "item_description", "url")
     return (
-        items.where(~F.col("artist_name").isin("", *star.COMPILATIONS))
+        items.where((F.col("artist_name") != "") & ~_is_compilation())
         .select("artist_name", F.col("item_description").alias("release_name"), url_host("url").alias("host"))
         .distinct()
     )
@@ -72,7 +82,7 @@ def _sold_titles(tables: Tables) -> DataFrame:
 
 def _records(tables: Tables, sold: DataFrame) -> DataFrame:
     sizes = tables.releases.groupBy("artist_id").agg(F.count("*").alias("releases"))
-    stored = star.real_artists(tables).join(sizes, "artist_id", "left")
+    stored = tables.artists.where(~_is_compilation()).join(sizes, "artist_id", "left")
     unstored = sold.select("artist_name").distinct().join(tables.artists, "artist_name", "left_anti")
     record = F.coalesce(F.concat(F.lit("id "), "artist_id"), F.concat(F.lit("name "), "artist_name"))
     return union_all([stored, unstored]).withColumns({"record": record, "releases": or_zero("releases")})
@@ -92,14 +102,12 @@ def _with_like_names(records: DataFrame) -> DataFrame:
 
 
 def _clues(tables: Tables, sold: DataFrame, records: DataFrame) -> DataFrame:
-    """Each `record`'s distinct clues as `kind` and `value`, with the `largest` record of its name."""
+    """Each `record`'s distinct titles and hosts as `kind` and `value`, with the `largest` record of its name."""
     own = lookup(tables.releases, records, "artist_id")
-    uses = own.join(tables.release_genres, "release_id").groupBy("record", "largest", "genre_id").count()
     # Records that share a title are linked by it, so one of them can stand for all at its hosts.
     titles = own.groupBy("largest", "artist_name", "release_name").agg(F.min("record").alias("record"))
     unstored = lookup(sold, records.where(F.isnull("artist_id")), "artist_name")
     sources = (
-        ("genre_id", top_k(uses, ["record"], [F.desc("count"), "genre_id"], MAIN_GENRES)),
         ("release_name", own),
         ("release_name", unstored),
         ("host", sold.join(titles, ["artist_name", "release_name"])),
@@ -112,13 +120,43 @@ def _clues(tables: Tables, sold: DataFrame, records: DataFrame) -> DataFrame:
     return clues.dropna().distinct()
 
 
-def _with_acts(records: DataFrame, clues: DataFrame) -> DataFrame:
-    """Add each record's `verdict` and a label for its `act`."""
+def _clue_links(clues: DataFrame) -> DataFrame:
     same_clue = ["largest", "kind", "value"]
     firsts = clues.groupBy(*same_clue).agg(F.min("record").alias("b"))
-    links = lookup(clues, firsts, same_clue).select(F.col("record").alias("a"), "b")
+    return lookup(clues, firsts, same_clue).select(F.col("record").alias("a"), "b")
+
+
+def _genre_profiles(tables: Tables, records: DataFrame) -> DataFrame:
+    """Each genre of each record, its `rarity` among the other artists, and its `weight` in a profile of length 1."""
+    tagged = tables.releases.join(tables.release_genres.distinct(), "release_id")
+    uses = stage(tagged.groupBy("artist_id", "genre_id").count().dropna())
+    artists = uses.select("artist_id").distinct().count()
+    other_users = F.greatest(F.count("*") - 1, F.lit(1))
+    rarities = stage(uses.groupBy("genre_id").agg(F.log((artists + 1) / other_users).alias("rarity")))
+
+    weight = F.col("count") * F.col("rarity")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("record")))
+    weighed = lookup(uses.join(records, "artist_id"), rarities, "genre_id")
+    return weighed.select("record", "largest", "alike", "genre_id", "rarity", (weight / length).alias("weight"))
+
+
+def _profile_links(profiles: DataFrame) -> DataFrame:
+    """Compare each record's whole profile with that of the namesake who is most devoted to each of its genres."""
+    same_genre = ["largest", "genre_id"]
+    devoted = profiles.groupBy(*same_genre).agg(first_by("record", -F.col("weight")).alias("b"))
+    pairs = lookup(profiles, stage(devoted), same_genre).select("record", "b").where("record <> b").distinct()
+    others = profiles.select("record", "genre_id", "weight").toDF("b", "genre_id", "other_weight")
+    shared = lookup(pairs.join(profiles, "record"), others, ["b", "genre_id"]).groupBy("record", "b", "alike")
+    # The more namesakes there are, the likelier it is that one of them shares some genres by chance.
+    chance = (F.col("alike") - 1) * F.exp(-F.sum("rarity"))
+    is_link = (F.sum(F.col("weight") * F.col("other_weight")) >= LIKE_PROFILES) & (chance <= COINCIDENCE)
+    return shared.agg(is_link.alias("is_link")).where("is_link").select(F.col("record").alias("a"), "b")
+
+
+def _with_acts(records: DataFrame, links: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each record's `verdict` and a label for its `act`."""
     linked = stage(connected_components(links.where(F.col("a") != F.col("b"))))
-    tagged = clues.where(F.col("kind") == "genre_id").groupBy("record").agg(F.count("*").alias("genres"))
+    tagged = profiles.groupBy("record").agg(F.count("*").alias("genres"))
 
     judged = (
         lookup(records, linked.toDF("largest", "component_of_largest"), "largest", "left")

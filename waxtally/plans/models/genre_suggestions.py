@@ -11,18 +11,17 @@ from waxtally.functions.lists import or_no_names, sorted_list
 from waxtally.functions.numbers import or_zero
 from waxtally.operators import union_all
 from waxtally.operators.baskets import cooccurrence
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, shuffle_width
+from waxtally.operators.ranking import top_k
 from waxtally.plans import star
 from waxtally.plans.models.quality import publish
 from waxtally.plans.subscriptions.lists import accounts
-from waxtally.scratch import checkpoint, stage
+from waxtally.scratch import checkpoint, stage, stage_measured
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
 # A follower's vote, which is split evenly over the other genres that they follow.
 VOTE = 1_000_000
-# The share of a genre's votes that makes another genre related to it rather than a coincidence.
-MIN_CONFIDENCE = 0.02
 
 
 def release_genre_prediction(
@@ -42,7 +41,7 @@ def release_genre_prediction(
 
     asked = releases.where(F.col("held_out") | F.isnull("genres"))
     cases = lookup(asked, stage(_usual_genres(uses, per_release)), "artist_id", "left")
-    cases = cases.withColumn("popular", F.slice(_by_popularity(tables, uses), 1, per_release))
+    cases = cases.withColumn("popular", _most_popular(tables, uses, per_release))
     suggestions = _suggest(cases, ["release_id"], or_no_names("genres"), per_release)
     written = publish("genre_suggestions", suggestions, _hit_counts, out_dir)
     return written.select("release_id", "pos", "held_out", "genre_name", "is_hit")
@@ -59,20 +58,21 @@ def subscriber_genre_recommendations(
     hidden = F.when(F.size("genre_names") >= 3, F.array_max("genre_names"))
     visible = F.array_except("genre_names", F.array(hidden))
     subscribers = accounts(tables).select("subscriber_id", hidden.alias("hidden_genre"), visible.alias("basket"))
-    subscribers = checkpoint(subscribers)
-    follows = subscribers.select("subscriber_id", "basket", F.explode("basket").alias("item"))
+    subscribers, baskets = stage_measured(subscribers, longest=F.max(F.size("basket")))
+    follows = subscribers.select("subscriber_id", F.explode("basket").alias("item"))
     followers = follows.groupBy("item").agg(F.count("*").alias("followers"))
 
+    # Each follow brings its genre's votes as one sparse vector. They are unpacked and summed after the last shuffle.
+    vectors = lookup(follows, stage(_vote_vectors(subscribers, followers)), "item")
     learned = (
-        lookup(follows, stage(_related_genres(tables, subscribers, followers)), "item")
-        .where(~F.array_contains("basket", F.col("genre_name")))
-        .repartition("subscriber_id")
+        vectors.repartition(shuffle_width(vectors), "subscriber_id")
+        .select("subscriber_id", "item", F.inline("vector"))
         .groupBy("subscriber_id", "genre_name")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("subscriber_id")
-        .agg(F.slice(_most_voted(), 1, per_subscriber).alias("learned"))
+        .agg(F.sum("votes").alias("votes"), F.bool_or(F.col("genre_name") == F.col("item")).alias("followed"))
+        .where(~F.col("followed"))
     )
-    ranking = _by_popularity(tables, followers.toDF("genre_name", "votes"))
+    learned = _best_genres(learned, "subscriber_id", per_subscriber).withColumnRenamed("best", "learned")
+    ranking = _most_popular(tables, followers.toDF("genre_name", "votes"), (baskets["longest"] or 0) + per_subscriber)
     popular = F.array_except(F.slice(ranking, 1, F.size("basket") + per_subscriber), "basket")
     cases = subscribers.join(learned, "subscriber_id", "left")
     cases = cases.withColumns({"popular": popular, "held_out": F.col("hidden_genre").isNotNull()})
@@ -83,26 +83,27 @@ def subscriber_genre_recommendations(
 
 def _usual_genres(uses: DataFrame, count: int) -> DataFrame:
     """Artists keep to their genres: each one's own as `learned`, then those of artists with the same main genre."""
-    best = F.slice(_most_voted(), 1, count)
-    own = checkpoint(uses.dropna().groupBy("artist_id").agg(best.alias("own"), best[0].alias("main_genre")))
-    peers = (
-        own.select("main_genre", F.explode("own").alias("genre_name"))
-        .groupBy("main_genre", "genre_name")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("main_genre")
-        .agg(best.alias("of_peers"))
-    )
-    return lookup(own, stage(peers), "main_genre").select("artist_id", F.concat("own", "of_peers").alias("learned"))
+    own = _best_genres(uses.dropna(), "artist_id", count).withColumnRenamed("best", "own")
+    own = stage(own.withColumn("main_genre", F.col("own")[0]))
+    votes = uses.join(own, "artist_id").groupBy("main_genre", "genre_name").agg(F.count("*").alias("votes"))
+    peers = stage(_best_genres(votes, "main_genre", count))
+    return lookup(own, peers, "main_genre").select("artist_id", F.concat("own", "best").alias("learned"))
 
 
-def _related_genres(tables: Tables, subscribers: DataFrame, followers: DataFrame) -> DataFrame:
-    """The `votes` that following the genre `item` gives to each related `genre_name`."""
-    share_of_vote = F.floor(VOTE / (F.size("basket") - 1))
-    together = cooccurrence(subscribers, tables.genres.select("genre_name"), share_of_vote)
+def _vote_vectors(subscribers: DataFrame, followers: DataFrame) -> DataFrame:
+    """For each followed genre `item`, a `vector` of its `votes` for every genre followed with it, and 0 for itself."""
+    together = cooccurrence(subscribers, F.floor(VOTE / (F.size("basket") - 1)))
+    weights = union_all([together, followers.select("item", F.col("item").alias("other"))])
     # One silent follower more keeps a genre with a single follower from being sure of anything.
-    votes = F.floor(F.col("weight") / (F.col("followers") + 1)).alias("votes")
-    rules = together.join(followers, "item").select("item", F.col("other").alias("genre_name"), votes)
-    return rules.where(F.col("votes") >= MIN_CONFIDENCE * VOTE)
+    votes = F.floor(or_zero("weight") / (F.col("followers") + 1))
+    entry = F.struct(F.col("other").alias("genre_name"), votes.alias("votes"))
+    return weights.join(followers, "item").groupBy("item").agg(F.collect_list(entry).alias("vector"))
+
+
+def _best_genres(votes: DataFrame, owner: str, count: int) -> DataFrame:
+    """The names of each owner's `best` genres by `votes`, in order."""
+    leading = top_k(votes, [owner], [F.desc("votes"), "genre_name"], count)
+    return leading.groupBy(owner).agg(_most_voted().alias("best"))
 
 
 def _most_voted() -> Column:
@@ -110,10 +111,10 @@ def _most_voted() -> Column:
     return sorted_list(F.struct(-or_zero("votes"), "genre_name"))["genre_name"]
 
 
-def _by_popularity(tables: Tables, votes: DataFrame) -> Column:
-    """All stored genre names, those with most `votes` first."""
+def _most_popular(tables: Tables, votes: DataFrame, count: int) -> Column:
+    """The `count` stored genre names with most `votes`, in order."""
     totals = star.add_up(union_all([tables.genres, votes]), "genre_name", measures=["votes"])
-    return totals.agg(_most_voted()).scalar()
+    return totals.orderBy(F.desc("votes"), "genre_name").limit(count).agg(_most_voted()).scalar()
 
 
 def _suggest(cases: DataFrame, kept: list[str], truth: Column, count: int) -> DataFrame:
