@@ -1,6 +1,7 @@
 """Holding Spark results against SQL run by DuckDB over the same files."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -48,6 +49,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_scans(formatted_plan: str, table: str) -> list[str]:
+    """The descriptions of a plan's scans of a table. Nodes that occur only in an initial plan never ran."""
+    ran, skipped_from = set(), None
+    for line in formatted_plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if "== Initial Plan ==" in line:
+            skipped_from = depth
+        elif skipped_from is None or depth < skipped_from:
+            skipped_from = None
+            ran.update(re.findall(r"Scan parquet +\((\d+)\)", line))
+    described = re.findall(r"\((\d+)\) Scan parquet.*((?:\n.+)*)", formatted_plan)
+    return [scan for node, scan in described if node in ran and f"/{table}.parquet" in scan]
+
+
 def in_order(rows) -> list[tuple]:
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

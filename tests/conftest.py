@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import write_tables
+from tests.comparing import executed_scans
 from tests.odd_data import odd_tables
 from waxtally.session import setting, start_session
 
@@ -38,6 +39,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,6 +60,26 @@ def tables_of(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def scans_of(spark):
+    """List the scans of a table's files in all that Spark has run since the test began."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(200)
+        return [recent.apply(i) for i in range(recent.size())]
+
+    before = {each.executionId() for each in executions()}
+
+    def scans(table: str) -> list[str]:
+        plans = [each.physicalPlanDescription() for each in executions() if each.executionId() not in before]
+        return [scan for plan in plans for scan in executed_scans(plan, table)]
+
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        yield scans
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -11,6 +11,17 @@ from waxtally.sql_specs import SPEC_FILES
 # Columns that the SQL leaves out: new ids may be any that are unique.
 FREE_IDS = {"feed_to_star_load": "sale_id", "name_dimensions_upsert": "entry_id", "release_upsert": "release_id"}
 NAMES = [name for name in QUERIES if name in SPEC_FILES]
+ONE_PER_FAMILY = (
+    "feed_transform",
+    "feed_to_star_load",
+    "catalogue_repair",
+    "daily_report_job",
+    "hourly_alert_job",
+    "dashboard_trends",
+    "mailing_lists",
+    "trend_rollup_refresh",
+    "stream_sale_page_match",
+)
 
 
 def check(spark, folder: str, name: str) -> None:
@@ -24,8 +35,9 @@ def test_on_odd_tables(spark, odd_dir, name):
     check(spark, odd_dir, name)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=() if name in ONE_PER_FAMILY else pytest.mark.exhaustive) for name in NAMES]
+)
 def test_on_sample_tables_with_the_plans_for_large_data(spark, as_if_large, sample_dir, name):
     check(spark, sample_dir, name)
 

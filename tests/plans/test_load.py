@@ -1,18 +1,24 @@
 import json
+import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.building import page
+from tests.building import RELEASED, at, document, item, numbered_sales, page
 from tests.comparing import rows_of
-from tests.small_market import MARKET, MONDAY, TUESDAY
+from tests.small_market import FRESH, MARKET, MONDAY, TUESDAY
 from waxtally.plans.ingest.extract import feed_extract
 from waxtally.plans.ingest.transform import REJECTS
 from waxtally.plans.warehouse import dimensions
 from waxtally.plans.warehouse.detail import detailed_sales
-from waxtally.plans.warehouse.load import load_polls, loaded_sales, retry_rejects
+from waxtally.plans.warehouse.genre_variants import merge_genre_variants
+from waxtally.plans.warehouse.late_pages import event_outcomes, rejected_sale_retry
+from waxtally.plans.warehouse.load import WAITING, detailed_loaded_sales, load_landed, load_polls, loaded_sales
+from waxtally.plans.warehouse.repeats import repeated_sale_impact
 from waxtally.plans.warehouse.upserts import name_dimensions_upsert, release_genre_upsert
-from waxtally.sources.schemas import STAR
+from waxtally.sources.inbox import Inbox
+from waxtally.sources.schemas import ITEM_PAGES, PLACE_NAMES, STAR
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
@@ -56,17 +62,82 @@ def test_a_load_survives_a_crash_and_repeats_nothing(spark, tables_of, out_dir,
     assert event[:3] == (1, 2, "no_price") and json.loads(event[3])["items"][0]["artist_name"] == "Unpaid"
 
 
-def test_sales_whose_page_came_later_are_recovered_once(spark, tables_of, out_dir):
-    early = Tables(spark, tables_of(**MARKET | {"item_pages": MARKET["item_pages"][:1]}))
-    store = Store(spark, out_dir, copy_of=early)
-    load_polls(store, early.feed_polls, early, "before the page")
-    assert loaded_sales(store).count() == 1
+class Landing:
+    """Folders for polls and pages that fill bit by bit, and a warehouse that loads from them."""
+
+    def __init__(self, source: Tables, folder: Path):
+        self.source, self.pages = source, Tables(source.spark, folder)
+        self.polls = Inbox(source.spark, f"{folder}/landed polls")
+        self.fetches = Inbox(source.spark, self.pages.path(ITEM_PAGES), ITEM_PAGES)
+        self.store = Store(source.spark, f"{folder}/warehouse", copy_of=source)
+        source.place_names.write.parquet(self.pages.path(PLACE_NAMES))
+
+    def load(self, polls: str | None = None, fetches: str | None = None) -> list[tuple]:
+        for inbox, which in ((self.polls, polls), (self.fetches, fetches)):
+            if which:
+                inbox.deliver(self.source.read(inbox.table).where(which))
+        load_landed(self.store, self.polls, self.pages)
+        return rows_of(detailed_loaded_sales(self.store).select("poll_id", "release_name", "sale_date"))
+
+
+def test_a_sale_waits_for_its_page_even_if_a_higher_fetch_id_lands_first(spark, tables_of, tmp_path):
+    landing = Landing(Tables(spark, tables_of(**MARKET)), tmp_path)
+    assert landing.load("true", "fetch_id = 2") == [(1, "Fresh", MONDAY), (3, "Fresh", TUESDAY)]
+    assert rows_of(landing.store.read(WAITING).select("event_pos", "reason")) == [(0, "no_page"), (2, "no_page")]
+
+    # Files that were taken are spoiled on purpose, with their size and time kept: opening one would fail.
+    for file in (*Path(landing.polls.folder).glob("part-*"), *Path(landing.fetches.folder).glob("part-*")):
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    sales = [(1, "Fresh", MONDAY), (1, "Tides", MONDAY), (3, "Fresh", TUESDAY)]
+    assert landing.load(fetches="fetch_id = 1") == landing.load() == sales
+    assert landing.store.state.version == 2 and landing.store.read(WAITING).isEmpty()
+    outcomes = rows_of(event_outcomes(landing.store).select("poll_id", "event_pos", "outcome"))
+    assert outcomes == [(1, 0, "recovered"), (1, 1, "loaded"), (1, 2, "no_price"), (3, 0, "loaded")]
+
+
+def test_day_by_day_a_sale_takes_its_page_as_of_the_run_that_loads_it(spark, as_if_large, tables_of):
+    friday = at("2026-01-02")
+    fetches = [
+        ("Tides", MONDAY, page("folk")),
+        ("Fresh", MONDAY, page("early", released="soon")),
+        ("Undated", TUESDAY, page(released="soon")),
+        ("Tides", TUESDAY, page("later", released="1 May 2020")),
+        ("Fresh", friday, page("drone")),
+    ]
+    pages = [(i, f"https://moth.example/{name}", time, 200, html) for i, (name, time, html) in enumerate(fetches)]
+    polls = [(1, MONDAY, document(item(), FRESH, item("Undated"), item("Unfetched"), None))]
+    outcomes = rejected_sale_retry(spark, tables_of(**MARKET | {"item_pages": pages, "feed_polls": polls}))
+    assert rows_of(outcomes.select("event_pos", "outcome", "loaded_on", "sale_date", "release_date", "genres")) == [
+        (0, "loaded", MONDAY.date(), MONDAY, RELEASED, ["Folk"]),
+        (1, "recovered", friday.date(), MONDAY, RELEASED, ["Drone"]),
+        (2, "no_release_date", None, None, None, None),
+        (3, "no_page", None, None, None, None),
+        (4, "no_item", None, None, None, None),
+    ]
 
-    for _ in range(2):
-        retry_rejects(store, Tables(spark, tables_of(**MARKET)))
-    assert store.state.version == 2
-    sales = detailed_sales(store, loaded_sales(store)).select("poll_id", "release_name", "sale_date")
-    assert rows_of(sales) == [(1, "Fresh", MONDAY), (1, "Tides", MONDAY), (3, "Fresh", TUESDAY)]
+
+def test_a_load_does_not_bring_back_a_merged_genre(spark, tables_of, out_dir):
+    spellings = {"genres": [(1, "Hip Hop"), (2, "Hip-Hop"), (3, "Hiphop")], "release_genres": [(2, 1)]}
+    fetch = (1, "https://moth.example/Tides", MONDAY, 200, page("hip-hop", "hiphop"))
+    source = Tables(spark, tables_of(**MARKET | spellings | {"item_pages": [fetch]}))
+    store = Store(spark, out_dir, copy_of=source)
+    merge_genre_variants(store)
+    load_polls(store, source.feed_polls, source, "after the merge")
+    assert rows_of(store.genres) == [(1, "Hip Hop")]
+    assert rows_of(store.release_genres) == [(2, 1), (5, 1)]
+
+
+def test_one_event_in_two_polls_is_a_repeat_and_two_like_purchases_are_none(spark, tables_of):
+    polls = [(1, MONDAY, document(item(), item(utc_date=1767002401.5))), (2, TUESDAY, document(item(), FRESH))]
+    stored = numbered_sales(*[("2025-12-01", 5, 2.0)] * 2, ("2025-12-01", 5, 6.0))
+    assert rows_of(repeated_sale_impact(spark, tables_of(**MARKET | {"feed_polls": polls, "sale_facts": stored}))) == [
+        (date(2025, 12, 1), 3, 10.0, 0, 0.0, 1, 2.0, 25.0),
+        (MONDAY.date(), 2, 14.0, 0, 0.0, 0, 0.0, 0.0),
+        (TUESDAY.date(), 2, 14.0, 1, 7.0, 0, 0.0, 100.0),
+    ]
 
 
 @pytest.mark.parametrize("upsert", [name_dimensions_upsert, release_genre_upsert])

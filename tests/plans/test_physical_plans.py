@@ -6,27 +6,43 @@ import pytest
 
 from tests.comparing import plan_of
 from waxtally.catalog import QUERIES
-
-
-def final_plan(spark, folder: str, name: str) -> str:
-    result = QUERIES[name](spark, folder)
-    result.collect()
-    return plan_of(result).split("== Initial Plan ==")[0]
-
-
-def sales_scans(plan: str) -> list[str]:
-    return re.findall(r"FileScan parquet \[[^]]*sale_date.*", plan)
+from waxtally.sources import feed
 
 
 @pytest.mark.parametrize("name", ["dashboard_overview", "dashboard_trends", "genre_sales_delta", "genre_top_artists"])
-def test_date_filters_reach_every_scan_of_the_sales(spark, odd_dir, name):
-    scans = sales_scans(plan_of(QUERIES[name](spark, odd_dir)))
+def test_date_filters_reach_every_scan_of_the_sales(spark, odd_dir, scans_of, name):
+    QUERIES[name](spark, odd_dir).collect()
+    scans = scans_of("sale_facts")
     assert scans and all("GreaterThanOrEqual(sale_date" in scan and "sale_id" not in scan for scan in scans)
 
 
-def test_all_charts_through_releases_share_one_scan(spark, odd_dir):
-    by_release = [scan for scan in sales_scans(final_plan(spark, odd_dir, "daily_top_charts")) if "release_id" in scan]
-    assert len(by_release) == 1
+def test_all_charts_through_releases_share_one_scan(spark, odd_dir, scans_of):
+    QUERIES["daily_top_charts"](spark, odd_dir).collect()
+    assert sum("release_id" in scan for scan in scans_of("sale_facts")) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("approx_genre_breadth", 1),
+        ("approx_rolling_artist_reach", 1),
+        ("daily_report_backfill", 1),
+        ("dashboard_trends", 2),
+        # One to split the sales, one for each of two merges, and three that stop at the first new sale.
+        ("trend_rollup_refresh", 6),
+    ],
+)
+def test_without_broadcasts_the_sales_are_not_scanned_again(spark, as_if_large, odd_dir, scans_of, name, scans):
+    QUERIES[name](spark, odd_dir).collect()
+    assert len(scans_of("sale_facts")) == scans
+
+
+@pytest.mark.parametrize("name", ["freshest_items", "feed_transform"])
+def test_without_broadcasts_only_a_probe_of_the_feed_is_parsed_again(spark, as_if_large, odd_dir, monkeypatch, name):
+    parsed, documents = [], feed.documents
+    monkeypatch.setattr(feed, "documents", lambda polls, fields: parsed.append(polls) or documents(polls, fields))
+    QUERIES[name](spark, odd_dir)
+    assert sorted("Sample" in plan_of(polls) for polls in parsed) == [False, True]
 
 
 @pytest.mark.parametrize("name", ["feed_all_items", "feed_transform", "feed_revenue_reconciliation", "freshest_items"])

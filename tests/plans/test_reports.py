@@ -4,13 +4,23 @@ from pathlib import Path
 import pytest
 
 from tests.building import numbered_sales
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_spec, assert_matches_sql, rows_of
 from waxtally.functions.times import utc_now
-from waxtally.plans.reports.archive import archive_reports, archived_reports
+from waxtally.plans.reports.archive import archived_reports, report_name
 from waxtally.plans.reports.backfill import daily_report_backfill
-from waxtally.plans.reports.daily import OUTBOX, REPORTS, daily_report_delivery, queue_report, run_daily_report
+from waxtally.plans.reports.daily import (
+    OUTBOX,
+    REPORTS,
+    archive_folder,
+    daily_report_delivery,
+    daily_report_publish,
+    queue_report,
+    run_daily_report,
+)
+from waxtally.sources.files import Folder
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.tables import Tables
+from waxtally.sql_specs import sql_spec
 
 FIRST, SECOND, THIRD = (date(2025, 12, day) for day in (1, 2, 3))
 SALES = [("2025-12-01 10:00", 1, 0.1), ("2025-12-01 11:00", 1, 0.2), ("2025-12-03 00:00", 1, 5.0)]
@@ -58,9 +68,26 @@ def test_a_backfill_of_some_dates_leaves_the_rest(spark, tables_of, out_dir):
     assert rows_of(summary) == [(FIRST, 0.3, 0.0), (SECOND, 0.0, -100.0), (THIRD, 6.0, 0.0)]
 
 
-def test_the_archive_is_searched_by_name_and_skips_strays(spark, tables_of, out_dir):
-    archive_reports(Tables(spark, tables_of(sale_facts=numbered_sales(*SALES))).sales, out_dir)
-    for stray in ("notes.txt", "daily_sales_report_2025-02-30.json", "old_daily_sales_report_2025-12-01.json"):
-        Path(out_dir, stray).write_text("not a report")
-    listed = archived_reports(spark, out_dir, date(2025, 1, 1), SECOND)
-    assert rows_of(listed) == [(FIRST, "daily_sales_report_2025-12-01", 2, 0.3)]
+def test_the_archive_serves_what_the_job_stored_and_skips_strays(spark, odd_dir, out_dir):
+    days = (date(2025, 12, 26), date(2025, 12, 27))
+    served = daily_report_publish(spark, odd_dir, days, (days[1], date(2026, 1, 1)), out_dir)
+    assert_matches_spec(served.drop("report_name", "recipients"), odd_dir, "daily_report_job")
+    readers = Tables(spark, odd_dir).subscribers.where("subscribe_report").count()
+    assert rows_of(served.select("report_name", "recipients").distinct()) == [(report_name(days[1]), readers)]
+
+    archive = Path(archive_folder(out_dir))
+    named = {row.report_name for row in DailyOutput(spark, out_dir, OUTBOX).read().collect()}
+    assert sorted(named) == sorted(file.stem for file in archive.glob("[!.]*")) == list(map(report_name, days))
+    for stray in ("notes.txt", "daily_sales_report_2025-12-32.json", "old_daily_sales_report_2025-12-27.json"):
+        (archive / stray).write_text("not a report")
+    listed = archived_reports(spark, str(archive), days[1], date(2026, 1, 1))
+    printed = f"FROM ({sql_spec('daily_report_text')}) WHERE report_date = '{days[1]}'"
+    assert_matches_sql(listed.selectExpr("report_date", "inline(lines)"), odd_dir, printed)
+
+
+def test_a_failed_store_queues_nobody(spark, tables_of, out_dir, monkeypatch):
+    monkeypatch.setattr(Folder, "replace_text", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run_daily_report(Tables(spark, tables_of(subscribers=READERS)), out_dir, FIRST)
+    assert DailyOutput(spark, out_dir, OUTBOX).read().isEmpty()
+    assert archived_reports(spark, archive_folder(out_dir), FIRST, THIRD).isEmpty()

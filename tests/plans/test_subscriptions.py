@@ -1,11 +1,16 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at
 from tests.by_hand import SignUpForm
-from tests.comparing import in_order, rows_of
-from waxtally.plans.subscriptions.changes import subscription_change_outcomes, subscription_history
+from tests.comparing import in_order, rows_of, select
+from waxtally.plans.subscriptions.changes import HISTORY, subscription_change_outcomes, subscription_history
+from waxtally.plans.subscriptions.erasure import erase_gone_addresses, subscriber_erasure
 from waxtally.plans.subscriptions.lists import accounts
 from waxtally.plans.subscriptions.merge import REJECTED, merge_changes, subscription_merge
+from waxtally.plans.warehouse.bootstrap import bootstrap
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
@@ -53,10 +58,11 @@ def test_changes_may_arrive_in_any_order_and_again(spark, odd_dir, out_dir):
 
 
 def test_a_follower_keeps_a_genre_that_was_merged_between_two_saves(spark, tables_of, out_dir):
-    # A made-up address.
+    # Made-up addresses.
     saves = [
         (1, at("2026-01-01"), "fan@post.example", "insert", True, True, ["Hip-Hop", "Hiphop"]),
         (2, at("2026-01-02"), "fan@post.example", "update", False, True, []),
+        (3, at("2026-01-02"), "new@post.example", "insert", True, True, ["Hiphop"]),
     ]
     genres = [(1, "Hip Hop"), (2, "Hip-Hop"), (3, "Hiphop")]
     source = Tables(spark, tables_of(genres=genres, subscription_changes=saves))
@@ -64,5 +70,62 @@ def test_a_follower_keeps_a_genre_that_was_merged_between_two_saves(spark, table
     merge_changes(store, source.subscription_changes.where("change_id = 1"))
     merge_genre_variants(store)
     merge_changes(store, source.subscription_changes)
-    assert rows_of(accounts(store).drop("subscriber_id")) == [("fan@post.example", False, True, ["Hip Hop"])]
-    assert store.subscriber_genres.count() == 1
+    assert rows_of(accounts(store).drop("subscriber_id")) == [
+        ("fan@post.example", False, True, ["Hip Hop"]),
+        ("new@post.example", True, True, ["Hip Hop"]),
+    ]
+    assert store.subscriber_genres.count() == 2
+
+
+def test_one_change_rewrites_one_bucket_of_each_table(spark, tables_of, out_dir):
+    # Made-up addresses.
+    folder = tables_of(
+        genres=[(1, "Folk"), (2, "Jazz")],
+        subscribers=[(fan, f"fan{fan}@post.example", True, True) for fan in range(200)],
+        subscriber_genres=[(fan, 1) for fan in range(200)],
+        subscription_changes=[(1, at("2026-01-01"), "fan7@post.example", "update", False, None, ["Jazz"])],
+    )
+    store = bootstrap(Tables(spark, folder), out_dir, buckets=5)
+    before = store.state.folders
+    merge_changes(store, Tables(spark, folder).subscription_changes)
+    for table in ("subscribers", "subscriber_genres"):
+        assert len(store.state.folders[table]) == 5 and len(set(store.state.folders[table]) - set(before[table])) == 1
+    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(SignUpForm(folder).accounts())
+
+
+def addresses_in(files) -> set[str]:
+    tables = (pq.ParquetFile(file).read() for file in files)
+    return {row.get("subscriber_email") for table in tables for row in table.to_pylist()}
+
+
+def test_no_kept_file_holds_a_gone_address_and_nobody_else_changes(spark, folder, out_dir):
+    form = SignUpForm(folder)
+    gone = {address for _, address, _, outcome in form.outcomes if outcome == "deleted"} - set(form.open)
+    expected = [
+        (change_id, time, kind, *((True, None, None, None, None) if address in gone else (False, address, *choices)))
+        for change_id, time, address, kind, *choices in select(folder, "SELECT DISTINCT * FROM subscription_changes")
+    ]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.rglob("part-*"))
+    for _ in range(2):
+        assert rows_of(subscriber_erasure(spark, folder, out_dir)) == in_order(expected)
+
+    store = Store(spark, out_dir)
+    assert store.state.version == 1 and set(scratch.rglob("part-*")) <= scratch_before
+    assert gone and not gone & addresses_in(Path(out_dir).rglob("*.parquet"))
+    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(form.accounts())
+    assert rows_of(store.read(HISTORY)) == in_order(row for row in form.history() if row[0] not in gone)
+
+
+def test_erasing_in_a_warehouse_names_every_folder_that_still_holds_the_address(spark, tables_of, out_dir):
+    # Made-up addresses.
+    leaves, stays = "leaves@post.example", "stays@post.example"
+    changes = [(i, at("2026-01-01"), leaves, kind, None, None, None) for i, kind in enumerate(("delete", "pause"))]
+    subscribers = [(1, leaves, True, True), (2, stays, True, True)]
+    source = Tables(spark, tables_of(subscribers=subscribers, subscription_changes=changes))
+    store = bootstrap(source, out_dir)
+    merge_changes(store, source.subscription_changes)
+    superseded = erase_gone_addresses(store)
+    merge_changes(store, source.subscription_changes)
+    kept = [file for file in Path(out_dir).rglob("*.parquet") if str(file.parent) not in superseded]
+    assert addresses_in(kept) == {stays, None}

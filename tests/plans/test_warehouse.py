@@ -4,12 +4,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at
+from tests.building import RELEASED, at, numbered_sales
 from tests.comparing import assert_matches_spec, rows_of
 from waxtally.plans.trends.charts import daily_top_charts
 from waxtally.plans.warehouse.audit import OFFENDERS, star_integrity_audit
 from waxtally.plans.warehouse.bootstrap import BootstrapError, bootstrap
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
+from waxtally.plans.warehouse.repair import REPAIRS, RepairError, catalogue_repair
 from waxtally.sources.schemas import STAR
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
@@ -70,3 +71,49 @@ def test_merged_genres_leave_no_stale_or_double_link(spark, tables_of, out_dir):
         assert rows_of(store.genres) == [(2, "Hip-Hop"), (3, "!!!"), (4, "???")]
         assert rows_of(store.release_genres) == [(1, 2), (2, 2), (2, 4)]
         assert rows_of(store.subscriber_genres) == [(1, 2), (2, 2)]
+
+
+@pytest.fixture
+def damaged(tables_of) -> str:
+    noon, later = at("2025-12-01 12:00"), at("2025-12-02")
+    artists = {1: 1, 2: 1, 3: 9, 4: 9, 5: None}
+    return tables_of(
+        artists=[(1, "Moth")],
+        countries=[(1, "Norland")],
+        genres=[(1, "Folk"), (2, "Jazz")],
+        releases=[(release, "Tides", RELEASED, artist, "album") for release, artist in artists.items()],
+        release_genres=[(1, 1), (2, 1), (2, 2), (3, 2), (3, 2), (1, 7), (8, 1)],
+        sale_facts=[(1, 0.1, noon, 1, 1), (2, 0.2, noon, 6, 2), (3, 5.0, noon, None, 8), (4, 1.0, later, 1, 3)],
+    )
+
+
+def test_a_repair_keeps_every_sale_and_a_reason_for_every_change(spark, damaged, out_dir):
+    for _ in range(2):
+        assert rows_of(catalogue_repair(spark, damaged, out_dir)) == [
+            (1, 1, [2], [1, 2], 2, 0.3),
+            (3, None, [], [2], 1, 1.0),
+            (4, None, [], [], 0, 0.0),
+            (5, None, [], [], 0, 0.0),
+        ]
+    store = Store(spark, out_dir)
+    assert store.state.version == 1
+    sales = store.sales.select("sale_id", "country_id", "release_id")
+    assert rows_of(sales) == [(1, 1, 1), (2, None, 1), (3, None, None), (4, 1, 3)]
+    assert rows_of(store.read(REPAIRS).groupBy("table_name", "reason").count()) == [
+        ("release_genres", "merged_release", 2),
+        ("release_genres", "missing_genre", 1),
+        ("release_genres", "missing_release", 1),
+        ("release_genres", "repeated_link", 2),
+        ("releases", "missing_artist", 2),
+        ("releases", "stored_twice", 1),
+        ("sale_facts", "merged_release", 1),
+        ("sale_facts", "missing_country", 1),
+        ("sale_facts", "missing_release", 1),
+    ]
+
+
+def test_a_repair_that_would_double_a_sale_never_shows(spark, tables_of, out_dir):
+    folder = tables_of(countries=[(1, "Norland"), (1, "Twin")], sale_facts=numbered_sales(("2025-12-01", 8)))
+    with pytest.raises(RepairError):
+        catalogue_repair(spark, folder, out_dir)
+    assert Store(spark, out_dir).state.version == 0

@@ -44,10 +44,10 @@ def test_the_slower_of_two_writers_is_refused(spark, out_dir):
 def test_replacing_days_leaves_the_other_days(spark, source, out_dir):
     batch = Store(spark, out_dir).begin("days")
     batch.append(SALES, source.sales)
-    batch.replace_days(SALES, source.sales.where("sale_id = 3"))
-    batch.replace_days(SALES, source.sales.where("sale_id = 4"))
+    batch.replace_parts(SALES, source.sales.where("sale_id = 3"))
+    batch.replace_parts(SALES, source.sales.where("sale_id = 4"))
     assert rows_of(batch.sales.select("sale_id")) == [(1,), (3,)]
-    assert rows_of(batch.read_days(SALES, [date(2025, 12, 1)]).select("sale_id")) == [(1,)]
+    assert rows_of(batch.read_parts(SALES, [date(2025, 12, 1)]).select("sale_id")) == [(1,)]
 
 
 def test_a_day_filter_reaches_the_files_in_either_layout(spark, source, out_dir):

@@ -4,6 +4,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import RELEASED, at, document, item, numbered_sales
 from tests.by_hand import SignUpForm
 from tests.comparing import assert_matches_spec, in_order, rows_of
+from waxtally.functions.times import unix_second
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES
 from waxtally.sources.store import Store
@@ -11,7 +12,8 @@ from waxtally.sources.tables import Tables
 from waxtally.streaming.alerts import stream_alerts
 from waxtally.streaming.genre_trending import BOARD, GENRE_HOURS, start_genre_trending
 from waxtally.streaming.hourly_sales import HOURLY_SALES, start_hourly_sales
-from waxtally.streaming.page_match import OPEN, matches, start_page_match
+from waxtally.streaming.page_match import matches, start_page_match
+from waxtally.streaming.replay import replay
 from waxtally.streaming.subscriptions import stream_subscriptions
 
 
@@ -93,7 +95,12 @@ def test_a_sale_waits_for_its_page_and_a_late_poll_finds_an_old_one(spark, table
     assert deliver("poll_id = 0", "false") == [(0, None)]
     assert deliver("false", "true") == [(0, 0)]
     assert deliver("poll_id = 1", "false") == [(0, 0), (1, 0)]
-    assert Store(spark, out_dir).read(OPEN).isEmpty()
+
+
+def test_fetches_in_reverse_order_give_the_same_matches(spark, odd_dir, out_dir):
+    orders = {FEED_POLLS: "poll_id", ITEM_PAGES: -unix_second("fetched_at")}
+    replay(Tables(spark, odd_dir), orders, lambda *streams: start_page_match(*streams, out_dir))
+    assert_matches_spec(matches(Store(spark, out_dir)), odd_dir, "stream_sale_page_match")
 
 
 def test_streamed_subscriptions_equal_applying_changes_one_by_one(spark, odd_dir):

@@ -46,6 +46,8 @@ def test_from_an_export_to_a_queued_report(spark, tables_of, tmp_path, capsys):
     assert "Newcomer" in capsys.readouterr().out
     queued = spark.read.parquet(f"{out}/report_outbox").select("subscriber_email", "transactions", "revenue")
     assert rows_of(queued) == [("fan@post.example", 2, 14.0)]
+    run(f"reports --out {out} 2025-12-01 2025-12-31")
+    assert "daily_sales_report_2025-12-30" in capsys.readouterr().out
 
 
 def test_a_query_result_can_be_saved(spark, tables_of, out_dir):

@@ -1,3 +1,3 @@
 """Sales-trend analytics for a music marketplace, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

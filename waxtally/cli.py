@@ -12,19 +12,22 @@ from waxtally.plans.alerts.hourly import STANDARD_RULES, run_alerts
 from waxtally.plans.alerts.rules import AlertRules
 from waxtally.plans.dashboard.front_page import overview
 from waxtally.plans.dashboard.trends_page import trend_charts
+from waxtally.plans.reports.archive import archived_reports
 from waxtally.plans.reports.backfill import daily_report_backfill
-from waxtally.plans.reports.daily import run_daily_report
-from waxtally.plans.subscriptions.merge import merge_changes
+from waxtally.plans.reports.daily import archive_folder, run_daily_report
+from waxtally.plans.subscriptions.erasure import erase_gone_addresses
+from waxtally.plans.subscriptions.merge import merge_landed
 from waxtally.plans.trends.rollup import merge_sales
 from waxtally.plans.warehouse.bootstrap import bootstrap
 from waxtally.plans.warehouse.compaction import compact_warehouse
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
-from waxtally.plans.warehouse.load import catch_up, load_landed, retry_rejects
+from waxtally.plans.warehouse.load import catch_up, load_landed, require_polls
+from waxtally.plans.warehouse.repair import REPAIRS, repair_catalogue
 from waxtally.scratch import temporary_stages
 from waxtally.session import start_session
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, SUBSCRIPTION_CHANGES, Table
-from waxtally.sources.store import Store, open_tables
+from waxtally.sources.store import BUCKETS, Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.alerts import start_alerts
 from waxtally.streaming.daily_leaders import start_daily_leaders
@@ -70,27 +73,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Set up a warehouse from exported tables."""
-    bootstrap(Tables(spark, args.data), args.warehouse)
+    bootstrap(Tables(spark, args.data), args.warehouse, args.buckets)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the polls that have landed."""
+    """Load the polls that have landed, and the waiting sales whose page has."""
     store, pages = _warehouse(spark, args), Tables(spark, args.pages)
     landing = _inbox(spark, args, FEED_POLLS)
     if args.by_day:
         catch_up(store, landing.read(), pages)
     else:
         load_landed(store, landing, pages)
-
-
-def _retry_rejects(spark: SparkSession, args: Namespace) -> None:
-    """Load the rejected sales whose page has been fetched since."""
-    retry_rejects(_warehouse(spark, args), Tables(spark, args.pages))
+        require_polls(store, landing)
 
 
 def _merge_subscriptions(spark: SparkSession, args: Namespace) -> None:
     """Apply the sign-up form's commands."""
-    merge_changes(_warehouse(spark, args), _inbox(spark, args, SUBSCRIPTION_CHANGES).read())
+    merge_landed(_warehouse(spark, args), _inbox(spark, args, SUBSCRIPTION_CHANGES))
+
+
+def _erase_subscribers(spark: SparkSession, args: Namespace) -> None:
+    """Erase those who unsubscribed, and print the superseded folders that must then be deleted."""
+    for folder in erase_gone_addresses(_warehouse(spark, args)):
+        print(folder)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clear dangling references and merge releases that are stored twice."""
+    store = _warehouse(spark, args)
+    repair_catalogue(store)
+    return store.read(REPAIRS).groupBy("table_name", "reason").count()
 
 
 def _merge_genres(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,6 +120,12 @@ def _daily_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_daily_report(open_tables(spark, args.data), args.out, args.day)
 
 
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the archived reports of a day or a range of days."""
+    listed = archived_reports(spark, archive_folder(args.out), args.first_day, args.last_day or args.first_day)
+    return listed.drop("lines", "sections").orderBy("report_date")
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the daily summaries of some days, or of all."""
     return daily_report_backfill(spark, args.data, args.out, args.first_day, args.last_day)
@@ -179,17 +197,22 @@ def _parser() -> ArgumentParser:
         return added
 
     day = date.fromisoformat
-    command("bootstrap", _bootstrap, "data", "warehouse")
+    setup = command("bootstrap", _bootstrap, "data", "warehouse")
+    setup.add_argument("--buckets", type=int, default=BUCKETS, help="how many parts the subscriber tables get")
     load = command("load", _load, "warehouse", "inbox", "pages")
     load.add_argument("--by-day", action="store_true", help="commit one batch for each day of polling")
-    command("retry-rejects", _retry_rejects, "warehouse", "pages")
     command("merge-subscriptions", _merge_subscriptions, "warehouse", "inbox")
+    command("erase-subscribers", _erase_subscribers, "warehouse")
+    command("repair", _repair, "warehouse")
     command("merge-genres", _merge_genres, "warehouse")
     command("compact", _compact, "warehouse")
     command("refresh-totals", _refresh_totals, "data", "out")
 
     report = command("daily-report", _daily_report, "data", "out")
     report.add_argument("--day", type=day, help="default: yesterday")
+    listing = command("reports", _reports, "out")
+    listing.add_argument("first_day", type=day)
+    listing.add_argument("last_day", type=day, nargs="?")
     backfill = command("backfill", _backfill, "data", "out")
     backfill.add_argument("first_day", type=day, nargs="?")
     backfill.add_argument("last_day", type=day, nargs="?")

@@ -11,7 +11,7 @@ from waxtally.functions.money import dollars
 from waxtally.functions.text import full_url
 from waxtally.functions.times import utc_now
 from waxtally.operators import union_all
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, probe_of
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
 from waxtally.plans.ingest.pages import player_ids
@@ -50,13 +50,14 @@ def freshest_items(spark: SparkSession, data_dir: str, slots: int = 3, player_ur
     Unlike the loader, this looks at every item of an event. An item is playable if its page names an id.
     """
     tables = Tables(spark, data_dir)
-    items = (
-        feed.all_items(tables.feed_polls, "item_type", "item_description", "url")
-        .where(feed.is_music())
-        .withColumns({"player_kind": feed.release_type(), "full_url": full_url("url")})
-    )
+
+    def music(polls: DataFrame) -> DataFrame:
+        items = feed.all_items(polls, "item_type", "item_description", "url").where(feed.is_music())
+        return items.withColumns({"player_kind": feed.release_type(), "full_url": full_url("url")})
+
     players = player_ids(tables.item_pages).select(F.col("url").alias("full_url"), "player_id").dropna()
-    first = top_k(lookup(items, players, "full_url"), ["poll_id"], ["event_pos", "item_pos"], slots)
+    playable = lookup(music(tables.feed_polls), players, "full_url", probe=music(probe_of(tables.feed_polls)))
+    first = top_k(playable, ["poll_id"], ["event_pos", "item_pos"], slots)
 
     link = F.replace("full_url", F.lit('"'), F.lit("%22"))
     caption = escape(F.coalesce("item_description", "full_url"))

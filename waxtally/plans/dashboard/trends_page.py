@@ -10,6 +10,8 @@ from waxtally.functions.money import dollars
 from waxtally.functions.times import hour_number, hour_start, instant
 from waxtally.operators import union_all
 from waxtally.plans import star
+from waxtally.scratch import checkpoint
+from waxtally.session import run_together
 from waxtally.sources.store import open_tables
 from waxtally.sources.tables import Tables
 
@@ -27,7 +29,12 @@ def trend_charts(tables: Tables, first_day: date, last_day: date | None = None)
     sales = star.sales_between(tables, start, end)
 
     hour_label = F.substring(hour_start("hour").cast("string"), 1, len("YYYY-MM-DD HH:00"))
-    hours = sales.groupBy(hour_number("sale_date").alias("hour")).count()
+    releases, hourly = run_together(
+        tables.spark,
+        lambda: star.shared_release_totals(tables, sales),
+        lambda: checkpoint(star.tally(sales, "country_id", hour_number("sale_date").alias("hour"))),
+    )
+    hours = hourly.groupBy("hour").agg(F.sum("units").alias("count"))
     hours = hours.withColumns({"chart": F.lit("hours"), "entry_name": hour_label})
     types = tables.releases.groupBy(F.col("release_type").alias("entry_name")).count().dropna()
     types = types.withColumn("chart", F.lit("release_types"))
@@ -36,7 +43,7 @@ def trend_charts(tables: Tables, first_day: date, last_day: date | None = None)
     listings = union_all([hours, types]).withColumns(
         {"pos": F.row_number().over(in_order), "amount": F.col("count").cast("double")}
     )
-    return union_all([_rankings(tables, sales), listings]).select("chart", "entry_name", "pos", "amount")
+    return union_all([_rankings(tables, releases, hourly), listings]).select("chart", "entry_name", "pos", "amount")
 
 
 def dashboard_trends(
@@ -57,17 +64,18 @@ def single_date_trends(spark: SparkSession, data_dir: str, day: date = defaults.
     tables = open_tables(spark, data_dir)
     modes = F.when(F.col("sale_date") == instant(day), F.lit(["day", "exact"])).otherwise(F.lit(["day"]))
     sales = star.sales_on(tables, day).withColumn("date_mode", F.explode(modes))
-    return _rankings(tables, sales, "date_mode").select("date_mode", "chart", "pos", "entry_name", "amount")
+    releases = star.shared_release_totals(tables, sales, "date_mode")
+    rankings = _rankings(tables, releases, star.tally(sales, "country_id", "date_mode"), "date_mode")
+    return rankings.select("date_mode", "chart", "pos", "entry_name", "amount")
 
 
-def _rankings(tables: Tables, sales: DataFrame, *keys: str) -> DataFrame:
-    """The best artists by units, and the best genres and countries by revenue."""
-    releases = star.shared_release_totals(tables, sales, *keys)
+def _rankings(tables: Tables, releases: DataFrame, countries: DataFrame, *keys: str) -> DataFrame:
+    """The best artists by units, and the best genres and countries by revenue, from totals per id."""
     totals = union_all(
         [
             star.as_chart("artists", star.by_artist(tables, releases, *keys), "artist_name"),
             star.as_chart("genres", star.by_genre(tables, releases, *keys), "genre_name"),
-            star.as_chart("countries", star.by_country(tables, sales, *keys), "country_name"),
+            star.as_chart("countries", star.by_name(countries, tables.countries, *keys), "country_name"),
         ]
     )
     amount = F.when(F.col("chart") == "artists", F.col("units")).otherwise(dollars("cents"))

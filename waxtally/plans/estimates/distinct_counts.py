@@ -23,8 +23,8 @@ def approx_genre_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     Many units from few releases are one hit; from many, a trend.
     """
     tables = open_tables(spark, data_dir)
-    releases = star.release_totals(tables, tables.sales, week_of("sale_day").alias("week_start"))
-    links = lookup(releases, _artist_hashes(tables), "artist_id", "left").join(tables.release_genres, "release_id")
+    weekly = star.tally(tables.sales, "release_id", week_of("sale_day").alias("week_start"))
+    links = weekly.join(_artist_hashes(tables), "release_id").join(tables.release_genres, "release_id")
     return (
         lookup(links, tables.genres, "genre_id")
         .groupBy("genre_name", "week_start")
@@ -37,12 +37,15 @@ def approx_genre_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reach_summaries(tables: Tables) -> DataFrame:
-    """For each country and day, its `units` and a sketch of the `artists` bought, a few kilobytes at most."""
-    releases = star.release_totals(tables, tables.sales, "country_id", "sale_day")
-    named = lookup(lookup(releases, _artist_hashes(tables), "artist_id"), tables.countries, "country_id")
-    return named.groupBy("country_name", "sale_day").agg(
-        F.sum("units").alias("units"), F.hll_sketch_agg("artist_hash", LOG2_REGISTERS).alias("artists")
-    )
+    """For each country and day, its `units` and a sketch of the `artists` bought, a few kilobytes at most.
+
+    Summing per release, country and day first would hardly shrink the sales. So their only shuffle is the join, where
+    adaptive execution splits a hit release, and they leave it as sketches.
+    """
+    bought = tables.sales.join(_artist_hashes(tables).dropna(), "release_id").groupBy("country_id", "sale_day")
+    sketches = bought.agg(F.count("*").alias("units"), F.hll_sketch_agg("artist_hash", LOG2_REGISTERS).alias("artists"))
+    named = sketches.join(tables.countries, "country_id").groupBy("country_name", "sale_day")
+    return named.agg(F.sum("units").alias("units"), F.hll_union_agg("artists").alias("artists"))
 
 
 def rolling_reach(summaries: DataFrame, days: int) -> DataFrame:
@@ -70,5 +73,6 @@ def approx_rolling_artist_reach(
 
 
 def _artist_hashes(tables: Tables) -> DataFrame:
-    """Artists of one name share a hash, which is all that a sketch needs of the name."""
-    return star.real_artists(tables).select("artist_id", F.xxhash64("artist_name").alias("artist_hash"))
+    """Each release's `artist_hash`, if any. Artists of one name share it, and a sketch needs no more of the name."""
+    hashes = star.real_artists(tables).select("artist_id", F.xxhash64("artist_name").alias("artist_hash"))
+    return lookup(tables.releases.select("release_id", "artist_id"), hashes, "artist_id", "left").drop("artist_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.text import full_url, none_if_empty
@@ -31,26 +31,29 @@ NEEDED = {
 }
 
 
-def judged_polls(polls: DataFrame, pages: DataFrame, item_fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
-    """`judged_events` for all events of the polls.
+def offered_events(polls: DataFrame, item_fields: Iterable[str] = feed.ITEM_FIELDS) -> DataFrame:
+    """Every `event` of the polls with its document's `status`.
 
     A document without events, readable or not, has one row with an `event_pos` of -1, so that every poll is accounted
     for.
     """
-    unreadable = F.col("status") != "ok"
-    events = (
+    return (
         feed.documents(polls, item_fields)
-        .withColumn("unreadable_body", F.when(unreadable, F.col("body")))
+        .withColumn("unreadable_body", F.when(F.col("status") != "ok", F.col("body")))
         .select("*", F.posexplode_outer("feed.events").alias("event_pos", "event"))
         .drop("body", "feed")
+        .fillna({"event_pos": -1})
     )
-    judged = judged_events(events, pages, probe=needed_urls(probe_of(polls)))
-    reason = F.when(unreadable, "bad_document").when(F.isnull("event_pos"), NO_EVENTS).otherwise(F.col("reason"))
-    return judged.withColumn("reason", reason).fillna({"event_pos": -1})
+
+
+def judged_polls(polls: DataFrame, pages: DataFrame, item_fields: Iterable[str] = SALE_FIELDS) -> DataFrame:
+    """`judged_events` for all events of the polls."""
+    probe = feed.events(probe_of(polls), ["url"]).select(needed_url())
+    return judged_events(offered_events(polls, item_fields), pages, probe)
 
 
 def judged_events(events: DataFrame, pages: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Each `event`'s first item beside the columns of its page, with the `reason` why it is no sale, if any.
+    """Each offered event's first item beside the columns of its page, with the `reason` why it is no sale, if any.
 
     `pages` has one row per `url` with `fetch_id` and `release_date`.
     """
@@ -60,21 +63,24 @@ def judged_events(events: DataFrame, pages: DataFrame, probe: DataFrame | None =
         .withColumns({"url": full_url("url"), "release_type": feed.release_type(), "sale_date": F.col("polled_at")})
         .withColumnRenamed("item_description", "release_name")
     )
-    reason = F.when(F.isnull("event.items") | (F.size("event.items") == 0), "no_item")
+    reason = (
+        F.when(F.col("status") != "ok", "bad_document")
+        .when(F.col("event_pos") < 0, NO_EVENTS)
+        .when(F.isnull("event.items") | (F.size("event.items") == 0), "no_item")
+    )
     for name, if_missing in NEEDED.items():
         reason = reason.when(F.isnull(name), if_missing)
     return lookup(items, pages, "url", "left", probe).withColumn("reason", reason)
 
 
-def needed_urls(polls: DataFrame) -> DataFrame:
-    """The `url` whose page each event needs."""
-    return feed.events(polls, ["url"]).select(full_url(F.get("event.items", 0)["url"]).alias("url"))
+def needed_url() -> Column:
+    """The `url` whose page an `event` needs."""
+    return full_url(F.get("event.items", 0)["url"]).alias("url")
 
 
-def waiting_events(rejected: DataFrame) -> DataFrame:
-    """The rejected events that a later fetch of their page can still turn into sales."""
-    waiting = rejected.where(F.col("reason").isin(NEEDED["fetch_id"], NEEDED["release_date"]))
-    return waiting.withColumn("event", F.from_json("rejected", feed.event_type())).drop("reason", "rejected")
+def waits_for_page() -> Column:
+    """Whether a later fetch of its page can still turn a judged event into a sale."""
+    return F.col("reason").isin(NEEDED["fetch_id"], NEEDED["release_date"])
 
 
 def with_rejected_text(judged: DataFrame) -> DataFrame:

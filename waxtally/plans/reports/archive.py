@@ -1,32 +1,57 @@
 """The archive that the download page lists: one small JSON document per day, dated by its name."""
 
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxtally.functions.money import dollars
-from waxtally.plans import star
+from waxtally.plans.reports.printed import printed_lines
 from waxtally.sources.files import Folder
+from waxtally.sources.schemas import Table
+from waxtally.sources.tables import no_rows
 
 # What the name of every stored report starts with; the date follows.
 NAME_PREFIX = "daily_sales_report_"
+DOCUMENT = (
+    "transactions bigint, revenue double, lines array<struct<section: string, pos: int, line: string>>, "
+    "sections array<struct<section: string, pos: int, entry_name: string, amount: double>>"
+)
+LISTING = Table("archived_reports", f"report_date date, report_name string, {DOCUMENT}")
+LEADER_OF_SECTION = {"genres": "top_genre", "artists": "top_artist", "album": "top_album", "track": "top_track"}
 
 
 def report_name(day: date) -> str:
     return f"{NAME_PREFIX}{day.isoformat()}"
 
 
-def archive_reports(sales: DataFrame, folder: str) -> None:
-    """Write the totals of each day with sales to a file of its own.
+def archive_report(sections: DataFrame, folder: str, day: date) -> None:
+    """Store a day's sections, and the printed lines that follow from them, in place of its earlier file.
 
-    Spark's writers cannot name their files, so the totals, one row for each day, are written from here.
+    Spark's writers cannot name their files, so the document, which has under fifty rows, is written from here.
     """
-    figures = F.struct(F.col("units").alias("transactions"), dollars("cents").alias("revenue"))
-    reports = star.tally(sales, "sale_day").select("sale_day", F.to_json(figures))
-    archive = Folder(sales.sparkSession, folder)
-    for day, report in reports.collect():
-        archive.write_text(f"{report_name(day)}.json", report)
+
+    def cell(section: str, pos: int, name: str = "amount") -> Column:
+        return F.max(F.when((F.col("section") == section) & (F.col("pos") == pos), F.col(name)))
+
+    summary = {"sections": F.sort_array(F.collect_list(F.struct("section", "pos", "entry_name", "amount")))}
+    for measure, kind in (("revenue", "double"), ("transactions", "bigint")):
+        summary[measure], summary[f"previous_{measure}"] = cell(measure, 1).cast(kind), cell(measure, 2).cast(kind)
+        summary[f"{measure}_change_pct"] = cell(measure, 3)
+    for section, leader in LEADER_OF_SECTION.items():
+        summary[leader], summary[f"{leader}_revenue"] = cell(section, 1, "entry_name"), cell(section, 1)
+
+    document = F.to_json(F.struct("transactions", "revenue", printed_lines().alias("lines"), "sections"))
+    whole = sections.coalesce(1).agg(*(value.alias(name) for name, value in summary.items()))
+    Folder(sections.sparkSession, folder).replace_text(_file_name(day), whole.select(document).first()[0])
+
+
+def archived_report(spark: SparkSession, folder: str, day: date) -> dict:
+    """One day's document; raises `FileNotFoundError` if there is none."""
+    archive = Folder(spark, folder)
+    if not archive.holds(_file_name(day)):
+        raise FileNotFoundError(f"No report for {day} is stored in {folder}")
+    return json.loads(archive.read_text(_file_name(day)))
 
 
 def archived_reports(spark: SparkSession, folder: str, first_day: date, last_day: date) -> DataFrame:
@@ -35,12 +60,18 @@ def archived_reports(spark: SparkSession, folder: str, first_day: date, last_day
     The filter is on file names alone, so Spark applies it to the listing: other reports and stray files
     are never opened.
     """
+    if not Folder(spark, folder).exists():
+        return no_rows(spark, LISTING)
     pattern = rf"\A({NAME_PREFIX}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}))(?:\.|\z)"
     name, written_day = (F.regexp_extract("_metadata.file_name", pattern, group) for group in (1, 2))
     day = written_day.try_cast("date")
     return (
-        spark.read.schema("transactions bigint, revenue double")
+        spark.read.schema(DOCUMENT)
         .json(folder, mode="FAILFAST")
         .where(day.between(first_day, last_day))
-        .select(day.alias("report_date"), name.alias("report_name"), "transactions", "revenue")
+        .select(day.alias("report_date"), name.alias("report_name"), "*")
     )
+
+
+def _file_name(day: date) -> str:
+    return f"{report_name(day)}.json"

@@ -10,7 +10,7 @@ from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.operators import listed
 from waxtally.operators.calendar import every_step
 from waxtally.plans import star
-from waxtally.scratch import checkpoint, new_folder
+from waxtally.scratch import new_folder, stage
 from waxtally.sources.schemas import Table
 from waxtally.sources.sinks import DailyOutput
 from waxtally.sources.store import open_tables
@@ -35,13 +35,14 @@ def daily_summaries(tables: Tables, first_day: date | None = None, last_day: dat
         raise ValueError("A range needs its first day")
     last_day = last_day or first_day
     sales = star.sales_on(tables, first_day - timedelta(days=1), last_day) if first_day else tables.sales
-    totals = checkpoint(star.tally(sales, "sale_day"))
+    per_release = stage(star.tally(sales, "release_id", "sale_day"))
+    totals = star.add_up(per_release, "sale_day")
     day_before = totals.select(
         F.date_add("sale_day", 1).alias("sale_day"),
         F.col("units").alias("previous_units"),
         F.col("cents").alias("previous_cents"),
     )
-    charts = star.chart_totals(tables, sales, "sale_day", with_countries=False)
+    charts = star.release_charts(tables, star.with_releases(tables, per_release), "sale_day")
     leaders = star.leaders_side_by_side(charts, "sale_day", charts=LEADERS)
 
     ends = listed(tables.spark, "sale_day", [first_day, last_day]) if first_day else totals

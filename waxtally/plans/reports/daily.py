@@ -1,4 +1,4 @@
-"""The daily report job: compute a day's sections, store them, and queue them for subscribers."""
+"""The daily report job: compute a day's sections, store and archive them, and queue them for subscribers."""
 
 from datetime import date, timedelta
 
@@ -11,7 +11,7 @@ from waxtally.functions.numbers import change_pct, or_zero
 from waxtally.functions.times import utc_now
 from waxtally.operators import union_all
 from waxtally.plans import star
-from waxtally.plans.reports.archive import report_name
+from waxtally.plans.reports.archive import archive_report, archived_report, archived_reports, report_name
 from waxtally.scratch import new_folder
 from waxtally.sources.schemas import Table
 from waxtally.sources.sinks import DailyOutput
@@ -70,13 +70,23 @@ def hours_section(tables: Tables, day: date) -> DataFrame:
     return hours.select(*_line(day, F.lit("hours"), F.col("hour"), F.lit(None).cast("string"), dollars("cents")))
 
 
+def archive_folder(out_dir: str) -> str:
+    """Where the job keeps the files that its messages name and the download page lists."""
+    return f"{out_dir}/archive"
+
+
+def store_report(sections: DataFrame, out_dir: str, day: date) -> DataFrame:
+    """Store a day's sections in the reports table and as that day's file in the archive; return them as stored."""
+    reports = DailyOutput(sections.sparkSession, out_dir, REPORTS)
+    reports.replace_days(sections)
+    stored = reports.read(day)
+    archive_report(stored, archive_folder(out_dir), day)
+    return stored
+
+
 def queue_report(tables: Tables, out_dir: str, day: date) -> None:
-    """Queue a stored report for everyone who opted in and is not yet in that day's outbox."""
-    current = DailyOutput(tables.spark, out_dir, REPORTS).read(day).where(F.col("pos") == 1)
-    headline = current.where(F.col("section").isin("transactions", "revenue"))
-    figures = dict(headline.select("section", "amount").collect())
-    if not figures:
-        raise FileNotFoundError(f"No report for {day} is stored in {out_dir}")
+    """Queue an archived report for everyone who opted in and is not yet in that day's outbox."""
+    figures = archived_report(tables.spark, archive_folder(out_dir), day)
     messages = tables.subscribers.where("subscribe_report").select(
         F.lit(day).alias("report_date"),
         "subscriber_email",
@@ -95,11 +105,10 @@ def run_daily_report(tables: Tables, out_dir: str, day: date | None = None) -> D
     A rerun replaces that day's report, leaves all others, and queues nobody twice.
     """
     day = day or utc_now().date() - timedelta(days=1)
-    reports = DailyOutput(tables.spark, out_dir, REPORTS)
     sections = (comparison_sections, ranking_sections, hours_section)
-    reports.replace_days(union_all(section(tables, day) for section in sections))
+    stored = store_report(union_all(section(tables, day) for section in sections), out_dir, day)
     queue_report(tables, out_dir, day)
-    return reports.read(day)
+    return stored
 
 
 def daily_report_job(
@@ -125,11 +134,35 @@ def daily_report_delivery(
     reports = DailyOutput(spark, out_dir, REPORTS)
     if not reports.holds(day):
         reports.replace_days(comparison_sections(tables, day))
+    archive_report(reports.read(day), archive_folder(out_dir), day)
     for _ in range(attempts):
         queue_report(tables, out_dir, day)
     return DailyOutput(spark, out_dir, OUTBOX).read(day)
 
 
+def daily_report_publish(
+    spark: SparkSession,
+    data_dir: str,
+    published: tuple[date, date] = defaults.PUBLISHED_DAYS,
+    listed: tuple[date, date] = defaults.LISTED_DAYS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the job for a range of days, the last one twice, and return what the archive serves for another range.
+
+    There is one row for each section and position of each listed file, with the number of its `recipients`.
+    """
+    tables = open_tables(spark, data_dir)
+    out_dir = out_dir or new_folder(spark, "reports")
+    first_day, last_day = published
+    days = [first_day + timedelta(days=later) for later in range((last_day - first_day).days + 1)]
+    for day in days + days[-1:]:
+        run_daily_report(tables, out_dir, day)
+
+    queued = DailyOutput(spark, out_dir, OUTBOX).read().groupBy("report_name").count()
+    files = archived_reports(spark, archive_folder(out_dir), *listed).join(queued, "report_name", "left")
+    return files.select("report_date", "report_name", F.inline("sections"), or_zero("count").alias("recipients"))
+
+
 def _line(day: date, section: Column, pos: Column, name: Column, amount: Column) -> list[Column]:
     """One row of a report."""
     return [

@@ -14,6 +14,12 @@ def daily_report_text(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The lines of every day's 'summary' and of its 'comparison' with the day before, in print order."""
+    summaries = daily_summaries(open_tables(spark, data_dir), first_day, last_day)
+    return summaries.select("report_date", F.inline(printed_lines()))
+
+
+def printed_lines() -> Column:
+    """A day's summary as a list of `section`, `pos` and `line`. A leader that was not worked out has no line."""
 
     def money(name: str) -> Column:
         return F.concat(F.lit("$"), with_decimals(name, 2))
@@ -22,8 +28,8 @@ def daily_report_text(
         return F.format_string(f"{label}: %s against %s (%s%%)", current, previous, with_decimals(change, 1))
 
     leaders = [
-        F.format_string(f"{leader.replace('_', ' ').title()}: %s (%s)", leader, money(f"{leader}_revenue"))
-        for leader in LEADERS.values()
+        F.concat(F.lit(f"{name.replace('_', ' ').title()}: "), name, F.format_string(" (%s)", money(f"{name}_revenue")))
+        for name in LEADERS.values()
     ]
     transactions = F.col("transactions"), F.col("previous_transactions")
     sections = {
@@ -42,5 +48,4 @@ def daily_report_text(
         for section, texts in sections.items()
         for pos, line in enumerate(texts, start=1)
     ]
-    summaries = daily_summaries(open_tables(spark, data_dir), first_day, last_day)
-    return summaries.select("report_date", F.inline(F.array(*lines)))
+    return F.filter(F.array(*lines), lambda printed: printed["line"].isNotNull())

@@ -14,7 +14,7 @@ from waxtally.functions.lists import sorted_list
 from waxtally.functions.money import cents
 from waxtally.functions.times import instant
 from waxtally.operators import listed, union_all
-from waxtally.operators.joins import is_small, lookup
+from waxtally.operators.joins import is_small, lookup, narrowed
 from waxtally.operators.ranking import top_k
 from waxtally.scratch import checkpoint
 from waxtally.sources.tables import Tables
@@ -123,21 +123,24 @@ def as_chart(chart: Column | str, totals: DataFrame, name: str) -> DataFrame:
     return totals.withColumn("chart", F.lit(chart)).withColumnRenamed(name, "entry_name")
 
 
-def chart_totals(tables: Tables, sales: DataFrame, *keys: str, with_countries: bool = True) -> DataFrame:
+def chart_totals(tables: Tables, sales: DataFrame, *keys: str) -> DataFrame:
     """`units` and `cents` per key, `chart` and `entry_name`.
 
     A sale that lacks a chart's name drops out of that chart only. The four charts that go through releases share one
     scan and one shuffle of the sales.
     """
-    releases = release_totals(tables, sales, *keys)
+    countries = as_chart("countries", by_country(tables, sales, *keys), "country_name")
+    return union_all([release_charts(tables, release_totals(tables, sales, *keys), *keys), countries])
+
+
+def release_charts(tables: Tables, releases: DataFrame, *keys: str) -> DataFrame:
+    """The `chart_totals` of genres, artists, albums and tracks, from release totals."""
     titles = add_up(releases.where(F.col("release_type").isin("album", "track")), "release_type", "release_name", *keys)
     charts = [
         as_chart("genres", by_genre(tables, releases, *keys), "genre_name"),
         as_chart("artists", by_artist(tables, releases, *keys), "artist_name"),
         as_chart(F.concat("release_type", F.lit("s")), titles, "release_name").drop("release_type"),
     ]
-    if with_countries:
-        charts.append(as_chart("countries", by_country(tables, sales, *keys), "country_name"))
     return union_all(charts)
 
 
@@ -158,9 +161,10 @@ def leaders_side_by_side(totals: DataFrame, *keys: str, charts: Collection[str]
     return best_entries(totals, *keys, k=1).groupBy(*keys).agg(*columns)
 
 
-def genre_lists(tables: Tables) -> DataFrame:
-    """The sorted `genres` of each `release_id` that has any."""
-    links = lookup(tables.release_genres, tables.genres, "genre_id")
+def genre_lists(tables: Tables, of: DataFrame | None = None) -> DataFrame:
+    """The sorted `genres` of each `release_id` that has any; at least `of` some releases, if those are given."""
+    links = tables.release_genres if of is None else narrowed(tables.release_genres, of.select("release_id"))
+    links = lookup(links, tables.genres, "genre_id")
     return links.groupBy("release_id").agg(sorted_list("genre_name").alias("genres"))
 
 

@@ -2,7 +2,8 @@
 
 The store keeps the log of every address that was ever touched. A run adds the commands that it has not
 seen and plays only their addresses again, so a late command takes its rightful place, and one that is
-delivered again does nothing.
+delivered again does nothing. The log and the accounts are bucketed by address and the genre links by account,
+and a run reads and rewrites only the buckets that its commands touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,43 +11,53 @@ from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, narrowed
 from waxtally.plans.subscriptions.changes import ADDRESS, account_versions, as_opening_inserts, checked_changes
 from waxtally.plans.subscriptions.lists import accounts, with_followed_genres
-from waxtally.plans.warehouse.genre_variants import FORMER_GENRES
-from waxtally.scratch import new_folder, stage
+from waxtally.plans.warehouse.genre_variants import genre_spellings
+from waxtally.scratch import new_folder, stage_measured
 from waxtally.session import run_together
+from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS, SUBSCRIPTION_CHANGES, Table
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
-LOG = Table("subscription_log", f"{SUBSCRIPTION_CHANGES.ddl}, subscriber_id bigint")
-REJECTED = Table("rejected_changes", f"{SUBSCRIPTION_CHANGES.ddl}, reason string")
+LOG = Table("subscription_log", f"{SUBSCRIPTION_CHANGES.ddl}, subscriber_id bigint", bucket_from="subscriber_email")
+REJECTED = Table("rejected_changes", f"{SUBSCRIPTION_CHANGES.ddl}, reason string", bucket_from="subscriber_email")
+# What is left of the changes of an erased address: enough to know them if they are delivered again.
+ERASED = Table("erased_changes", "change_id bigint, changed_at timestamp_ntz, change_type string")
 
 
 def write_changes(batch: Batch, changes: DataFrame) -> dict[str, int]:
-    """Write what the changes not seen before do, uncommitted; return the ledger's figures, if any."""
-    seen = union_all([batch.read(LOG).where(F.col("changed_at").isNotNull()), batch.read(REJECTED)])
-    unseen = checked_changes(changes, batch.genres).join(seen, "change_id", "left_anti")
-    checked, _ = run_together(batch.spark, lambda: stage(unseen), lambda: batch.note_highest_ids(SUBSCRIBERS))
-
-    accepted = checked.where(F.isnull("reason"))
-    touched = accepted.select(*ADDRESS).distinct()
-    logged, rejected = run_together(
+    """Write what the changes not seen before do, uncommitted, and return the ledger's figures."""
+    is_accepted = F.isnull("reason")
+    figures = {"changes_accepted": F.count_if(is_accepted), "changes_rejected": F.count("reason")}
+    buckets = F.collect_set(F.when(is_accepted, batch.part_of(LOG)))
+    unseen = checked_changes(_unseen(batch, changes), genre_spellings(batch))
+    (checked, found), _ = run_together(
+        batch.spark,
+        lambda: stage_measured(unseen, buckets=buckets, **figures),
+        lambda: batch.note_highest_ids(SUBSCRIBERS),
+    )
+    run_together(
         batch.spark,
-        lambda: _extend_log(batch, accepted, touched),
-        lambda: batch.append(REJECTED, checked.where(F.col("reason").isNotNull()))["rows"],
+        lambda: found["changes_accepted"] and _apply(batch, checked.where(is_accepted), found["buckets"]),
+        lambda: found["changes_rejected"] and batch.append(REJECTED, checked.where(~is_accepted)),
     )
-    if logged:
-        _rewrite_accounts(batch, touched)
-    return {"changes_accepted": logged, "changes_rejected": rejected} if logged or rejected else {}
+    return {name: found[name] for name in figures}
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Merge changes as one batch. If all of them were seen before, nothing is committed."""
     batch = store.begin("subscription changes")
-    if figures := write_changes(batch, changes):
-        batch.commit(**figures)
+    batch.commit_if_changed(**write_changes(batch, changes))
+
+
+def merge_landed(store: Store, landing: Inbox) -> None:
+    """Like `merge_changes`, for the files that are new in a landing folder."""
+    batch = store.begin("subscription changes")
+    if (changes := landing.take_new(batch)) is not None:
+        batch.commit(**write_changes(batch, changes))
 
 
 def subscription_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,38 +76,53 @@ def subscription_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _extend_log(batch: Batch, accepted: DataFrame, touched: DataFrame) -> int:
-    """Log the commands, and the stored account of each address that is touched for the first time.
+def _unseen(batch: Batch, changes: DataFrame) -> DataFrame:
+    """The changes that no batch has had. A copy names the same address, so only its own bucket is searched."""
+    seen = narrowed(batch.read(ERASED), changes.select("change_id"))
+    if batch.holds(LOG) or batch.holds(REJECTED):
+        buckets = changes.agg(F.collect_set(batch.part_of(LOG))).first()[0]
+        logged = batch.read_parts(LOG, buckets).where(F.col("changed_at").isNotNull())
+        seen = union_all([seen, logged, batch.read_parts(REJECTED, buckets)])
+    return changes.join(seen.select("change_id"), "change_id", "left_anti")
 
-    Every insert is given the id that its account will have, so that playing the log again keeps all ids.
-    """
-    is_insert = F.col("change_type") == "insert"
-    inserts = with_new_ids(accepted.where(is_insert), "subscriber_id", ["change_id"], batch.marks["subscriber_id"])
-    newly_touched = touched.join(batch.read(LOG).select(*ADDRESS).distinct(), ADDRESS, "left_anti")
-    stored = with_followed_genres(batch, batch.subscribers.join(newly_touched, ADDRESS, "left_semi"))
-    entries = union_all([inserts, accepted.where(~is_insert), as_opening_inserts(stored)])
-    written = batch.append(LOG, entries, highest=F.max("subscriber_id"), commands=F.count("changed_at"))
-    batch.raise_mark("subscriber_id", written["highest"])
-    return written["commands"]
 
+def _apply(batch: Batch, accepted: DataFrame, buckets: list[int]) -> None:
+    """Log commands whose addresses lie in the `buckets`, and bring the accounts of those addresses up to date."""
+    touched = accepted.select(*ADDRESS).distinct()
+    subscribers = batch.read_parts(SUBSCRIBERS, buckets)
+    link_buckets = F.collect_set(batch.part_of(SUBSCRIBER_GENRES))
+    outdated, before = stage_measured(subscribers.join(touched, ADDRESS, "left_semi"), buckets=link_buckets)
 
-def _rewrite_accounts(batch: Batch, touched: DataFrame) -> None:
-    log = lookup(batch.read(LOG), touched, ADDRESS, "left_semi")
-    current = stage(account_versions(log).where(F.isnull("valid_to")))
+    first_touched = outdated.join(batch.read_parts(LOG, buckets).select(*ADDRESS).distinct(), ADDRESS, "left_anti")
+    links = batch.read_parts(SUBSCRIBER_GENRES, before["buckets"])
+    _extend_log(batch, accepted, with_followed_genres(batch, first_touched, links))
 
+    log = lookup(batch.read_parts(LOG, buckets), touched, ADDRESS, "left_semi")
+    current, after = stage_measured(account_versions(log).where(F.isnull("valid_to")), buckets=link_buckets)
     chosen = current.select("subscriber_id", F.explode("genre_names").alias("genre_name"))
     new_links = lookup(chosen, _genre_ids(batch), "genre_name").drop("genre_name").distinct()
-    outdated = batch.subscribers.join(touched, ADDRESS, "left_semi")
-    links = union_all([batch.subscriber_genres.join(outdated, "subscriber_id", "left_anti"), new_links])
-    subscribers = union_all([batch.subscribers.join(touched, ADDRESS, "left_anti"), current])
+
+    relinked = {*before["buckets"], *after["buckets"]}
+    other_links = batch.read_parts(SUBSCRIBER_GENRES, relinked).join(outdated, "subscriber_id", "left_anti")
+    others = subscribers.join(outdated, "subscriber_id", "left_anti")
     run_together(
         batch.spark,
-        lambda: batch.replace(SUBSCRIBERS, subscribers),
-        lambda: batch.replace(SUBSCRIBER_GENRES, links),
+        lambda: batch.replace_parts(SUBSCRIBERS, union_all([others, current]), buckets),
+        lambda: batch.replace_parts(SUBSCRIBER_GENRES, union_all([other_links, new_links]), relinked),
     )
 
 
-def _genre_ids(tables: Tables) -> DataFrame:
+def _extend_log(batch: Batch, accepted: DataFrame, first_touched: DataFrame) -> None:
+    """Log the commands, and the stored account of each address that is touched for the first time.
+
+    Every insert is given the id that its account will have, so that playing the log again keeps all ids.
+    """
+    is_insert = F.col("change_type") == "insert"
+    inserts = with_new_ids(accepted.where(is_insert), "subscriber_id", ["change_id"], batch.marks["subscriber_id"])
+    entries = union_all([inserts, accepted.where(~is_insert), as_opening_inserts(first_touched)])
+    batch.raise_mark("subscriber_id", batch.append(LOG, entries, highest=F.max("subscriber_id"))["highest"])
+
+
+def _genre_ids(batch: Batch) -> DataFrame:
     """The `genre_id` for each name in the log, which may have been merged into another genre since."""
-    names = union_all([tables.genres, tables.read(FORMER_GENRES).withColumnRenamed("genre_id", "successor_id")])
-    return names.groupBy("genre_name").agg(F.coalesce(F.min("genre_id"), F.min("successor_id")).alias("genre_id"))
+    return genre_spellings(batch).groupBy("genre_name").agg(F.min("genre_id").alias("genre_id"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally import defaults
-from waxtally.functions.money import dollars
+from waxtally.functions.lists import or_no_names
+from waxtally.functions.money import cents, dollars
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
 from waxtally.plans import star
-from waxtally.scratch import new_folder
+from waxtally.scratch import new_folder, stage_measured
 from waxtally.sources.schemas import Table
 from waxtally.sources.store import Batch, Store, open_tables
 from waxtally.sources.tables import Tables
@@ -27,7 +28,7 @@ MERGED_UP_TO = "merged_sale_id"
 def add_to_days(batch: Batch, table: Table, additions: DataFrame, days: Sequence[date]) -> None:
     """Add `units` and `cents` to a table of totals. Only `days` are read and written."""
     keys = [name for name in table.columns if name not in star.MEASURES]
-    batch.replace_days(table, star.add_up(union_all([batch.read_days(table, days), additions]), *keys))
+    batch.replace_parts(table, star.add_up(union_all([batch.read_parts(table, days), additions]), *keys))
 
 
 def merge_sales(store: Store, tables: Tables, sales: DataFrame) -> None:
@@ -38,12 +39,14 @@ def merge_sales(store: Store, tables: Tables, sales: DataFrame) -> None:
     """
     if MERGED_UP_TO in store.marks:
         sales = sales.where(F.col("sale_id") > store.marks[MERGED_UP_TO])
-    last_id, days = sales.agg(F.max("sale_id"), F.collect_set("sale_day")).first()
-    if last_id is None:
+    if sales.isEmpty():
         return
-    batch = store.begin(f"sales up to {last_id}")
-    add_to_days(batch, TOTALS, _contributions(tables, sales), days)
-    batch.marks[MERGED_UP_TO] = last_id
+    added, new = stage_measured(_per_country_id(tables, sales), last=F.max("last_id"), days=F.collect_set("sale_day"))
+    own_and_all = F.explode(F.array_distinct(F.array("country_name", F.lit(None))))
+    named = lookup(added, tables.countries, "country_id", "left").withColumn("country_name", own_and_all)
+    batch = store.begin(f"sales up to {new['last']}")
+    add_to_days(batch, TOTALS, named, new["days"])
+    batch.marks[MERGED_UP_TO] = new["last"]
     batch.commit()
 
 
@@ -79,11 +82,15 @@ def trend_rollup_refresh(
     return stored_totals(store)
 
 
-def _contributions(tables: Tables, sales: DataFrame) -> DataFrame:
-    """What sales add to each grain. A null name stands for all countries or for all sales."""
-    keys = ("sale_day", "country_id")
-    per_genre = star.by_genre(tables, star.release_totals(tables, sales, *keys), *keys)
-    per_country_id = union_all([star.tally(sales, *keys), per_genre])
-    named = lookup(per_country_id, tables.countries, "country_id", "left")
-    own_and_all = F.array_distinct(F.array("country_name", F.lit(None)))
-    return named.withColumn("country_name", F.explode(own_and_all))
+def _per_country_id(tables: Tables, sales: DataFrame) -> DataFrame:
+    """What sales add for each day, country id and genre, from one scan. A null genre stands for all sales.
+
+    Summing per release, country and day first would hardly shrink the sales. So their only shuffle is the join, where
+    adaptive execution splits a hit release, and they leave it as totals.
+    """
+    own_and_all = F.explode(F.array_append(or_no_names("genres"), F.lit(None)))
+    genres = star.genre_lists(tables).join(tables.releases, "release_id", "left_semi")
+    tagged = sales.join(genres, "release_id", "left").withColumn("genre_name", own_and_all)
+    return tagged.groupBy("sale_day", "country_id", "genre_name").agg(
+        F.count("*").alias("units"), F.sum(cents("sale_price")).alias("cents"), F.max("sale_id").alias("last_id")
+    )

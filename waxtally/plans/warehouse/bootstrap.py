@@ -10,7 +10,7 @@ from waxtally.operators.joins import lookup
 from waxtally.scratch import new_folder
 from waxtally.session import run_together
 from waxtally.sources.schemas import STAR, Table
-from waxtally.sources.store import Batch, Store
+from waxtally.sources.store import BUCKETS, Batch, Store
 from waxtally.sources.tables import Tables
 
 
@@ -18,14 +18,15 @@ class BootstrapError(ValueError):
     """An exported table does not have its declared shape, or its copy is incomplete."""
 
 
-def bootstrap(source: Tables, warehouse_dir: str) -> Store:
+def bootstrap(source: Tables, warehouse_dir: str, buckets: int = BUCKETS) -> Store:
     """Copy the eight star tables into a warehouse, sales laid out by day, in place of all that it held.
 
-    Nothing becomes visible unless every table has its declared columns and arrives in full.
+    Nothing becomes visible unless every table has its declared columns and arrives in full. The subscriber tables
+    are cut into `buckets`, and a change rewrites only its own: choose enough that each takes some megabytes.
     """
     store = Store(source.spark, warehouse_dir)
     batch = store.begin("bootstrap")
-    batch.start_afresh()
+    batch.start_afresh(buckets)
     counts = run_together(source.spark, *(partial(_copy, source, batch, table) for table in STAR))
     batch.commit(**{table.name: count for table, count in zip(STAR, counts, strict=True)})
     return store

@@ -2,8 +2,9 @@
 
 from waxtally.plans.ingest.transform import REJECTS
 from waxtally.plans.subscriptions.merge import LOG, REJECTED
-from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, RECOVERED_EVENTS, TRACED_SALES
-from waxtally.sources.schemas import SALES, STAR
+from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, TRACED_SALES, WAITING
+from waxtally.sources.inbox import taken_files
+from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, STAR, SUBSCRIPTION_CHANGES
 from waxtally.sources.store import Store
 
 WAREHOUSE_TABLES = (
@@ -11,9 +12,10 @@ WAREHOUSE_TABLES = (
     LOADED_POLLS,
     PAGES,
     REJECTS,
-    RECOVERED_EVENTS,
+    WAITING,
     LOG,
     REJECTED,
+    *map(taken_files, (FEED_POLLS, ITEM_PAGES, SUBSCRIPTION_CHANGES)),
 )
 
 

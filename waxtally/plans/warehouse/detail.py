@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.lists import or_no_names
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, narrowed
 from waxtally.plans import star
 from waxtally.scratch import new_folder, stage
 from waxtally.sources.schemas import Table
@@ -21,18 +21,26 @@ SALE_DETAILS = Table(
 )
 
 
-def detailed_releases(tables: Tables, releases: DataFrame) -> DataFrame:
-    """Add `artist_name` and the sorted `genres` to releases."""
-    named = lookup(releases, tables.artists, "artist_id", "left")
-    return named.join(star.genre_lists(tables), "release_id", "left").withColumn("genres", or_no_names("genres"))
+def detailed_releases(tables: Tables, some: DataFrame | None = None) -> DataFrame:
+    """All releases, or `some` that are cheap to read again, with their `artist_name` and sorted `genres`."""
+    artists = tables.artists if some is None else narrowed(tables.artists, some.select("artist_id"))
+    named = lookup(tables.releases if some is None else some, artists, "artist_id", "left")
+    return named.join(star.genre_lists(tables, some), "release_id", "left").withColumn("genres", or_no_names("genres"))
 
 
-def detailed_sales(tables: Tables, sales: DataFrame) -> DataFrame:
+def sold_releases(tables: Tables, sales: DataFrame) -> DataFrame:
+    """The stored releases of a batch of sales with their `units` and `cents`; most others are never shuffled."""
+    stored = narrowed(tables.releases, sales.select("release_id"))
+    return stage(star.tally(sales, "release_id").join(stored, "release_id"))
+
+
+def detailed_sales(tables: Tables, sales: DataFrame, releases: DataFrame | None = None) -> DataFrame:
     """Add all names to sales, keeping one row per sale; a name that an id does not lead to is null.
 
-    Artists and genres are attached to the releases first, so the sales take part in one large join at most.
+    Artists and genres are attached to the releases first, so the sales take part in one large join at most. For a
+    batch of sales, pass its `sold_releases`, and the rest of the catalogue is left alone.
     """
-    sold = lookup(sales, stage(detailed_releases(tables, tables.releases)), "release_id", "left")
+    sold = lookup(sales, stage(detailed_releases(tables, releases)), "release_id", "left")
     return lookup(sold, tables.countries, "country_id", "left").withColumn("genres", or_no_names("genres"))
 
 

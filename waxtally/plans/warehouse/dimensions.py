@@ -1,6 +1,7 @@
 """Upserting the dimensions for a whole batch of accepted sale rows at once.
 
-Stored rows never change. A name or release that is stored more than once goes by its smallest id.
+Stored rows never change. A name or release that is stored more than once goes by its smallest id, and a genre
+that was merged away by that of its survivor.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from waxtally.functions.text import title_case
 from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup, narrowed
+from waxtally.plans.warehouse.genre_variants import genre_spellings
 from waxtally.scratch import stage_measured
 from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASE_GENRES, RELEASES, Table
 from waxtally.sources.store import Batch
-from waxtally.sources.tables import Tables
 
 # A release as the feed names it, and as it is stored.
 TITLE = ("release_name", "release_date", "release_type")
@@ -36,10 +37,11 @@ class NameDimension:
         name = F.explode(self.source) if self.is_list else F.col(self.source)
         return rows.select(name.alias(self.table.columns[1])).dropna()
 
-    def ids(self, tables: Tables, rows: DataFrame) -> DataFrame:
+    def ids(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """The id for each stored name, at least for those that the sale rows hold."""
         id_column, name_column = self.table.columns
-        stored = narrowed(tables.read(self.table), self.mentions(rows))
+        names = genre_spellings(batch) if self.table is GENRES else batch.read(self.table)
+        stored = narrowed(names, self.mentions(rows))
         return stored.groupBy(name_column).agg(F.min(id_column).alias(id_column))
 
     def add_missing(self, batch: Batch, rows: DataFrame) -> int:
@@ -87,7 +89,8 @@ def add_genre_links(batch: Batch, rows: DataFrame, identified: DataFrame) -> int
     """Link releases to the genres that they were not linked to yet, and return the number of new links."""
     seen = lookup(seen_genres(rows), GENRE.ids(batch, rows), "genre_name").join(identified, list(SOLD_RELEASE))
     stored = narrowed(batch.release_genres, identified.select("release_id"))
-    return batch.append(RELEASE_GENRES, seen.join(stored, RELEASE_GENRES.columns, "left_anti"))["rows"]
+    new = seen.select(*RELEASE_GENRES.columns).distinct().join(stored, RELEASE_GENRES.columns, "left_anti")
+    return batch.append(RELEASE_GENRES, new)["rows"]
 
 
 def seen_genres(rows: DataFrame) -> DataFrame:

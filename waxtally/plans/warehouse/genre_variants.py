@@ -11,13 +11,18 @@ from waxtally.operators.ranking import top_k
 from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
 from waxtally.sources.schemas import GENRES, RELEASE_GENRES, SUBSCRIBER_GENRES, Table
-from waxtally.sources.store import Store
+from waxtally.sources.store import Snapshot, Store
 from waxtally.sources.tables import Tables
 
 # The names that were merged away, each with the genre that now stands for it.
 FORMER_GENRES = Table("former_genres", GENRES.ddl)
 
 
+def genre_spellings(tables: Snapshot) -> DataFrame:
+    """The genres, and the names that were merged away with the `genre_id` that now stands for each."""
+    return union_all([tables.genres, tables.read(FORMER_GENRES)])
+
+
 def survivors(tables: Tables) -> DataFrame:
     """Each genre with the `survivor_id` and `survivor_name` of its most used spelling.
 

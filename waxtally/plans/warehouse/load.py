@@ -1,10 +1,12 @@
-"""The load job: landed polls in, sales and dimensions out.
+"""The load job: landed polls and pages in, sales and dimensions out.
 
-A batch is committed whole or not at all, together with the ids of its polls. Whatever is offered again is
-left out, so a rerun or a restart loads no poll twice.
+A batch is committed whole or not at all, together with the files that it took and the ids of its polls. Only new files
+are opened, and a poll that is offered again is left out, so a rerun or a restart loads nothing twice.
+
+A page is fetched only after a poll names it, so the first sales of a new release come before their page. Such events
+wait in a table of their own, for however long it takes, and every batch that brings their page judges them anew.
 """
 
-from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
@@ -13,74 +15,81 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents, dollars
 from waxtally.functions.numbers import or_zero
-from waxtally.functions.times import day_of
+from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import is_small, lookup, narrowed
+from waxtally.operators.joins import lookup, narrowed
 from waxtally.operators.ranking import newest
 from waxtally.plans.ingest import transform
-from waxtally.plans.ingest.pages import page_details, succeeded
+from waxtally.plans.ingest.pages import page_details
 from waxtally.plans.warehouse import dimensions
-from waxtally.plans.warehouse.detail import detailed_sales
+from waxtally.plans.warehouse.detail import detailed_sales, sold_releases
 from waxtally.plans.warehouse.dimensions import ARTIST, COUNTRY, GENRE, SOLD_RELEASE
-from waxtally.scratch import new_folder, stage, stage_measured
+from waxtally.scratch import new_folder, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import feed
-from waxtally.sources.inbox import Inbox
-from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASES, SALES, Table
+from waxtally.sources.inbox import EmptyInboxError, Inbox
+from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, ITEM_PAGES, RELEASES, SALES, Table
+from waxtally.sources.sinks import staged_days
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
-# The sales table, with two more columns that trace a loaded sale to its event.
-TRACED_SALES = Table(SALES.name, f"{SALES.ddl}, poll_id bigint, event_pos int", SALES.day, SALES.day_from)
+# The sales table, with more columns that trace a loaded sale to its event and to the batch that loaded it.
+TRACED_SALES = Table(
+    SALES.name,
+    f"{SALES.ddl}, poll_id bigint, event_pos int, event_key binary, version bigint, recovered boolean",
+    SALES.day,
+    SALES.day_from,
+)
 LOADED_POLLS = Table("loaded_polls", "poll_id bigint")
 PAGES = Table("page_details", "url string, fetch_id bigint, release_date date, genre_names array<string>")
-RECOVERED_EVENTS = Table("recovered_events", "poll_id bigint, event_pos int")
+WAITING = Table(
+    "waiting_events",
+    f"poll_id bigint, event_pos int, polled_at timestamp_ntz, url string, reason string, event {feed.event_type()}",
+    day="poll_day",
+    day_from="polled_at",
+)
 
 NUMBERED_TABLES = (SALES, RELEASES, ARTISTS, GENRES, COUNTRIES)
-SALE_ROW = (*SOLD_RELEASE, "sale_date", "amount_paid_usd", "country", "genre_names")
+SALE_ROW = (*SOLD_RELEASE, "sale_date", "amount_paid_usd", "country", "genre_names", "recovered")
+SALE_DETAILS = ("sale_id", "sale_date", "sale_price", "country_name", *SOLD_RELEASE, "genres")
 
 
-def write_batch(batch: Batch, polls: DataFrame, source: Tables) -> dict[str, int]:
-    """Write one batch, uncommitted, with the item pages and places of `source`; return its figures."""
-    return _write_new_pages(batch, source) | _write_polls(batch, polls)
+def write_batch(batch: Batch, polls: DataFrame | None, source: Tables) -> dict[str, int]:
+    """Write one batch, uncommitted, with the item pages and places of `source`; return its figures, if any."""
+    pages_read, offered, _ = run_together(
+        batch.spark,
+        lambda: _write_new_pages(batch, source),
+        lambda: [] if polls is None else [_new_events(batch, polls)],
+        partial(batch.note_highest_ids, *NUMBERED_TABLES),
+    )
+    figures = {"pages_read": pages_read} if pages_read else {}
+    if pages_read and batch.holds(WAITING):
+        offered.append(_wake_events(batch))
+    return figures | _write_events(batch, union_all(offered)) if offered else figures
 
 
-def load_polls(store: Store, polls: DataFrame, source: Tables, name: str) -> None:
-    """Load polls as one batch. If nothing is new, nothing is committed."""
+def load_polls(store: Store, polls: DataFrame | None, source: Tables, name: str) -> None:
+    """Load polls, and the waiting events whose page has come, as one batch. If nothing is new, nothing is committed."""
     batch = store.begin(name)
-    if figures := write_batch(batch, polls, source):
-        batch.commit(**figures)
+    batch.commit_if_changed(**write_batch(batch, polls, source))
 
 
-def load_landed(store: Store, landing: Inbox, source: Tables) -> None:
-    """Load whatever is new in a landing folder as one batch."""
-    load_polls(store, landing.read(), source, "landed polls")
+def load_landed(store: Store, landing: Inbox, source: Tables, name: str = "landed polls") -> None:
+    """Like `load_polls`, for the files that are new in a landing folder."""
+    batch = store.begin(name)
+    batch.commit_if_changed(**write_batch(batch, landing.take_new(batch), source))
 
 
-def retry_rejects(store: Store, source: Tables) -> None:
-    """Load, once, the events that were rejected for want of a page and whose page has come since.
+def require_polls(store: Store, landing: Inbox) -> None:
+    """Fail if no poll at all has ever reached the store."""
+    if not store.holds(LOADED_POLLS):
+        raise EmptyInboxError(f"No polls have landed in {landing.folder}")
 
-    A page is fetched only after a poll names it, so the first sales of a new release always come this way.
-    """
-    batch = store.begin("retried rejects")
-    figures = _write_new_pages(batch, source)
-    event = RECOVERED_EVENTS.columns
-    rejected = batch.read(transform.REJECTS).join(batch.read(RECOVERED_EVENTS), event, "left_anti")
-    judged = transform.judged_events(transform.waiting_events(rejected), newest(batch.read(PAGES), ["url"], "fetch_id"))
-    rows, counted = stage_measured(transform.accepted(judged).select(*event, *SALE_ROW), recovered=F.count("*"))
-    if counted["recovered"]:
-        batch.note_highest_ids(*NUMBERED_TABLES)
-        batch.append(RECOVERED_EVENTS, rows)
-        figures |= _write_sales(batch, rows)
-    if figures:
-        batch.commit(**figures)
-
-
-def pending_days(store: Store, polls: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The days that have polls not yet loaded, oldest first, each with its polls."""
-    day = day_of("polled_at")
-    for pending in sorted(_unloaded(store, polls).agg(F.collect_set(day)).first()[0]):
-        yield pending, polls.where(day == pending)
+
+def pending_days(store: Store, polls: DataFrame) -> list[tuple[date, DataFrame]]:
+    """The days that have polls not yet loaded, oldest first, each with those polls. The backlog is read once."""
+    unloaded = polls.join(store.read(LOADED_POLLS), "poll_id", "left_anti")
+    return list(staged_days(unloaded, "polled_at").items())
 
 
 def catch_up(store: Store, polls: DataFrame, source: Tables) -> None:
@@ -109,6 +118,12 @@ def loaded_sales(store: Store) -> DataFrame:
     return store.read_added(TRACED_SALES).where(F.col("poll_id").isNotNull())
 
 
+def detailed_loaded_sales(store: Store) -> DataFrame:
+    """`loaded_sales` with all their names."""
+    sales = loaded_sales(store)
+    return detailed_sales(store, sales, sold_releases(store, sales)).withColumn("genres", F.array_distinct("genres"))
+
+
 def feed_to_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land all polls, load them into a copy of the stored tables, and return the new sales as written."""
     source = Tables(spark, data_dir)
@@ -116,10 +131,8 @@ def feed_to_star_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     landing.deliver(source.feed_polls)
     store = Store(spark, out_dir or new_folder(spark, "warehouse"), copy_of=source)
     load_landed(store, landing, source)
-    genres = F.array_distinct("genres").alias("genres")
-    return detailed_sales(store, loaded_sales(store)).select(
-        "poll_id", "event_pos", "sale_id", "sale_date", "sale_price", "country_name", *SOLD_RELEASE, genres
-    )
+    require_polls(store, landing)
+    return detailed_loaded_sales(store).select("poll_id", "event_pos", *SALE_DETAILS)
 
 
 def feed_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +144,7 @@ def feed_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "warehouse")
     store = Store(spark, out_dir, copy_of=source)
-    backlog = list(pending_days(store, source.feed_polls))
+    backlog = pending_days(store, source.feed_polls)
     for day, polls in backlog[:-1]:
         load_polls(store, polls, source, day.isoformat())
     for day, polls in backlog[-1:]:
@@ -144,35 +157,50 @@ def feed_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return daily_ledger(restarted)
 
 
-def _write_new_pages(batch: Batch, source: Tables) -> dict[str, int]:
-    """Write what the fetches since the last run say, uncommitted, so that no page is parsed twice."""
-    fetches = source.item_pages.where(succeeded())
-    if "fetch_id" in batch.marks:
-        fetches = fetches.where(F.col("fetch_id") > batch.marks["fetch_id"])
-        if fetches.isEmpty():
-            return {}
-    pages = dimensions.with_genre_names(page_details(fetches, source.place_names))
-    written = batch.append(PAGES, pages, highest=F.max("fetch_id"))
-    batch.raise_mark("fetch_id", written["highest"])
-    return {"pages_read": written["rows"]}
-
-
-def _write_polls(batch: Batch, polls: DataFrame) -> dict[str, int]:
-    """Write all that the polls not yet loaded add, uncommitted; return the ledger's figures, if any."""
-    pages = newest(narrowed(batch.read(PAGES), transform.needed_urls(polls)), ["url"], "fetch_id")
-    judged = transform.with_rejected_text(transform.judged_polls(_unloaded(batch, polls), pages, feed.ITEM_FIELDS))
-    opens_poll = F.col("event_pos") <= 0
-    (judged, counted), _ = run_together(
-        batch.spark,
-        partial(stage_measured, judged.select(*transform.REJECTS.columns, *SALE_ROW), polls=F.count_if(opens_poll)),
-        partial(batch.note_highest_ids, *NUMBERED_TABLES),
+def _write_new_pages(batch: Batch, source: Tables) -> int:
+    """Write what the newly landed fetches say, whatever their ids, and return the number of pages."""
+    fetches = Inbox(batch.spark, source.path(ITEM_PAGES), ITEM_PAGES).take_new(batch)
+    if fetches is None:
+        return 0
+    return batch.append(PAGES, dimensions.with_genre_names(page_details(fetches, source.place_names)))["rows"]
+
+
+def _new_events(batch: Batch, polls: DataFrame) -> DataFrame:
+    """The events of the polls not yet loaded. Of the loaded ids, only the batch's own range is read."""
+    events, ids = stage_measured(transform.offered_events(polls), first=F.min("poll_id"), last=F.max("poll_id"))
+    loaded = batch.read(LOADED_POLLS).where(F.col("poll_id").between(ids["first"], ids["last"]))
+    return events.join(loaded, "poll_id", "left_anti").withColumn("recovered", F.lit(False))
+
+
+def _wake_events(batch: Batch) -> DataFrame:
+    """Take the events off the waiting table whose page is new in this batch. Only their days are rewritten."""
+    urls = batch.read_new(PAGES).select("url")
+    woken = lookup(narrowed(batch.read(WAITING), urls), urls, "url", "left_semi")
+    woken, found = stage_measured(woken, days=F.collect_set(WAITING.day))
+    if days := found["days"]:
+        batch.replace_parts(WAITING, lookup(batch.read_parts(WAITING, days), urls, "url", "left_anti"), days)
+    as_offered = {"status": F.lit("ok"), "unreadable_body": F.lit(None).cast("string"), "recovered": F.lit(True)}
+    return woken.drop("url", "reason", WAITING.day).withColumns(as_offered)
+
+
+def _write_events(batch: Batch, events: DataFrame) -> dict[str, int]:
+    """Write each event as a sale, as waiting or as rejected for good; return the ledger's figures, if any."""
+    pages = newest(narrowed(batch.read(PAGES), events.select(transform.needed_url())), ["url"], "fetch_id")
+    judged = transform.with_rejected_text(transform.judged_events(events, pages))
+    waits, opens_poll = transform.waits_for_page(), (F.col("event_pos") <= 0) & ~F.col("recovered")
+    kept = (feed.event_key().alias("event_key"), "url", F.when(waits, F.col("event")).alias("event"))
+    judged, counted = stage_measured(
+        judged.select(*transform.REJECTS.columns, *SALE_ROW, *kept),
+        polls=F.count_if(opens_poll),
+        events_retried=F.count_if("recovered"),
     )
-    if not counted["polls"]:
+    if not any(counted.values()):
         return {}
     added, *_ = run_together(
         batch.spark,
         lambda: _write_sales(batch, transform.accepted(judged)),
-        lambda: batch.append(transform.REJECTS, transform.rejects(judged)),
+        lambda: batch.append(WAITING, judged.where(waits)),
+        lambda: batch.append(transform.REJECTS, transform.rejects(judged).where(~waits)),
         lambda: batch.append(LOADED_POLLS, judged.where(opens_poll)),
     )
     return counted | added
@@ -202,18 +230,11 @@ def _write_sales(batch: Batch, rows: DataFrame) -> dict[str, int]:
     }
 
 
-def _unloaded(tables: Tables, polls: DataFrame) -> DataFrame:
-    loaded = tables.read(LOADED_POLLS)
-    if not is_small(loaded):
-        # Matching ids alone first mostly leaves so few that the bodies need no shuffle.
-        loaded = stage(loaded.join(polls.select("poll_id"), "poll_id", "left_semi"))
-    return polls.join(loaded, "poll_id", "left_anti")
-
-
 def _add_sales(batch: Batch, rows: DataFrame, sold: DataFrame) -> dict[str, int]:
     sales = rows.withColumnsRenamed({"amount_paid_usd": "sale_price", "country": "country_name"})
     sales = lookup(lookup(sales, sold, SOLD_RELEASE), COUNTRY.ids(batch, rows), "country_name", "left")
     sales = with_new_ids(sales, "sale_id", ["poll_id", "event_pos"], batch.marks["sale_id"])
+    sales = sales.withColumn("version", F.lit(batch.state.version).cast("bigint"))
     revenue = or_zero(F.sum(cents("sale_price")))
     written = batch.append(TRACED_SALES, sales, highest=F.max("sale_id"), cents=revenue)
     batch.raise_mark("sale_id", written["highest"])

@@ -1,25 +1,50 @@
-"""How much the stored sales overstate, since the loader keeps whatever overlapping polls deliver twice."""
+"""How much the sales overstate, since the loader keeps whatever overlapping polls deliver twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents, dollars
 from waxtally.functions.numbers import change_pct
-from waxtally.sources.store import open_tables
+from waxtally.plans.warehouse.load import TRACED_SALES, load_polls
+from waxtally.scratch import new_folder
+from waxtally.sources.store import Store, open_tables
 
 
-def repeated_sale_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's units and revenue as reported and with every sale counted once, and the excess in percent.
+def daily_repeats(store: Store) -> DataFrame:
+    """Each day's `units` and `revenue` as reported, how much of them is no new sale, and that excess in percent.
 
-    Rows that agree in time, price, country and release are one sale.
+    A loaded sale is *repeated* if an earlier poll, or an earlier event of its poll, brought the same purchase: the
+    same feed time, URL, country, price and title. It counts on the day of its own poll. Sales from before the loader
+    carry no such identity; one of those is *copied* if another agrees in time, price, country and release.
     """
-    sales = open_tables(spark, data_dir).sales
-    distinct = sales.groupBy("sale_day", "sale_date", "sale_price", "country_id", "release_id").count()
-    reported, once = F.sum(F.col("count") * cents("sale_price")), F.sum(cents("sale_price"))
-    return distinct.groupBy("sale_day").agg(
-        F.sum("count").alias("units"),
-        F.count("*").alias("distinct_units"),
-        dollars(reported).alias("revenue"),
-        dollars(once).alias("distinct_revenue"),
-        change_pct(reported, once).alias("overstated_pct"),
+    is_traced = F.col("event_key").isNotNull()
+    content = F.when(~is_traced, F.struct("sale_date", "country_id", "release_id")).alias("content")
+    purchases = store.read(TRACED_SALES).groupBy("event_key", content, "sale_price", "sale_day").count()
+    # However often a purchase came, it has one row for each day.
+    days = Window.partitionBy("event_key", "content", "sale_price").orderBy("sale_day")
+    is_first_day = F.row_number().over(days) == 1
+    purchases = purchases.withColumn("surplus", F.col("count") - is_first_day.cast("bigint"))
+
+    def worth(units: Column) -> Column:
+        return F.sum(units * cents("sale_price"))
+
+    def totals(prefix: str, units: Column) -> tuple[Column, Column]:
+        return F.sum(units).alias(f"{prefix}units"), dollars(worth(units)).alias(f"{prefix}revenue")
+
+    rows, surplus = F.col("count"), F.col("surplus")
+    return purchases.groupBy("sale_day").agg(
+        *totals("", rows),
+        *totals("repeated_", F.when(is_traced, surplus).otherwise(0)),
+        *totals("copied_", F.when(is_traced, 0).otherwise(surplus)),
+        change_pct(worth(rows), worth(rows - surplus)).alias("overstated_pct"),
     )
+
+
+def repeated_sale_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `daily_repeats` of a warehouse, or of plain tables once their feed is loaded into a copy of them."""
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, Store):
+        return daily_repeats(tables)
+    store = Store(spark, new_folder(spark, "warehouse"), copy_of=tables)
+    load_polls(store, tables.feed_polls, tables, "all polls")
+    return daily_repeats(store)

@@ -9,6 +9,7 @@ class Folder:
     """A folder that need not exist yet. Only for small files such as commit records and reports."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,6 +44,15 @@ class Folder:
         finally:
             stream.close()
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a file, or write it anew, so that no reader ever sees half of it."""
+        draft = f".{name}.{uuid4().hex}"
+        self.write_text(draft, text)
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._files, self._child(draft), self._child(name), options)
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
         draft = f".{name}.{uuid4().hex}"

@@ -1,10 +1,12 @@
 """Folders in which new rows land as files."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import FEED_POLLS, Table
+from waxtally.sources.store import Batch
 
 _JSON_LINES = {"format": "json", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -13,6 +15,11 @@ class EmptyInboxError(ValueError):
     """Nothing at all has landed, which means that whatever fills the folder is not running."""
 
 
+def taken_files(table: Table) -> Table:
+    """A store's record of the landed files that it has consumed. A file that was written again counts as new."""
+    return Table(f"taken_{table.name}", "path string, length bigint, modified bigint")
+
+
 class Inbox:
     """The landing folder of one table. Polls land as JSON lines, which any poller can write; the rest as Parquet."""
 
@@ -33,9 +40,24 @@ class Inbox:
                 return rows
         raise EmptyInboxError(f"No {self.table.name} have landed in {self.folder}")
 
+    def take_new(self, batch: Batch) -> DataFrame | None:
+        """The rows of the files that no batch has taken yet, if any. Older files are listed, but never opened.
+
+        The files count as taken once `batch` commits.
+        """
+        if not Folder(self.spark, self.folder).exists():
+            return None
+        taken = taken_files(self.table)
+        listing = self.spark.read.format("binaryFile").load(self.folder)
+        landed = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+        new = landed.join(batch.read(taken), taken.columns, "left_anti")
+        paths = batch.append(taken, new, paths=F.collect_set("path"))["paths"]
+        return self._load(self.spark.read, sorted(paths)) if paths else None
+
     def stream(self) -> DataFrame:
         """The rows as they land."""
         return self._load(self.spark.readStream)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return self.table.with_day(reader.load(self.folder, schema=self.table.ddl, mode="FAILFAST", **self._options))
+    def _load(self, reader: DataFrameReader | DataStreamReader, files: list[str] | None = None) -> DataFrame:
+        rows = reader.load(files or self.folder, schema=self.table.ddl, mode="FAILFAST", **self._options)
+        return self.table.with_day(rows)

@@ -6,6 +6,7 @@ its own and then publishes one small record that lists the folders now making up
     commits/00000002.json
     artists/batch=<id>/part-*.parquet
     sale_facts/batch=<id>/sale_day=2025-12-29/part-*.parquet
+    subscribers/batch=<id>/bucket=7/part-*.parquet
 
 Readers follow the newest record. They never see a batch that stopped half-way, and no file is ever changed
 or removed. A store has one writer at a time.
@@ -30,6 +31,7 @@ from waxtally.sources.files import Folder
 from waxtally.sources.schemas import STAR, Table
 from waxtally.sources.tables import Tables, no_rows
 
+BUCKETS = 8
 _VERSION_DIGITS = 8
 
 
@@ -46,6 +48,8 @@ class Commit:
     # For each table, the outside folder that it started from and the folders added since.
     inherited: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    # How many buckets the bucketed tables have; fixed when the store is set up.
+    buckets: int = BUCKETS
 
 
 class Snapshot(Tables):
@@ -65,17 +69,25 @@ class Snapshot(Tables):
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self._folders(table), self._inherited(table))
 
+    def holds(self, table: Table) -> bool:
+        """Whether any of a table's rows lie in this store."""
+        return bool(self._folders(table))
+
     def read_added(self, table: Table) -> DataFrame:
         """The rows written to this store, without those that it started from."""
         return self._read(table, self._folders(table), [])
 
-    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
-        """Some days of a table that is laid out by day, without even listing the others."""
-        wanted = tuple(f"={day}" for day in days)
-        folders = [folder for folder in self._folders(table) if folder.endswith(wanted)]
-        inherited = [rows.where(F.col(table.day).isin(*days)) for rows in self._inherited(table)]
+    def read_parts(self, table: Table, parts: Collection[date | int]) -> DataFrame:
+        """Some days or buckets of a table, without even listing the others."""
+        wanted = {f"{table.part}={part}" for part in parts}
+        folders = [folder for folder in self._folders(table) if _part_name(folder) in wanted]
+        inherited = [rows.where(self.part_of(table).isin(*parts)) for rows in self._inherited(table)]
         return self._read(table, folders, inherited)
 
+    def part_of(self, table: Table) -> Column:
+        """The day or bucket that a row of the table belongs in."""
+        return F.pmod(F.xxhash64(table.bucket_from), self.state.buckets) if table.bucket_from else F.col(table.day)
+
     def _folders(self, table: Table) -> list[str]:
         return self.state.folders.get(table.name, [])
 
@@ -124,6 +136,15 @@ class Store(Snapshot):
         self._commits.publish_text(_record(state.version), json.dumps(asdict(state)))
         self.state = state
 
+    def superseded(self, table: Table) -> list[str]:
+        """The paths of a table's folders that the newest commit does not list: replaced, or never committed."""
+        root = self.path(table)
+        written = Folder(self.spark, root).names()
+        if table.part:
+            written = [f"{batch}/{name}" for batch in written for name in Folder(self.spark, f"{root}/{batch}").names()]
+        unlisted = set(written) - set(self._folders(table))
+        return sorted(f"{root}/{folder}" for folder in unlisted if not folder.endswith("/_SUCCESS"))
+
     def ledger(self) -> DataFrame:
         """One row per committed batch: `version`, `batch` and the map of its `figures`."""
         ledger = Table("commits", "version bigint, batch string, figures map<string,bigint>")
@@ -144,37 +165,49 @@ class Batch(Snapshot):
         self.state.version += 1
         self.state.batch = name
 
-    def start_afresh(self) -> None:
+    def start_afresh(self, buckets: int = BUCKETS) -> None:
         """Leave all earlier tables and marks out of this commit."""
-        self.state = Commit(self.state.version, self.state.batch)
+        self.state = Commit(self.state.version, self.state.batch, buckets=buckets)
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> dict[str, Any]:
         """Add rows. Returns their number as `rows`, and the aggregates asked for in `figures`."""
         folders, measured = self._write(table, rows, figures)
-        self.state.folders[table.name] = self._folders(table) + folders
+        if folders:
+            self.state.folders[table.name] = self._folders(table) + folders
         return measured
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.state.folders[table.name], _ = self._write(table, rows, {})
+    def read_new(self, table: Table) -> DataFrame:
+        """The rows that this batch has written to a table."""
+        committed = set(self._store.state.folders.get(table.name, []))
+        return self._read(table, [folder for folder in self._folders(table) if folder not in committed], [])
+
+    def replace(self, table: Table, rows: DataFrame, **figures: Column) -> dict[str, Any]:
+        """Make `rows` the whole table. Returns figures as `append` does."""
+        self.state.folders[table.name], measured = self._write(table, rows, figures)
         self.state.inherited.pop(table.name, None)
+        return measured
+
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[date | int] = ()) -> None:
+        """Make `rows` the whole content of the `parts` and of those that occur in them, and leave the others.
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the days that occur in them, and leave the other days."""
+        A table that started from outside files has no parts yet. It is laid out now, once, so name all the parts.
+        """
         if table.name in self.state.inherited:
-            raise ValueError(f"{table.name} started from files that are not laid out by day")
+            others = self.read(table).where(~self.part_of(table).isin(*parts))
+            self.replace(table, union_all([others, rows]))
+            return
         folders, _ = self._write(table, rows, {})
-        days = set(map(_day_part, folders))
-        kept = [folder for folder in self._folders(table) if _day_part(folder) not in days]
+        replaced = {*map(_part_name, folders), *(f"{table.part}={part}" for part in parts)}
+        kept = [folder for folder in self._folders(table) if _part_name(folder) not in replaced]
         self.state.folders[table.name] = kept + folders
 
     def compact(self, table: Table) -> None:
-        """Rewrite what many batches added to a table, or to some of its days, as few files of a good size."""
-        batches_per_day = Counter(map(_day_part, self._folders(table)))
-        scattered = [folder for folder in self._folders(table) if batches_per_day[_day_part(folder)] > 1]
+        """Rewrite what many batches added to a table, or to some of its parts, as few files of a good size."""
+        batches_per_part = Counter(map(_part_name, self._folders(table)))
+        scattered = [folder for folder in self._folders(table) if batches_per_part[_part_name(folder)] > 1]
         if scattered:
             rows = self._read(table, scattered, [])
-            merged, _ = self._write(table, rows if table.day else rows.hint("rebalance"), {})
+            merged, _ = self._write(table, rows if table.part else rows.hint("rebalance"), {})
             self.state.folders[table.name] = sorted(set(self._folders(table)) - set(scattered)) + merged
 
     def note_highest_ids(self, *tables: Table) -> None:
@@ -199,17 +232,22 @@ class Batch(Snapshot):
         self.state.figures = figures
         self._store.publish(self.state)
 
+    def commit_if_changed(self, **figures: int) -> None:
+        if self.state.folders != self._store.state.folders:
+            self.commit(**figures)
+
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[list[str], dict]:
         folder = f"batch={uuid4().hex}"
         path = f"{self.path(table)}/{folder}"
         rows = table.with_day(rows.select(*table.columns))
-        rows = rows.hint("rebalance", table.day) if table.day else rows
+        if table.part:
+            rows = rows.withColumn(table.part, self.part_of(table)).hint("rebalance", table.part)
         rows, observation = observed(rows, rows=F.count("*"), **figures)
-        rows.write.parquet(path, partitionBy=table.day)
+        rows.write.parquet(path, partitionBy=table.part)
         measured = observation.get
-        if table.day:
-            days = [name for name in Folder(self.spark, path).names() if name.startswith(table.day)]
-            return [f"{folder}/{day}" for day in days], measured
+        if table.part:
+            parts = [name for name in Folder(self.spark, path).names() if name.startswith(table.part)]
+            return [f"{folder}/{part}" for part in parts], measured
         return [folder] if measured["rows"] else [], measured
 
 
@@ -222,6 +260,6 @@ def _record(version: int) -> str:
     return f"{version:0{_VERSION_DIGITS}d}.json"
 
 
-def _day_part(folder: str) -> str:
-    """The `<day column>=<day>` that a folder ends with; empty for a table that is not laid out by day."""
+def _part_name(folder: str) -> str:
+    """The `<column>=<day or bucket>` that a folder ends with; empty for a table without parts."""
     return folder.partition("/")[2]

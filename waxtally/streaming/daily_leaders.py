@@ -51,7 +51,7 @@ def _update_days(tables: Tables, batch: Batch, sales: DataFrame) -> None:
     whole_days = star.tally(sales, "sale_day").withColumn("chart", F.lit(ALL_SALES))
     add_to_days(batch, ENTRY_TOTALS, union_all([star.chart_totals(tables, sales, "sale_day"), whole_days]), days)
 
-    totals = batch.read_days(ENTRY_TOTALS, days)
+    totals = batch.read_parts(ENTRY_TOTALS, days)
     touched = star.leaders_side_by_side(totals, "sale_day", charts=[ALL_SALES, *LEADER_OF_CHART]).select(
         "sale_day",
         F.col(f"{ALL_SALES}.units").alias("transactions"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waxtally.functions.money import dollars
-from waxtally.plans import star
-from waxtally.plans.warehouse.detail import detailed_releases
+from waxtally.plans.warehouse.detail import detailed_releases, sold_releases
 from waxtally.plans.warehouse.dimensions import SOLD_RELEASE
 from waxtally.plans.warehouse.load import loaded_sales, write_batch
 from waxtally.scratch import new_folder
@@ -20,7 +19,10 @@ from waxtally.streaming.runner import start_stream
 
 
 def start_feed_load(polls: DataFrame, source: Tables, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
-    """Load each micro-batch with the item pages of `source`. An empty warehouse starts as a copy of it."""
+    """Load each micro-batch, and the events whose page has come, with the item pages of `source`.
+
+    An empty warehouse starts as a copy of `source`.
+    """
     return start_stream("feed-load", polls, partial(write_batch, source=source), warehouse_dir, every, copy_of=source)
 
 
@@ -31,7 +33,7 @@ def stream_feed_to_star(spark: SparkSession, data_dir: str, deliveries: int = DE
     replay(source, {FEED_POLLS: "poll_id"}, lambda polls: start_feed_load(polls, source, out_dir), deliveries)
 
     store = Store(spark, out_dir, copy_of=source)
-    gained = detailed_releases(store, star.release_totals(store, loaded_sales(store)))
+    gained = detailed_releases(store, sold_releases(store, loaded_sales(store)))
     all_sales = store.sales.groupBy("release_id").agg(F.count("*").alias("total_sales"))
     added = store.read_added(RELEASES).select("release_id", F.lit(True).alias("added"))
     return (

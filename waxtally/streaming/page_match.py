@@ -3,8 +3,8 @@
 Spark's stream-stream join would pair every sale of a hit with every fetch of it, and drop late polls. Here
 both streams are put on one time line per URL, where a sale's match is simply the next fetch.
 
-Fetches arrive in time order, give or take `FETCH_DELAY`; polls may be any amount late. A sale stays open,
-with its match so far, until the fetches have passed its limit, and is then appended for good.
+Polls and fetches may both be any amount late. Matches are laid out by poll day. New fetches have the stored sales
+of their URLs and times matched again, and only the days that they could serve are rewritten.
 """
 
 from datetime import timedelta
@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from waxtally.functions.text import full_url
 from waxtally.functions.times import day_of, unix_second
 from waxtally.operators import union_all
+from waxtally.operators.joins import lookup
 from waxtally.operators.running import Fold, with_running
 from waxtally.plans.ingest.pages import succeeded
-from waxtally.scratch import checkpoint, new_folder, stage_measured
+from waxtally.scratch import new_folder, stage, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import feed
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, Table
@@ -28,18 +29,18 @@ from waxtally.streaming.replay import DELIVERIES, replay
 from waxtally.streaming.runner import start_stream
 
 RUN_LIMIT = timedelta(minutes=15)
-FETCH_DELAY = timedelta(hours=1)
 
 SALE = ("poll_id", "event_pos", "full_url", "polled_at")
-_MATCH = (
-    "poll_id bigint, event_pos int, full_url string, polled_at timestamp_ntz, fetch_id bigint, fetched_at timestamp_ntz"
+MATCHES = Table(
+    "page_matches",
+    "poll_id bigint, event_pos int, full_url string, polled_at timestamp_ntz, "
+    "fetch_id bigint, fetched_at timestamp_ntz",
+    day="poll_day",
+    day_from="polled_at",
 )
-SETTLED = Table("settled_sales", _MATCH)
-OPEN = Table("open_sales", _MATCH)
 FETCHES = Table(
     "fetches", "full_url string, fetch_id bigint, fetched_at timestamp_ntz", day="fetch_day", day_from="fetched_at"
 )
-LATEST_FETCH = "latest_fetch_second"
 
 
 def start_page_match(polls: DataFrame, fetches: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -51,7 +52,7 @@ def start_page_match(polls: DataFrame, fetches: DataFrame, out_dir: str, every:
 
 def matches(store: Store) -> DataFrame:
     """Every sale so far with its fetch, which is null if the page did not come in time or has not come yet."""
-    return union_all([store.read(SETTLED), store.read(OPEN)]).drop("polled_at")
+    return store.read(MATCHES).drop("polled_at", MATCHES.day)
 
 
 def stream_sale_page_match(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -63,23 +64,27 @@ def stream_sale_page_match(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def _match_arrivals(batch: Batch, arrivals: DataFrame) -> None:
-    pending, times = stage_measured(
-        union_all([batch.read(OPEN).select(*SALE), arrivals]),
-        latest_fetch=unix_second(F.max("fetched_at")),
-        poll_days=F.collect_set(day_of("polled_at")),
-    )
-    batch.raise_mark(LATEST_FETCH, times["latest_fetch"])
-    days = {day + timedelta(days=later) for day in times["poll_days"] for later in (0, 1)}
-    matched = checkpoint(_with_next_fetch(union_all([pending, batch.read_days(FETCHES, days)])))
-
-    patience = (RUN_LIMIT + FETCH_DELAY).total_seconds()
-    settled = F.coalesce(unix_second("polled_at") + patience < batch.marks.get(LATEST_FETCH), F.lit(False))
-    run_together(
-        batch.spark,
-        lambda: batch.append(FETCHES, pending.where(F.col("fetch_id").isNotNull())),
-        lambda: batch.append(SETTLED, matched.where(settled)),
-        lambda: batch.replace(OPEN, matched.where(~settled)),
+    served_from = F.col("fetched_at") - F.lit(RUN_LIMIT)
+    arrivals, days = stage_measured(
+        arrivals,
+        polled=F.collect_set(day_of("polled_at")),
+        served=F.array_union(F.collect_set(day_of(served_from)), F.collect_set(day_of("fetched_at"))),
     )
+    fetches = arrivals.where(F.col("fetch_id").isNotNull())
+    spans = stage(fetches.groupBy("full_url").agg(F.min(served_from).alias("start"), F.max("fetched_at").alias("end")))
+    stored = lookup(batch.read_parts(MATCHES, days["served"]), spans, "full_url", "left")
+    is_touched = F.col("polled_at").between(F.col("start"), F.col("end")).eqNullSafe(True)
+
+    fetch_days = {day + timedelta(days=later) for day in (*days["polled"], *days["served"]) for later in (0, 1)}
+    time_line = union_all([stored.where(is_touched).select(*SALE), arrivals, batch.read_parts(FETCHES, fetch_days)])
+    matched = stage(_with_next_fetch(time_line))
+
+    def write_matches() -> None:
+        on_served_day = day_of("polled_at").isin(days["served"])
+        batch.replace_parts(MATCHES, union_all([stored.where(~is_touched), matched.where(on_served_day)]))
+        batch.append(MATCHES, matched.where(~on_served_day))
+
+    run_together(batch.spark, write_matches, lambda: batch.append(FETCHES, fetches))
 
 
 def _with_next_fetch(sales_and_fetches: DataFrame) -> DataFrame:

@@ -46,6 +46,6 @@ def stream_sale_dedupe(spark: SparkSession, data_dir: str, deliveries: int = DEL
 def _append_unseen(batch: Batch, sales: DataFrame) -> dict[str, int]:
     day = F.coalesce(day_of(from_unix_second("utc_date")), F.lit(date.max))
     arrived, named = stage_measured(sales.distinct().withColumn("sale_day", day), days=F.collect_set("sale_day"))
-    known = narrowed(batch.read_days(DISTINCT_SALES, named["days"]), arrived.select("utc_date"))
+    known = narrowed(batch.read_parts(DISTINCT_SALES, named["days"]), arrived.select("utc_date"))
     unseen = arrived.subtract(known.select(*arrived.columns))
     return {"sales_added": batch.append(DISTINCT_SALES, unseen)["rows"]}
