@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.functions.lists import sorted_set
+from waxtally.operators import union_all
+from waxtally.operators.joins import lookup
+from waxtally.scratch import stage, stage_measured
 
 
 def baskets(links: DataFrame, owner: str, item: str) -> DataFrame:
@@ -28,3 +31,25 @@ def cooccurrence(rows: DataFrame, weight: Column) -> DataFrame:
         .groupBy("item", "other")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def frequent_sets(rows: DataFrame, least: float) -> DataFrame:
+    """Every sorted set of `items` that at `least` so many baskets hold, with their `count` and summed `weight`.
+
+    Sets grow by one item in each pass. A basket goes along with each of its frequent sets as the `rest` of its items,
+    and equal rests are merged. Every step is a sum that tasks start on their own, so a popular item is no hot key.
+    """
+    sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
+    start = {"items": F.slice("basket", 1, 0), "rest": F.sort_array(F.array_distinct("basket")), "count": F.lit(1)}
+    growing, found = rows.withColumns(start), []
+    while True:
+        merged = stage(growing.where(F.size("rest") > 0).groupBy("items", "rest").agg(*sums))
+        longer = merged.select("*", F.posexplode("rest")).withColumns(
+            {"items": F.array_append("items", F.col("col")), "rest": F.slice("rest", F.col("pos") + 2, F.size("rest"))}
+        )
+        totals = longer.groupBy("items").agg(*sums)
+        frequent, counted = stage_measured(totals.where(F.col("count") >= least), sets=F.count("*"))
+        found.append(frequent)
+        if not counted["sets"]:
+            return union_all(found)
+        growing = lookup(longer, frequent.select("items"), "items", "left_semi")

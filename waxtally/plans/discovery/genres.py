@@ -1,13 +1,12 @@
 """Which genres are tagged together."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.functions.numbers import or_zero
-from waxtally.operators.baskets import cooccurrence
+from waxtally.operators.baskets import cooccurrence, frequent_sets
 from waxtally.operators.communities import communities
-from waxtally.operators.joins import lookup, shuffle_width
+from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import first_by
 from waxtally.plans import star
 from waxtally.scratch import stage, stage_measured
@@ -41,34 +40,13 @@ def frequent_genre_sets(
     """
     tables = open_tables(spark, data_dir)
     releases = star.catalogue_totals(tables).join(star.genre_lists(tables), "release_id")
-    releases = releases.select(F.array_distinct("genres").alias("genres"), "units")
+    releases = releases.select(F.array_distinct("genres").alias("basket"), or_zero("units").alias("weight"))
     releases, counted = stage_measured(releases, tagged=F.count("*"))
-    tagged = max(counted["tagged"], 1)
+    tagged = counted["tagged"]
+    frequent = frequent_sets(releases, max(min_releases, round(min_share * tagged, 6)))
+    frequent = frequent.toDF("genre_names", "release_count", "units").withColumn("genre", F.explode("genre_names"))
 
-    # Half a release of slack keeps rounding in the miner from dropping a set that is just frequent enough.
-    needed = max(min_releases, round(min_share * tagged, 6))
-    support = min((needed - 0.5) / tagged, 1)
-    model = FPGrowth(itemsCol="genres", minSupport=support, numPartitions=shuffle_width(releases)).fit(releases)
-    sets = _described_sets(stage(model.freqItemsets.where(F.col("freq") >= needed)), tagged)
-
-    # To sum its units, a set is tested only against the releases of its rarest genre.
-    return (
-        lookup(releases.withColumn("rarest", F.explode("genres")), stage(sets), "rarest")
-        .where(F.size(F.array_except("genre_names", "genres")) == 0)
-        .groupBy("genre_names", "release_count")
-        .agg(or_zero(F.sum("units")).alias("units"), F.max("lift").alias("lift"))
-    )
-
-
-def _described_sets(frequent: DataFrame, tagged: int) -> DataFrame:
-    """The mined sets of two or more, each with its `lift` and its `rarest` genre."""
-    singles = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("genre"), F.col("freq").alias("own"))
+    singles = frequent.where(F.size("genre_names") == 1).select("genre", F.col("release_count").alias("own"))
     lift = F.col("release_count") / tagged / F.product(F.col("own") / tagged)
-    return (
-        frequent.where(F.size("items") > 1)
-        .withColumns({"genre_names": F.sort_array("items"), "release_count": F.col("freq")})
-        .withColumn("genre", F.explode("items"))
-        .join(singles, "genre")
-        .groupBy("genre_names", "release_count")
-        .agg(first_by("genre", F.col("own")).alias("rarest"), lift.alias("lift"))
-    )
+    sets = lookup(frequent.where(F.size("genre_names") > 1), singles, "genre")
+    return sets.groupBy("genre_names", "release_count", "units").agg(lift.alias("lift"))
