@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import RELEASED, at, document, item, numbered_sales, page
-from tests.comparing import rows_of
+from tests.comparing import database, in_order, rows_of
 from tests.small_market import FRESH, MARKET, MONDAY, TUESDAY
 from waxtally.plans.ingest.extract import feed_extract
 from waxtally.plans.ingest.transform import REJECTS
@@ -21,6 +21,7 @@ from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import ITEM_PAGES, PLACE_NAMES, STAR
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
+from waxtally.sql_specs import sql_spec
 
 
 def contents(store: Store) -> dict[str, list]:
@@ -119,6 +120,29 @@ def test_day_by_day_a_sale_takes_its_page_as_of_the_run_that_loads_it(spark, as_
     ]
 
 
+def test_late_pages_give_the_outcomes_of_judging_every_open_event_each_day(spark, sample_dir):
+    judged = f"""SELECT poll_id, event_pos, reason, release_date FROM ({sql_spec("feed_events")})
+                 LEFT JOIN ({sql_spec("feed_rejects")}) USING (poll_id, event_pos)
+                 LEFT JOIN ({sql_spec("feed_transform")}) USING (poll_id, event_pos)"""
+    expected, landed = {}, {"feed_polls": "polled_at::DATE", "item_pages": "fetched_at::DATE"}
+    with database(sample_dir) as connection:
+        days = connection.sql(" UNION ".join(f"SELECT {day} FROM {table}" for table, day in landed.items()))
+        for (today,) in sorted(days.fetchall()):
+            for table, day in landed.items():
+                whole = connection.read_parquet(f"{sample_dir}/{table}.parquet")
+                whole.filter(f"{day} <= '{today}'").create_view(table)
+            for poll_id, event_pos, reason, released in connection.sql(judged).fetchall():
+                before = expected.get((poll_id, event_pos), [None])[0]
+                if before in (None, "no_page", "no_release_date"):
+                    sold = ("recovered" if before else "loaded", today, released)
+                    expected[poll_id, event_pos] = (reason, None, None) if reason else sold
+
+    outcomes = rejected_sale_retry(spark, sample_dir)
+    found = rows_of(outcomes.select("poll_id", "event_pos", "outcome", "loaded_on", "release_date"))
+    assert found == in_order((*event, *outcome) for event, outcome in expected.items())
+    assert outcomes.selectExpr("count(DISTINCT sale_id) = count(loaded_on) AND any(outcome = 'recovered')").first()[0]
+
+
 def test_a_load_does_not_bring_back_a_merged_genre(spark, tables_of, out_dir):
     spellings = {"genres": [(1, "Hip Hop"), (2, "Hip-Hop"), (3, "Hiphop")], "release_genres": [(2, 1)]}
     fetch = (1, "https://moth.example/Tides", MONDAY, 200, page("hip-hop", "hiphop"))
