@@ -26,10 +26,10 @@ def extracted(spark, pages: list[tuple]) -> list[str]:
 
 def test_only_recurrence_within_a_host_removes_an_unmarked_template(spark, either_plan):
     chance, pages, expected = random.Random(6), [], []
-    for site, count in (("big", 120), ("small", 12)):
+    for site, count, paragraph in (("big", 120, "<div class='e5'>{}</div>"), ("small", 12, "<p>{}</p>")):
         for i in range(count):
             blocks = [prose(chance, 30), prose(chance, 8), *["A line that many articles quote."] * (i % 3 == 0)]
-            article = "".join(f"<p>{block}</p>" for block in blocks)
+            article = "".join(map(paragraph.format, blocks))
             markup = LAYOUT.format(site=site, article=article, offer=i % 4)
             pages.append((f"https://u@{site.upper()}.example:{i}/", markup))
             expected.append("\n".join(blocks))

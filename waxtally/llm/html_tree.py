@@ -48,6 +48,8 @@ class Element:
     start: int
     end: int = 0
     subtree: int = 0
+    # Whether no other block with text lies within.
+    is_leaf: bool = True
     content: list[str] = field(default_factory=list)
 
 
@@ -82,6 +84,7 @@ def parse(html: str) -> Page:
                 page.elements.append(done)
                 if top:
                     top.content.append(str(digest))
+                    top.is_leaf &= done.is_leaf and done.block is not done
             if done.tag in tags:
                 return
 

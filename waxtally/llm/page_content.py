@@ -31,22 +31,15 @@ class Content:
     def __init__(self, page: Page):
         self._parts, self._elements = list(page.parts), page.elements
         self._whole = Element("", "", None, None, 0, len(page.parts))
+        self._copies = Counter(element.subtree for element in page.elements)
         self._words = {element: _attribute_words(element.attributes) for element in page.elements}
         self._delete([])
         self._delete(self._furniture())
 
     def article(self, template: Mapping[int, bool]) -> str:
-        """The article's blocks as lines. `template` has the recurring subtrees, and whether each is site-wide.
-
-        A site-wide subtree always goes. One that merely recurs stays if it is a plain paragraph or the like, since
-        articles quote each other. A marked article is never lost to recurrence, or reprints would come out empty.
-        """
-        marked = self._marked_article()
-        recurring = [element for element in self._elements if element.subtree in template]
-        if marked and 2 * self._covered([e for e in recurring if self._is_prose(e)], marked) > self._chars(marked):
-            recurring = [e for e in recurring if not self._is_prose(e) and 2 * self._chars(e) <= self._chars(marked)]
-        self._delete([e for e in recurring if template[e.subtree] or not self._is_prose(e)])
-
+        """The article's blocks as lines. `template` has the recurring subtrees, and whether each is site-wide."""
+        if template:
+            self._delete(self._template_elements(template))
         root = self._marked_article() or self._whole
         if root.tag != "article":
             self._delete(self._link_lists())
@@ -66,10 +59,6 @@ class Content:
     def _chars(self, element: Element) -> int:
         return self._before[element.end] - self._before[element.start]
 
-    def _covered(self, elements: list[Element], within: Element) -> int:
-        """How many characters of an element lie in any of some others."""
-        return self._sums_upward(set(elements)).get(within, 0)
-
     def _sums_upward(self, chosen: set[Element]) -> dict[Element, int]:
         """For each element, its characters that lie in chosen elements at or below it."""
         sums: dict[Element, int] = {}
@@ -80,8 +69,29 @@ class Content:
                 sums[element.parent] = sums.get(element.parent, 0) + sums[element]
         return sums
 
-    def _is_prose(self, element: Element) -> bool:
-        return element.tag in PROSE_TAGS and not self._words[element]
+    def _titled(self) -> dict[Element, int]:
+        """The headlines and the elements around them."""
+        return self._sums_upward({element for element in self._elements if element.tag == "h1"})
+
+    def _template_elements(self, template: Mapping[int, bool]) -> list[Element]:
+        """Site-wide subtrees go. Those that merely recur go unless they are part of a story, as stories are reprinted.
+
+        Such a part holds a headline, is plain prose, or is set like a neighbour that is the page's own. A marked
+        article keeps even its site-wide parts if they are most of it, or a site of near copies would come out empty.
+        """
+        recurring = [element for element in self._elements if element.subtree in template]
+        own = {(e.parent, e.tag, e.attributes) for e in self._elements if e.subtree not in template and e.is_leaf}
+        titled, marked = self._titled(), self._marked_article()
+
+        def is_story(e: Element) -> bool:
+            is_plain = e.tag in PROSE_TAGS and not self._words[e]
+            return e in titled or is_plain or (e.is_leaf and (e.parent, e.tag, e.attributes) in own)
+
+        story = set(filter(is_story, recurring))
+        is_reprint = marked and 2 * self._sums_upward(story).get(marked, 0) > self._chars(marked)
+        # A line that the page holds twice may be the template's in one place and the story's in the other.
+        kept = {e for e in story if is_reprint or not template[e.subtree] or self._copies[e.subtree] > 1}
+        return [element for element in recurring if element not in kept and element is not marked]
 
     def _is_main(self, element: Element) -> bool:
         return element.tag == "main" or "role=main" in self._words[element]
@@ -103,7 +113,7 @@ class Content:
 
     def _marked_article(self) -> Element | None:
         """The `article` with a headline, or else the largest unless it is a small part of the main element, or that."""
-        titled = self._sums_upward({element for element in self._elements if element.tag == "h1"})
+        titled = self._titled()
         main = max(filter(self._is_main, self._elements), key=self._chars, default=None)
         articles = (element for element in self._elements if element.tag == "article")
         article = max(articles, key=lambda element: (element in titled, self._chars(element)), default=None)
@@ -117,7 +127,7 @@ class Content:
         headings = sorted((element for element in inside if element.tag in HEADINGS), key=lambda e: e.tag)
         if not headings or headings[0].tag > "h2" or headings[0].tag in (other.tag for other in headings[1:]):
             return within
-        paragraphs = Counter(element.parent for element in inside if element.tag == "p")
+        paragraphs = Counter(e.parent for e in inside if e.is_leaf and e.block is e and e.tag not in HEADINGS)
         around, headline = headings[0], self._chars(headings[0])
         while self._chars(around) < self._chars(within):
             around = around.parent
