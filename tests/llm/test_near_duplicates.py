@@ -85,7 +85,7 @@ def test_groups_equal_those_from_all_pairs_for_any_block_size(spark, crowded, mo
 def test_the_threshold_itself_links_and_odd_ids_stay(spark, either_plan):
     words = [f"w{i}" for i in range(20)]
     texts = [" ".join(words), " ".join(words[:17]).upper(), " ".join(words[4:]), *[" ".join(words)] * 2, None, ""]
-    docs = documents(spark, texts, [5, 2, 1, 5, None, 7, 8])
+    docs = documents(spark, [*texts, *texts[1:3] * 3], [5, 2, 1, 5, None, 7, 8, *[2, 1] * 3])
     kept = drop_near_duplicates(docs, shingle_words=1, percent=85)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 1, None, 7, 8])

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, prose
+from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
 from waxtally.llm.corpus import read_table
 from waxtally.scratch import stage
 
@@ -49,5 +49,14 @@ def test_each_stage_acts_on_what_was_planted_and_on_nothing_else(spark, tmp_path
     assert mixed.keys() == packed.keys() == {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
 
 
+def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
+    folder = write_corpus(tmp_path, [])
+    rows = [*[(1, "same words", "en", "web", 10)] * 2, (None, "same words", None, None, None), (2, None, "en", "", 0)]
+    docs = stage(with_clashes(spark.createDataFrame(rows, list(corpus_pipeline.DOCUMENT_COLUMNS))))
+    counts = {name: apply(spark, docs, folder).count() for name, apply in corpus_pipeline.STAGES}
+    assert counts.pop("mixing") <= 4
+    assert counts == {"toxicity": 4, "near_duplicates": 3, "personal_data": 4, "packing": 4}
+
+
 def test_an_empty_corpus_gives_an_empty_manifest(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

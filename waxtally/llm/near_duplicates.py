@@ -72,9 +72,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows, with all their columns, that `near_duplicate_groups` keeps."""
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where(~F.col("kept")).select("doc_id")
-    return SideTable.of(dropped).joined_to(docs, "doc_id", "left_anti", hot=False)
+    """The rows, with all their columns, that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
+    verdicts = near_duplicate_groups(docs, shingle_words, percent).groupBy("doc_id", "kept").count().dropna()
+    exceptions = SideTable.of(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    plain = exceptions.joined_to(docs, "doc_id", "left_anti", hot=False)
+    repeated = exceptions._replace(rows=exceptions.rows.where("kept"))
+    if repeated.rows.isEmpty():
+        return plain
+    return plain.unionByName(repeated.joined_to(docs, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 @dataclass(frozen=True)
