@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mask, mix and pack.
 
-Every stage takes all that the one before it kept. All but the last return the columns of the documents.
+Every stage takes all that the one before it kept. All but the last return the columns of the documents, and drop
+any others. All read whole texts of any length, take a null text as empty, and turn an empty table into an empty one.
+A row without an id is a document like any other, but is nobody's duplicate. Repeated rows share every verdict, and
+the second stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written to the shared folder and read back.
-
-    Extra columns are dropped, and an empty table passes through every stage as an empty one.
-    """
+    """Apply all stages to a folder's documents. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
