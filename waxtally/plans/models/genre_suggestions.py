@@ -11,7 +11,7 @@ from waxtally.functions.lists import or_no_names, sorted_list
 from waxtally.functions.numbers import or_zero
 from waxtally.operators import union_all
 from waxtally.operators.baskets import cooccurrence
-from waxtally.operators.joins import lookup, shuffle_width
+from waxtally.operators.joins import lookup, probe_of, shuffle_width
 from waxtally.operators.ranking import top_k
 from waxtally.plans import star
 from waxtally.plans.models.quality import publish
@@ -62,10 +62,10 @@ def subscriber_genre_recommendations(
     follows = subscribers.select("subscriber_id", F.explode("basket").alias("item"))
     followers = follows.groupBy("item").agg(F.count("*").alias("followers"))
 
-    # Each follow brings its genre's votes as one sparse vector. They are unpacked and summed after the last shuffle.
-    vectors = lookup(follows, stage(_vote_vectors(subscribers, followers)), "item")
+    # Each follow fetches its genre's votes as one sparse vector. If those are broadcast, no vote is ever shuffled.
+    vectors = stage(_vote_vectors(subscribers, followers))
     learned = (
-        vectors.repartition(shuffle_width(vectors), "subscriber_id")
+        lookup(follows.repartition(shuffle_width(follows), "subscriber_id"), vectors, "item", probe=probe_of(follows))
         .select("subscriber_id", "item", F.inline("vector"))
         .groupBy("subscriber_id", "genre_name")
         .agg(F.sum("votes").alias("votes"), F.bool_or(F.col("genre_name") == F.col("item")).alias("followed"))

@@ -1,7 +1,7 @@
 """Tidying the many small folders that frequent loads leave behind."""
 
 from waxtally.plans.ingest.transform import REJECTS
-from waxtally.plans.subscriptions.merge import LOG, REJECTED
+from waxtally.plans.subscriptions.merge import ERASED, LOG, REJECTED
 from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, TRACED_SALES, WAITING
 from waxtally.sources.inbox import taken_files
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, STAR, SUBSCRIPTION_CHANGES
@@ -15,6 +15,7 @@ WAREHOUSE_TABLES = (
     WAITING,
     LOG,
     REJECTED,
+    ERASED,
     *map(taken_files, (FEED_POLLS, ITEM_PAGES, SUBSCRIPTION_CHANGES)),
 )
 
