@@ -20,7 +20,9 @@ from waxtally.scratch import stage
 
 BROADCAST_TOKENS = 600_000
 # A task passes its counts on when it holds this many, and starts afresh.
-HELD_COUNTS = 1_500_000
+HELD_COUNTS = 1_000_000
+# Every byte of text can become a token, which takes some fifty bytes of working memory.
+SLICE_BYTES = 1 << 20
 
 
 class Tokenizer(NamedTuple):
@@ -43,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, training: Column) -> Dat
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             for trains in (True, False):
                 texts = batch["text"].filter(pc.equal(batch["trains"], trains))
                 token, uses = pc.value_counts(tokenizer.split(texts).values).flatten()
@@ -72,7 +74,7 @@ def sum_tariffs(docs: DataFrame, *tariffs: Tariff) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast([_most_used(tariff) for tariff in tariffs])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             columns = [batch["doc_id"]]
             for split, table in zip(splits, frequent.value, strict=True):
                 columns += _sums_and_rest(split(batch["text"]), table)
@@ -91,6 +93,7 @@ def sum_tariffs(docs: DataFrame, *tariffs: Tariff) -> DataFrame:
 
 def _merged(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("uses", "sum"), ("count", "sum")])
+    pa.default_memory_pool().release_unused()
     return pa.table({"token": sums["token"], "uses": sums["uses_sum"], "count": sums["count_sum"]})
 
 
