@@ -48,4 +48,5 @@ def test_on_empty_tables(spark, tables_of, name):
     if name in NAMES:
         check(spark, tables_of(), name)
     else:
-        assert QUERIES[name](spark, tables_of()).collect() == []
+        # Days without sales are published too: two listed reports of eleven rows.
+        assert len(QUERIES[name](spark, tables_of()).collect()) == (22 if name == "daily_report_publish" else 0)
