@@ -84,6 +84,11 @@ def test_sequences_give_back_every_document(spark, as_if_large, ids_of):
     assert found == Counter((doc_id, *own[at : at + 64]) for doc_id, own in whole for at in range(0, len(own), 64))
 
 
+def test_places_do_not_depend_on_the_layout_of_the_input(spark):
+    pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS start", "1 + id * id % 40 AS length")
+    assert sorted(place_pieces(pieces, 64).collect()) == sorted(place_pieces(pieces.repartition(5), 64).collect())
+
+
 def test_no_documents_give_no_sequences(spark):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, []), tokenizer_file(VOCABULARY)))).isEmpty()
 

@@ -62,15 +62,16 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     """Add to each piece (`doc_id`, `start`, `length`) its `sequence_id`, counted from 0, and its `offset` there.
 
     The pieces of a sequence follow each other without gaps, the longest first. Equal pieces each get a place. Columns
-    named `sequence_id` or `offset` are replaced; the others, such as `ids`, travel with their piece.
+    named `sequence_id` or `offset` are replaced; the others, such as `ids`, travel with their piece. Places do not
+    depend on the order or the partitioning of the input, unless ids are null.
     """
     unit = -(-sequence_length // LENGTH_CLASSES)
     capacity = sequence_length // unit
     piece = F.struct(*(pieces[f"`{name}`"] for name in pieces.drop("sequence_id", "offset").columns))
     size = F.least(F.ceil(F.col("length") / unit), F.lit(capacity))
     fitting = F.when(F.col("length").between(1, sequence_length), size).otherwise(F.raise_error("A piece does not fit"))
-    # The write fixes the lanes, so they may follow the order of the rows.
-    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(LANES_PER_PARTITION * shuffle_width(pieces)))
+    owner = F.coalesce("doc_id", F.monotonically_increasing_id())
+    lane = F.pmod(F.xxhash64(owner, "start"), F.lit(LANES_PER_PARTITION * shuffle_width(pieces)))
     sized = stage(pieces.select(piece.alias("piece"), fitting.alias("size"), lane.alias("lane")))
 
     lanes = sized.groupBy("size", "lane").count()
