@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 SLICE_BYTES = 2 << 20
 # Every row counts as this much longer than its text, which also bounds the rows of a slice.
 ROW_BYTES = 1024
@@ -44,6 +46,16 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(pa.array(self.offsets(), pa.int32()), self.values)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's usual batch of texts is ten times that, and both the executor and the worker hold it several times over,
+    outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy()
 
@@ -57,7 +69,10 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of `text`."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], limit))
+    yield from (batch[part] for batch in batches for part in slices(batch["text"], limit))
+    # A worker outlives its tasks, and its allocators would keep all that the hungriest of them ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def non_empty(lists: pa.ListArray) -> Ragged:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.llm.batches import Ragged, sliced
+from waxtally.llm.batches import Ragged, limit_arrow_batches, sliced
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.link_groups import smallest_reachable, stars
 from waxtally.llm.side_tables import SideTable
@@ -45,6 +45,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     nothing and are kept. Rows that share an id count as connected, and each gives a row. Other columns are ignored,
     and an empty table gives no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), or_empty("text").alias("text"))
     corpus = _Corpus(texts, shingle_words, percent)
     sketched = stage(corpus.sketched())

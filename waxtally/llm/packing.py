@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waxtally.llm.batches import sliced
+from waxtally.llm.batches import limit_arrow_batches, sliced
 from waxtally.llm.cutting_stock import Pattern, plan_patterns
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.word_encoder import WordEncoder
@@ -39,6 +39,7 @@ def cut_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece holding `end_id`. Every row is a document,
     whether its id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = end_id.to_bytes(ID_BYTES, "little")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from waxtally.llm.batches import Ragged, sliced
+from waxtally.llm.batches import Ragged, limit_arrow_batches, sliced
 from waxtally.llm.expressions import or_empty
 from waxtally.scratch import stage
 
@@ -57,6 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, training: Column) -> Dat
         if held:
             yield from _merged(held).to_batches()
 
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(or_empty("text").alias("text"), training.eqNullSafe(True).alias("trains"))
     partial = texts.mapInArrow(counted, f"token {tokenizer.token_type}, uses bigint, count bigint")
     return partial.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waxtally.llm.batches import slices
+from waxtally.llm.batches import limit_arrow_batches, slices
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.ftrl import Model, Settings, fit, probabilities
 from waxtally.scratch import stage
@@ -42,6 +42,7 @@ def train_classifier(
             model = fit(examples["text"], examples["toxic"].to_numpy() == 1, settings)
             yield pa.RecordBatch.from_pylist([model._replace(features=model.features.view(np.int64))._asdict()])
 
+    limit_arrow_batches(docs.sparkSession)
     sample = _sample(docs, labels, examples_per_label, bytes_per_label).repartition(1).sortWithinPartitions("text_key")
     learned = sample.mapInArrow(fitted, "features array<bigint>, weights array<double>, bias double").toArrow()
     if not len(learned):
@@ -65,6 +66,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
 
 
 def _toxicity(docs: DataFrame, model: Model) -> Column:
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
