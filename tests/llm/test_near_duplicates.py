@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from waxtally.llm.batches import Ragged
 from waxtally.llm.link_groups import stars
 from waxtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from waxtally.llm.queries import near_duplicate_components
+from waxtally.llm.side_tables import SideTable
 from waxtally.llm.similarity_sketch import EMPTY, sketches
 
 
@@ -82,6 +84,54 @@ def test_groups_equal_those_from_all_pairs_for_any_block_size(spark, crowded, mo
     assert rows_of(found) == by_all_pairs(dict(enumerate(crowded)), size, percent)
 
 
+def test_a_crowd_that_just_falls_short_is_not_compared_pair_by_pair(spark, monkeypatch, either_plan):
+    """Any two of the 600 have 100 of 124 words in common. Two others, of 100 + 4 and 100 + 5 words, reach them all."""
+    seated, links = [], near_duplicates._Corpus.links
+
+    def counted_links(corpus, tiled):
+        seated.append(tiled.count())
+        return links(corpus, tiled)
+
+    def family(name: str, own_words: list[int]) -> list[str]:
+        passage = [f"{name}{i}" for i in range(100)]
+        return [" ".join(passage + [f"{name}{row}-{i}" for i in range(own)]) for row, own in enumerate(own_words)]
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6 * near_duplicates.NODE_WEIGHT)
+    monkeypatch.setattr(near_duplicates._Corpus, "links", counted_links)
+    texts = family("apart", [12] * 600) + family("joined", [12] * 600 + [4, 5, 30])
+    found = sorted(near_duplicate_groups(documents(spark, texts), shingle_words=1, percent=85).collect())
+    assert [row.component_id for row in found] == [*range(600), *[600] * 602, 1202]
+    assert sum(seated) < 15 * len(texts)
+
+
+def test_every_pair_that_could_add_a_link_shares_a_tile(spark, monkeypatch):
+    """Pools of any mixture of ordinary (None), aloof (False) and lone (True) nodes. Some keep just two nodes."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 3)
+    chance, seats, is_loner = random.Random(3), [], {}
+    for pool in range(60):
+        choices, largest = chance.choices([None, False, True], k=chance.randint(1, 3)), chance.choice([1, 8])
+        for node in range(100 * pool, 100 * pool + chance.randrange(2, 40)):
+            seats.append((pool, node, 1, 100 * pool if node % 100 < largest else node))
+            is_loner[node] = None if node % 100 < 2 else chance.choice(choices)
+    pools = near_duplicates._Pools(spark.createDataFrame(seats, ["pool", "node", "weight", "component"]))
+    aloof = SideTable.of(spark.createDataFrame(list(is_loner.items()), "node bigint, is_loner boolean").dropna())
+    tiles = defaultdict(set)
+    for node, tile in pools.in_full(aloof).collect():
+        tiles[node].add(tile)
+
+    for (pool, a, _, component), (other_pool, b, _, other_component) in combinations(seats, 2):
+        marks = (is_loner[a], is_loner[b])
+        if pool == other_pool and component != other_component and None in marks and True not in marks:
+            assert tiles[a] & tiles[b]
+
+
+def test_shingles_shared_with_an_id_of_several_texts_are_nobodys_own(spark):
+    rows = [(1, "a b c d"), (2, "a b c d e"), (2, "u v w"), (3, "x y z"), (4, "a b c d e f")]
+    texts = spark.createDataFrame(rows, ["node", "text"])
+    aloof = near_duplicates._Corpus(texts, shingle_words=1, percent=80).aloof(texts.select("node").distinct())
+    assert rows_of(aloof) == [(3, True), (4, False)]
+
+
 def test_the_threshold_itself_links_and_odd_ids_stay(spark, either_plan):
     words = [f"w{i}" for i in range(20)]
     texts = [" ".join(words), " ".join(words[:17]).upper(), " ".join(words[4:]), *[" ".join(words)] * 2, None, ""]

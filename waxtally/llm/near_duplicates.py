@@ -7,8 +7,10 @@ and returns one link for each node.
 
 1. A chain pass compares each block with the next. That is linear, and it joins up a large group of true copies.
 2. Buckets that now lie within one component are finished. Chain passes go on while they shrink the others fast.
-3. In what is left, nodes with too many shingles of their own to link with any other are set aside, which is exact.
-   All others outside a pool's largest component are compared with the whole pool.
+3. In what is left, each node's own shingles, which no other node has, bound its similarity exactly. With many of them
+   it links with nothing and is set aside; with about half as many it is aloof, and links with no other aloof node.
+4. The remaining pairs of a pool are compared, except those within its largest component and those of two aloof nodes.
+   So any number of documents that share one long passage, and fall just short of each other, take linear time.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ from waxtally.llm.expressions import or_empty
 from waxtally.llm.link_groups import smallest_reachable, stars
 from waxtally.llm.side_tables import SideTable
 from waxtally.llm.similarity_sketch import band_keys, bands_for, shingle_sets, similar_pairs
-from waxtally.operators.joins import shuffle_width
+from waxtally.operators.joins import narrowed, shuffle_width
 from waxtally.scratch import stage, stage_measured
 
 SHINGLE_WORDS = 5
@@ -35,6 +37,9 @@ PERCENT = 80
 BLOCK_WEIGHT, NODE_WEIGHT = 250_000, 500
 # With more blocks than this outside its largest component, a pool is worth shrinking before it is compared in full.
 FEW_BLOCKS = 4
+# The bits of a seat's kind. Two seats whose kinds share a bit need no comparison.
+IN_LARGEST, ALOOF = 1, 2
+KINDS = range((IN_LARGEST | ALOOF) + 1)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -119,8 +124,12 @@ class _Corpus:
         tiles = self._with_texts(tiled.select("node", "tile")).repartition(shuffle_width(tiled), "tile")
         return tiles.groupBy("tile").applyInArrow(compare, "a bigint, b bigint")
 
-    def loners(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that can link with none of the others, as too many of their shingles occur in none of them."""
+    def aloof(self, nodes: DataFrame) -> DataFrame:
+        """Each `node` that can link with no other aloof one, and whether it `is_loner` and links with none at all.
+
+        At threshold t, two linked sets differ in at most (1 - t) / (1 + t) of their summed sizes, so one of them has
+        no more than that share of its shingles to itself. Neither has more than 1 - t.
+        """
         shingle_words = self.shingle_words
 
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +138,26 @@ class _Corpus:
                 owners = batch.select(["node"]).append_column("size", pa.array(sets.sizes)).take(sets.rows())
                 yield owners.append_column("shingle", pa.array(sets.values.view(np.int64)))
 
-        # An id that stands for several texts is never set aside.
-        single = self._with_texts(nodes).groupBy("node").count().where(F.col("count") == 1).select("node")
-        shingles = self._with_texts(single).mapInArrow(listed, "node bigint, size bigint, shingle bigint")
+        texts = self._with_texts(nodes)
+        shingles = texts.mapInArrow(listed, "node bigint, size bigint, shingle bigint")
         holders = shingles.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.max("node").alias("node"), F.max("size").alias("size")
         )
         own = holders.where(F.col("holders") == 1).groupBy("node", "size").count()
-        return own.where(100 * F.col("count") > (100 - self.percent) * F.col("size")).select("node")
+        allowed = (100 - self.percent) * F.col("size")
+        # An id that stands for several texts may link through any of them, so it is never aloof.
+        several = texts.groupBy("node").count().where(F.col("count") > 1)
+        aloof = own.where((100 + self.percent) * F.col("count") > allowed).join(several, "node", "left_anti")
+        return aloof.select("node", (100 * F.col("count") > allowed).alias("is_loner"))
+
+    def only(self, nodes: DataFrame) -> "_Corpus":
+        """A written copy of these nodes' texts, so that many passes over them cost one pass over the corpus."""
+        return replace(self, texts=stage(self._with_texts(nodes.select("node").distinct())))
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
-        return SideTable.of(nodes).joined_to(self.texts, "node", hot=False)
+        wanted = SideTable.of(nodes)
+        texts = self.texts if wanted.is_short else narrowed(self.texts, wanted.rows.select("node"))
+        return wanted.joined_to(texts, "node", hot=False)
 
 
 class _Pools:
@@ -151,7 +169,6 @@ class _Pools:
         sizes = parts.groupBy("pool").agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
             F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"),
-            F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("inner"),
             F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("outer"),
         )
         sizes, measured = stage_measured(sizes.where(F.col("outer") > 0), pools=F.count("*"), widest=F.max("outer"))
@@ -162,20 +179,41 @@ class _Pools:
         """Tile i of a pool holds its blocks i and i + 1."""
         block = F.pmod(F.xxhash64("node", F.lit(seed)), "blocks")
         tiles = (F.greatest(F.least(tile, F.col("blocks") - 2), F.lit(0)) for tile in (block - 1, block))
-        return self._tiled(F.array_distinct(F.array(*tiles)))
+        return _tiled(self.seats, F.array_distinct(F.array(*tiles)))
+
+    def in_full(self, aloof: SideTable | None = None) -> DataFrame:
+        """Blocks hold seats of one kind, and there is a tile for every two blocks whose kinds need a comparison.
+
+        `aloof` was worked out among the nodes of the wide pools, and so holds only in those.
+        """
+        seats, kind = self.seats, F.when(F.col("component") == F.col("largest"), IN_LARGEST).otherwise(0)
+        if aloof is not None:
+            seats = aloof.joined_to(seats, "node", "left", hot=False)
+            seats = seats.where(~(_is_wide() & F.col("is_loner").eqNullSafe(True)))
+            kind += F.when(_is_wide() & F.col("is_loner").isNotNull(), ALOOF).otherwise(0)
+        weights = (F.sum(F.when(kind == each, F.col("weight")).otherwise(0)) for each in KINDS)
+        counts = F.array(*(F.ceil(weight / BLOCK_WEIGHT) for weight in weights)).alias("blocks_by_kind")
+        seats = SideTable.of(seats.groupBy("pool").agg(counts)).joined_to(seats.withColumn("kind", kind), "pool")
+
+        def blocks_of(other: int) -> Column:
+            blocks = F.col("blocks_by_kind")[other]
+            numbers = F.sequence(F.lit(other), len(KINDS) * blocks - 1, F.lit(len(KINDS)))
+            return F.when((blocks > 0) & (F.col("kind").bitwiseAND(other) == 0), numbers).otherwise(F.array())
+
+        block = F.col("kind") + len(KINDS) * F.pmod(F.xxhash64("node"), F.get("blocks_by_kind", "kind"))
+        partners = F.array_remove(F.concat(*map(blocks_of, KINDS)), block)
+        tiles = F.transform(partners, lambda other: F.xxhash64(F.least(other, block), F.greatest(other, block)))
+        fits_one_tile = F.least("blocks", sum(F.col("blocks_by_kind")[each] for each in KINDS)) <= 2
+        return _tiled(seats, F.when(fits_one_tile, F.array(F.lit(0))).otherwise(tiles))
+
+
+def _is_wide() -> Column:
+    return F.col("outer") > FEW_BLOCKS
 
-    def in_full(self) -> DataFrame:
-        """A tile for every two blocks, unless both hold the largest component. Its blocks are numbered last."""
-        is_inner, spread, outer = F.col("component") == F.col("largest"), F.xxhash64("node"), F.col("outer")
-        block = F.when(is_inner, outer + F.pmod(spread, "inner")).otherwise(F.pmod(spread, outer))
-        partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + F.col("inner")) - 1)
-        others = F.array_remove(partners, block)
-        tiles = F.transform(others, lambda other: F.xxhash64(F.least(other, block), F.greatest(other, block)))
-        return self._tiled(F.when(F.col("blocks") > 2, tiles).otherwise(F.array(F.lit(0))))
 
-    def _tiled(self, numbers: Column) -> DataFrame:
-        numbered = self.seats.withColumn("number", F.explode(numbers))
-        return numbered.select("node", F.xxhash64("pool", "number").alias("tile"))
+def _tiled(seats: DataFrame, numbers: Column) -> DataFrame:
+    numbered = seats.withColumn("number", F.explode(numbers))
+    return numbered.select("node", F.xxhash64("pool", "number").alias("tile"))
 
 
 def _shared(rows: DataFrame, key: str) -> SideTable:
@@ -193,13 +231,13 @@ def _bucket_links(corpus: _Corpus, members: DataFrame) -> DataFrame:
         links, pools = components.rows.toDF("a", "b"), _open_pools(members, components)
         if not FEW_BLOCKS < pools.widest <= widest / 2:
             break
+        if seed == 1:
+            corpus = corpus.only(pools.seats)
         links, widest = links.union(corpus.links(pools.chain(seed))), pools.widest
 
     if pools.widest > FEW_BLOCKS:
-        is_wide = F.col("outer") > FEW_BLOCKS
-        loners = SideTable.of(corpus.loners(pools.seats.where(is_wide).select("node").distinct()))
-        seats = loners.joined_to(pools.seats.where(is_wide), "node", "left_anti", hot=False)
-        pools = _Pools(seats.unionByName(pools.seats.where(~is_wide)).select("pool", "node", "weight", "component"))
+        aloof = SideTable.of(corpus.aloof(pools.seats.where(_is_wide()).select("node").distinct()))
+        return links.union(corpus.links(pools.in_full(aloof)))
     return links.union(corpus.links(pools.in_full())) if pools.widest else links
 
 
