@@ -21,8 +21,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the folder's labels, rejects. Without labels, nothing goes."""
-    model = train_classifier(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a classifier rejects. It learns from the folder's labelled documents; without any, nothing goes."""
+    model = train_classifier(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model).select(*DOCUMENT_COLUMNS)
 
 

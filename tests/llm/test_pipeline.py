@@ -49,6 +49,14 @@ def test_each_stage_acts_on_what_was_planted_and_on_nothing_else(spark, tmp_path
     assert mixed.keys() == packed.keys() == {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
 
 
+def test_toxic_documents_go_from_a_batch_that_has_no_labels_of_its_own(spark, tmp_path):
+    chance = random.Random(11)
+    folder = write_corpus(tmp_path, [prose(chance, 50) + " grubnik" * (i in TOXIC) for i in range(200)])
+    rows = [(1000 + i, prose(chance, 50) + " grubnik" * i, "en", "web", 0) for i in range(2)]
+    batch = spark.createDataFrame(rows, list(corpus_pipeline.DOCUMENT_COLUMNS))
+    assert corpus_pipeline.remove_toxic(spark, batch, folder).collect() == rows[:1]
+
+
 def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, [])
     rows = [*[(1, "same words", "en", "web", 10)] * 2, (None, "same words", None, None, None), (2, None, "en", "", 0)]
