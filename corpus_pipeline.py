@@ -6,6 +6,8 @@ A row without an id is a document like any other, but is nobody's duplicate. Rep
 the second stage leaves one of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from waxtally.llm.corpus import read_table
 from waxtally.llm.mixing import mix, with_topics
 from waxtally.llm.near_duplicates import drop_near_duplicates
 from waxtally.llm.pii import mask_personal_data
-from waxtally.llm.queries import packing_manifest
+from waxtally.llm.queries import packing_manifest, training_sequences
 from waxtally.llm.toxicity import drop_toxic, train_classifier
-from waxtally.scratch import stage
+from waxtally.scratch import stage, temporary_stages
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,7 +60,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each result is written to the shared folder and read back."""
+    return _applied(STAGES, spark, sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Write what `run` describes: the chosen, masked texts as `documents.parquet` and their ids as `sequences.parquet`.
+
+    Neither may exist yet. The results of the stages on the way are removed at the end.
+    """
+    with temporary_stages(spark):
+        docs = _applied(STAGES[:-1], spark, sf_dir)
+        docs.write.parquet(f"{out_dir}/documents.parquet")
+        training_sequences(docs).write.parquet(f"{out_dir}/sequences.parquet")
+
+
+def _applied(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for _, apply in stages:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

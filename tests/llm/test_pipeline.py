@@ -1,12 +1,13 @@
 """The insult and the addresses here are made up for the tests."""
 
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, prose, with_clashes
+from tests.llm.made_up import ODD_TEXTS, prose, stored, with_clashes
 from waxtally.llm.corpus import read_table
 from waxtally.scratch import stage
 
@@ -49,6 +50,21 @@ def test_each_stage_acts_on_what_was_planted_and_on_nothing_else(spark, tmp_path
     assert mixed.keys() == packed.keys() == {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
 
 
+def test_the_written_training_set_is_the_one_in_the_manifest(spark, tmp_path, out_dir):
+    chance = random.Random(12)
+    folder = write_corpus(tmp_path, [f"{prose(chance, 400)} kim@post.example" for _ in range(40)])
+    corpus_pipeline.write_training_set(spark, folder, out_dir)
+    docs, sequences = (stored(out_dir, table) for table in ("documents", "sequences"))
+    manifest = corpus_pipeline.run(spark, folder).collect()
+
+    assert {doc["doc_id"] for doc in docs} == {piece.doc_id for piece in manifest}
+    assert {doc["text"].split()[-1] for doc in docs} == {"<EMAIL>"}
+    assert sum(sequence["n_tokens"] for sequence in sequences) == sum(piece.length for piece in manifest)
+    ids = {sequence["sequence_id"]: sequence["ids"] for sequence in sequences}
+    for piece in manifest:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 def test_toxic_documents_go_from_a_batch_that_has_no_labels_of_its_own(spark, tmp_path):
     chance = random.Random(11)
     folder = write_corpus(tmp_path, [prose(chance, 50) + " grubnik" * (i in TOXIC) for i in range(200)])

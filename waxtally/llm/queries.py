@@ -10,12 +10,14 @@ from waxtally.llm.language_model import score_documents
 from waxtally.llm.mixing import mix, with_topics
 from waxtally.llm.near_duplicates import near_duplicate_groups
 from waxtally.llm.nearest_neighbours import build_index, search_index
-from waxtally.llm.packing import SEQUENCE_LENGTH, cut_pieces, place_pieces
+from waxtally.llm.packing import SEQUENCE_LENGTH, assemble_sequences, cut_pieces, place_pieces
 from waxtally.llm.pii import CERTAIN, find_personal_data
 from waxtally.llm.site_templates import extract_main_text
 from waxtally.llm.token_counts import with_token_counts
 from waxtally.scratch import stage
 
+PACKING_VOCABULARY = "word_bpe_49k.json"
+
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data as `spans`, each written `kind:start:end`.
@@ -63,10 +65,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `packing_manifest` describes, with their ids."""
+    return assemble_sequences(place_pieces(cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))))
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article without its site's template, and the article's length in code points."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
