@@ -145,3 +145,47 @@ def test_precision_and_recall_on_planted_acts(spark, tables_of):
     acts = by_hand.groups_of(dict(found.select("artist_id", "act_id").collect()))
     joined = [a // 2 == b // 2 for act in acts for a, b in combinations(act, 2)]
     assert sum(joined) >= 0.98 * len(joined) and sum(joined) >= 0.95 * 400
+
+
+def acts_of_one_name(spark, tables_of, namesakes: list[list[int]], others: list[list[int]]) -> set[frozenset]:
+    """The acts among artists of one name. Each artist is given as the genre of each of its releases."""
+    uses = [(artist, genre) for artist, genres in enumerate(namesakes + others) for genre in genres]
+    folder = tables_of(
+        artists=[(artist, "Moth") for artist in range(len(namesakes))],
+        releases=[(number, f"Title {number}", RELEASED, artist, "album") for number, (artist, _) in enumerate(uses)],
+        release_genres=[(number, genre) for number, (_, genre) in enumerate(uses)],
+    )
+    return by_hand.groups_of(dict(artist_identity_resolution(spark, folder).select("artist_id", "act_id").collect()))
+
+
+def test_like_profiles_are_linked_though_others_lead_their_genres(spark, tables_of):
+    # Genres 1 and 2 are telling only together. Genre 3 is too common to link even equal profiles.
+    namesakes = [[1, 2], [1, 2], [1, 1, 2], [1], [2], [3], [3]]
+    acts = acts_of_one_name(spark, tables_of, namesakes, [[1]] * 16 + [[2]] * 16 + [[3]] * 960)
+    assert acts == set(map(frozenset, [{0, 1, 2}, {3}, {4}, {5}, {6}]))
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_acts_of_a_common_name_equal_comparing_all_pairs(spark, tables_of, request, monkeypatch, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("waxtally.plans.discovery.identity.BLOCK_RECORDS", 4)
+    chance = random.Random(5)
+    namesakes = [[genre] for genre in range(60)]
+    namesakes += [chance.choices(chance.sample(range(60), 5), k=chance.randrange(2, 10)) for _ in range(300)]
+    others = [[chance.randrange(30)] for _ in range(600)] + [[60]] * 4000
+
+    users = Counter(genre for genres in namesakes + others for genre in set(genres))
+    rarity = {genre: math.log((len(namesakes + others) + 1) / max(count - 1, 1)) for genre, count in users.items()}
+    weights = [{genre: count * rarity[genre] for genre, count in Counter(genres).items()} for genres in namesakes]
+
+    def is_link(a: dict, b: dict) -> bool:
+        shared = a.keys() & b.keys()
+        cosine = sum(a[genre] * b[genre] for genre in shared) / math.hypot(*a.values()) / math.hypot(*b.values())
+        return cosine >= 0.3 and (len(namesakes) - 1) * math.exp(-sum(map(rarity.get, shared))) <= 0.02
+
+    records = range(len(namesakes))
+    links = [(a, b) for a, b in combinations(records, 2) if is_link(weights[a], weights[b])]
+    expected = by_hand.groups_of(by_hand.components(links + [(record, record) for record in records]))
+    assert len(links) > 50 and len(expected) > 100
+    assert acts_of_one_name(spark, tables_of, namesakes, others) == expected

@@ -9,9 +9,12 @@ directly or through others, by a shared clue:
 - a release title,
 - a shop host at which one of their own titles sold.
 
-Among the records with a like name, each is held against one other for each of its clues, never against all.
+Among the records with a like name, each is first held against one other for each of its clues, which joins most of an
+act in linear time. Those that are still apart are then compared exactly, wherever their genres allow a link at all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +22,10 @@ from waxtally.functions.numbers import or_zero
 from waxtally.functions.text import letters_and_digits, none_if_empty, url_host
 from waxtally.operators import union_all
 from waxtally.operators.components import connected_components
-from waxtally.operators.joins import lookup
+from waxtally.operators.joins import lookup, shuffle_width
 from waxtally.operators.ranking import first_by
 from waxtally.plans import star
-from waxtally.scratch import checkpoint, stage
+from waxtally.scratch import checkpoint, stage, stage_measured
 from waxtally.sources import feed
 from waxtally.sources.tables import Tables
 
@@ -30,6 +33,10 @@ from waxtally.sources.tables import Tables
 LIKE_PROFILES = 0.3
 # The genres that two namesakes share must be this unlikely to be shared by chance.
 COINCIDENCE = 0.02
+# The namesakes in one genre are split into blocks of about this size, and every block meets every other.
+BLOCK_RECORDS = 500
+# Added to upper bounds, so that rounding cannot rule out a link.
+SLACK = 1e-9
 
 
 def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +54,8 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stage(_with_like_names(checkpoint(_records(tables, sold))))
     namesakes = records.where(F.col("alike") > 1)
     profiles = stage(_genre_profiles(tables, namesakes))
-    links = union_all([_clue_links(stage(_clues(tables, sold, namesakes))), _profile_links(profiles)])
-    members = stage(_with_acts(records, stage(links), profiles))
+    links = union_all([_clue_links(stage(_clues(tables, sold, namesakes))), _leader_links(profiles)])
+    members = stage(_with_acts(records, _linked_records(links, profiles), profiles))
 
     acts = members.groupBy("act").agg(F.min(_seniority()).alias("head"), F.count("*").alias("act_records"))
     return lookup(members, acts, "act").select(
@@ -140,22 +147,111 @@ def _genre_profiles(tables: Tables, records: DataFrame) -> DataFrame:
     return weighed.select("record", "largest", "alike", "genre_id", "rarity", (weight / length).alias("weight"))
 
 
-def _profile_links(profiles: DataFrame) -> DataFrame:
+def _is_link(cosine: Column, shared_rarity: Column) -> Column:
+    # The more namesakes there are, the likelier it is that one of them shares some genres by chance.
+    chance = (F.col("alike") - 1) * F.exp(-shared_rarity)
+    return (chance <= COINCIDENCE) & (cosine >= LIKE_PROFILES)
+
+
+def _leader_links(profiles: DataFrame) -> DataFrame:
     """Compare each record's whole profile with that of the namesake who is most devoted to each of its genres."""
     same_genre = ["largest", "genre_id"]
     devoted = profiles.groupBy(*same_genre).agg(first_by("record", -F.col("weight")).alias("b"))
     pairs = lookup(profiles, stage(devoted), same_genre).select("record", "b").where("record <> b").distinct()
     others = profiles.select("record", "genre_id", "weight").toDF("b", "genre_id", "other_weight")
     shared = lookup(pairs.join(profiles, "record"), others, ["b", "genre_id"]).groupBy("record", "b", "alike")
-    # The more namesakes there are, the likelier it is that one of them shares some genres by chance.
-    chance = (F.col("alike") - 1) * F.exp(-F.sum("rarity"))
-    is_link = (F.sum(F.col("weight") * F.col("other_weight")) >= LIKE_PROFILES) & (chance <= COINCIDENCE)
+    is_link = _is_link(F.sum(F.col("weight") * F.col("other_weight")), F.sum("rarity"))
     return shared.agg(is_link.alias("is_link")).where("is_link").select(F.col("record").alias("a"), "b")
 
 
-def _with_acts(records: DataFrame, links: DataFrame, profiles: DataFrame) -> DataFrame:
+def _linked_records(links: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each linked record as `node` with its `component`, under the given links and all links between like profiles.
+
+    A step keeps one link for each record, so links never grow with the square of a name's records. It at least halves
+    the groups that can still be joined, and the steps go on until no link between two groups is left.
+    """
+    whole = stage(_whole_profiles(profiles))
+    same_profile = ["largest", "alike", "genres"]
+    distinct = stage(whole.groupBy(*same_profile).agg(F.min("record").alias("record")))
+    copies = lookup(whole, distinct.withColumnRenamed("record", "b"), same_profile)
+    links = stage(union_all([links, copies.select(F.col("record").alias("a"), "b")]))
+    while True:
+        linked = stage(connected_components(links.where(F.col("a") != F.col("b"))))
+        grouped = distinct.join(linked.toDF("record", "group"), "record", "left")
+        grouped = stage(grouped.withColumn("group", F.coalesce("group", "record")))
+        found, measured = stage_measured(_links_between_groups(_candidates(grouped)), links=F.count("*"))
+        if not measured["links"]:
+            return linked
+        links = union_all([linked.toDF("a", "b"), found])
+        # Groups only grow, so a record without a link out of its group will never have one.
+        distinct = grouped.drop("group").join(found.select(F.col("a").alias("record")), "record", "left_semi")
+
+
+def _sum_over(genres: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(genres, F.lit(0.0), lambda total, genre: total + F.coalesce(term(genre), F.lit(0.0)))
+
+
+def _could_link(genres: Column) -> Column:
+    """Whether sharing all these genres could be enough for a link. Their length bounds the cosine."""
+    length = F.sqrt(_sum_over(genres, lambda genre: genre["weight"] * genre["weight"]))
+    return _is_link(length + SLACK, _sum_over(genres, lambda genre: genre["rarity"]) + SLACK)
+
+
+def _whole_profiles(profiles: DataFrame) -> DataFrame:
+    """Each record's `genres`, rarest first. One that would not even link with a copy of itself links with nobody."""
+    genres = F.sort_array(F.collect_list(F.struct("rarity", "genre_id", "weight")), asc=False)
+    whole = profiles.groupBy("record", "largest", "alike").agg(genres.alias("genres"))
+    return whole.where(_is_link(F.lit(1.0), _sum_over(F.col("genres"), lambda genre: genre["rarity"])))
+
+
+def _candidates(grouped: DataFrame) -> DataFrame:
+    """Each record under every genre that could be the rarest one it shares in a link out of its `group`.
+
+    All else that such a pair shares comes later in both profiles, so `genres` starts there and must be enough for a
+    link by itself. `blocks` says into how many blocks the namesakes in the genre are split.
+    """
+    same_genre = ["largest", "genre_id"]
+    onward = F.slice("genres", F.col("pos") + 1, F.size("genres"))
+    placed = grouped.select("*", F.posexplode("genres.genre_id").alias("pos", "genre_id"))
+    starts = stage(placed.where(_could_link(onward)).select(*same_genre, "record", "group", "pos"))
+    sizes = starts.groupBy(*same_genre).agg(
+        F.ceil(F.count("*") / BLOCK_RECORDS).alias("blocks"), (F.min("group") != F.max("group")).alias("is_mixed")
+    )
+    mixed = lookup(starts, stage(sizes.where("is_mixed")), same_genre).select("record", "genre_id", "pos", "blocks")
+    return stage(mixed.join(grouped, "record").withColumn("genres", onward))
+
+
+def _links_between_groups(candidates: DataFrame) -> DataFrame:
+    """Each record `a` that links with any record of another group, and the first such group as `b`."""
+    tile = ["largest", "genre_id", "block", "other_block"]
+    own = F.pmod(F.xxhash64("record"), F.col("blocks"))
+    left = candidates.withColumn("block", own).withColumn("other_block", F.explode(F.sequence(F.lit(0), own)))
+    right = candidates.select(
+        "largest",
+        "genre_id",
+        F.explode(F.sequence(own, F.col("blocks") - 1)).alias("block"),
+        own.alias("other_block"),
+        F.col("record").alias("other"),
+        F.col("group").alias("other_group"),
+        F.map_from_arrays("genres.genre_id", "genres.weight").alias("weights"),
+    )
+    # Tiles are small in bytes but not in work, so Spark must not merge their partitions.
+    width = shuffle_width(candidates)
+    pairs = left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
+
+    def other_weight(genre: Column) -> Column:
+        return F.try_element_at("weights", genre["genre_id"])
+
+    cosine = _sum_over(F.col("genres"), lambda genre: genre["weight"] * other_weight(genre))
+    rarity = _sum_over(F.col("genres"), lambda genre: F.when(other_weight(genre).isNotNull(), genre["rarity"]))
+    once = (F.col("block") != F.col("other_block")) | (F.col("record") < F.col("other"))
+    links = pairs.where(once & (F.col("group") != F.col("other_group")) & _is_link(cosine, rarity))
+    ends = links.select(F.stack(F.lit(2), "record", "other_group", "other", "group").alias("a", "b"))
+    return ends.groupBy("a").agg(F.min("b").alias("b"))
+
+
+def _with_acts(records: DataFrame, linked: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each record's `verdict` and a label for its `act`."""
-    linked = stage(connected_components(links.where(F.col("a") != F.col("b"))))
     tagged = profiles.groupBy("record").agg(F.count("*").alias("genres"))
 
     judged = (
