@@ -69,6 +69,26 @@ def test_what_the_markup_alone_gives(markup, text):
     assert Content(parse(markup)).article({}) == text
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<section><p>{}<p>{}<p>{}<p>{}</section>",
+        "<section><h2>{}</h2><p>{}<p>{}</section><section><p>{}</section>",
+        "<div><p>{}<p>{}<p>{}</div><div><p>{}</div>",
+        "<div class='quote'>{}</div><div>{}<br>{}</div><p>{}",
+        "<div><div><b>{}</b><p>{}</div><div><b>{}</b><p>{}</div></div>",
+    ],
+)
+@pytest.mark.parametrize("paragraphs", [1, 30])
+def test_a_story_of_several_containers_is_whole_and_without_its_comments(body, paragraphs):
+    chance = random.Random(2)
+    lead, rest = [prose(chance, 60), prose(chance, 60 * paragraphs)], ["Dawn", prose(chance, 300), "Dusk", "The end."]
+    post = "<div><div><a href=/u>Reader {0}</a> <time>{0} May</time></div><p>Nice story!</div>"
+    thread = f"<div><h3>Two answers</h3>{post.format(1)}{post.format(2)}</div>"
+    markup = f"<main><section><h1>T</h1><p>{lead[0]}<p>{lead[1]}</section>{body.format(*rest)}{thread}</main>"
+    assert Content(parse(markup)).article({}) == "\n".join(["T", *lead, *rest])
+
+
 def test_odd_rows(spark):
     long = "<p>word " * 30_000
     pages = [(None, "<p>a"), ("no host", "<p>a"), ("", "<p>a"), ("//h/", None), ("//h/", ""), ("//h/", long)]

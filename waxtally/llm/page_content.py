@@ -5,7 +5,7 @@ comments, and the furniture of a site with too few pages, can only be told by wh
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from itertools import accumulate, groupby
 
@@ -21,6 +21,9 @@ FURNITURE_WORDS = frozenset(
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt li ol p pre table tbody td th thead tr ul".split())
 # Longer than a byline and a standfirst.
 STORY_CHARS = 300
+# A byline is a name and perhaps a date, but no sentence. One of these tags or words tells it from a subheading.
+BYLINE_MARKS = frozenset("a address author byline cite time user username".split())
+BYLINE = re.compile(r".{0,59}[^.!?…。！？\"”]")
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -43,7 +46,7 @@ class Content:
         root = self._marked_article() or self._whole
         if root.tag != "article":
             self._delete(self._link_lists())
-            root = self._around_headline(root)
+            self._delete(self._remarks(root))
         blocks = groupby(self._parts[root.start : root.end], lambda part: part is not None)
         return "\n".join(filter(None, (" ".join("".join(texts).split()) for is_text, texts in blocks if is_text)))
 
@@ -121,8 +124,62 @@ class Content:
             return main
         return article or main
 
+    def _remarks(self, within: Element) -> list[Element]:
+        """The containers before and after a story that are built like reader comments. All others are its parts.
+
+        Comments are a thread of like posts that each open with a byline, or one line in a `div` unlike any other part.
+        """
+        opening = self._around_headline(within)
+        children, beside, around = defaultdict(list), [], opening
+        for element in self._elements:
+            if element.block is element or not element.is_leaf:
+                children[element.parent].append(element)
+        while self._chars(around) < self._chars(within):
+            beside += (element for element in children[around.parent] if element is not around)
+            around = around.parent
+        if not beside:
+            return []
+        lines, lines_before = self._lines()
+        headed = self._sums_upward({e for e in self._elements if e.tag in HEADINGS})
+        typeset = self._sums_upward({e for e in self._elements if e.block is e and e.tag not in ("div", "p")})
+        signed = {lines_before[e.start] for e in self._elements if ({e.tag} | self._words[e]) & BYLINE_MARKS}
+        kinds = Counter((e.parent, e.tag, e.attributes) for e in beside)
+
+        def length(e: Element) -> int:
+            return lines_before[e.end] - lines_before[e.start]
+
+        def is_post(e: Element) -> bool:
+            is_box = e.tag in ("article", "div", "li") and e not in headed and length(e) > 1
+            first = lines_before[e.start]
+            return is_box and first in signed and BYLINE.fullmatch(lines[first]) is not None
+
+        def is_lone_line(e: Element) -> bool:
+            is_like_story = kinds[e.parent, e.tag, e.attributes] > 1 or self._words[e] & self._words[opening]
+            return e.tag == "div" and length(e) == 1 and e not in typeset and not is_like_story
+
+        posts = list(filter(is_post, self._elements))
+        alike = Counter((e.parent, e.tag) for e in posts)
+        threaded = self._sums_upward({e for e in posts if alike[e.parent, e.tag] > 1})
+        threads = {e for e in beside if e in threaded and threaded[e] + headed.get(e, 0) == self._chars(e)}
+        remarks = threads.union(filter(is_lone_line, beside))
+        story = [opening, *(element for element in beside if element not in remarks)]
+        start, end = min(e.start for e in story), max(e.end for e in story)
+        return [element for element in remarks if not start <= element.start < end]
+
+    def _lines(self) -> tuple[list[str], list[int]]:
+        """The lines that are left, and for each part of the page how many of them end before it."""
+        lines, before, texts = [], [0], []
+        for part in self._parts:
+            if part is None:
+                lines += filter(None, [" ".join("".join(texts).split())])
+                texts.clear()
+            else:
+                texts.append(part)
+            before.append(len(lines))
+        return lines, before
+
     def _around_headline(self, within: Element) -> Element:
-        """The smallest element that holds the one highest heading and a story: half the text, or some paragraphs."""
+        """A story's opening: the smallest element with the one highest heading and half the text or some paragraphs."""
         inside = [element for element in self._elements if within.start <= element.start < within.end]
         headings = sorted((element for element in inside if element.tag in HEADINGS), key=lambda e: e.tag)
         if not headings or headings[0].tag > "h2" or headings[0].tag in (other.tag for other in headings[1:]):
