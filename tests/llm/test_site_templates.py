@@ -39,6 +39,21 @@ def test_only_recurrence_within_a_host_removes_an_unmarked_template(spark, eithe
     assert extracted(spark, pages) == [*expected, "All rights kept by big"]
 
 
+@pytest.mark.parametrize("by_page", [False, True])
+def test_a_notice_on_a_small_share_of_a_large_host_is_removed(spark, either_plan, monkeypatch, by_page):
+    if by_page:
+        monkeypatch.setattr("waxtally.llm.site_templates.HOST_ENTRIES", 10)
+    markup = "<h1>Story {0}</h1><div class='k2'><p>{1}<p>{2}</div><div class='d4'>Notice {3}</div>"
+    pages, expected = [("//big.example/", None)], [""]
+    for host, count, notices in (("big", 1500, 25), ("small", 12, 2)):
+        for i in range(count):
+            # Like each notice, one reprinted story is on 4% of the big host's pages.
+            blocks = [f"How tale {min(i, 1440)} began.", f"How tale {min(i, 1440)} ended."]
+            pages.append((f"//{host}.example/", markup.format(i, *blocks, i % notices)))
+            expected.append("\n".join([f"Story {i}", *blocks]))
+    assert extracted(spark, pages + pages[:3]) == expected + expected[:3]
+
+
 def test_near_copies_of_a_marked_article_keep_their_text(spark):
     body = "<h1>Same title</h1><p>The same long story, told on every page.</p><p>Edition {}</p>"
     pages = [("//a.example/", f"<article>{body.format(i)}<div class='x'>Like us</div></article>") for i in range(10)]

@@ -79,8 +79,9 @@ class Content:
     def _template_elements(self, template: Mapping[int, bool]) -> list[Element]:
         """Site-wide subtrees go. Those that merely recur go unless they are part of a story, as stories are reprinted.
 
-        Such a part holds a headline, is plain prose, or is set like a neighbour that is the page's own. A marked
-        article keeps even its site-wide parts if they are most of it, or a site of near copies would come out empty.
+        Such a part holds a headline, is plain prose, wraps paragraphs that are most of the text, or is set like a
+        neighbour that is the page's own. A marked article keeps even its site-wide parts if they are most of it, or a
+        site of near copies would come out empty.
         """
         recurring = [element for element in self._elements if element.subtree in template]
         own = {(e.parent, e.tag, e.attributes) for e in self._elements if e.subtree not in template and e.is_leaf}
@@ -88,7 +89,8 @@ class Content:
 
         def is_story(e: Element) -> bool:
             is_plain = e.tag in PROSE_TAGS and not self._words[e]
-            return e in titled or is_plain or (e.is_leaf and (e.parent, e.tag, e.attributes) in own)
+            is_body = not (e.is_leaf or template[e.subtree]) and 2 * self._chars(e) > self._chars(marked or self._whole)
+            return e in titled or is_plain or is_body or (e.is_leaf and (e.parent, e.tag, e.attributes) in own)
 
         story = set(filter(is_story, recurring))
         is_reprint = marked and 2 * self._sums_upward(story).get(marked, 0) > self._chars(marked)

@@ -2,7 +2,8 @@
 
 One pass hashes the subtree of every block element, and Spark counts on how many pages of a host each hash occurs.
 A second pass deletes the subtrees that recur. Counts are combined in every task first, so a huge host is no hot key,
-and the pages themselves move only when the templates of all hosts are too many to broadcast.
+and the pages themselves move only when the templates of all hosts are too many to broadcast. A host with too many
+recurring subtrees for one list is read once more, to give each of its pages just those that it holds.
 """
 
 import pyarrow as pa
@@ -11,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.llm.expressions import or_empty
-from waxtally.llm.html_tree import parse
+from waxtally.llm.html_tree import Page, parse
 from waxtally.llm.page_content import Content
-from waxtally.llm.side_tables import SHORT_ROWS
+from waxtally.llm.side_tables import SHORT_ROWS, SideTable
 from waxtally.operators.joins import lookup, probe_of
 from waxtally.scratch import stage, stage_measured
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 MIN_PAGES = 3
 RECURRING_SHARE = 0.05
+# On so many pages a subtree recurs, however small a share of its host they are.
+RECURRING_PAGES = 50
 SITE_WIDE_SHARE = 0.8
+# The longest list that is handed to every page of a host. No result depends on it.
+HOST_ENTRIES = 1000
 # Subtree hashes are never negative, so this one can stand for the page itself.
 ANY_PAGE = -1
 
@@ -30,9 +35,11 @@ def find_templates(
     min_pages: int = MIN_PAGES,
     recurring_share: float = RECURRING_SHARE,
     site_wide_share: float = SITE_WIDE_SHARE,
+    recurring_pages: int = RECURRING_PAGES,
 ) -> DataFrame:
-    """Each `subtree` on at least `min_pages` and `recurring_share` of a `host`'s pages, and whether it is `site_wide`.
+    """Each `subtree` that recurs on a `host`, and whether it is `site_wide`.
 
+    It recurs if it is on at least `min_pages`, and on either `recurring_share` of the host's or `recurring_pages`.
     Pages with the same article count as one, so mirrors and repeated rows do not turn it into a template. The share
     for `site_wide` is taken of one page more than there are, so that chance on a tiny site does not reach it.
     """
@@ -44,7 +51,7 @@ def find_templates(
 
     is_total = F.col("subtree") == ANY_PAGE
     totals = repeated.where(is_total).select("host", F.col("count").alias("pages"))
-    recurs = F.col("count") >= recurring_share * F.col("pages")
+    recurs = F.col("count") >= F.least(recurring_share * F.col("pages"), F.lit(recurring_pages))
     recurring = lookup(repeated.where(~is_total), totals, "host").where(recurs)
     site_wide = F.col("count") >= site_wide_share * (F.col("pages") + 1)
     return recurring.select("host", "subtree", "count", site_wide.alias("site_wide"))
@@ -57,19 +64,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     broken HTML what can be read of it. A page without a host has no template and is cleaned by its markup alone.
     Repeated rows stay and an empty table stays empty. A column named `text` is replaced; the others are kept.
     """
-    templates = find_templates(pages) if templates is None else templates
-    # A host has at most 1 / recurring_share times as many recurring subtrees as its average page has subtrees.
-    entries = F.collect_list(F.struct("subtree", "site_wide")).alias("template")
-    by_host, measured = stage_measured(templates.groupBy("host").agg(entries), entries=F.sum(F.size("template")))
+    templates = stage(find_templates(pages) if templates is None else templates)
+    too_long = templates.groupBy("host").count().where(F.col("count") > HOST_ENTRIES)
+    varied = SideTable.of(too_long.select("host", F.lit(True).alias("is_varied")))
 
     def keyed(rows: DataFrame) -> DataFrame:
+        """Each `row` with the key of its list: its `host`, and on a varied host a hash of the `page`."""
         row = F.struct(*(rows[f"`{name}`"] for name in rows.drop("text").columns))
-        return rows.select(row.alias("row"), _host().alias("host"))
+        hosted = varied.joined_to(rows.select(row.alias("row"), _host().alias("host")), "host", "left")
+        return hosted.withColumn("page", F.when(F.col("is_varied"), F.xxhash64("row.html")).otherwise(0))
+
+    def held(rows: DataFrame) -> DataFrame:
+        subtrees = F.arrow_udf(_subtree_lists, "array<bigint>")(or_empty("row.html"))
+        return keyed(rows).where("is_varied").select("host", "page", F.explode(subtrees).alias("subtree"))
+
+    listed = varied.joined_to(templates, "host", "left_anti").withColumn("page", F.lit(0).cast("bigint"))
+    if varied.length:
+        listed = listed.unionByName(lookup(held(pages), templates, ["host", "subtree"], probe=held(probe_of(pages))))
+    key, entries = ["host", "page"], F.collect_list(F.struct("subtree", "site_wide")).alias("template")
+    lists = listed.select(*key, "subtree", "site_wide").distinct().groupBy(*key).agg(entries)
+    lists, measured = stage_measured(lists, entries=F.sum(F.size("template")))
 
     if (measured["entries"] or 0) <= SHORT_ROWS:
-        matched = keyed(pages).join(F.broadcast(by_host), "host", "left")
+        matched = keyed(pages).join(F.broadcast(lists), key, "left")
     else:
-        matched = lookup(keyed(pages), by_host, "host", "left", probe=keyed(probe_of(pages)))
+        matched = lookup(keyed(pages), lists, key, "left", probe=keyed(probe_of(pages)))
     text = F.arrow_udf(_articles, "string")(or_empty("row.html"), "template.subtree", "template.site_wide")
     return matched.select("row.*", text.alias("text"))
 
@@ -79,12 +98,20 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), HOST, 1))
 
 
+def _subtrees(page: Page) -> list[int]:
+    return sorted({ANY_PAGE, *(element.subtree for element in page.elements if element.block is element)})
+
+
+def _subtree_lists(pages: pa.Array) -> pa.Array:
+    return pa.array((_subtrees(parse(html.as_py())) for html in pages), pa.list_(pa.int64()))
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     articles, subtrees = [], []
     for html in pages:
         page = parse(html.as_py())
         articles.append(xxhash.xxh3_64_intdigest(Content(page).article({}).encode()) >> 1)
-        subtrees.append(sorted({ANY_PAGE, *(element.subtree for element in page.elements if element.block is element)}))
+        subtrees.append(_subtrees(page))
     columns = [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
     return pa.StructArray.from_arrays(columns, ["article", "subtrees"])
 
