@@ -25,7 +25,8 @@ ODD_TEXTS = [
 # Names that the operators use for results or on the way.
 CLASHING = (
     "spans score n_tokens row node key cell host terms term weight count tokens rank size lane piece sequence_id "
-    "offset topic probability sampled toxicity toxic component first vector shard dimensions template odd.name"
+    "offset topic probability sampled toxicity toxic component first vector shard dimensions template odd.name "
+    "form output n_units data start anchor lonely kept code error evaluated profile"
 ).split()
 
 

@@ -56,6 +56,21 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each start as many numbers from it upward as its size says, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one list, all of one length, as the rows of a matrix."""
+    values = pc.list_flatten(lists).to_numpy()
+    return values.reshape(len(lists), len(values) // len(lists))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return Ragged(matrix.reshape(-1), np.full(len(matrix), matrix.shape[1])).lists()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy()
 

@@ -1,19 +1,25 @@
 """Each corpus operator applied, with its production settings, to the whole of its table in a data folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.llm import toxicity
 from waxtally.llm.corpus import in_fold, read_table, tokenizer_file
 from waxtally.llm.expressions import or_empty
+from waxtally.llm.fill_in_middle import fill_in_middle, restored_text
 from waxtally.llm.language_model import score_documents
 from waxtally.llm.mixing import mix, with_topics
 from waxtally.llm.near_duplicates import near_duplicate_groups
 from waxtally.llm.nearest_neighbours import build_index, search_index
 from waxtally.llm.packing import SEQUENCE_LENGTH, assemble_sequences, cut_pieces, place_pieces
 from waxtally.llm.pii import CERTAIN, find_personal_data
+from waxtally.llm.repeats import remove_repeats
 from waxtally.llm.site_templates import extract_main_text
 from waxtally.llm.token_counts import with_token_counts
+from waxtally.llm.vector_codes import compress_vectors
+from waxtally.operators.joins import lookup
 from waxtally.scratch import stage
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -108,3 +114,43 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other embeddings for each one whose id is a multiple of 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     return search_index(stage(build_index(vectors)), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the example and of the text rebuilt from it."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 200 bytes, and a digest of what is left without them."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code and its error, the error of its whole label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    # Unlike null labels, structs that hold one are equal.
+    compressed = compress_vectors(vectors.select("vec_id", "embedding", F.struct("label").alias("label")))
+    coded = stage(compressed.rows)
+    by_label = stage(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
