@@ -66,10 +66,14 @@ def best_gain(weights: dict, labels: dict) -> float:
     return 2 * max(moves.max(), merges.max())
 
 
+def distinct_changes(folder: str) -> list[tuple]:
+    return select(folder, "SELECT DISTINCT * FROM subscription_changes ORDER BY change_id")
+
+
 class SignUpForm:
-    """Applies a folder's subscription changes one at a time."""
+    """Applies a folder's subscription changes, or the given ones, one at a time."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, changes: list[tuple] | None = None):
         self.genres = {name for (name,) in select(folder, "SELECT genre_name FROM genres")}
         self.versions, self.open, self.stored_ids, self.outcomes = defaultdict(list), {}, {}, []
         stored = """
@@ -80,13 +84,16 @@ class SignUpForm:
         for subscriber_id, address, alert, report, genres in select(folder, stored):
             self.stored_ids[address] = subscriber_id
             self._save(address, None, alert, report, genres)
-        changes = select(folder, "SELECT DISTINCT * FROM subscription_changes ORDER BY changed_at, change_id")
-        for change_id, time, address, *command in changes:
+        changes = distinct_changes(folder) if changes is None else changes
+        for change_id, time, address, *command in sorted(changes, key=lambda change: (change[1], change[0])):
             self.outcomes.append((change_id, address, time, self._apply(time, address, *command)))
 
     def accounts(self) -> list[tuple]:
         return [(address, *version[2:]) for address, version in self.open.items()]
 
+    def deleted(self) -> set[str]:
+        return {address for _, address, _, outcome in self.outcomes if outcome == "deleted"}
+
     def history(self) -> list[tuple]:
         return [
             (address, number, *version)

@@ -2,11 +2,14 @@
 
 import math
 import re
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from waxtally.sql_specs import sql_spec
@@ -63,6 +66,22 @@ def executed_scans(formatted_plan: str, table: str) -> list[str]:
     return [scan for node, scan in described if node in ran and f"/{table}.parquet" in scan]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows come out of the files when a frame runs without adaptive planning."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+@contextmanager
+def rows_written(warehouse) -> Iterator[Counter]:
+    """Count, for each table of a warehouse, the rows in the files that appear during the block."""
+    before, written = set(Path(warehouse).rglob("part-*.parquet")), Counter()
+    yield written
+    for file in set(Path(warehouse).rglob("part-*.parquet")) - before:
+        written += {file.relative_to(warehouse).parts[0]: pq.read_metadata(file).num_rows}
+
+
 def in_order(rows) -> list[tuple]:
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

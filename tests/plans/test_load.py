@@ -6,20 +6,23 @@ from pathlib import Path
 import pytest
 
 from tests.building import RELEASED, at, document, item, numbered_sales, page
-from tests.comparing import database, in_order, rows_of
+from tests.comparing import database, in_order, rows_of, rows_scanned
 from tests.small_market import FRESH, MARKET, MONDAY, TUESDAY
 from waxtally.plans.ingest.extract import feed_extract
 from waxtally.plans.ingest.transform import REJECTS
 from waxtally.plans.warehouse import dimensions
+from waxtally.plans.warehouse.compaction import compact_warehouse
 from waxtally.plans.warehouse.detail import detailed_sales
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
 from waxtally.plans.warehouse.late_pages import event_outcomes, rejected_sale_retry
 from waxtally.plans.warehouse.load import WAITING, detailed_loaded_sales, load_landed, load_polls, loaded_sales
 from waxtally.plans.warehouse.repeats import repeated_sale_impact
+from waxtally.plans.warehouse.stored_pages import PAGES, pages_for
 from waxtally.plans.warehouse.upserts import name_dimensions_upsert, release_genre_upsert
+from waxtally.session import setting
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import ITEM_PAGES, PLACE_NAMES, STAR
-from waxtally.sources.store import Store
+from waxtally.sources.store import ROWS_PER_PAGE, Store
 from waxtally.sources.tables import Tables
 from waxtally.sql_specs import sql_spec
 
@@ -73,10 +76,10 @@ class Landing:
         self.store = Store(source.spark, f"{folder}/warehouse", copy_of=source)
         source.place_names.write.parquet(self.pages.path(PLACE_NAMES))
 
-    def load(self, polls: str | None = None, fetches: str | None = None) -> list[tuple]:
+    def load(self, polls: str | None = None, fetches: str | None = None, day: date | None = None) -> list[tuple]:
         for inbox, which in ((self.polls, polls), (self.fetches, fetches)):
             if which:
-                inbox.deliver(self.source.read(inbox.table).where(which))
+                inbox.deliver(self.source.read(inbox.table).where(which), day)
         load_landed(self.store, self.polls, self.pages)
         return rows_of(detailed_loaded_sales(self.store).select("poll_id", "release_name", "sale_date"))
 
@@ -87,7 +90,7 @@ def test_a_sale_waits_for_its_page_even_if_a_higher_fetch_id_lands_first(spark,
     assert rows_of(landing.store.read(WAITING).select("event_pos", "reason")) == [(0, "no_page"), (2, "no_page")]
 
     # Files that were taken are spoiled on purpose, with their size and time kept: opening one would fail.
-    for file in (*Path(landing.polls.folder).glob("part-*"), *Path(landing.fetches.folder).glob("part-*")):
+    for file in (*Path(landing.polls.folder).rglob("part-*"), *Path(landing.fetches.folder).rglob("part-*")):
         before = file.stat()
         file.write_bytes(b"?" * before.st_size)
         os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
@@ -99,6 +102,34 @@ def test_a_sale_waits_for_its_page_even_if_a_higher_fetch_id_lands_first(spark,
     assert outcomes == [(1, 0, "recovered"), (1, 1, "loaded"), (1, 2, "no_price"), (3, 0, "loaded")]
 
 
+def test_a_poll_that_lands_days_late_loads_once_under_its_own_day(spark, tables_of, tmp_path):
+    landing = Landing(Tables(spark, tables_of(**MARKET)), tmp_path)
+    assert landing.load("poll_id = 3", "true", date(2025, 12, 30)) == [(3, "Fresh", TUESDAY)]
+    sales = [(1, "Fresh", MONDAY), (1, "Tides", MONDAY), (3, "Fresh", TUESDAY)]
+    assert landing.load("true", day=date(2026, 1, 5)) == landing.load("true", day=date(2026, 1, 9)) == sales
+
+
+def test_a_page_lookup_reads_one_block_per_url_also_after_ten_more_fetches(spark, as_if_large, out_dir):
+    store = Store(spark, out_dir)
+    urls = spark.range(30_000, numPartitions=1).selectExpr("concat('https://shop.example/', id) AS url")
+    wanted = urls.where("url LIKE '%/777' OR url LIKE '%/29999'")
+
+    def fetch(ids: range) -> int:
+        batch = store.begin("fetches")
+        for fetch_id in ids:
+            facts = f"{fetch_id}L AS fetch_id", "DATE '2025-03-07' AS release_date", "array('Folk') AS genre_names"
+            batch.append(PAGES, urls.selectExpr("url", "xxhash64(url) AS url_hash", *facts))
+        batch.commit()
+        compact_warehouse(store)
+        with setting(spark, "spark.sql.adaptive.enabled", False):
+            pages = pages_for(store, wanted)
+            scanned = rows_scanned(pages)
+        assert [row.fetch_id for row in pages.collect()] == [ids[-1]] * 2 and store.read(PAGES).count() == 30_000
+        return scanned
+
+    assert max(fetch(range(1)), fetch(range(1, 11))) <= 2 * ROWS_PER_PAGE
+
+
 def test_day_by_day_a_sale_takes_its_page_as_of_the_run_that_loads_it(spark, as_if_large, tables_of):
     friday = at("2026-01-02")
     fetches = [

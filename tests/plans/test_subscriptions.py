@@ -1,17 +1,16 @@
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at
 from tests.by_hand import SignUpForm
-from tests.comparing import in_order, rows_of, select
-from waxtally.plans.subscriptions.changes import HISTORY, subscription_change_outcomes, subscription_history
-from waxtally.plans.subscriptions.erasure import erase_gone_addresses, subscriber_erasure
+from tests.comparing import in_order, rows_of, rows_written
+from waxtally.plans.subscriptions.changes import subscription_change_outcomes, subscription_history
 from waxtally.plans.subscriptions.lists import accounts
-from waxtally.plans.subscriptions.merge import REJECTED, merge_changes, subscription_merge
+from waxtally.plans.subscriptions.merge import merge_changes, subscription_merge
+from waxtally.plans.subscriptions.records import REJECTED, stored_history
 from waxtally.plans.warehouse.bootstrap import bootstrap
+from waxtally.plans.warehouse.compaction import compact_warehouse
 from waxtally.plans.warehouse.genre_variants import merge_genre_variants
+from waxtally.sources.accounts import VERSIONS
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
@@ -46,15 +45,19 @@ def test_the_merge_equals_applying_changes_one_by_one(spark, folder, out_dir):
     assert not deleted.isEmpty() and deleted.join(store.subscriber_genres, "subscriber_id").isEmpty()
 
 
-def test_changes_may_arrive_in_any_order_and_again(spark, odd_dir, out_dir):
-    source = Tables(spark, odd_dir)
+def test_changes_may_arrive_in_any_order_and_again_also_after_compaction(spark, odd_dir, out_dir):
+    source, form = Tables(spark, odd_dir), SignUpForm(odd_dir)
     changes = source.subscription_changes
     store = Store(spark, out_dir, copy_of=source)
-    merge_changes(store, changes.where("change_id % 2 = 0"))
-    merge_changes(store, changes)
-    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(SignUpForm(odd_dir).accounts())
-    merge_changes(store, changes)
-    assert store.state.version == 2
+    for arrived in ("change_id % 3 = 0", "change_id % 3 < 2"):
+        merge_changes(store, changes.where(arrived))
+    compact_warehouse(store)
+    assert not store.holds(VERSIONS)
+    for _ in range(2):
+        merge_changes(store, changes)
+    assert store.state.version == 4
+    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(form.accounts())
+    assert rows_of(stored_history(store).drop("subscriber_id")) == in_order(form.history())
 
 
 def test_a_follower_keeps_a_genre_that_was_merged_between_two_saves(spark, tables_of, out_dir):
@@ -77,55 +80,24 @@ def test_a_follower_keeps_a_genre_that_was_merged_between_two_saves(spark, table
     assert store.subscriber_genres.count() == 2
 
 
-def test_one_change_rewrites_one_bucket_of_each_table(spark, tables_of, out_dir):
-    # Made-up addresses.
+def test_a_hundred_changes_to_many_accounts_write_a_hundred_accounts(spark, as_if_large, tables_of, out_dir):
+    # Made-up addresses. Of the changes, ten delete an account and the others update one.
+    kinds = {1000 * i: "update" if i % 10 else "delete" for i in range(100)}
     folder = tables_of(
         genres=[(1, "Folk"), (2, "Jazz")],
-        subscribers=[(fan, f"fan{fan}@post.example", True, True) for fan in range(200)],
-        subscriber_genres=[(fan, 1) for fan in range(200)],
-        subscription_changes=[(1, at("2026-01-01"), "fan7@post.example", "update", False, None, ["Jazz"])],
+        subscribers=[(fan, f"fan{fan}@post.example", True, True) for fan in range(100_000)],
+        subscriber_genres=[(fan, 1) for fan in range(100_000)],
+        subscription_changes=[
+            (fan, at("2026-01-01"), f"fan{fan}@post.example", kinds[fan], False, None, ["Jazz"]) for fan in kinds
+        ],
     )
-    store = bootstrap(Tables(spark, folder), out_dir, buckets=5)
-    before = store.state.folders
-    merge_changes(store, Tables(spark, folder).subscription_changes)
-    for table in ("subscribers", "subscriber_genres"):
-        assert len(store.state.folders[table]) == 5 and len(set(store.state.folders[table]) - set(before[table])) == 1
-    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(SignUpForm(folder).accounts())
-
-
-def addresses_in(files) -> set[str]:
-    tables = (pq.ParquetFile(file).read() for file in files)
-    return {row.get("subscriber_email") for table in tables for row in table.to_pylist()}
-
-
-def test_no_kept_file_holds_a_gone_address_and_nobody_else_changes(spark, folder, out_dir):
-    form = SignUpForm(folder)
-    gone = {address for _, address, _, outcome in form.outcomes if outcome == "deleted"} - set(form.open)
-    expected = [
-        (change_id, time, kind, *((True, None, None, None, None) if address in gone else (False, address, *choices)))
-        for change_id, time, address, kind, *choices in select(folder, "SELECT DISTINCT * FROM subscription_changes")
+    store = bootstrap(Tables(spark, folder), out_dir)
+    with rows_written(out_dir) as written:
+        merge_changes(store, Tables(spark, folder).subscription_changes)
+    # The log and the history also get each account as it was before its first change.
+    expected = {"account_versions": 100, "received_changes": 100, "subscription_log": 200, "subscription_periods": 190}
+    assert written == expected
+    assert rows_of(accounts(store).groupBy("subscribe_alert", "genre_names").count()) == [
+        (False, ["Jazz"], 90),
+        (True, ["Folk"], 99_900),
     ]
-    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    scratch_before = set(scratch.rglob("part-*"))
-    for _ in range(2):
-        assert rows_of(subscriber_erasure(spark, folder, out_dir)) == in_order(expected)
-
-    store = Store(spark, out_dir)
-    assert store.state.version == 1 and set(scratch.rglob("part-*")) <= scratch_before
-    assert gone and not gone & addresses_in(Path(out_dir).rglob("*.parquet"))
-    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(form.accounts())
-    assert rows_of(store.read(HISTORY)) == in_order(row for row in form.history() if row[0] not in gone)
-
-
-def test_erasing_in_a_warehouse_names_every_folder_that_still_holds_the_address(spark, tables_of, out_dir):
-    # Made-up addresses.
-    leaves, stays = "leaves@post.example", "stays@post.example"
-    changes = [(i, at("2026-01-01"), leaves, kind, None, None, None) for i, kind in enumerate(("delete", "pause"))]
-    subscribers = [(1, leaves, True, True), (2, stays, True, True)]
-    source = Tables(spark, tables_of(subscribers=subscribers, subscription_changes=changes))
-    store = bootstrap(source, out_dir)
-    merge_changes(store, source.subscription_changes)
-    superseded = erase_gone_addresses(store)
-    merge_changes(store, source.subscription_changes)
-    kept = [file for file in Path(out_dir).rglob("*.parquet") if str(file.parent) not in superseded]
-    assert addresses_in(kept) == {stays, None}

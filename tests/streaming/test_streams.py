@@ -1,26 +1,31 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import RELEASED, at, document, item, numbered_sales
-from tests.by_hand import SignUpForm
-from tests.comparing import assert_matches_spec, in_order, rows_of
+from tests.by_hand import SignUpForm, distinct_changes
+from tests.comparing import assert_matches_spec, in_order, rows_of, rows_written
+from tests.small_market import MARKET
 from waxtally.functions.times import unix_second
+from waxtally.plans.subscriptions.lists import accounts
+from waxtally.plans.warehouse.load import WAITING, loaded_sales
 from waxtally.sources.inbox import Inbox
-from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES
+from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, PLACE_NAMES, SALES, STAR, SUBSCRIPTION_CHANGES
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.alerts import stream_alerts
+from waxtally.streaming.feed_load import start_feed_load
 from waxtally.streaming.genre_trending import BOARD, GENRE_HOURS, start_genre_trending
 from waxtally.streaming.hourly_sales import HOURLY_SALES, start_hourly_sales
 from waxtally.streaming.page_match import matches, start_page_match
 from waxtally.streaming.replay import replay
-from waxtally.streaming.subscriptions import stream_subscriptions
+from waxtally.streaming.subscriptions import start_subscriptions, stream_subscriptions
 
 
-def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch, start) -> None:
-    """Deliver the sales in no order. One run dies just before its commit, and the next just after."""
-    inbox = Inbox(spark, str(tmp_path / "inbox"), SALES)
-    sales = Tables(spark, odd_dir).sales
+def crash_twice(monkeypatch, start) -> None:
+    """One run dies just before its commit, and the next just after."""
     publish = Store.publish
 
     def die_before(store, state):
@@ -30,11 +35,18 @@ def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch, start) -> None:
         publish(store, state)
         die_before(store, state)
 
-    inbox.deliver(sales.where("hash(sale_id) % 2 = 0"))
     for crash in (die_before, die_after):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
             patched.setattr(Store, "publish", crash)
-            start(inbox.stream()).awaitTermination()
+            start().awaitTermination()
+
+
+def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch, start) -> None:
+    """Deliver the sales in no order, with two crashes half-way."""
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SALES)
+    sales = Tables(spark, odd_dir).sales
+    inbox.deliver(sales.where("hash(sale_id) % 2 = 0"))
+    crash_twice(monkeypatch, lambda: start(inbox.stream()))
     inbox.deliver(sales.where("hash(sale_id) % 2 <> 0"))
     start(inbox.stream()).awaitTermination()
 
@@ -105,3 +117,36 @@ def test_fetches_in_reverse_order_give_the_same_matches(spark, odd_dir, out_dir)
 
 def test_streamed_subscriptions_equal_applying_changes_one_by_one(spark, odd_dir):
     assert rows_of(stream_subscriptions(spark, odd_dir)) == in_order(SignUpForm(odd_dir).accounts())
+
+
+def test_after_a_restart_a_micro_batch_writes_only_its_own_accounts(spark, odd_dir, tmp_path, out_dir, monkeypatch):
+    source, inbox = Tables(spark, odd_dir), Inbox(spark, str(tmp_path / "inbox"), SUBSCRIPTION_CHANGES)
+    inbox.deliver(source.subscription_changes)
+    crash_twice(monkeypatch, lambda: start_subscriptions(inbox.stream(), source, out_dir))
+    # A made-up address, which has an account and no other change.
+    late = (999, at("2025-01-01"), "fan1@post.example", "update", True, None, ["Oslo"])
+    inbox.deliver(spark.createDataFrame([late], SUBSCRIPTION_CHANGES.ddl))
+    with rows_written(out_dir) as written:
+        start_subscriptions(inbox.stream(), source, out_dir).awaitTermination()
+
+    store, form = Store(spark, out_dir), SignUpForm(odd_dir, [*distinct_changes(odd_dir), late])
+    assert written["account_versions"] == 1 and not written.keys() & {"accounts", "subscriber_genres"}
+    assert rows_of(accounts(store).drop("subscriber_id")) == in_order(form.accounts())
+    gone = form.deleted() - set(form.open)
+    assert gone and not gone & {entry.subscriber_email for entry in store.address_book.entries().collect()}
+
+
+def test_a_page_that_lands_without_a_new_poll_recovers_its_waiting_sales(spark, tables_of, out_dir):
+    market, source = Tables(spark, tables_of(**MARKET)), Tables(spark, f"{out_dir}-landed")
+    Path(source.root).mkdir()
+    for table in (*STAR, PLACE_NAMES):
+        shutil.copy(market.path(table), source.path(table))
+    polls, fetches = Inbox(spark, f"{source.root}/polls"), Inbox(spark, source.path(ITEM_PAGES), ITEM_PAGES)
+    polls.deliver(market.feed_polls)
+
+    def sold_and_waiting(fetch_id: int) -> tuple[int, int]:
+        fetches.deliver(market.item_pages.where(f"fetch_id = {fetch_id}"))
+        start_feed_load(polls.stream(), source, out_dir).awaitTermination()
+        return loaded_sales(Store(spark, out_dir)).count(), Store(spark, out_dir).read(WAITING).count()
+
+    assert [sold_and_waiting(1), sold_and_waiting(2)] == [(1, 2), (3, 0)]

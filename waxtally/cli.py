@@ -15,8 +15,8 @@ from waxtally.plans.dashboard.trends_page import trend_charts
 from waxtally.plans.reports.archive import archived_reports
 from waxtally.plans.reports.backfill import daily_report_backfill
 from waxtally.plans.reports.daily import archive_folder, run_daily_report
-from waxtally.plans.subscriptions.erasure import erase_gone_addresses
-from waxtally.plans.subscriptions.merge import merge_landed
+from waxtally.plans.schedule.run import Inputs, run_schedule
+from waxtally.plans.subscriptions.merge import merge_changes
 from waxtally.plans.trends.rollup import merge_sales
 from waxtally.plans.warehouse.bootstrap import bootstrap
 from waxtally.plans.warehouse.compaction import compact_warehouse
@@ -25,9 +25,9 @@ from waxtally.plans.warehouse.load import catch_up, load_landed, require_polls
 from waxtally.plans.warehouse.repair import REPAIRS, repair_catalogue
 from waxtally.scratch import temporary_stages
 from waxtally.session import start_session
-from waxtally.sources.inbox import Inbox
+from waxtally.sources.inbox import Inbox, reopen_days
 from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, SUBSCRIPTION_CHANGES, Table
-from waxtally.sources.store import BUCKETS, Store, open_tables
+from waxtally.sources.store import Store, open_tables
 from waxtally.sources.tables import Tables
 from waxtally.streaming.alerts import start_alerts
 from waxtally.streaming.daily_leaders import start_daily_leaders
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Set up a warehouse from exported tables."""
-    bootstrap(Tables(spark, args.data), args.warehouse, args.buckets)
+    bootstrap(Tables(spark, args.data), args.warehouse, args.subscribers)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -88,14 +88,20 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_subscriptions(spark: SparkSession, args: Namespace) -> None:
-    """Apply the sign-up form's commands."""
-    merge_landed(_warehouse(spark, args), _inbox(spark, args, SUBSCRIPTION_CHANGES))
+    """Apply the sign-up form's commands, and erase those who unsubscribed."""
+    merge_changes(_warehouse(spark, args), _inbox(spark, args, SUBSCRIPTION_CHANGES), erase=True)
 
 
-def _erase_subscribers(spark: SparkSession, args: Namespace) -> None:
-    """Erase those who unsubscribed, and print the superseded folders that must then be deleted."""
-    for folder in erase_gone_addresses(_warehouse(spark, args)):
-        print(folder)
+def _schedule(spark: SparkSession, args: Namespace) -> None:
+    """Load, merge, queue all alerts and reports that are due, and then erase those who unsubscribed."""
+    polls, changes = (_inbox(spark, args, table) for table in (FEED_POLLS, SUBSCRIPTION_CHANGES))
+    inputs = Inputs(polls, changes, Tables(spark, args.pages))
+    run_schedule(_warehouse(spark, args), inputs, args.out, args.until, args.since, erase=True)
+
+
+def _reopen_inbox(spark: SparkSession, args: Namespace) -> None:
+    """Have the next runs look for new files in the finished days of their inboxes too."""
+    reopen_days(_warehouse(spark, args))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -198,11 +204,14 @@ def _parser() -> ArgumentParser:
 
     day = date.fromisoformat
     setup = command("bootstrap", _bootstrap, "data", "warehouse")
-    setup.add_argument("--buckets", type=int, default=BUCKETS, help="how many parts the subscriber tables get")
+    setup.add_argument("--subscribers", type=int, help="how many to size the address book for; default: as exported")
     load = command("load", _load, "warehouse", "inbox", "pages")
     load.add_argument("--by-day", action="store_true", help="commit one batch for each day of polling")
     command("merge-subscriptions", _merge_subscriptions, "warehouse", "inbox")
-    command("erase-subscribers", _erase_subscribers, "warehouse")
+    schedule = command("schedule", _schedule, "warehouse", "inbox", "pages", "out")
+    schedule.add_argument("--until", type=_utc_time, help="in UTC unless it has an offset; default: now")
+    schedule.add_argument("--since", type=_utc_time, help="where the very first run starts; default: its last hour")
+    command("reopen-inbox", _reopen_inbox, "warehouse")
     command("repair", _repair, "warehouse")
     command("merge-genres", _merge_genres, "warehouse")
     command("compact", _compact, "warehouse")

@@ -14,3 +14,5 @@ RANGE_START = date(2025, 11, 5)
 LAST_WEEK_START = date(2025, 12, 22)
 LAST_FORTNIGHT_START = date(2025, 12, 15)
 ALERT_TIME = datetime(2025, 12, 28, 20)
+SCHEDULE_START = datetime(2025, 12, 29)
+SCHEDULE_STOPS = (datetime(2025, 12, 31), datetime(2026, 1, 2, 9))

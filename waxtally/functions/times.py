@@ -4,7 +4,7 @@
 daylight-saving gaps. Nothing here does.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +51,16 @@ def hour_start(number: Column | str) -> Column:
     return instant(_EPOCH) + F.expr("INTERVAL 1 HOUR") * column(number)
 
 
+def hour_at(moment: datetime) -> int:
+    """The `hour_number` of one time."""
+    return (moment.date() - _EPOCH).days * 24 + moment.hour
+
+
+def time_of(hour: int) -> datetime:
+    """The `hour_start` of one numbered hour."""
+    return datetime.fromordinal(_EPOCH.toordinal()) + timedelta(hours=hour)
+
+
 def unix_second(time: Column | str) -> Column:
     """Whole seconds since 1970, rounded down."""
     return hour_number(time).cast("bigint") * 3600 + F.minute(time) * 60 + F.second(time)

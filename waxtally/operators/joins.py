@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, StructType
 
 from waxtally.scratch import checkpoint, checkpoint_measured
+from waxtally.session import SOUGHT_KEYS
 
 # At most this many keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
@@ -71,6 +72,19 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(F.broadcast(words), passes, "left_semi")
 
 
+def sought(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows with a `wanted` key, of a table whose files are sorted by that one column.
+
+    The keys of a small batch reach the scan as a filter, which skips the row groups and pages that hold none of them.
+    For more keys the table is `narrowed`.
+    """
+    if not is_small(table):
+        keys = [key for (key,) in wanted.distinct().limit(SOUGHT_KEYS + 1).collect()]
+        if len(keys) <= SOUGHT_KEYS:
+            return table.where(F.col(*wanted.columns).isin(keys))
+    return narrowed(table, wanted)
+
+
 def _needs_shuffle(rows: DataFrame) -> bool:
     return "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
 

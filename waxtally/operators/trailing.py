@@ -35,19 +35,17 @@ def with_hours(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns(hours).withColumn("seen_hour", F.col("due_hour"))
 
 
-def hourly_flows(rows: DataFrame, key: str) -> DataFrame:
-    """The flows of rows with hours. No row may be seen later than the hour at which it leaves."""
+def hourly_flows(rows: DataFrame, *keys: str, units: Column | int = 1) -> DataFrame:
+    """The flows of rows with hours, each worth `units`. No row may be seen later than the hour at which it leaves."""
     seen, hour = F.col("seen_hour"), F.col("hour")
     hours = F.when(seen == F.col("next_hour"), F.array(seen)).otherwise(F.array(seen, "next_hour"))
-    return (
-        rows.withColumn("hour", F.explode(hours))
-        .groupBy(key, "hour")
-        .agg(
-            F.count_if(hour == seen).alias("entered"),
-            F.count_if((hour == seen) & (hour == F.col("due_hour"))).alias("fresh"),
-            F.count_if(hour == F.col("next_hour")).alias("dated"),
-        )
-    )
+    counted = {
+        "entered": hour == seen,
+        "fresh": (hour == seen) & (hour == F.col("due_hour")),
+        "dated": hour == F.col("next_hour"),
+    }
+    flows = (F.sum(F.when(counts, units).otherwise(0)).alias(flow) for flow, counts in counted.items())
+    return rows.withColumn("hour", F.explode(hours)).groupBy(*keys, "hour").agg(*flows)
 
 
 def growing_windows(flows: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:

@@ -96,7 +96,7 @@ def queue_report(tables: Tables, out_dir: str, day: date) -> None:
         F.lit(figures["transactions"]).cast("bigint").alias("transactions"),
         F.lit(figures["revenue"]).alias("revenue"),
     )
-    DailyOutput(tables.spark, out_dir, OUTBOX).append_missing(messages, day, ["subscriber_email"])
+    DailyOutput(tables.spark, out_dir, OUTBOX).append_missing(messages, [day], ["subscriber_email"])
 
 
 def run_daily_report(tables: Tables, out_dir: str, day: date | None = None) -> DataFrame:

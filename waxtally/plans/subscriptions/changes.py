@@ -32,9 +32,15 @@ HISTORY = Table(
 
 
 def checked_changes(changes: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each change once, with the `reason` to reject it: 'bad_email', 'bad_type', 'unknown_genre' or null."""
-    chosen = changes.select("change_id", F.explode("genre_names").alias("genre_name"))
-    unknown = lookup(chosen, genres, "genre_name", "left_anti").groupBy("change_id").count()
+    """Each change once, with the `reason` to reject it: 'bad_email', 'bad_type', 'unknown_genre' or null.
+
+    If the genres have a `known_since`, each is unknown to the changes from before that time.
+    """
+    chosen = changes.select("change_id", "changed_at", F.explode("genre_names").alias("genre_name"))
+    unknown = lookup(chosen, genres, "genre_name", "left_anti")
+    if "known_since" in genres.columns:
+        unknown = union_all([unknown, lookup(chosen, genres, "genre_name").where("changed_at < known_since")])
+    unknown = unknown.groupBy("change_id").count()
     good_address = matches_whole("subscriber_email", FORM_EMAIL) & matches_whole("subscriber_email", DATABASE_EMAIL)
     reason = (
         F.when(~good_address, "bad_email")

@@ -1,87 +1,73 @@
 """Erasing the people who unsubscribed from every table that remembers them.
 
-An address is *gone* if it once had an account and has none now. Its versions leave the history, and of its changes,
-accepted or rejected, only the id, time and type stay. Those keep a repeated delivery from bringing it back.
-"""
+An address is *gone* if it once had an account and has none now. One commit notes its changes as erased and leaves a
+tombstone: its last delete, under a keyed digest. Then its entry is struck from the address book, which takes the
+address, and the key to its choices and its history, out of every file at once.
 
-from functools import partial
+The tombstone is played with whatever names the address later. So a late sign-up from before the delete opens nothing, a
+stray update is erased by the run that brings it, and a new sign-up starts as a stranger.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
-from waxtally.operators.joins import lookup
-from waxtally.plans.subscriptions.changes import ADDRESS, HISTORY, account_versions, as_opening_inserts
-from waxtally.plans.subscriptions.lists import with_followed_genres
-from waxtally.plans.subscriptions.merge import ERASED, LOG, REJECTED, merge_changes
-from waxtally.scratch import new_folder, stage, stage_folder, stage_measured, temporary_stages
+from waxtally.plans.subscriptions import records
+from waxtally.plans.subscriptions.changes import ORDER
+from waxtally.plans.subscriptions.records import ERASED, LAST_RUN, LOG, REJECTED, TOMBSTONES
+from waxtally.scratch import stage, stage_measured
 from waxtally.session import run_together
-from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS, SUBSCRIPTION_CHANGES
+from waxtally.sources.address_book import page_of_person
 from waxtally.sources.store import Batch, Store
-from waxtally.sources.tables import Tables
 
-PERSONAL_TABLES = (SUBSCRIBERS, SUBSCRIBER_GENRES, LOG, REJECTED, HISTORY)
+# The commit up to which all who were gone have tombstones, and the first whose addresses may still be in the book.
+CHECKED, PENDING = "erasure checked", "erasure pending"
 
 
-def erase_gone_addresses(store: Store) -> list[str]:
-    """Erase, in one commit, whoever has gone since the last erasure, and return the superseded folders.
+def write_erasure(batch: Batch) -> dict[str, int]:
+    """Write the tombstones of all who are gone, uncommitted, and return the ledger's figures.
 
-    No table refers to those any more, but they may still hold the addresses. Readers that began earlier may need
-    them, so deleting them is left to whoever runs the warehouse.
+    Only the people with changes since the last erasure are looked at. Call `finish_erasure` after the commit.
     """
-    gone, found = stage_measured(_gone(store), addresses=F.count("*"))
-    if found["addresses"]:
+    changes = union_all(map(batch.read, (LOG, REJECTED))).where(F.col("version") > batch.marks.get(CHECKED, 0))
+    touched, found = stage_measured(changes.select("person").distinct(), pages=F.collect_set(page_of_person()))
+    batch.marks[CHECKED] = batch.state.version
+    if not found["pages"]:
+        return {}
+    people = stage(batch.address_book.entries(set(found["pages"])).join(touched, "person"))
+    gone, figures = stage_measured(_gone(batch, people), addresses_erased=F.count("*"))
+    if figures["addresses_erased"]:
+        own = union_all(records.rows_of_people(batch, table, gone) for table in (LOG, REJECTED))
+        erased = own.dropna(subset="changed_at").withColumn("erased_run", F.lit(batch.marks[LAST_RUN]))
+        run_together(
+            batch.spark, lambda: batch.append(TOMBSTONES, batch.stamped(gone)), lambda: batch.append(ERASED, erased)
+        )
+        batch.marks.setdefault(PENDING, batch.state.version)
+    return figures
+
+
+def finish_erasure(store: Store) -> None:
+    """Strike the addresses of committed tombstones from the address book, unless that is known to be done."""
+    if PENDING in store.marks:
         batch = store.begin("erasure")
-        _write_without(gone, store, batch)
-        batch.commit(addresses_erased=found["addresses"])
-    return [folder for table in PERSONAL_TABLES for folder in store.superseded(table)]
+        strike_pending(batch)
+        batch.commit()
 
 
-def change_log(store: Store) -> DataFrame:
-    """Every change that the store has had, accepted, rejected or erased, with `is_erased`."""
-    kept = union_all([store.read(LOG).where(F.col("changed_at").isNotNull()), store.read(REJECTED)])
-    marked = [kept.withColumn("is_erased", F.lit(False)), store.read(ERASED).withColumn("is_erased", F.lit(True))]
-    personal = [name for name in SUBSCRIPTION_CHANGES.columns if name not in ERASED.columns]
-    return union_all(marked).select(*ERASED.columns, "is_erased", *personal)
+def strike_pending(batch: Batch) -> None:
+    """Like `finish_erasure`, within another batch. It must come before any address is added to the book."""
+    if (since := batch.marks.pop(PENDING, None)) is not None:
+        batch.address_book.strike(batch.read(TOMBSTONES).where(F.col("version") >= since).select("digest"))
 
 
-def subscriber_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all changes, erase the gone addresses, deliver every change again, and return the change log.
+def _gone(batch: Batch, people: DataFrame) -> DataFrame:
+    """Each gone `person` with the columns of a tombstone.
 
-    The merge runs in a working store that is removed afterwards, and only erased tables are published. So no file in
-    `out_dir` ever holds an address that is gone by then, wherever a run stops.
+    After any insert an account exists, and after any delete it does not, so only the last of those matters.
     """
-    source = Tables(spark, data_dir)
-    store = Store(spark, out_dir or new_folder(spark, "warehouse"), copy_of=source)
-    with temporary_stages(spark):
-        if not store.state.version:
-            working = Store(spark, stage_folder(spark), copy_of=source)
-            merge_changes(working, source.subscription_changes)
-            batch = store.begin("erasure")
-            batch.marks.update(working.marks)
-            accounts = (partial(batch.replace, each, working.read(each)) for each in (SUBSCRIBERS, SUBSCRIBER_GENRES))
-            run_together(spark, *accounts, lambda: _write_without(stage(_gone(working)), working, batch))
-            batch.commit()
-        merge_changes(store, source.subscription_changes)
-        erase_gone_addresses(store)
-    return change_log(store)
-
-
-def _gone(store: Store) -> DataFrame:
-    """After any accepted insert an account exists, and only a delete can end it."""
-    opened = store.read(LOG).where(F.col("change_type") == "insert").select(*ADDRESS).distinct()
-    return opened.join(store.subscribers, ADDRESS, "left_anti")
-
-
-def _write_without(gone: DataFrame, store: Store, batch: Batch) -> None:
-    """Write a store's log, rejected changes and history to a batch, but for what names the `gone` addresses."""
-    log, rejected = (lookup(store.read(table), gone, ADDRESS, "left_anti") for table in (LOG, REJECTED))
-    untouched = store.subscribers.join(store.read(LOG).select(*ADDRESS).distinct(), ADDRESS, "left_anti")
-    whole_log = union_all([log, as_opening_inserts(with_followed_genres(store, untouched))]).select(*LOG.columns)
-    run_together(
-        store.spark,
-        lambda: batch.append(ERASED, lookup(change_log(store), gone, ADDRESS, "left_semi")),
-        lambda: batch.replace(LOG, log),
-        lambda: batch.replace(REJECTED, rejected),
-        lambda: batch.replace(HISTORY, account_versions(stage(whole_log))),
-    )
+    logged = records.rows_of_people(batch, LOG, people).where(F.col("change_type") != "update")
+    switches = union_all([logged, records.erased_deletes(batch, people)]).groupBy("person")
+    had_account = F.bool_or((F.col("change_type") == "insert") | F.col("digest").isNotNull())
+    ends = switches.agg(had_account.alias("had_account"), F.max(F.struct(*ORDER, "change_type")).alias("last"))
+    gone = ends.where(F.col("had_account") & (F.col("last.change_type") == "delete")).join(people, "person")
+    return gone.select("person", batch.address_book.digest().alias("digest"), "last.changed_at", "last.change_id")

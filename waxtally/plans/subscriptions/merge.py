@@ -1,63 +1,80 @@
 """Merging the form's commands into the subscriber tables, run after run.
 
-The store keeps the log of every address that was ever touched. A run adds the commands that it has not
-seen and plays only their addresses again, so a late command takes its rightful place, and one that is
-delivered again does nothing. The log and the accounts are bucketed by address and the genre links by account,
-and a run reads and rewrites only the buckets that its commands touch.
+The store keeps the log of every address that was ever touched. A run adds the commands that it has not seen and plays
+only their addresses again, so a late command takes its rightful place, and one that is delivered again does nothing.
+It appends a version for each of those accounts, and to their history what has changed; nothing else is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxtally.functions.lists import sorted_set
 from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup, narrowed
-from waxtally.plans.subscriptions.changes import ADDRESS, account_versions, as_opening_inserts, checked_changes
+from waxtally.operators.joins import lookup, narrowed, sought
+from waxtally.plans.subscriptions import records
+from waxtally.plans.subscriptions.changes import ADDRESS, ORDER, account_versions, as_opening_inserts, checked_changes
+from waxtally.plans.subscriptions.erasure import finish_erasure, strike_pending, write_erasure
 from waxtally.plans.subscriptions.lists import accounts, with_followed_genres
+from waxtally.plans.subscriptions.records import LAST_RUN, LOG, PERIODS, RECEIVED, REJECTED
 from waxtally.plans.warehouse.genre_variants import genre_spellings
-from waxtally.scratch import new_folder, stage_measured
+from waxtally.scratch import new_folder, stage, stage_measured, temporary_stages
 from waxtally.session import run_together
+from waxtally.sources.accounts import ACCOUNTS, VERSIONS, unchanged
+from waxtally.sources.address_book import CHOICES, sealed, unsealed
 from waxtally.sources.inbox import Inbox
-from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS, SUBSCRIPTION_CHANGES, Table
+from waxtally.sources.schemas import SUBSCRIBER_GENRES, SUBSCRIBERS
 from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
-LOG = Table("subscription_log", f"{SUBSCRIPTION_CHANGES.ddl}, subscriber_id bigint", bucket_from="subscriber_email")
-REJECTED = Table("rejected_changes", f"{SUBSCRIPTION_CHANGES.ddl}, reason string", bucket_from="subscriber_email")
-# What is left of the changes of an erased address: enough to know them if they are delivered again.
-ERASED = Table("erased_changes", "change_id bigint, changed_at timestamp_ntz, change_type string")
+PERIOD = ("subscriber_id", "valid_from", "valid_to", *CHOICES)
 
 
-def write_changes(batch: Batch, changes: DataFrame) -> dict[str, int]:
+def merge_changes(
+    store: Store, changes: DataFrame | Inbox, erase: bool = False, run_no: int | None = None, strict: bool = False
+) -> None:
+    """Merge changes, or the files that are new in an inbox, as one batch. If nothing is new, nothing is committed.
+
+    With `erase`, the same batch erases whoever has unsubscribed. Runs are numbered from 1, unless a scheduler gives
+    its own `run_no`. With `strict`, a change may name a loaded genre only from the time of the poll that brought it.
+    """
+    with temporary_stages(store.spark):
+        batch = store.begin("subscription changes")
+        offered = changes.take_new(batch) if isinstance(changes, Inbox) else changes
+        figures = {} if offered is None else write_changes(batch, offered, run_no, strict)
+        batch.commit_if_changed(**figures, **(write_erasure(batch) if erase else {}))
+        finish_erasure(store)
+
+
+def write_changes(batch: Batch, changes: DataFrame, run_no: int | None = None, strict: bool = False) -> dict[str, int]:
     """Write what the changes not seen before do, uncommitted, and return the ledger's figures."""
-    is_accepted = F.isnull("reason")
-    figures = {"changes_accepted": F.count_if(is_accepted), "changes_rejected": F.count("reason")}
-    buckets = F.collect_set(F.when(is_accepted, batch.part_of(LOG)))
-    unseen = checked_changes(_unseen(batch, changes), genre_spellings(batch))
-    (checked, found), _ = run_together(
+    book = batch.address_book
+    if not book.exists():
+        book.create(batch.subscribers.count())
+    strike_pending(batch)
+
+    seen = sought(batch.read(RECEIVED), changes.select("change_id"))
+    genres = genre_spellings(batch) if strict else genre_spellings(batch).drop("known_since")
+    figures = {"changes_accepted": F.count_if(F.isnull("reason")), "changes_rejected": F.count("reason")}
+    unseen = checked_changes(changes.join(seen, "change_id", "left_anti"), genres)
+    checked, found = stage_measured(unseen, pages=F.collect_set(book.page()), **figures)
+    if not (pages := set(found.pop("pages"))):
+        return found
+
+    batch.marks[LAST_RUN] = run_no or batch.marks.get(LAST_RUN, 0) + 1
+    people, *_ = run_together(
         batch.spark,
-        lambda: stage_measured(unseen, buckets=buckets, **figures),
+        lambda: book.enrol(checked, pages),
+        lambda: batch.append(RECEIVED, checked.withColumn("run_no", F.lit(batch.marks[LAST_RUN]))),
         lambda: batch.note_highest_ids(SUBSCRIBERS),
     )
+    accepted, rejected = checked.where(F.isnull("reason")), checked.where(F.col("reason").isNotNull())
     run_together(
         batch.spark,
-        lambda: found["changes_accepted"] and _apply(batch, checked.where(is_accepted), found["buckets"]),
-        lambda: found["changes_rejected"] and batch.append(REJECTED, checked.where(~is_accepted)),
+        lambda: found["changes_accepted"] and _apply(batch, accepted, people),
+        lambda: found["changes_rejected"] and batch.append(REJECTED, _for_storing(batch, rejected, people)),
     )
-    return {name: found[name] for name in figures}
-
-
-def merge_changes(store: Store, changes: DataFrame) -> None:
-    """Merge changes as one batch. If all of them were seen before, nothing is committed."""
-    batch = store.begin("subscription changes")
-    batch.commit_if_changed(**write_changes(batch, changes))
-
-
-def merge_landed(store: Store, landing: Inbox) -> None:
-    """Like `merge_changes`, for the files that are new in a landing folder."""
-    batch = store.begin("subscription changes")
-    if (changes := landing.take_new(batch)) is not None:
-        batch.commit(**write_changes(batch, changes))
+    return found
 
 
 def subscription_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,51 +93,68 @@ def subscription_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _unseen(batch: Batch, changes: DataFrame) -> DataFrame:
-    """The changes that no batch has had. A copy names the same address, so only its own bucket is searched."""
-    seen = narrowed(batch.read(ERASED), changes.select("change_id"))
-    if batch.holds(LOG) or batch.holds(REJECTED):
-        buckets = changes.agg(F.collect_set(batch.part_of(LOG))).first()[0]
-        logged = batch.read_parts(LOG, buckets).where(F.col("changed_at").isNotNull())
-        seen = union_all([seen, logged, batch.read_parts(REJECTED, buckets)])
-    return changes.join(seen.select("change_id"), "change_id", "left_anti")
-
-
-def _apply(batch: Batch, accepted: DataFrame, buckets: list[int]) -> None:
-    """Log commands whose addresses lie in the `buckets`, and bring the accounts of those addresses up to date."""
-    touched = accepted.select(*ADDRESS).distinct()
-    subscribers = batch.read_parts(SUBSCRIBERS, buckets)
-    link_buckets = F.collect_set(batch.part_of(SUBSCRIBER_GENRES))
-    outdated, before = stage_measured(subscribers.join(touched, ADDRESS, "left_semi"), buckets=link_buckets)
-
-    first_touched = outdated.join(batch.read_parts(LOG, buckets).select(*ADDRESS).distinct(), ADDRESS, "left_anti")
-    links = batch.read_parts(SUBSCRIBER_GENRES, before["buckets"])
-    _extend_log(batch, accepted, with_followed_genres(batch, first_touched, links))
-
-    log = lookup(batch.read_parts(LOG, buckets), touched, ADDRESS, "left_semi")
-    current, after = stage_measured(account_versions(log).where(F.isnull("valid_to")), buckets=link_buckets)
-    chosen = current.select("subscriber_id", F.explode("genre_names").alias("genre_name"))
-    new_links = lookup(chosen, _genre_ids(batch), "genre_name").drop("genre_name").distinct()
-
-    relinked = {*before["buckets"], *after["buckets"]}
-    other_links = batch.read_parts(SUBSCRIBER_GENRES, relinked).join(outdated, "subscriber_id", "left_anti")
-    others = subscribers.join(outdated, "subscriber_id", "left_anti")
+def _apply(batch: Batch, accepted: DataFrame, people: DataFrame) -> None:
+    """Log the commands of some people, and bring their accounts and their history up to date."""
+    log, ids = stage_measured(_extended_log(batch, accepted, people), highest=F.max("subscriber_id"))
+    batch.raise_mark("subscriber_id", ids["highest"])
     run_together(
         batch.spark,
-        lambda: batch.replace_parts(SUBSCRIBERS, union_all([others, current]), buckets),
-        lambda: batch.replace_parts(SUBSCRIBER_GENRES, union_all([other_links, new_links]), relinked),
+        lambda: batch.append(LOG, _for_storing(batch, log.where("is_new"), people)),
+        lambda: _write_differences(batch, log, people),
     )
 
 
-def _extend_log(batch: Batch, accepted: DataFrame, first_touched: DataFrame) -> None:
-    """Log the commands, and the stored account of each address that is touched for the first time.
+def _extended_log(batch: Batch, accepted: DataFrame, people: DataFrame) -> DataFrame:
+    """The people's whole log, in which the commands and the accounts that are touched for the first time are `is_new`.
 
     Every insert is given the id that its account will have, so that playing the log again keeps all ids.
     """
+    logged = records.rows_of_people(batch, LOG, people)
+    opening = as_opening_inserts(_settled_accounts(batch, people, logged))
     is_insert = F.col("change_type") == "insert"
     inserts = with_new_ids(accepted.where(is_insert), "subscriber_id", ["change_id"], batch.marks["subscriber_id"])
-    entries = union_all([inserts, accepted.where(~is_insert), as_opening_inserts(first_touched)])
-    batch.raise_mark("subscriber_id", batch.append(LOG, entries, highest=F.max("subscriber_id"))["highest"])
+    new = union_all([inserts, accepted.where(~is_insert), opening])
+    entries = [new.withColumn("is_new", F.lit(True)), unsealed(logged, people), records.erased_deletes(batch, people)]
+    return union_all(entries).select(*ADDRESS, *ORDER, "change_type", *CHOICES, "subscriber_id", "is_new")
+
+
+def _settled_accounts(batch: Batch, people: DataFrame, logged: DataFrame) -> DataFrame:
+    """The accounts, with their genres, of the people for whom nothing is logged yet. An erased one has a version."""
+    inherited = narrowed(batch.read_written(SUBSCRIBERS), people.select(*ADDRESS)).join(people, ADDRESS)
+    own = sought(batch.read(ACCOUNTS), people.select("person")).join(people, "person")
+    first_touched = union_all([inherited, own]).join(logged.select("person").distinct(), "person", "left_anti")
+    settled = stage(unchanged(first_touched, batch.read(VERSIONS)).select(*SUBSCRIBERS.columns))
+    links = sought(batch.read_written(SUBSCRIBER_GENRES), settled.select("subscriber_id"))
+    return with_followed_genres(batch, settled, links)
+
+
+def _write_differences(batch: Batch, log: DataFrame, people: DataFrame) -> None:
+    """Append the periods that differ from the stored ones, and a version of each account whose open period does."""
+    stored = unsealed(records.standing_periods(records.rows_of_people(batch, PERIODS, people)), people)
+    key, before, after = [*ADDRESS, "version_no"], F.col("before"), F.col("after")
+    sides = {"before": stored, "after": account_versions(log)}
+    old, new = (rows.select(*key, F.struct(*PERIOD).alias(side)) for side, rows in sides.items())
+    differences = stage(old.join(new, key, "full").where(~before.eqNullSafe(after)))
+
+    was_open, is_open = (
+        differences.select(*ADDRESS, f"{side}.*").where(F.col("subscriber_id").isNotNull() & F.isnull("valid_to"))
+        for side in sides
+    )
+    first_touched = log.where(F.col("is_new") & F.isnull("changed_at"))
+    closed = union_all([was_open, first_touched]).join(is_open, "subscriber_id", "left_anti").select("subscriber_id")
+    chosen = is_open.select("subscriber_id", F.explode("genre_names").alias("genre_name"))
+    links = lookup(chosen, _genre_ids(batch), "genre_name").groupBy("subscriber_id")
+    linked = is_open.join(links.agg(sorted_set("genre_id").alias("genre_ids")), "subscriber_id", "left")
+    changed = union_all([linked, closed]).withColumn("is_open", F.col("subscriber_email").isNotNull())
+    run_together(
+        batch.spark,
+        lambda: batch.append(PERIODS, _for_storing(batch, differences.select(*key, "after.*"), people)),
+        lambda: batch.append(VERSIONS, _for_storing(batch, changed, people)),
+    )
+
+
+def _for_storing(batch: Batch, rows: DataFrame, people: DataFrame) -> DataFrame:
+    return batch.stamped(sealed(lookup(rows, people, ADDRESS, "left")))
 
 
 def _genre_ids(batch: Batch) -> DataFrame:

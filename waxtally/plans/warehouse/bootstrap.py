@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from waxtally.functions.money import cents, dollars
 from waxtally.operators.joins import lookup
+from waxtally.plans.subscriptions.settling import settle_subscribers
 from waxtally.scratch import new_folder
 from waxtally.session import run_together
-from waxtally.sources.schemas import STAR, Table
-from waxtally.sources.store import BUCKETS, Batch, Store
+from waxtally.sources.schemas import STAR, SUBSCRIBERS, Table
+from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 
 
@@ -18,16 +19,16 @@ class BootstrapError(ValueError):
     """An exported table does not have its declared shape, or its copy is incomplete."""
 
 
-def bootstrap(source: Tables, warehouse_dir: str, buckets: int = BUCKETS) -> Store:
+def bootstrap(source: Tables, warehouse_dir: str, subscribers: int | None = None) -> Store:
     """Copy the eight star tables into a warehouse, sales laid out by day, in place of all that it held.
 
-    Nothing becomes visible unless every table has its declared columns and arrives in full. The subscriber tables
-    are cut into `buckets`, and a change rewrites only its own: choose enough that each takes some megabytes.
+    Nothing becomes visible unless every table has its declared columns and arrives in full. The address book is sized
+    for the number of `subscribers` that are expected one day, by default for those of the export.
     """
     store = Store(source.spark, warehouse_dir)
     batch = store.begin("bootstrap")
-    batch.start_afresh(buckets)
-    counts = run_together(source.spark, *(partial(_copy, source, batch, table) for table in STAR))
+    batch.start_afresh()
+    counts = run_together(source.spark, *(partial(_copy, source, batch, table, subscribers) for table in STAR))
     batch.commit(**{table.name: count for table, count in zip(STAR, counts, strict=True)})
     return store
 
@@ -66,14 +67,17 @@ def star_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return daily_reconciliation(bootstrap(Tables(spark, data_dir), out_dir or new_folder(spark, "warehouse")))
 
 
-def _copy(source: Tables, batch: Batch, table: Table) -> int:
+def _copy(source: Tables, batch: Batch, table: Table, subscribers: int | None) -> int:
     found = dict(source.spark.read.parquet(source.path(table)).dtypes)
     for field in table.schema:
         declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
         if actual != declared:
             raise BootstrapError(f"{table.name}.{field.name} must be {declared} but is {actual}")
 
-    batch.replace(table, source.read(table))
+    if table is SUBSCRIBERS:
+        settle_subscribers(batch, source.subscribers, subscribers)
+    else:
+        batch.replace(table, source.read(table))
     expected, written = source.read(table).count(), batch.read(table).count()
     if written != expected:
         raise BootstrapError(f"{table.name} has {expected} rows, but its copy has {written}")

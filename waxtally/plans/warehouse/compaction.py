@@ -1,28 +1,55 @@
-"""Tidying the many small folders that frequent loads leave behind."""
+"""Tidying what frequent runs leave behind: many small folders, and rows that later ones have overtaken."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waxtally.operators import union_all
+from waxtally.operators.joins import lookup
+from waxtally.operators.ranking import newest
 from waxtally.plans.ingest.transform import REJECTS
-from waxtally.plans.subscriptions.merge import ERASED, LOG, REJECTED
-from waxtally.plans.warehouse.load import LOADED_POLLS, PAGES, TRACED_SALES, WAITING
+from waxtally.plans.subscriptions.erasure import finish_erasure
+from waxtally.plans.subscriptions.records import ERASED, LOG, PERIODS, RECEIVED, REJECTED, TOMBSTONES, standing_periods
+from waxtally.plans.subscriptions.settling import settle_versions
+from waxtally.plans.warehouse.load import LOADED_POLLS, TRACED_SALES, WAITING
+from waxtally.plans.warehouse.stored_pages import PAGES, current_pages
+from waxtally.scratch import temporary_stages
+from waxtally.session import run_together
+from waxtally.sources import schemas
+from waxtally.sources.accounts import ACCOUNTS
 from waxtally.sources.inbox import taken_files
-from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, SALES, STAR, SUBSCRIPTION_CHANGES
 from waxtally.sources.store import Store
 
-WAREHOUSE_TABLES = (
-    *(TRACED_SALES if table is SALES else table for table in STAR),
-    LOADED_POLLS,
-    PAGES,
-    REJECTS,
-    WAITING,
-    LOG,
-    REJECTED,
-    ERASED,
-    *map(taken_files, (FEED_POLLS, ITEM_PAGES, SUBSCRIPTION_CHANGES)),
+# The tables that keep all their rows.
+MERGED_TABLES = (
+    *(TRACED_SALES, schemas.RELEASES, schemas.ARTISTS, schemas.COUNTRIES, schemas.DATED_GENRES, schemas.DATED_LINKS),
+    *(LOADED_POLLS, REJECTS, WAITING, RECEIVED, ERASED),
+    *map(taken_files, (schemas.FEED_POLLS, schemas.ITEM_PAGES, schemas.SUBSCRIPTION_CHANGES)),
 )
 
 
 def compact_warehouse(store: Store) -> None:
-    """Merge each table's scattered folders in one commit. No row changes, and running readers go on."""
-    batch = store.begin("compaction")
-    for table in WAREHOUSE_TABLES:
-        batch.compact(table)
+    """Merge each table's scattered folders in one commit. No query's result changes.
+
+    Pages are left at one row for each URL, account versions are folded in, and what erased people left is dropped.
+    """
+    finish_erasure(store)
+    batch, listed = store.begin("compaction"), store.address_book.entries().select("person", "seal")
+
+    def not_erased(rows: DataFrame) -> DataFrame:
+        return lookup(rows, listed, "person", "left").where(F.isnull("person") | F.col("seal").isNotNull())
+
+    thinned = {
+        PAGES: current_pages,
+        LOG: not_erased,
+        REJECTED: not_erased,
+        PERIODS: lambda rows: standing_periods(not_erased(rows)),
+        TOMBSTONES: lambda rows: newest(rows, ["digest"], "version"),
+    }
+    steps = (partial(batch.compact, table, thinned.get(table)) for table in (*MERGED_TABLES, *thinned))
+    with temporary_stages(store.spark):
+        run_together(store.spark, partial(settle_versions, batch), *steps)
     batch.commit()
+    if store.address_book.exists():
+        store.address_book.keep_only(union_all(map(store.read, (ACCOUNTS, LOG, REJECTED))).select("person"))

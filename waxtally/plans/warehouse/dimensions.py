@@ -14,7 +14,7 @@ from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup, narrowed
 from waxtally.plans.warehouse.genre_variants import genre_spellings
 from waxtally.scratch import stage_measured
-from waxtally.sources.schemas import ARTISTS, COUNTRIES, GENRES, RELEASE_GENRES, RELEASES, Table
+from waxtally.sources.schemas import ARTISTS, COUNTRIES, DATED_GENRES, DATED_LINKS, GENRES, RELEASES, Table
 from waxtally.sources.store import Batch
 
 # A release as the feed names it, and as it is stored.
@@ -32,10 +32,10 @@ class NameDimension:
     source: str
     is_list: bool = False
 
-    def mentions(self, rows: DataFrame) -> DataFrame:
-        """One row for each name that a sale row holds."""
+    def mentions(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """One row for each name that a sale row holds, with the `kept` columns of that row."""
         name = F.explode(self.source) if self.is_list else F.col(self.source)
-        return rows.select(name.alias(self.table.columns[1])).dropna()
+        return rows.select(name.alias(self.table.columns[1]), *kept).dropna(subset=self.table.columns[1])
 
     def ids(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """The id for each stored name, at least for those that the sale rows hold."""
@@ -47,9 +47,10 @@ class NameDimension:
     def add_missing(self, batch: Batch, rows: DataFrame) -> int:
         """Store the names that are new, and return their number."""
         id_column, name_column = self.table.columns
-        new = self.mentions(rows).distinct().join(self.ids(batch, rows), name_column, "left_anti")
+        named = self.mentions(rows, "sale_date").groupBy(name_column).agg(F.min("sale_date").alias("known_since"))
+        new = named.join(self.ids(batch, rows), name_column, "left_anti")
         numbered = with_new_ids(new, id_column, [name_column], batch.marks[id_column])
-        written = batch.append(self.table, numbered, highest=F.max(id_column))
+        written = batch.append(DATED_GENRES if self.table is GENRES else self.table, numbered, highest=F.max(id_column))
         batch.raise_mark(id_column, written["highest"])
         return written["rows"]
 
@@ -89,10 +90,11 @@ def add_genre_links(batch: Batch, rows: DataFrame, identified: DataFrame) -> int
     """Link releases to the genres that they were not linked to yet, and return the number of new links."""
     seen = lookup(seen_genres(rows), GENRE.ids(batch, rows), "genre_name").join(identified, list(SOLD_RELEASE))
     stored = narrowed(batch.release_genres, identified.select("release_id"))
-    new = seen.select(*RELEASE_GENRES.columns).distinct().join(stored, RELEASE_GENRES.columns, "left_anti")
-    return batch.append(RELEASE_GENRES, new)["rows"]
+    links = seen.groupBy(*stored.columns).agg(F.min("known_since").alias("known_since"))
+    return batch.append(DATED_LINKS, links.join(stored, stored.columns, "left_anti"))["rows"]
 
 
 def seen_genres(rows: DataFrame) -> DataFrame:
-    """Each sold release once with each `genre_name` that any of its sale rows holds."""
-    return rows.select(*SOLD_RELEASE, F.explode("genre_names").alias("genre_name")).distinct()
+    """Each sold release once with each `genre_name` that any of its sale rows holds, `known_since` the first."""
+    tagged = rows.withColumn("genre_name", F.explode("genre_names"))
+    return tagged.groupBy(*SOLD_RELEASE, "genre_name").agg(F.min("sale_date").alias("known_since"))

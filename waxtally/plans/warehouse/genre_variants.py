@@ -8,9 +8,10 @@ from waxtally.functions.text import letters_and_digits, none_if_empty
 from waxtally.operators import union_all
 from waxtally.operators.joins import lookup
 from waxtally.operators.ranking import top_k
+from waxtally.plans.subscriptions.settling import settle_versions
 from waxtally.scratch import new_folder, stage
 from waxtally.session import run_together
-from waxtally.sources.schemas import GENRES, RELEASE_GENRES, SUBSCRIBER_GENRES, Table
+from waxtally.sources.schemas import DATED_GENRES, GENRES, RELEASE_GENRES, SUBSCRIBER_GENRES, Table
 from waxtally.sources.store import Snapshot, Store
 from waxtally.sources.tables import Tables
 
@@ -19,8 +20,8 @@ FORMER_GENRES = Table("former_genres", GENRES.ddl)
 
 
 def genre_spellings(tables: Snapshot) -> DataFrame:
-    """The genres, and the names that were merged away with the `genre_id` that now stands for each."""
-    return union_all([tables.genres, tables.read(FORMER_GENRES)])
+    """The dated genres, and the names that were merged away with the `genre_id` that now stands for each."""
+    return union_all([tables.read(DATED_GENRES), tables.read(FORMER_GENRES)])
 
 
 def survivors(tables: Tables) -> DataFrame:
@@ -41,6 +42,7 @@ def merge_genre_variants(store: Store) -> DataFrame:
     """Keep only the survivors and move all links to them, in one commit. Returns what became of each genre."""
     fates = stage(survivors(store))
     batch = store.begin("genre variants")
+    settle_versions(batch)
 
     def point_at_survivors(table: Table, rows: DataFrame) -> None:
         moved = lookup(rows, fates.drop("genre_name"), "genre_id").withColumn("genre_id", F.col("survivor_id"))

@@ -49,6 +49,6 @@ def rejected_sale_retry(spark: SparkSession, data_dir: str, out_dir: str | None
         for day in days + days[-1:]:
             for inbox, coming in ((polls, polled), (pages, fetched)):
                 if day in coming:
-                    inbox.deliver(coming.pop(day))
+                    inbox.deliver(coming.pop(day), day)
             load_landed(store, polls, landed, day.isoformat())
     return event_outcomes(store)

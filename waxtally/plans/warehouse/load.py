@@ -18,12 +18,11 @@ from waxtally.functions.numbers import or_zero
 from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
 from waxtally.operators.joins import lookup, narrowed
-from waxtally.operators.ranking import newest
 from waxtally.plans.ingest import transform
-from waxtally.plans.ingest.pages import page_details
 from waxtally.plans.warehouse import dimensions
 from waxtally.plans.warehouse.detail import detailed_sales, sold_releases
 from waxtally.plans.warehouse.dimensions import ARTIST, COUNTRY, GENRE, SOLD_RELEASE
+from waxtally.plans.warehouse.stored_pages import PAGES, add_pages, pages_for
 from waxtally.scratch import new_folder, stage_measured
 from waxtally.session import run_together
 from waxtally.sources import feed
@@ -40,8 +39,7 @@ TRACED_SALES = Table(
     SALES.day,
     SALES.day_from,
 )
-LOADED_POLLS = Table("loaded_polls", "poll_id bigint")
-PAGES = Table("page_details", "url string, fetch_id bigint, release_date date, genre_names array<string>")
+LOADED_POLLS = Table("loaded_polls", "poll_id bigint", sorted_by="poll_id")
 WAITING = Table(
     "waiting_events",
     f"poll_id bigint, event_pos int, polled_at timestamp_ntz, url string, reason string, event {feed.event_type()}",
@@ -158,11 +156,8 @@ def feed_load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _write_new_pages(batch: Batch, source: Tables) -> int:
-    """Write what the newly landed fetches say, whatever their ids, and return the number of pages."""
     fetches = Inbox(batch.spark, source.path(ITEM_PAGES), ITEM_PAGES).take_new(batch)
-    if fetches is None:
-        return 0
-    return batch.append(PAGES, dimensions.with_genre_names(page_details(fetches, source.place_names)))["rows"]
+    return 0 if fetches is None else add_pages(batch, fetches, source.place_names)
 
 
 def _new_events(batch: Batch, polls: DataFrame) -> DataFrame:
@@ -185,7 +180,7 @@ def _wake_events(batch: Batch) -> DataFrame:
 
 def _write_events(batch: Batch, events: DataFrame) -> dict[str, int]:
     """Write each event as a sale, as waiting or as rejected for good; return the ledger's figures, if any."""
-    pages = newest(narrowed(batch.read(PAGES), events.select(transform.needed_url())), ["url"], "fetch_id")
+    pages = pages_for(batch, events.select(transform.needed_url()))
     judged = transform.with_rejected_text(transform.judged_events(events, pages))
     waits, opens_poll = transform.waits_for_page(), (F.col("event_pos") <= 0) & ~F.col("recovered")
     kept = (feed.event_key().alias("event_key"), "url", F.when(waits, F.col("event")).alias("event"))
@@ -234,8 +229,7 @@ def _add_sales(batch: Batch, rows: DataFrame, sold: DataFrame) -> dict[str, int]
     sales = rows.withColumnsRenamed({"amount_paid_usd": "sale_price", "country": "country_name"})
     sales = lookup(lookup(sales, sold, SOLD_RELEASE), COUNTRY.ids(batch, rows), "country_name", "left")
     sales = with_new_ids(sales, "sale_id", ["poll_id", "event_pos"], batch.marks["sale_id"])
-    sales = sales.withColumn("version", F.lit(batch.state.version).cast("bigint"))
     revenue = or_zero(F.sum(cents("sale_price")))
-    written = batch.append(TRACED_SALES, sales, highest=F.max("sale_id"), cents=revenue)
+    written = batch.append(TRACED_SALES, batch.stamped(sales), highest=F.max("sale_id"), cents=revenue)
     batch.raise_mark("sale_id", written["highest"])
     return written

@@ -86,7 +86,7 @@ def _begin(source: Tables, out_dir: str | None, name: str, pages: DataFrame) ->
     named = [column for column in (*SOLD_RELEASE, COUNTRY.source, GENRE.source) if column in rows.columns]
     rows, _ = run_together(
         spark,
-        partial(stage, rows.select(*named)),
+        partial(stage, rows.select(*named, "sale_date")),
         partial(batch.note_highest_ids, RELEASES, ARTISTS, GENRES, COUNTRIES),
     )
     return batch, rows

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The longest list of keys that a Parquet scan checks one by one.
+SOUGHT_KEYS = 500
 # No result depends on these settings; they keep large runs balanced and tidy.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +20,9 @@ SETTINGS = {
     # Documents and pages compress tenfold and links multiply rows, so small inputs deserve more tasks than usual.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(SOUGHT_KEYS),
+    # A batch of texts is held several times over outside the heap while Python works on it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Loops and micro-batches run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

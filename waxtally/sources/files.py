@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -1,13 +1,28 @@
-"""Folders in which new rows land as files."""
+"""Folders in which new rows land as files, in one subfolder for each day of landing:
+
+    feed_polls/landed=2025-12-29/part-*.json
+
+The day is that of the writer's UTC clock, not of the rows, so a late poll lands among today's files. Past days then
+stop changing, and a run lists only the last ones.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from waxtally.functions.times import utc_now
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import FEED_POLLS, Table
-from waxtally.sources.store import Batch
-
+from waxtally.sources.store import Batch, Store
+
+# A writer that began before midnight may finish after it, so a day stays open for this long after the next has begun.
+GRACE = timedelta(days=1)
+# Stands for the day of the files that lie in no day's folder. They are listed by every run.
+UNDATED = date(1970, 1, 1)
+_DAY_PREFIX = "landed="
+_FIRST_OPEN_DAY = "first open day of "
 _JSON_LINES = {"format": "json", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -17,7 +32,14 @@ class EmptyInboxError(ValueError):
 
 def taken_files(table: Table) -> Table:
     """A store's record of the landed files that it has consumed. A file that was written again counts as new."""
-    return Table(f"taken_{table.name}", "path string, length bigint, modified bigint")
+    return Table(f"taken_{table.name}", "path string, length bigint, modified bigint, landed date", day="landed")
+
+
+def reopen_days(store: Store) -> None:
+    """Have the next runs list finished days once more, for files that were put there by hand."""
+    batch = store.begin("reopened days")
+    batch.state.marks = {name: mark for name, mark in batch.marks.items() if not name.startswith(_FIRST_OPEN_DAY)}
+    batch.commit()
 
 
 class Inbox:
@@ -29,8 +51,10 @@ class Inbox:
         self.table = table
         self._options = _JSON_LINES if table is FEED_POLLS else {"format": "parquet"}
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.select(*self.table.columns).write.save(self.folder, mode="append", **self._options)
+    def deliver(self, rows: DataFrame, day: date | None = None) -> None:
+        """Land rows on a day, by default today."""
+        folder = f"{self.folder}/{_DAY_PREFIX}{day or utc_now().date()}"
+        rows.select(*self.table.columns).write.save(folder, mode="append", **self._options)
 
     def read(self) -> DataFrame:
         """All that has landed; raises `EmptyInboxError` if that is nothing."""
@@ -41,23 +65,42 @@ class Inbox:
         raise EmptyInboxError(f"No {self.table.name} have landed in {self.folder}")
 
     def take_new(self, batch: Batch) -> DataFrame | None:
-        """The rows of the files that no batch has taken yet, if any. Older files are listed, but never opened.
+        """The rows of the files that no batch has taken yet, if any. They count as taken once `batch` commits.
 
-        The files count as taken once `batch` commits.
+        Only the days that are still open are listed, and held against the files taken from those days.
         """
-        if not Folder(self.spark, self.folder).exists():
+        if not (folders := self._open_folders(batch)):
             return None
         taken = taken_files(self.table)
-        listing = self.spark.read.format("binaryFile").load(self.folder)
-        landed = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
-        new = landed.join(batch.read(taken), taken.columns, "left_anti")
+        listing = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_extract("path", rf".*/{_DAY_PREFIX}([0-9-]+)/", 1).try_cast("date")
+        landed = listing.select("path", "length", F.unix_millis("modificationTime"), F.coalesce(day, F.lit(UNDATED)))
+        known = batch.read_parts(taken, set(folders.values()))
+        new = landed.toDF(*taken.columns).join(known, taken.columns, "left_anti")
         paths = batch.append(taken, new, paths=F.collect_set("path"))["paths"]
         return self._load(self.spark.read, sorted(paths)) if paths else None
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
-        return self._load(self.spark.readStream)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, files: list[str] | None = None) -> DataFrame:
-        rows = reader.load(files or self.folder, schema=self.table.ddl, mode="FAILFAST", **self._options)
-        return self.table.with_day(rows)
+        # Spark streams a table that is a single file only if a pattern names it.
+        pattern = f"{self.folder[:-1]}[{self.folder[-1]}]"
+        return self._load(self.spark.readStream, pattern if Folder(self.spark, self.folder).is_file() else None)
+
+    def _open_folders(self, batch: Batch) -> dict[str, date]:
+        """What a batch must list, with its day. The batch notes from which day on the next one must."""
+        root = Folder(self.spark, self.folder)
+        days = {name: _day_of(name) for name in root.names() if not name.startswith(("_", "."))}
+        if set(days.values()) <= {UNDATED}:
+            return {self.folder: UNDATED} if days else {}
+        mark = _FIRST_OPEN_DAY + root.uri()
+        first_open = date.fromordinal(batch.marks.get(mark, 1))
+        batch.raise_mark(mark, (min(max(days.values()), utc_now().date()) - GRACE).toordinal())
+        return {f"{self.folder}/{name}": day for name, day in days.items() if day == UNDATED or day >= first_open}
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, files: list[str] | str | None = None) -> DataFrame:
+        options = {"schema": self.table.ddl, "mode": "FAILFAST", "recursiveFileLookup": True, **self._options}
+        return self.table.with_day(reader.load(files or self.folder, **options))
+
+
+def _day_of(name: str) -> date:
+    return date.fromisoformat(name.removeprefix(_DAY_PREFIX)) if name.startswith(_DAY_PREFIX) else UNDATED

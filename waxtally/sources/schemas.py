@@ -13,15 +13,15 @@ from waxtally.functions.times import day_of
 class Table:
     """A table's name, its columns as DDL and, if it is laid out by day, the column that holds the day.
 
-    With `day_from`, the day is not one of the columns but is taken from that time column. With `bucket_from`, a store
-    lays the table out by a hash of that column instead. Days and buckets are a table's *parts*.
+    With `day_from`, the day is not one of the columns but is taken from that time column. Days are a table's *parts*.
+    With `sorted_by`, a store keeps its files in the order of that column, so that a few keys are found quickly.
     """
 
     name: str
     ddl: str
     day: str | None = None
     day_from: str | None = None
-    bucket_from: str | None = None
+    sorted_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -31,11 +31,6 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    @property
-    def part(self) -> str | None:
-        """The column that names a row's part, if the table has parts."""
-        return "bucket" if self.bucket_from else self.day
-
     def with_day(self, rows: DataFrame) -> DataFrame:
         """Add the day column where it is derived from a time."""
         return rows.withColumn(self.day, day_of(self.day_from)) if self.day_from else rows
@@ -56,13 +51,14 @@ GENRES = Table("genres", "genre_id bigint, genre_name string")
 COUNTRIES = Table("countries", "country_id bigint, country_name string")
 RELEASE_GENRES = Table("release_genres", "release_id bigint, genre_id bigint")
 SUBSCRIBERS = Table(
-    "subscribers",
-    "subscriber_id bigint, subscriber_email string, subscribe_alert boolean, subscribe_report boolean",
-    bucket_from="subscriber_email",
+    "subscribers", "subscriber_id bigint, subscriber_email string, subscribe_alert boolean, subscribe_report boolean"
 )
-SUBSCRIBER_GENRES = Table("subscriber_genres", "subscriber_id bigint, genre_id bigint", bucket_from="subscriber_id")
+SUBSCRIBER_GENRES = Table("subscriber_genres", "subscriber_id bigint, genre_id bigint", sorted_by="subscriber_id")
 
 STAR = (SALES, RELEASES, ARTISTS, GENRES, COUNTRIES, RELEASE_GENRES, SUBSCRIBERS, SUBSCRIBER_GENRES)
+# Two of those again, with the time of the poll that brought a loaded row. It is null for all other rows.
+DATED_GENRES = Table(GENRES.name, f"{GENRES.ddl}, known_since timestamp_ntz")
+DATED_LINKS = Table(RELEASE_GENRES.name, f"{RELEASE_GENRES.ddl}, known_since timestamp_ntz")
 
 FEED_POLLS = Table("feed_polls", "poll_id bigint, polled_at timestamp_ntz, body string")
 ITEM_PAGES = Table(

@@ -6,16 +6,15 @@ its own and then publishes one small record that lists the folders now making up
     commits/00000002.json
     artists/batch=<id>/part-*.parquet
     sale_facts/batch=<id>/sale_day=2025-12-29/part-*.parquet
-    subscribers/batch=<id>/bucket=7/part-*.parquet
 
 Readers follow the newest record. They never see a batch that stopped half-way, and no file is ever changed
-or removed. A store has one writer at a time.
+or removed, which is why addresses are kept apart, in the `address_book`. A store has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -27,11 +26,14 @@ from pyspark.sql import functions as F
 
 from waxtally.operators import union_all
 from waxtally.scratch import observed
+from waxtally.sources.accounts import ACCOUNTS, VERSIONS, current_links, current_subscribers
+from waxtally.sources.address_book import AddressBook
 from waxtally.sources.files import Folder
-from waxtally.sources.schemas import STAR, Table
+from waxtally.sources.schemas import STAR, SUBSCRIBER_GENRES, SUBSCRIBERS, Table
 from waxtally.sources.tables import Tables, no_rows
 
-BUCKETS = 8
+# In a sorted file, a reader that looks for one key can skip all but this many rows.
+ROWS_PER_PAGE = 1000
 _VERSION_DIGITS = 8
 
 
@@ -48,8 +50,6 @@ class Commit:
     # For each table, the outside folder that it started from and the folders added since.
     inherited: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    # How many buckets the bucketed tables have; fixed when the store is set up.
-    buckets: int = BUCKETS
 
 
 class Snapshot(Tables):
@@ -58,6 +58,7 @@ class Snapshot(Tables):
     def __init__(self, spark: SparkSession, root: str, state: Commit):
         super().__init__(spark, root)
         self.state = state
+        self.address_book = AddressBook(spark, self.root)
 
     @property
     def marks(self) -> dict[str, int]:
@@ -67,6 +68,15 @@ class Snapshot(Tables):
         return f"{self.root}/{table.name}"
 
     def read(self, table: Table) -> DataFrame:
+        rows = self.read_written(table)
+        if table is SUBSCRIBERS and (self.holds(ACCOUNTS) or self.holds(VERSIONS)):
+            return current_subscribers(rows, self.read(ACCOUNTS), self.read(VERSIONS), self.address_book.entries())
+        if table is SUBSCRIBER_GENRES and self.holds(VERSIONS):
+            return current_links(rows, self.read(VERSIONS))
+        return rows
+
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows in a table's own files. For the subscriber tables these are only the start; see `accounts`."""
         return self._read(table, self._folders(table), self._inherited(table))
 
     def holds(self, table: Table) -> bool:
@@ -77,17 +87,13 @@ class Snapshot(Tables):
         """The rows written to this store, without those that it started from."""
         return self._read(table, self._folders(table), [])
 
-    def read_parts(self, table: Table, parts: Collection[date | int]) -> DataFrame:
-        """Some days or buckets of a table, without even listing the others."""
-        wanted = {f"{table.part}={part}" for part in parts}
+    def read_parts(self, table: Table, parts: Collection[date]) -> DataFrame:
+        """Some days of a table, without even listing the others."""
+        wanted = {f"{table.day}={part}" for part in parts}
         folders = [folder for folder in self._folders(table) if _part_name(folder) in wanted]
-        inherited = [rows.where(self.part_of(table).isin(*parts)) for rows in self._inherited(table)]
+        inherited = [rows.where(F.col(table.day).isin(*parts)) for rows in self._inherited(table)]
         return self._read(table, folders, inherited)
 
-    def part_of(self, table: Table) -> Column:
-        """The day or bucket that a row of the table belongs in."""
-        return F.pmod(F.xxhash64(table.bucket_from), self.state.buckets) if table.bucket_from else F.col(table.day)
-
     def _folders(self, table: Table) -> list[str]:
         return self.state.folders.get(table.name, [])
 
@@ -136,15 +142,6 @@ class Store(Snapshot):
         self._commits.publish_text(_record(state.version), json.dumps(asdict(state)))
         self.state = state
 
-    def superseded(self, table: Table) -> list[str]:
-        """The paths of a table's folders that the newest commit does not list: replaced, or never committed."""
-        root = self.path(table)
-        written = Folder(self.spark, root).names()
-        if table.part:
-            written = [f"{batch}/{name}" for batch in written for name in Folder(self.spark, f"{root}/{batch}").names()]
-        unlisted = set(written) - set(self._folders(table))
-        return sorted(f"{root}/{folder}" for folder in unlisted if not folder.endswith("/_SUCCESS"))
-
     def ledger(self) -> DataFrame:
         """One row per committed batch: `version`, `batch` and the map of its `figures`."""
         ledger = Table("commits", "version bigint, batch string, figures map<string,bigint>")
@@ -165,9 +162,13 @@ class Batch(Snapshot):
         self.state.version += 1
         self.state.batch = name
 
-    def start_afresh(self, buckets: int = BUCKETS) -> None:
+    def start_afresh(self) -> None:
         """Leave all earlier tables and marks out of this commit."""
-        self.state = Commit(self.state.version, self.state.batch, buckets=buckets)
+        self.state = Commit(self.state.version, self.state.batch)
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Add the `version` that this batch will be committed as."""
+        return rows.withColumn("version", F.lit(self.state.version).cast("bigint"))
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> dict[str, Any]:
         """Add rows. Returns their number as `rows`, and the aggregates asked for in `figures`."""
@@ -187,27 +188,38 @@ class Batch(Snapshot):
         self.state.inherited.pop(table.name, None)
         return measured
 
-    def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[date | int] = ()) -> None:
+    def clear(self, table: Table) -> None:
+        """Leave all of a table's rows out of this commit."""
+        self.state.folders.pop(table.name, None)
+        self.state.inherited.pop(table.name, None)
+
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Collection[date] = ()) -> None:
         """Make `rows` the whole content of the `parts` and of those that occur in them, and leave the others.
 
         A table that started from outside files has no parts yet. It is laid out now, once, so name all the parts.
         """
         if table.name in self.state.inherited:
-            others = self.read(table).where(~self.part_of(table).isin(*parts))
+            others = self.read(table).where(~F.col(table.day).isin(*parts))
             self.replace(table, union_all([others, rows]))
             return
         folders, _ = self._write(table, rows, {})
-        replaced = {*map(_part_name, folders), *(f"{table.part}={part}" for part in parts)}
+        replaced = {*map(_part_name, folders), *(f"{table.day}={part}" for part in parts)}
         kept = [folder for folder in self._folders(table) if _part_name(folder) not in replaced]
         self.state.folders[table.name] = kept + folders
 
-    def compact(self, table: Table) -> None:
-        """Rewrite what many batches added to a table, or to some of its parts, as few files of a good size."""
+    def compact(self, table: Table, thinned: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite what many batches added to a table, or to some of its parts, as few files of a good size.
+
+        `thinned` picks the rows that are still needed.
+        """
         batches_per_part = Counter(map(_part_name, self._folders(table)))
         scattered = [folder for folder in self._folders(table) if batches_per_part[_part_name(folder)] > 1]
         if scattered:
             rows = self._read(table, scattered, [])
-            merged, _ = self._write(table, rows if table.part else rows.hint("rebalance"), {})
+            rows = thinned(rows) if thinned else rows
+            if not table.day:
+                rows = rows.repartitionByRange(table.sorted_by) if table.sorted_by else rows.hint("rebalance")
+            merged, _ = self._write(table, rows, {})
             self.state.folders[table.name] = sorted(set(self._folders(table)) - set(scattered)) + merged
 
     def note_highest_ids(self, *tables: Table) -> None:
@@ -240,13 +252,16 @@ class Batch(Snapshot):
         folder = f"batch={uuid4().hex}"
         path = f"{self.path(table)}/{folder}"
         rows = table.with_day(rows.select(*table.columns))
-        if table.part:
-            rows = rows.withColumn(table.part, self.part_of(table)).hint("rebalance", table.part)
+        if table.day:
+            rows = rows.hint("rebalance", table.day)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         rows, observation = observed(rows, rows=F.count("*"), **figures)
-        rows.write.parquet(path, partitionBy=table.part)
+        options = {"parquet.page.row.count.limit": ROWS_PER_PAGE} if table.sorted_by else {}
+        rows.write.options(**options).parquet(path, partitionBy=table.day)
         measured = observation.get
-        if table.part:
-            parts = [name for name in Folder(self.spark, path).names() if name.startswith(table.part)]
+        if table.day:
+            parts = [name for name in Folder(self.spark, path).names() if name.startswith(table.day)]
             return [f"{folder}/{part}" for part in parts], measured
         return [folder] if measured["rows"] else [], measured
 

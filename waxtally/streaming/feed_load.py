@@ -1,4 +1,4 @@
-"""The load job as a stream: polls are loaded as they land."""
+"""The load job as a stream: polls are loaded as they land, and waiting sales as their pages do."""
 
 from functools import partial
 
@@ -11,7 +11,8 @@ from waxtally.plans.warehouse.detail import detailed_releases, sold_releases
 from waxtally.plans.warehouse.dimensions import SOLD_RELEASE
 from waxtally.plans.warehouse.load import loaded_sales, write_batch
 from waxtally.scratch import new_folder
-from waxtally.sources.schemas import FEED_POLLS, RELEASES
+from waxtally.sources.inbox import Inbox
+from waxtally.sources.schemas import FEED_POLLS, ITEM_PAGES, RELEASES
 from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
@@ -21,9 +22,12 @@ from waxtally.streaming.runner import start_stream
 def start_feed_load(polls: DataFrame, source: Tables, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
     """Load each micro-batch, and the events whose page has come, with the item pages of `source`.
 
-    An empty warehouse starts as a copy of `source`.
+    A fetch starts a micro-batch just as a poll does. Its rows are not passed on, since the loader takes the new files
+    itself and so shares its record of them with scheduled loads. An empty warehouse starts as a copy of `source`.
     """
-    return start_stream("feed-load", polls, partial(write_batch, source=source), warehouse_dir, every, copy_of=source)
+    fetches = Inbox(source.spark, source.path(ITEM_PAGES), ITEM_PAGES).stream()
+    both = polls.unionByName(fetches.where("false").select(), allowMissingColumns=True)
+    return start_stream("feed-load", both, partial(write_batch, source=source), warehouse_dir, every, copy_of=source)
 
 
 def stream_feed_to_star(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -20,11 +20,12 @@ def start_stream(
     out_dir: str,
     every: str | None = None,
     copy_of: Tables | None = None,
+    after_commit: Callable[[Store], None] | None = None,
 ) -> StreamingQuery:
     """Apply `step` to each micro-batch: at an interval such as '10 minutes', or else until none is left.
 
     The number of a micro-batch is committed together with what it wrote. If Spark offers it again after a
-    stop, it is skipped; if it never committed, nothing of it was visible.
+    stop, it is skipped; if it never committed, nothing of it was visible. `after_commit` runs in either case.
     """
     spark = stream.sparkSession
     mark = f"{name} micro-batch"
@@ -40,6 +41,8 @@ def start_stream(
         else:
             # Spark saves the state of a stateful stream only if its output is consumed.
             rows.write.format("noop").mode("append").save()
+        if after_commit:
+            after_commit(store)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)

@@ -3,27 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waxtally.plans.subscriptions.erasure import finish_erasure, write_erasure
 from waxtally.plans.subscriptions.lists import accounts
 from waxtally.plans.subscriptions.merge import write_changes
 from waxtally.scratch import new_folder
 from waxtally.sources.schemas import SUBSCRIPTION_CHANGES
-from waxtally.sources.store import Store
+from waxtally.sources.store import Batch, Store
 from waxtally.sources.tables import Tables
 from waxtally.streaming.replay import DELIVERIES, replay
 from waxtally.streaming.runner import start_stream
 
 
 def start_subscriptions(
-    changes: DataFrame, source: Tables, warehouse_dir: str, every: str | None = None
+    changes: DataFrame, source: Tables, warehouse_dir: str, every: str | None = None, erase: bool = True
 ) -> StreamingQuery:
-    """Merge each micro-batch into the subscriber tables. An empty warehouse starts as a copy of `source`."""
-    return start_stream("subscriptions", changes, write_changes, warehouse_dir, every, copy_of=source)
+    """Merge each micro-batch, which writes only its own accounts, and `erase` those who unsubscribed.
+
+    An empty warehouse starts as a copy of `source`.
+    """
+
+    def step(batch: Batch, rows: DataFrame) -> dict[str, int]:
+        return write_changes(batch, rows) | (write_erasure(batch) if erase else {})
+
+    return start_stream("subscriptions", changes, step, warehouse_dir, every, source, after_commit=finish_erasure)
 
 
 def stream_subscriptions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Replay all changes in their order of arrival and return the remaining accounts."""
+    """Replay all changes in their order of arrival and return the remaining accounts.
+
+    Nobody is erased, so the result is that of applying all changes in the order of their times.
+    """
     source = Tables(spark, data_dir)
     out_dir = new_folder(spark, "warehouse")
     orders = {SUBSCRIPTION_CHANGES: "change_id"}
-    replay(source, orders, lambda changes: start_subscriptions(changes, source, out_dir), deliveries)
+    replay(source, orders, lambda changes: start_subscriptions(changes, source, out_dir, erase=False), deliveries)
     return accounts(Store(spark, out_dir, copy_of=source)).drop("subscriber_id")
