@@ -131,9 +131,10 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark, tables_of):
     ]
 
 
-def test_precision_and_recall_on_planted_acts(spark, tables_of):
+@pytest.mark.parametrize("seed", [11, 12, *(pytest.param(seed, marks=pytest.mark.exhaustive) for seed in (13, 14, 15))])
+def test_precision_and_recall_on_planted_acts(spark, tables_of, seed):
     """Each name belongs to two acts with two records each. An act keeps to a few genres, and all use a common one."""
-    chance, artists, releases, links = random.Random(11), [], [], []
+    chance, artists, releases, links = random.Random(seed), [], [], []
     for act in range(400):
         own = chance.sample(range(1, 300), 4)
         for record in (2 * act, 2 * act + 1):
@@ -182,7 +183,9 @@ def test_the_acts_of_a_common_name_equal_comparing_all_pairs(spark, tables_of, r
     def is_link(a: dict, b: dict) -> bool:
         shared = a.keys() & b.keys()
         cosine = sum(a[genre] * b[genre] for genre in shared) / math.hypot(*a.values()) / math.hypot(*b.values())
-        return cosine >= 0.3 and (len(namesakes) - 1) * math.exp(-sum(map(rarity.get, shared))) <= 0.02
+        by_chance = (len(namesakes) - 1) * math.exp(-sum(map(rarity.get, shared)))
+        stray_tags = min(sum(side[genre] / rarity[genre] for genre in side.keys() - shared) for side in (a, b))
+        return cosine >= 0.3 and by_chance * 2**stray_tags <= 0.02
 
     records = range(len(namesakes))
     links = [(a, b) for a, b in combinations(records, 2) if is_link(weights[a], weights[b])]

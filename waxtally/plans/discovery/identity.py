@@ -5,7 +5,7 @@ two stored artists of one name are the same. Here a *record* is a stored artist,
 Records are one act if their names agree but for case, spacing, punctuation and Unicode form, and they are linked,
 directly or through others, by a shared clue:
 
-- a like profile over all their genres, with enough rare ones in common that chance is no explanation,
+- a like profile over all their genres, where the rare ones in common outweigh both chance and those not in common,
 - a release title,
 - a shop host at which one of their own titles sold.
 
@@ -13,6 +13,7 @@ Among the records with a like name, each is first held against one other for eac
 act in linear time. Those that are still apart are then compared exactly, wherever their genres allow a link at all.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +32,10 @@ from waxtally.sources.tables import Tables
 
 # The cosine of two genre profiles from which they count as alike.
 LIKE_PROFILES = 0.3
-# The genres that two namesakes share must be this unlikely to be shared by chance.
+# Two namesakes' genres may be at most this likely to come from different acts, relative to coming from one.
 COINCIDENCE = 0.02
+# Each tag of a genre that the other record never uses leaves this much of the odds that both are one act.
+ODDS_PER_STRAY_TAG = 0.5
 # The namesakes in one genre are split into blocks of about this size, and every block meets every other.
 BLOCK_RECORDS = 500
 # Added to upper bounds, so that rounding cannot rule out a link.
@@ -134,7 +137,10 @@ def _clue_links(clues: DataFrame) -> DataFrame:
 
 
 def _genre_profiles(tables: Tables, records: DataFrame) -> DataFrame:
-    """Each genre of each record, its `rarity` among the other artists, and its `weight` in a profile of length 1."""
+    """Each genre of each record, its `rarity` among the other artists, and its `weight` in a profile of length 1.
+
+    The genre has `count` of the `tags` on all the record's releases.
+    """
     tagged = tables.releases.join(tables.release_genres.distinct(), "release_id")
     uses = stage(tagged.groupBy("artist_id", "genre_id").count().dropna())
     artists = uses.select("artist_id").distinct().count()
@@ -142,15 +148,17 @@ def _genre_profiles(tables: Tables, records: DataFrame) -> DataFrame:
     rarities = stage(uses.groupBy("genre_id").agg(F.log((artists + 1) / other_users).alias("rarity")))
 
     weight = F.col("count") * F.col("rarity")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("record")))
+    own = Window.partitionBy("record")
+    profiled = {"weight": weight / F.sqrt(F.sum(weight * weight).over(own)), "tags": F.sum("count").over(own)}
     weighed = lookup(uses.join(records, "artist_id"), rarities, "genre_id")
-    return weighed.select("record", "largest", "alike", "genre_id", "rarity", (weight / length).alias("weight"))
+    return weighed.withColumns(profiled).select("record", "largest", "alike", "genre_id", "rarity", "count", *profiled)
 
 
-def _is_link(cosine: Column, shared_rarity: Column) -> Column:
+def _is_link(cosine: Column, shared_rarity: Column, stray_tags: Column | int = 0) -> Column:
+    """A likelihood ratio. Stray tags count on the side with fewer, so a small record can join a varied large one."""
     # The more namesakes there are, the likelier it is that one of them shares some genres by chance.
-    chance = (F.col("alike") - 1) * F.exp(-shared_rarity)
-    return (chance <= COINCIDENCE) & (cosine >= LIKE_PROFILES)
+    chance = (F.col("alike") - 1) * F.exp(-shared_rarity - math.log(ODDS_PER_STRAY_TAG) * stray_tags)
+    return (cosine >= LIKE_PROFILES) & (chance <= COINCIDENCE)
 
 
 def _leader_links(profiles: DataFrame) -> DataFrame:
@@ -158,9 +166,10 @@ def _leader_links(profiles: DataFrame) -> DataFrame:
     same_genre = ["largest", "genre_id"]
     devoted = profiles.groupBy(*same_genre).agg(first_by("record", -F.col("weight")).alias("b"))
     pairs = lookup(profiles, stage(devoted), same_genre).select("record", "b").where("record <> b").distinct()
-    others = profiles.select("record", "genre_id", "weight").toDF("b", "genre_id", "other_weight")
+    others = profiles.select(F.col("record").alias("b"), "genre_id", F.struct("weight", "count", "tags").alias("other"))
     shared = lookup(pairs.join(profiles, "record"), others, ["b", "genre_id"]).groupBy("record", "b", "alike")
-    is_link = _is_link(F.sum(F.col("weight") * F.col("other_weight")), F.sum("rarity"))
+    stray_tags = F.least(F.min("tags") - F.sum("count"), F.min("other.tags") - F.sum("other.count"))
+    is_link = _is_link(F.sum(F.col("weight") * F.col("other.weight")), F.sum("rarity"), stray_tags)
     return shared.agg(is_link.alias("is_link")).where("is_link").select(F.col("record").alias("a"), "b")
 
 
@@ -171,7 +180,7 @@ def _linked_records(links: DataFrame, profiles: DataFrame) -> DataFrame:
     the groups that can still be joined, and the steps go on until no link between two groups is left.
     """
     whole = stage(_whole_profiles(profiles))
-    same_profile = ["largest", "alike", "genres"]
+    same_profile = ["largest", "alike", "tags", "genres"]
     distinct = stage(whole.groupBy(*same_profile).agg(F.min("record").alias("record")))
     copies = lookup(whole, distinct.withColumnRenamed("record", "b"), same_profile)
     links = stage(union_all([links, copies.select(F.col("record").alias("a"), "b")]))
@@ -199,8 +208,8 @@ def _could_link(genres: Column) -> Column:
 
 def _whole_profiles(profiles: DataFrame) -> DataFrame:
     """Each record's `genres`, rarest first. One that would not even link with a copy of itself links with nobody."""
-    genres = F.sort_array(F.collect_list(F.struct("rarity", "genre_id", "weight")), asc=False)
-    whole = profiles.groupBy("record", "largest", "alike").agg(genres.alias("genres"))
+    genres = F.sort_array(F.collect_list(F.struct("rarity", "genre_id", "weight", "count")), asc=False)
+    whole = profiles.groupBy("record", "largest", "alike", "tags").agg(genres.alias("genres"))
     return whole.where(_is_link(F.lit(1.0), _sum_over(F.col("genres"), lambda genre: genre["rarity"])))
 
 
@@ -233,19 +242,28 @@ def _links_between_groups(candidates: DataFrame) -> DataFrame:
         own.alias("other_block"),
         F.col("record").alias("other"),
         F.col("group").alias("other_group"),
-        F.map_from_arrays("genres.genre_id", "genres.weight").alias("weights"),
+        F.col("tags").alias("other_tags"),
+        F.map_from_arrays("genres.genre_id", "genres").alias("other_genres"),
     )
     # Tiles are small in bytes but not in work, so Spark must not merge their partitions.
     width = shuffle_width(candidates)
     pairs = left.repartition(width, *tile).join(right.repartition(width, *tile).hint("merge"), tile)
 
-    def other_weight(genre: Column) -> Column:
-        return F.try_element_at("weights", genre["genre_id"])
+    def over_shared(term: Callable[[Column, Column], Column]) -> Column:
+        def if_shared(genre: Column) -> Column:
+            other = F.try_element_at("other_genres", genre["genre_id"])
+            return F.when(other.isNotNull(), term(genre, other))
 
-    cosine = _sum_over(F.col("genres"), lambda genre: genre["weight"] * other_weight(genre))
-    rarity = _sum_over(F.col("genres"), lambda genre: F.when(other_weight(genre).isNotNull(), genre["rarity"]))
+        return _sum_over(F.col("genres"), if_shared)
+
+    cosine = over_shared(lambda own, other: own["weight"] * other["weight"])
+    rarity = over_shared(lambda own, _: own["rarity"])
+    stray_tags = F.least(
+        F.col("tags") - over_shared(lambda own, _: own["count"]),
+        F.col("other_tags") - over_shared(lambda _, other: other["count"]),
+    )
     once = (F.col("block") != F.col("other_block")) | (F.col("record") < F.col("other"))
-    links = pairs.where(once & (F.col("group") != F.col("other_group")) & _is_link(cosine, rarity))
+    links = pairs.where(once & (F.col("group") != F.col("other_group")) & _is_link(cosine, rarity, stray_tags))
     ends = links.select(F.stack(F.lit(2), "record", "other_group", "other", "group").alias("a", "b"))
     return ends.groupBy("a").agg(F.min("b").alias("b"))
 
