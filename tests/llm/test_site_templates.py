@@ -3,14 +3,16 @@
 import html
 import random
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.llm.made_up import prose, stored, with_clashes
 from waxtally.llm.html_tree import parse
-from waxtally.llm.page_content import Content
+from waxtally.llm.page_content import article_text
 from waxtally.llm.queries import page_main_texts
-from waxtally.llm.site_templates import extract_main_text
+from waxtally.llm.site_templates import extract_main_text, find_templates
 
 # Nothing in this markup tells what is template.
 LAYOUT = """<html><body><div class="a1"><div>Home</div><div>About {site}</div></div>
@@ -72,8 +74,18 @@ def test_near_copies_of_a_marked_article_keep_their_text(spark):
         ("<article><h1>T</h1></article><section id='comments'><article>A far longer comment</article></section>", "T"),
         ("<form class='with-sidebar'><h1>T</h1><p>A story</p><div class='sidebar'>s</div></form>", "T\nA story"),
         ("<div><a href=/>Home</a> <a href=/b>News</a></div><p>See <a href=/c>this page</a>", "See this page"),
-        ("<div><h1>T</h1><p>The story itself</p></div><div><p>Nice!</p></div>", "T\nThe story itself"),
-        (f"<main><div><h2>T</h2><p>a<p>{'b' * 400}</div><div><p>{'Nice! ' * 200}</div></main>", f"T\na\n{'b' * 400}"),
+        ("<div><h1>T</h1><p>The lead</p></div><div><p>The rest</p></div>", "T\nThe lead\nThe rest"),
+        ("<article><h1>T</h1><p>one</article><article><p>two</article><aside><article>no</aside>", "T\none\ntwo"),
+        ("<p>Welcome<div class='content has-sidebar'><article><h2>T</h2><p>x</article></div>", "T\nx"),
+        ("<div class='sidebar-left'><article><h2>T</h2><p>x</article><div class='ad'>y</div></div>", "T\nx"),
+        ("<h1>Site</h1><article class='post tag-social'><h2>T</h2><p>x</article>", "T\nx"),
+        ("<article><p>x<section id='social-impact'><p>y</section><h2 id='related-work'>z</h2></article>", "x\ny\nz"),
+        ("<article><p>x<section id='cookies'><h2>y</h2></section><div class='notice'><p>z</div></article>", "x\ny\nz"),
+        ("<article><header><h2>Title</h2></header><pre>x <i class='comment'># y</i></pre></article>", "Title\nx # y"),
+        ("<article><p>x<div class='ad-slot'>y</div><p class='share-this'><a>z</a><div id='comments'><p>no", "x"),
+        ("<h1>T</h1><p>The story<div class='sidebar'><article><p>y</article></div><p role='dialog'>z", "T\nThe story"),
+        ("<article><p>x</article><article><a>Ann</a><p>Yes.</article><article><a>Bo</a><p>No.</article>", "x"),
+        ("<article><p>x<ul><li><a>Tool</a><p>Good.<li><a>Toy</a><p>Bad.</ul></article>", "x\nTool\nGood.\nToy\nBad."),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>kept</p>" + "<a x='" * 50_000, "kept"),
@@ -81,7 +93,7 @@ def test_near_copies_of_a_marked_article_keep_their_text(spark):
     ids=lambda value: value[:20],
 )
 def test_what_the_markup_alone_gives(markup, text):
-    assert Content(parse(markup)).article({}) == text
+    assert article_text(parse(markup), {}) == text
 
 
 @pytest.mark.parametrize(
@@ -101,7 +113,14 @@ def test_a_story_of_several_containers_is_whole_and_without_its_comments(body, p
     post = "<div><div><a href=/u>Reader {0}</a> <time>{0} May</time></div><p>Nice story!</div>"
     thread = f"<div><h3>Two answers</h3>{post.format(1)}{post.format(2)}</div>"
     markup = f"<main><section><h1>T</h1><p>{lead[0]}<p>{lead[1]}</section>{body.format(*rest)}{thread}</main>"
-    assert Content(parse(markup)).article({}) == "\n".join(["T", *lead, *rest])
+    assert article_text(parse(markup), {}) == "\n".join(["T", *lead, *rest])
+
+
+@pytest.mark.parametrize("lead", [1, 299, 300, 9000])
+def test_no_length_of_a_lead_loses_the_body(lead):
+    blocks = ["T", "By Ann", "a" * lead, "b" * 5000]
+    markup = "<main><div><h1>{}</h1><p>{}<p>{}</div><div><p>{}</div></main>".format(*blocks)
+    assert article_text(parse(markup), {}) == "\n".join(blocks)
 
 
 def test_odd_rows(spark):
@@ -111,10 +130,28 @@ def test_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
+def marked_article(page: dict) -> str:
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_the_query_returns_the_blocks_of_every_article(spark, sample_dir):
-    expected = set()
-    for page in stored(sample_dir, "pages"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        expected.add((page["page_id"], page["url"], text, len(text)))
-    assert set(page_main_texts(spark, sample_dir).collect()) == expected
+    texts = {(page["page_id"], page["url"]): marked_article(page) for page in stored(sample_dir, "pages")}
+    assert set(page_main_texts(spark, sample_dir).collect()) == {(*key, text, len(text)) for key, text in texts.items()}
+
+
+def test_without_telling_markup_the_counts_alone_find_the_articles(spark, sample_dir):
+    """The largest host rotates sixty menus, adverts and footers over its 320 pages, so two pages count as recurring."""
+    given = stored(sample_dir.replace("sf0.01", "sf0.1"), "pages")
+    ((host, _),) = Counter(urlsplit(page["url"]).hostname for page in given).most_common(1)
+    # Mirrors count as one page, so plain counting must see one of each.
+    given = {marked_article(page): page for page in given if urlsplit(page["url"]).hostname == host}
+    telling = re.compile(r"<(/?)(?:article|nav|footer|a|div)\b[^>]*>")
+    unmarked = [telling.sub(r"<\1div>", page["html"]) for page in given.values()]
+    assert given.keys().isdisjoint(article_text(parse(markup), {}) for markup in unmarked)
+
+    pages = spark.createDataFrame([(f"//{host}/", markup) for markup in unmarked], ["url", "html"])
+    templates = find_templates(pages, min_pages=2, recurring_pages=2)
+    counts = Counter(tree for each in unmarked for tree in {e.subtree for e in parse(each).elements if e.block is e})
+    assert dict(templates.select("subtree", "count").collect()) == {tree: n for tree, n in counts.items() if n > 1}
+    assert sum(row.text in given for row in extract_main_text(pages, templates).collect()) > 0.98 * len(given) > 290

@@ -1,26 +1,32 @@
 """Which texts of one page are its article, given the subtrees that recur on its site.
 
-Recurrence finds a site's template whatever its markup. What is furniture but differs from page to page, such as reader
-comments, and the furniture of a site with too few pages, can only be told by what the markup says about itself.
+Recurrence decides first, and finds a site's template whatever its markup. Markup rules then see only what did not
+recur: reader comments, other furniture that differs from page to page, and that of a site with too few pages.
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Mapping
-from itertools import accumulate, groupby
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from itertools import accumulate
+from typing import NamedTuple
 
 from waxtally.llm.html_tree import HEADINGS, Element, Page
 
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-# Words in class names, ids and roles.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
-)
+FURNITURE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu navigation search".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt li ol p pre table tbody td th thead tr ul".split())
-# Longer than a byline and a standfirst.
-STORY_CHARS = 300
+CONTAINERS = frozenset("div ol section table ul".split())
+# Words in class names and ids: for comments, for all furniture, and for mere layout.
+COMMENT_WORDS = frozenset("comment comments replies".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social "
+    "sponsor sponsored subscribe".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container inner item left links list main page panel posts reader right "
+    "section site slot top user widget wrap wrapper".split()
+)
 # A byline is a name and perhaps a date, but no sentence. One of these tags or words tells it from a subheading.
 BYLINE_MARKS = frozenset("a address author byline cite time user username".split())
 BYLINE = re.compile(r".{0,59}[^.!?…。！？\"”]")
@@ -28,29 +34,43 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Content:
+class Marks(NamedTuple):
+    """What an element's attributes say of it.
+
+    `words` are all those of its class names and id. `named` has the furniture words of the names that say nothing else,
+    as 'cookie-banner' does and 'has-sidebar' or 'social-impact' do not.
+    """
+
+    words: frozenset[str]
+    named: frozenset[str]
+    role: str
+    is_hidden: bool
+
+
+UNMARKED = Marks(frozenset(), frozenset(), "", False)
+
+
+def article_text(page: Page, template: Mapping[int, bool]) -> str:
+    """The article's blocks as lines. `template` has the recurring subtrees, and whether each is site-wide."""
+    content = _Content(page)
+    if template:
+        content.delete(content.template_elements(template))
+    content.delete(content.furniture())
+    content.delete(content.comment_threads())
+    lines, lines_before = content.lines()
+    spans = [(lines_before[story.start], lines_before[story.end]) for story in content.stories()]
+    return "\n".join(line for start, end in spans or [(0, None)] for line in lines[start:end])
+
+
+class _Content:
     """The texts of a page, from which elements are deleted step by step."""
 
     def __init__(self, page: Page):
         self._parts, self._elements = list(page.parts), page.elements
-        self._whole = Element("", "", None, None, 0, len(page.parts))
-        self._copies = Counter(element.subtree for element in page.elements)
-        self._words = {element: _attribute_words(element.attributes) for element in page.elements}
-        self._delete([])
-        self._delete(self._furniture())
-
-    def article(self, template: Mapping[int, bool]) -> str:
-        """The article's blocks as lines. `template` has the recurring subtrees, and whether each is site-wide."""
-        if template:
-            self._delete(self._template_elements(template))
-        root = self._marked_article() or self._whole
-        if root.tag != "article":
-            self._delete(self._link_lists())
-            self._delete(self._remarks(root))
-        blocks = groupby(self._parts[root.start : root.end], lambda part: part is not None)
-        return "\n".join(filter(None, (" ".join("".join(texts).split()) for is_text, texts in blocks if is_text)))
-
-    def _delete(self, elements: list[Element]) -> None:
+        self._marks = {element: _marks(element.attributes) for element in page.elements}
+        self.delete([element for element in page.elements if self._marks[element].is_hidden])
+
+    def delete(self, elements: list[Element]) -> None:
         cleared = 0
         for element in sorted(elements, key=lambda e: e.start):
             for i in range(max(element.start, cleared), element.end):
@@ -59,156 +79,163 @@ class Content:
         self._before = list(accumulate((len(part.strip()) if part else 0 for part in self._parts), initial=0))
         self._elements = [element for element in self._elements if self._chars(element)]
 
-    def _chars(self, element: Element) -> int:
-        return self._before[element.end] - self._before[element.start]
-
-    def _sums_upward(self, chosen: set[Element]) -> dict[Element, int]:
-        """For each element, its characters that lie in chosen elements at or below it."""
-        sums: dict[Element, int] = {}
-        for element in self._elements:
-            if element in chosen:
-                sums[element] = self._chars(element)
-            if element in sums:
-                sums[element.parent] = sums.get(element.parent, 0) + sums[element]
-        return sums
-
-    def _titled(self) -> dict[Element, int]:
-        """The headlines and the elements around them."""
-        return self._sums_upward({element for element in self._elements if element.tag == "h1"})
-
-    def _template_elements(self, template: Mapping[int, bool]) -> list[Element]:
+    def template_elements(self, template: Mapping[int, bool]) -> list[Element]:
         """Site-wide subtrees go. Those that merely recur go unless they are part of a story, as stories are reprinted.
 
         Such a part holds a headline, is plain prose, wraps paragraphs that are most of the text, or is set like a
-        neighbour that is the page's own. A marked article keeps even its site-wide parts if they are most of it, or a
+        neighbour that is the page's own. A marked story keeps even its site-wide parts if they are most of it, or a
         site of near copies would come out empty.
         """
         recurring = [element for element in self._elements if element.subtree in template]
         own = {(e.parent, e.tag, e.attributes) for e in self._elements if e.subtree not in template and e.is_leaf}
-        titled, marked = self._titled(), self._marked_article()
+        titled = self._sums_upward(lambda e: e.tag == "h1")
+        lead = max(self.stories(), key=lambda e: (e in titled, e.subtree not in template, self._chars(e)), default=None)
+        site_wide = self._sums_upward(lambda e: template.get(e.subtree, False)).get(None, 0)
+        whole, in_lead = self._chars(lead) if lead else self._before[-1] - site_wide, self._within([lead])
 
         def is_story(e: Element) -> bool:
-            is_plain = e.tag in PROSE_TAGS and not self._words[e]
-            is_body = not (e.is_leaf or template[e.subtree]) and 2 * self._chars(e) > self._chars(marked or self._whole)
+            is_plain = e.tag in PROSE_TAGS and not self._marks[e].words
+            is_body = not (e.is_leaf or template[e.subtree]) and 2 * self._chars(e) > whole
             return e in titled or is_plain or is_body or (e.is_leaf and (e.parent, e.tag, e.attributes) in own)
 
         story = set(filter(is_story, recurring))
-        is_reprint = marked and 2 * self._sums_upward(story).get(marked, 0) > self._chars(marked)
+        reprinted = in_lead if 2 * self._sums_upward(story.__contains__).get(lead, 0) > whole else ()
         # A line that the page holds twice may be the template's in one place and the story's in the other.
-        kept = {e for e in story if is_reprint or not template[e.subtree] or self._copies[e.subtree] > 1}
-        return [element for element in recurring if element not in kept and element is not marked]
+        copies = Counter(element.subtree for element in story)
+        kept = {e for e in story if e in reprinted or not template[e.subtree] or copies[e.subtree] > 1}
+        kept.update(self._sums_upward(lambda e: e is lead))
+        return [element for element in recurring if element not in kept]
 
-    def _is_main(self, element: Element) -> bool:
-        return element.tag == "main" or "role=main" in self._words[element]
-
-    def _furniture(self) -> list[Element]:
-        """Elements marked as furniture, except an article's own header and wrappers around the whole content."""
-        titled = self._sums_upward({e for e in self._elements if e.tag == "h1" or self._is_main(e)})
-        in_article, found = set(), []
-        for element in reversed(self._elements):
-            if element.tag == "article" or self._is_main(element) or element.parent in in_article:
-                in_article.add(element)
-            marks = (self._words[element] & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-            is_own_header = marks == {"header"} and element in in_article
-            is_wrapper = element.tag != "header" and 2 * self._chars(element) > self._before[-1]
-            is_spared = element in titled and (is_own_header or is_wrapper or element.tag in ("article", "main"))
-            if "=hidden" in self._words[element] or (marks and not is_spared and element.tag not in ("html", "body")):
-                found.append(element)
-        return found
+    def stories(self) -> list[Element]:
+        """What the markup gives as the content, in page order: the articles, or else the main element, or nothing.
 
-    def _marked_article(self) -> Element | None:
-        """The `article` with a headline, or else the largest unless it is a small part of the main element, or that."""
-        titled = self._titled()
+        Of several articles, those count that lie within the least furniture. They give way to a main element of which
+        they are a small and untitled part, and a headline in the main element goes with them.
+        """
+        doubts: dict[Element, int] = {}
+        for e in reversed(self._elements):
+            is_doubtful = self._is_furniture_tag(e) or bool(self._marks[e].named)
+            doubts[e] = doubts.get(e.parent, 0) + is_doubtful + bool(self._marks[e].named & COMMENT_WORDS)
+        headlines = [e for e in self._elements if e.tag == "h1"]
+        articles = [e for e in self._elements if e.tag == "article"]
         main = max(filter(self._is_main, self._elements), key=self._chars, default=None)
-        articles = (element for element in self._elements if element.tag == "article")
-        article = max(articles, key=lambda element: (element in titled, self._chars(element)), default=None)
-        if article and main and article not in titled and 2 * self._chars(article) <= self._chars(main):
-            return main
-        return article or main
-
-    def _remarks(self, within: Element) -> list[Element]:
-        """The containers before and after a story that are built like reader comments. All others are its parts.
-
-        Comments are a thread of like posts that each open with a byline, or one line in a `div` unlike any other part.
+        least = min((doubts[e] for e in self._elements if e.tag in ("article", "p")), default=0)
+        titled = self._sums_upward(lambda e: e.tag == "h1")
+        articles = [e for e in articles if doubts[e] <= least] or [e for e in articles if e in titled]
+        is_minor = main and 2 * sum(map(self._chars, articles)) <= self._chars(main)
+        if not articles or (is_minor and titled.keys().isdisjoint(articles)):
+            return [main] if main else []
+        chosen = {*articles, *self._within([main]).intersection(headlines)}
+        inside = self._within(chosen)
+        return sorted((element for element in chosen if element.parent not in inside), key=lambda e: e.start)
+
+    def furniture(self) -> list[Element]:
+        """What is furniture by its tag or role, or by a word in its names together with the way it is built.
+
+        Nothing is that holds a story, or a headline and most of the text.
         """
-        opening = self._around_headline(within)
-        children, beside, around = defaultdict(list), [], opening
-        for element in self._elements:
-            if element.block is element or not element.is_leaf:
-                children[element.parent].append(element)
-        while self._chars(around) < self._chars(within):
-            beside += (element for element in children[around.parent] if element is not around)
-            around = around.parent
-        if not beside:
+        stories = set(self.stories())
+        in_story, holds_story = self._within(stories), self._sums_upward(stories.__contains__)
+        in_article = self._within(story for story in stories if story.tag == "article")
+        titled, headed = self._sums_upward(lambda e: e.tag == "h1"), self._sums_upward(lambda e: e.tag in HEADINGS)
+        prose = self._sums_upward(lambda e: e.tag in PROSE_TAGS)
+        linked = self._sums_upward(lambda e: e.tag == "a" and e.block.tag not in HEADINGS)
+
+        def is_furniture(e: Element) -> bool:
+            marks, chars = self._marks[e], self._chars(e)
+            is_most = 2 * chars > self._before[-1]
+            if e in holds_story or e.tag in ("html", "body") or (e in titled and is_most and e.tag != "header"):
+                return False
+            if self._is_furniture_tag(e):
+                return not (e.tag == "header" and e in in_story and e in headed)
+            if e.block is not e:
+                return False
+            if marks.words & FURNITURE_WORDS and 2 * linked.get(e, 0) > chars - headed.get(e, 0):
+                return True
+            if e not in in_article and e.tag in CONTAINERS and linked.get(e, 0) > 0.8 * chars:
+                return True
+            if marks.named & COMMENT_WORDS:
+                return e.tag not in HEADINGS
+            # A box of bare text is not a story's prose, nor is a smaller box where no article vouches for it.
+            is_beside = e not in in_article and not is_most and e.tag != "section" and e.tag not in HEADINGS
+            return bool(marks.named) and (e not in prose or is_beside)
+
+        return list(filter(is_furniture, self._elements))
+
+    def comment_threads(self) -> list[Element]:
+        """Like posts that each open with a byline, and the headings among them, if no story follows them.
+
+        Within an article only other articles can be posts, since a story may well end with a list of links.
+        """
+        signed = [e for e in self._elements if e.tag in BYLINE_MARKS or self._marks[e].words & BYLINE_MARKS]
+        if len(signed) < 2:
             return []
-        lines, lines_before = self._lines()
-        headed = self._sums_upward({e for e in self._elements if e.tag in HEADINGS})
-        typeset = self._sums_upward({e for e in self._elements if e.block is e and e.tag not in ("div", "p")})
-        signed = {lines_before[e.start] for e in self._elements if ({e.tag} | self._words[e]) & BYLINE_MARKS}
-        kinds = Counter((e.parent, e.tag, e.attributes) for e in beside)
-
-        def length(e: Element) -> int:
-            return lines_before[e.end] - lines_before[e.start]
+        lines, lines_before = self.lines()
+        bylines = {lines_before[e.start] for e in signed}
+        headed = self._sums_upward(lambda e: e.tag in HEADINGS)
+        in_article = self._within(e for e in self._elements if e.tag == "article")
 
         def is_post(e: Element) -> bool:
-            is_box = e.tag in ("article", "div", "li") and e not in headed and length(e) > 1
             first = lines_before[e.start]
-            return is_box and first in signed and BYLINE.fullmatch(lines[first]) is not None
-
-        def is_lone_line(e: Element) -> bool:
-            is_like_story = kinds[e.parent, e.tag, e.attributes] > 1 or self._words[e] & self._words[opening]
-            return e.tag == "div" and length(e) == 1 and e not in typeset and not is_like_story
-
-        posts = list(filter(is_post, self._elements))
-        alike = Counter((e.parent, e.tag) for e in posts)
-        threaded = self._sums_upward({e for e in posts if alike[e.parent, e.tag] > 1})
-        threads = {e for e in beside if e in threaded and threaded[e] + headed.get(e, 0) == self._chars(e)}
-        remarks = threads.union(filter(is_lone_line, beside))
-        story = [opening, *(element for element in beside if element not in remarks)]
-        start, end = min(e.start for e in story), max(e.end for e in story)
-        return [element for element in remarks if not start <= element.start < end]
-
-    def _lines(self) -> tuple[list[str], list[int]]:
+            is_box = e.tag == "article" or (e.tag in ("div", "li") and e not in in_article)
+            is_signed = first in bylines and lines_before[e.end] > first + 1 and BYLINE.fullmatch(lines[first])
+            return is_box and e not in headed and bool(is_signed)
+
+        boxes = list(filter(is_post, self._elements))
+        alike = Counter((e.parent, e.tag) for e in boxes)
+        posts = {e for e in boxes if alike[e.parent, e.tag] > 1}
+        thread, end = [], max((story.end for story in self.stories()), default=len(self._parts))
+        for e in reversed(self._elements):
+            if (e in posts or e.tag in HEADINGS) and self._before[e.end] == self._before[end]:
+                thread.append(e)
+                end = e.start
+        return thread if self._before[end] and posts.intersection(thread) else []
+
+    def lines(self) -> tuple[list[str], list[int]]:
         """The lines that are left, and for each part of the page how many of them end before it."""
         lines, before, texts = [], [0], []
         for part in self._parts:
-            if part is None:
+            if part is not None:
+                texts.append(part)
+            elif texts:
                 lines += filter(None, [" ".join("".join(texts).split())])
                 texts.clear()
-            else:
-                texts.append(part)
             before.append(len(lines))
         return lines, before
 
-    def _around_headline(self, within: Element) -> Element:
-        """A story's opening: the smallest element with the one highest heading and half the text or some paragraphs."""
-        inside = [element for element in self._elements if within.start <= element.start < within.end]
-        headings = sorted((element for element in inside if element.tag in HEADINGS), key=lambda e: e.tag)
-        if not headings or headings[0].tag > "h2" or headings[0].tag in (other.tag for other in headings[1:]):
-            return within
-        paragraphs = Counter(e.parent for e in inside if e.is_leaf and e.block is e and e.tag not in HEADINGS)
-        around, headline = headings[0], self._chars(headings[0])
-        while self._chars(around) < self._chars(within):
-            around = around.parent
-            story = self._chars(around) - headline
-            if 2 * story >= self._chars(within) - headline or (paragraphs[around] > 1 and story >= STORY_CHARS):
-                return around
-        return within
-
-    def _link_lists(self) -> list[Element]:
-        """The containers that hold little but links."""
-        linked = self._sums_upward({e for e in self._elements if e.tag == "a" and e.block.tag not in HEADINGS})
-        containers = (e for e in self._elements if e.tag in ("div", "ol", "ul", "table", "section"))
-        return [element for element in containers if linked.get(element, 0) > 0.8 * self._chars(element)]
-
-
-def _attribute_words(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, with marks for the main role and for being hidden."""
-    words: set[str] = set()
-    for name, quoted in ATTRIBUTE.findall(attributes.lower()):
-        value = quoted.strip("\"'")
-        if name in ("class", "id", "role"):
-            words.update(re.findall("[a-z]+", value), [f"{name}={value}"])
-        elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value)):
-            words.add("=hidden")
-    return words
+    def _chars(self, element: Element) -> int:
+        return self._before[element.end] - self._before[element.start]
+
+    def _is_main(self, element: Element) -> bool:
+        return element.tag == "main" or (self._marks[element].role == "main" and element.block is element)
+
+    def _is_furniture_tag(self, element: Element) -> bool:
+        return element.tag in FURNITURE_TAGS or self._marks[element].role in FURNITURE_ROLES
+
+    def _sums_upward(self, is_chosen: Callable[[Element], bool]) -> dict[Element | None, int]:
+        """For each element, its characters that lie in chosen elements at or below it; for None, those of the page."""
+        sums: dict[Element | None, int] = {}
+        for element in self._elements:
+            if is_chosen(element):
+                sums[element] = self._chars(element)
+            if element in sums:
+                sums[element.parent] = sums.get(element.parent, 0) + sums[element]
+        return sums
+
+    def _within(self, outer: Iterable[Element | None]) -> set[Element]:
+        """The given elements and all below them."""
+        found = set(filter(None, outer))
+        for element in reversed(self._elements):
+            if element.parent in found:
+                found.add(element)
+        return found
+
+
+def _marks(attributes: str) -> Marks:
+    if not attributes:
+        return UNMARKED
+    values = {name: quoted.strip("\"'") for name, quoted in ATTRIBUTE.findall(attributes.lower())}
+    names = [set(re.findall("[a-z]+", name)) for key in ("class", "id") for name in values.get(key, "").split()]
+    named = (words & FURNITURE_WORDS for words in names if words - LAYOUT_WORDS <= FURNITURE_WORDS)
+    is_hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
+    return Marks(frozenset().union(*names), frozenset().union(*named), values.get("role", ""), is_hidden)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.html_tree import Page, parse
-from waxtally.llm.page_content import Content
+from waxtally.llm.page_content import article_text
 from waxtally.llm.side_tables import SHORT_ROWS, SideTable
 from waxtally.operators.joins import lookup, probe_of
 from waxtally.scratch import stage, stage_measured
@@ -110,7 +110,7 @@ def _outlines(pages: pa.Array) -> pa.Array:
     articles, subtrees = [], []
     for html in pages:
         page = parse(html.as_py())
-        articles.append(xxhash.xxh3_64_intdigest(Content(page).article({}).encode()) >> 1)
+        articles.append(xxhash.xxh3_64_intdigest(article_text(page, {}).encode()) >> 1)
         subtrees.append(_subtrees(page))
     columns = [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
     return pa.StructArray.from_arrays(columns, ["article", "subtrees"])
@@ -121,4 +121,4 @@ def _articles(pages: pa.Array, subtrees: pa.Array, site_wide: pa.Array) -> pa.Ar
         return dict(zip(*(each.values.to_numpy(False).tolist() for each in lists if each.is_valid), strict=True))
 
     rows = zip(pages, subtrees, site_wide, strict=True)
-    return pa.array((Content(parse(html.as_py())).article(template(*lists)) for html, *lists in rows), pa.string())
+    return pa.array((article_text(parse(html.as_py()), template(*lists)) for html, *lists in rows), pa.string())
