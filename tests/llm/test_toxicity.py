@@ -1,5 +1,6 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -7,7 +8,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose, stored, with_clashes
-from waxtally.llm.ftrl import Settings, features_of, fit, follow_the_leader, probabilities
+from waxtally.llm.batches import Ragged, as_sets
+from waxtally.llm.corpus import in_fold, read_table
+from waxtally.llm.ftrl import STRIDE, Model, Settings, features_of, fit, follow_the_leader, probabilities
 from waxtally.llm.queries import toxicity_scores
 from waxtally.llm.toxicity import drop_toxic, train_classifier, with_toxicity
 
@@ -25,12 +28,47 @@ def labelled(count: int, seed: int) -> tuple[list[str], np.ndarray]:
 def test_one_step_by_hand():
     """At weights 0 the gradient is -0.5 for a value of 1 and -2 for a value of 4. L1 holds back the first."""
     settings = Settings(alpha=0.5, beta=1, l1=1, l2=0.25, dropout=0, epochs=1, least_steps=0)
-    weights = follow_the_leader([np.array([0, 1, 3])], np.array([1.0, 4, 1, 1]), np.array([True]), settings)
+    example = Ragged(np.array([0, 1, 3]), np.array([3]))
+    weights = follow_the_leader([example], np.array([1.0, 4, 1, 1]), np.array([True]), settings)
     assert weights == pytest.approx([0, (2 - 1) / (3 / 0.5 + 0.25), 0, 0.5 / (1.5 / 0.5 + 0.25)])
 
 
+def test_many_steps_equal_a_plain_loop():
+    chance, rules, bias = random.Random(8), Settings(l1=0.5, dropout=0, epochs=6, least_steps=0), 30
+    values, labels = [chance.uniform(0, 3) for _ in range(bias)] + [1], [chance.random() < 0.4 for _ in range(50)]
+    texts = [[[*chance.sample(range(bias), 9), bias] for _ in range(chance.randrange(1, 4))] for _ in labels]
+    z, n = [0.0] * len(values), [0.0] * len(values)
+
+    def weight(i: int) -> float:
+        beyond = max(abs(z[i]) - rules.l1 * (i != bias), 0)
+        return -math.copysign(beyond, z[i]) / ((rules.beta + n[i] ** 0.5) / rules.alpha + rules.l2)
+
+    def margin(window: list[int]) -> tuple[float, float]:
+        return sum(weight(i) * values[i] for i in window), sum(values[i] ** 2 for i in window)
+
+    order = np.random.default_rng(0)
+    for example in np.concatenate([order.permutation(len(texts)) for _ in range(rules.epochs)]):
+        worst = max(texts[example], key=margin)
+        error = 1 / (1 + math.exp(-margin(worst)[0])) - labels[example]
+        for i in worst:
+            gradient = error * values[i]
+            z[i] += gradient - ((n[i] + gradient**2) ** 0.5 - n[i] ** 0.5) / rules.alpha * weight(i)
+            n[i] += gradient**2
+
+    examples = [Ragged(np.concatenate(windows), np.full(len(windows), 10)) for windows in texts]
+    learned = follow_the_leader(examples, np.array(values), np.array(labels), rules)
+    assert learned == pytest.approx(list(map(weight, range(len(values)))), abs=1e-9)
+
+
+def test_nearby_words_add_up_wherever_they_stand_and_distant_ones_do_not():
+    model = Model(np.unique(features_of(pa.array(["a", "b"])).values), np.ones(2), -1.0)
+    gaps = [(before, between) for before in range(0, 3 * STRIDE, 37) for between in (0, STRIDE - 1, 2 * STRIDE)]
+    scores = probabilities(pa.array([f"{'x ' * before}a {'x ' * between}b" for before, between in gaps]), model)
+    assert list(scores > 0.5) == [between < STRIDE for _, between in gaps] and scores.min() == 0.5
+
+
 def test_features_are_words_bigrams_and_skip_grams_within_one_text():
-    features = features_of(pa.array(["a b c d", "", "“A”, b-c D!", "a a"]))
+    features = as_sets(features_of(pa.array(["a b c d", "", "“A”, b-c D!", "a a"])))
     first, _, same, _ = features.lists().to_pylist()
     assert list(features.sizes) == [4 + 3 + 2 + 1, 0, 10, 2] and first == same
 
@@ -70,3 +108,13 @@ def test_the_query_is_right_on_held_out_labels(spark, sample_dir):
     caught = sum(row.predicted and truth[row.doc_id] for row in held_out)
     assert caught > 0.85 * sum(truth[row.doc_id] for row in held_out)
     assert caught > 0.95 * sum(row.predicted for row in held_out)
+
+
+def test_a_book_of_clean_documents_is_clean_until_it_ends_in_a_toxic_one(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir.replace("sf0.01", "sf0.1"), name) for name in ("documents", "labels"))
+    model = train_classifier(docs, labels.where(~in_fold(1, 3)))
+    unseen = with_toxicity(docs.join(labels.where(in_fold(1, 3)), "doc_id"), model).orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in unseen if row.toxic == (row.toxicity >= 0.7) == label] for label in (0, 1))
+    books = ["\n".join(clean[start : start + 100]) for start in range(0, len(clean), 100)]
+    assert len(books) > 10 and probabilities(pa.array(books), model).max() < 0.7
+    assert probabilities(pa.array(map("{}\n{}".format, books, toxic)), model).min() >= 0.7

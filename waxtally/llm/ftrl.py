@@ -1,4 +1,8 @@
-"""Logistic regression by FTRL-proximal (McMahan and others, 2013) over hashed word n-grams and skip-grams."""
+"""Logistic regression by FTRL-proximal (McMahan and others, 2013) over hashed word n-grams and skip-grams.
+
+A text is read in overlapping windows of a fixed number of words, and its margin is that of its worst window. So idle
+words never add up in a long text, and never dilute one bad passage. Training follows the gradient of that maximum.
+"""
 
 from typing import NamedTuple
 
@@ -10,6 +14,8 @@ from waxtally.llm.batches import Ragged, as_sets, expanded, hashed, mixed, non_e
 
 # A word is paired with the words this far ahead: a bigram, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
+# A new window starts after this many words, and is twice as long.
+STRIDE = 128
 # Every feature is taken to have occurred in this many more examples, with labels in their usual proportion.
 SMOOTHING = 10
 # A feature with this share of an example's highest value can carry the example alone.
@@ -42,7 +48,7 @@ class Model(NamedTuple):
 
 
 def features_of(texts: pa.Array) -> Ragged:
-    """Each text's distinct 64-bit features. Words are runs of letters and digits in lower case."""
+    """Each text's 64-bit features, equally many for every word. Words are runs of letters and digits in lower case."""
 
     def word_hashes(chunks: pa.Array) -> pa.ListArray:
         return hashed(non_empty(pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+"))).lists()
@@ -53,33 +59,48 @@ def features_of(texts: pa.Array) -> Ragged:
     own = words.values
     pairs = (np.where(remaining > d, mixed(own + np.uint64(d)) ^ np.roll(own, -d), own) for d in PAIR_DISTANCES)
     table = np.column_stack([own, *pairs])
-    return as_sets(Ragged(table.reshape(-1), words.sizes * table.shape[1]))
+    return Ragged(table.reshape(-1), words.sizes * table.shape[1])
+
+
+def windows_of(texts: pa.Array, known: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """For each window, where its distinct features stand among the `known` ones; and each text's first window."""
+    features, stride = features_of(texts), STRIDE * (1 + len(PAIR_DISTANCES))
+    counts = np.maximum(-(-features.sizes // stride) - 1, 1)
+    firsts = np.cumsum(counts) - counts
+    places = pc.index_in(features.values, pa.array(known)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    text = features.rows()[found]
+    later = (found - features.offsets()[text]) // stride
+    both = firsts[text] + np.clip([later - 1, later], 0, counts[text] - 1)
+    pairs = np.sort((both << 32) + places[found], axis=None)
+    window, place = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    return Ragged(place.astype(np.int32), np.bincount(window, minlength=counts.sum())), firsts
 
 
 def probabilities(texts: pa.Array, model: Model) -> np.ndarray:
-    known = _places(features_of(texts), model.features)
-    return _sigmoid(model.bias + known.sums(model.weights[known.values]))
+    windows, firsts = windows_of(texts, model.features)
+    return _sigmoid(model.bias + np.maximum.reduceat(windows.sums(model.weights[windows.values]), firsts))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> Model:
     """Learn from examples in a fixed order, so that the same examples always give the same model."""
     admitted = _admitted(texts.filter(labels), settings.min_positives)
-    examples: list[np.ndarray] = []
+    examples: list[Ragged] = []
     for part in slices(texts):
-        known = _places(features_of(texts[part]), admitted)
-        examples += [np.append(own, np.int32(len(admitted))) for own in np.split(known.values, known.offsets()[1:-1])]
+        windows, firsts = windows_of(texts[part], admitted)
+        biased = Ragged(np.insert(windows.values, windows.offsets()[1:], len(admitted)), windows.sizes + 1)
+        cuts = firsts[1:]
+        examples += map(Ragged, np.split(biased.values, biased.offsets()[cuts]), np.split(biased.sizes, cuts))
     values = np.append(_evidence(examples, labels, len(admitted)), 1.0)
     weights = values * follow_the_leader(examples, values, labels, settings)
     kept = weights[:-1] != 0
     return Model(admitted[kept], weights[:-1][kept], float(weights[-1]))
 
 
-def follow_the_leader(
-    examples: list[np.ndarray], values: np.ndarray, labels: np.ndarray, settings: Settings
-) -> np.ndarray:
-    """The weights after the online steps. An example lists its features, each of which has a fixed value.
+def follow_the_leader(examples: list[Ragged], values: np.ndarray, labels: np.ndarray, settings: Settings) -> np.ndarray:
+    """The weights after the online steps. An example lists the features of each window; each has a fixed value.
 
-    The last feature is the bias, which is not shrunk.
+    The last feature of all, and of every window, is the bias, which is not shrunk.
     """
     alpha, beta = settings.alpha, settings.beta
     pull, squares = np.zeros(len(values)), np.zeros(len(values))
@@ -88,10 +109,22 @@ def follow_the_leader(
     def weights_of(z: np.ndarray, root: np.ndarray, shrink: np.ndarray) -> np.ndarray:
         return (np.clip(z, -shrink, shrink) - z) / ((beta + root) / alpha + settings.l2)
 
-    order = np.random.default_rng(0)
+    def worst_window(example: Ragged) -> np.ndarray:
+        own = example.values.astype(np.intp)
+        if len(example.sizes) == 1:
+            return own
+        x, ends = values[own], example.sizes.cumsum()
+        # As long as the weights say nothing, the window with the most evidence is taken.
+        weights = weights_of(pull[own], np.sqrt(squares[own]), l1[own]) + 1e-9 * x
+        worst = np.add.reduceat(weights * x, ends - example.sizes).argmax()
+        return own[ends[worst] - example.sizes[worst] : ends[worst]]
+
+    order, hiding = np.random.default_rng(0), np.random.default_rng(1)
     for _ in range(max(settings.epochs, settings.least_steps // max(len(examples), 100))):
         for i in order.permutation(len(examples)):
-            own = _thinned(examples[i].astype(np.intp), values, order.random(len(examples[i])) >= settings.dropout)
+            own = worst_window(examples[i])
+            if settings.dropout:
+                own = _with_dropout(own, examples[i] if labels[i] else None, values, settings.dropout, hiding)
             z, n, x = pull[own], squares[own], values[own]
             weights = weights_of(z, root := np.sqrt(n), l1[own])
             gradient = (_sigmoid(weights @ x) - labels[i]) * x
@@ -100,40 +133,48 @@ def follow_the_leader(
     return weights_of(pull, np.sqrt(squares), l1)
 
 
-def _thinned(example: np.ndarray, values: np.ndarray, is_shown: np.ndarray) -> np.ndarray:
-    """The shown features and the bias, unless that hides all the telling ones: the label would then be put on noise."""
+def _with_dropout(
+    worst: np.ndarray, toxic: Ragged | None, values: np.ndarray, share: float, hiding: np.random.Generator
+) -> np.ndarray:
+    """Hide a share of a window's features, and of a `toxic` example all windows but a random one.
+
+    Either is undone if it hides all the telling features: the label would then be put on noise.
+    """
+
+    def if_telling(shown: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        strongest, before = (values[features[:-1]].max(initial=0) for features in (shown, otherwise))
+        return shown if strongest >= TELLING * before else otherwise
+
+    if toxic and len(toxic.sizes) > 1:
+        start, end = toxic.offsets()[hiding.integers(len(toxic.sizes)) :][:2]
+        worst = if_telling(toxic.values[start:end].astype(np.intp), worst)
+    is_shown = hiding.random(len(worst)) >= share
     is_shown[-1] = True
-    evidence = values[example[:-1]]
-    return example[is_shown] if evidence[is_shown[:-1]].max(initial=0) >= TELLING * evidence.max(initial=0) else example
+    return if_telling(worst[is_shown], worst)
 
 
 def _admitted(positives: pa.Array, min_positives: int) -> np.ndarray:
     """The features of enough positive examples. Most features occur just once, and would only cost memory."""
-    parts = (features_of(positives[part]).values for part in slices(positives))
+    parts = (as_sets(features_of(positives[part])).values for part in slices(positives))
     found = np.concatenate([np.zeros(0, np.uint64), *parts])
     found.sort()
     later = found[min_positives - 1 :]
     return np.unique(later[later == found[: len(later)]])
 
 
-def _evidence(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+def _evidence(examples: list[Ragged], labels: np.ndarray, features: int) -> np.ndarray:
     """Each feature's value: the log ratio of its frequencies in the two classes (Wang and Manning, 2012).
 
-    A few telling words then outweigh the thousands of idle features in a long text, even with few examples.
+    A few telling words then outweigh a window's idle features, even with few examples. What speaks for a clean text is
+    left out, or harmless words around a bad passage would excuse it.
     """
     counts = np.zeros((2, features + 1))
     for own, label in zip(examples, labels, strict=True):
-        counts[int(label), own] += 1
+        counts[int(label), own.values] += 1
     prior = (counts[:, -1:] + 1) / (len(examples) + 2)
     negative, positive = np.log(counts[:, :-1] / prior + SMOOTHING)
     return np.maximum(positive - negative, 0)
 
 
-def _places(features: Ragged, known: np.ndarray) -> Ragged:
-    """Where each row's features stand among the known ones; the others are left out."""
-    places = pc.index_in(features.values, pa.array(known)).fill_null(-1).to_numpy()
-    return Ragged(places, features.sizes).where(places >= 0)
-
-
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

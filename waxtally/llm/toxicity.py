@@ -54,8 +54,8 @@ def train_classifier(
 def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Add `toxicity`, from 0 to 1, which depends on the whole `text` alone. A null text scores as the empty one.
 
-    Rows are scored alone, so repeated rows stay and an empty table stays empty. A column named `toxicity` is
-    replaced; the others are kept.
+    A text of any length scores as its worst passage. Rows are scored alone, so repeated rows stay and an empty table
+    stays empty. A column named `toxicity` is replaced; the others are kept.
     """
     return docs.withColumn("toxicity", _toxicity(docs, model))
 
