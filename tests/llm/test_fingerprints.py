@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
 from tests.llm.made_up import ODD_TEXTS, documents
-from waxtally.llm.fingerprints import as_text, likeness, weighted_signatures
+from waxtally.llm.fingerprints import as_text, likeness, uniform_draws, weighted_signatures
 
 # The weights of the same few terms in two texts. As plain sets, all but the last two pairs would be equal.
 WEIGHTS = [
@@ -35,6 +36,31 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
         assert mean(rates[i * trials : (i + 1) * trials]) == pytest.approx(exact, abs=0.017)
 
 
+def test_with_and_without_shortcuts_the_samples_are_those_of_plain_sampling(spark):
+    chance, words = random.Random(8), [f"w{i}" for i in range(300)]
+    bags = [Counter(chance.choices(words[: chance.randrange(1, 300)], k=chance.randrange(1, 900))) for _ in range(200)]
+    docs = documents(spark, [" ".join(bag.elements()) for bag in bags])
+    quick, exact = (dict(weighted_signatures(docs, ("doc_id",), 8, 1, each).collect()) for each in (False, True))
+    assert quick == exact
+
+    terms = spark.range(1).select(F.explode(F.lit(words)).alias("word")).withColumn("term", F.xxhash64("word"))
+    listed = ", ".join(f"array({', '.join(uniform_draws(sample))})" for sample in range(8))
+    draws = dict(terms.selectExpr("word", f"array({listed})").collect())
+
+    def entry(word: str, weight: int, sample: int) -> tuple[float, str, int]:
+        u1, u2, u3 = draws[word][sample]
+        c = -math.log(u1 * u2)
+        r = -math.log(u3 * -math.log(u1) / c)
+        b = -math.log(u3) / r
+        t = math.floor(math.log(weight) / r + b)
+        return c / math.exp(r * (t - b + 1)), word, t
+
+    for sample in range(8):
+        winners = [min(entry(word, weight, sample) for word, weight in bag.items())[1:] for bag in bags]
+        pairs = {(winner, exact[doc_id][sample]) for doc_id, winner in enumerate(winners)}
+        assert len(pairs) == len(set(winners)) == len({value for _, value in pairs}) > 10
+
+
 def test_odd_rows(spark):
     ids = [*range(len(ODD_TEXTS)), 8, None]
     signed = weighted_signatures(documents(spark, [*ODD_TEXTS, *ODD_TEXTS[-1:] * 2], ids), samples=8)

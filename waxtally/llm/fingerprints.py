@@ -24,7 +24,11 @@ HOPELESS = 21
 
 
 def weighted_signatures(
-    docs: DataFrame, keys: tuple[str, ...] = ("doc_id",), samples: int = SAMPLES, words_per_term: int = WORDS_PER_TERM
+    docs: DataFrame,
+    keys: tuple[str, ...] = ("doc_id",),
+    samples: int = SAMPLES,
+    words_per_term: int = WORDS_PER_TERM,
+    exact: bool = False,
 ) -> DataFrame:
     """The `keys` of each document with its `signature`, an array of one integer for each sample.
 
@@ -32,12 +36,14 @@ def weighted_signatures(
     A shorter text is one term, so null, empty and blank texts share one signature. Terms are counted within the row
     and reduced within the task: only signatures are shuffled. Rows with equal keys, null or not, give one row, in
     which each term has its highest weight. Other columns are ignored, and an empty table gives no rows.
+
+    Unless `exact` is set, terms that are all but sure to lose are not worked out, which alters one sample in a billion.
     """
     places = [f"key_{i}" for i in range(len(keys))]
     bags = docs.select(*keys, _weighted_terms(or_empty("text"), words_per_term)).toDF(*places, "terms")
     terms = bags.select(*places, F.inline_outer("terms"))
     # The winning value depends on the term and its t alone, so it can stand for both.
-    signature = F.array(*(F.hash(F.max(_strength(sample))) for sample in range(samples)))
+    signature = F.array(*(F.hash(F.max(_strength(sample, exact))) for sample in range(samples)))
     return terms.groupBy(*places).agg(signature).toDF(*keys, "signature")
 
 
@@ -51,6 +57,12 @@ def as_text(signature: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x.bitwiseAND(2**32 - 1)), 8, "0")), ""))
 
 
+def uniform_draws(sample: int) -> list[str]:
+    """The SQL for a `term`'s three draws in one sample, each strictly between 0 and 1."""
+    seeds, just_inside = random.Random(sample), (1 - 2.0**-50) / 2**64
+    return [f"(xxhash64(term ^ {seeds.getrandbits(63)}L) * {just_inside!r}D + 0.5D)" for _ in range(3)]
+
+
 def _weighted_terms(text: Column, words_per_term: int) -> Column:
     """The distinct hashed terms of a text, as structs of `term`, `weight` and its `share` of the total."""
 
@@ -76,14 +88,12 @@ def _weighted_terms(text: Column, words_per_term: int) -> Column:
     return let(let(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), sorted_terms), runs)
 
 
-def _strength(sample: int) -> Column:
+def _strength(sample: int, exact: bool) -> Column:
     """exp(-a) of a row's `term` and `weight` in one sample."""
-    seeds = random.Random(sample)
-    just_inside = (1 - 2.0**-50) / 2**64
-    u1, u2, u3 = (f"(xxhash64(term ^ {seeds.getrandbits(63)}L) * {just_inside!r}D + 0.5D)" for _ in range(3))
+    u1, u2, u3 = uniform_draws(sample)
     exp_minus_r = f"({u3} * ln({u1}) / ln({u1} * {u2}))"
     t = f"floor(ln({u3} / weight) / ln({exp_minus_r}))"
     # These hold because a ≥ (1 - u₁) u₃ / w, and t = 0 where u₁ ^ (w - 1) > u₂.
-    loses = f"(1 - {u1}) * {u3} > {HOPELESS} * share"
+    loses = "false" if exact else f"(1 - {u1}) * {u3} > {HOPELESS} * share"
     t_is_zero = f"1 - (weight - 1) * (1 - {u1}) > {u2}"
     return F.expr(f"if(weight = 1 or {loses} or {t_is_zero}, {u1}, pow({u1}, pow({exp_minus_r}, {t})))")
