@@ -1,14 +1,17 @@
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
-from tests.llm.made_up import ODD_TEXTS, documents, with_clashes
-from waxtally.llm.mixing import Flattened, mix, rake, with_topics
+from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashes
+from waxtally.llm.mixing import Flattened, mix, rake
 from waxtally.llm.queries import calibrated_mixture
 from waxtally.llm.side_tables import SideTable
+from waxtally.llm.topics import with_topics
 
 
 def shares(rows: list, column: str, amount: str) -> dict:
@@ -23,7 +26,56 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark, either_plan):
     cells = [("a", "x", 400), ("a", "y", 100), ("b", "x", 50), ("b", "y", 50)]
     table = SideTable.of(spark.createDataFrame(cells, ["source", "lang", "tokens"]))
     raked = rake(table, {"source": {"a": 1, "b": 1}, "lang": Flattened(0)}, token_share=0.1)
-    assert [tokens * chance for *_, tokens, chance in rows_of(raked)] == pytest.approx([20, 10, 10, 20], rel=1e-3)
+    assert [row[2] * row[3] for row in rows_of(raked)] == pytest.approx([20, 10, 10, 20], rel=1e-3)
+
+
+def raked_table(spark, tokens: np.ndarray, weights: list[list[float]], token_share: float | None = None) -> list:
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(tokens) if n])
+    cells = cells.withColumnRenamed(cells.columns[-1], "tokens")
+    targets = {name: dict(enumerate(each)) for name, each in zip(cells.columns, weights, strict=False)}
+    return rows_of(rake(SideTable.of(cells), targets, token_share))
+
+
+def test_the_rates_equal_those_of_a_plain_raking_loop(spark, monkeypatch):
+    monkeypatch.setattr("waxtally.llm.mixing.TOLERANCE", 1e-6)
+    tokens, weights = np.random.default_rng(1).integers(1, 900, (4, 3, 2)), [[4, 3, 2, 3], [1, 1, 1], [3, 2]]
+    rates = np.ones(tokens.shape)
+    for axis in [0, 1, 2] * 500:
+        got = (tokens * np.minimum(rates, 1)).sum(axis=tuple({0, 1, 2} - {axis}), keepdims=True)
+        rates *= 0.6 * tokens.sum() * np.reshape(weights[axis], got.shape) / sum(weights[axis]) / got
+    found = [row[4] for row in raked_table(spark, tokens, weights, 0.6)]
+    assert rates.max() > 1 and found == pytest.approx(np.minimum(rates, 1).flatten(), abs=1e-5)
+
+
+def test_the_budget_is_the_largest_that_meets_the_targets(spark):
+    """Each margin alone allows 400 tokens. But at least 40% must come from the first cell, so 260 are the most."""
+    rows = raked_table(spark, np.array([[104, 176], [176, 900]]), [[7, 3], [7, 3]])
+    assert 235 < sum(row[2] * row[3] for row in rows) < 260 and max(abs(x) for row in rows for x in row[4:]) < 1e-3
+    assert [row[3] for row in raked_table(spark, np.array([[30, 10], [10, 30]]), [[1, 1], [1, 1]])] == [1] * 4
+
+
+def test_targets_that_contradict_each_other_leave_residuals_and_a_warning(spark, caplog):
+    rows = raked_table(spark, np.array([[50, 0], [0, 50]]), [[9, 1], [1, 1]])
+    assert [x for row in rows for x in row[3:]] == pytest.approx([5 / 9, -0.4, 0, 5 / 9, 0.4, 0], abs=1e-6)
+    assert "misses its targets by 80.0%" in caplog.text
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [f"text {i}" for i in range(1000)], [None] * 1000)
+    assert 450 < mix(docs, {"topic": Flattened(1)}, 0.5).where("sampled").count() < 550
+
+
+def test_planted_topics_are_recovered_whatever_the_length_and_case(spark):
+    chance = random.Random(2)
+    terms = [["".join(chance.choices("abcdefgh", k=7)) for _ in range(30)] for _ in range(8)]
+    planted = [i % 11 % 8 for i in range(660)]
+    telling = [chance.choices(terms[topic], k=chance.randrange(20, 200)) for topic in planted]
+    texts = [" ".join([prose(chance, 4 * len(words)), *words]) for words in telling]
+    docs = documents(spark, [*texts, *map(str.upper, texts[:50])]).withColumn("lang", F.lit("xx"))
+    found = [row.topic for row in with_topics(docs).orderBy("doc_id").collect()]
+    pairs = Counter(zip(planted, found, strict=False)).most_common(8)
+    assert found[660:] == found[:50] and len({topic for (_, topic), _ in pairs}) == 8
+    assert sum(count for _, count in pairs) > 0.95 * 660
 
 
 def test_a_sample_meets_three_sets_of_targets_despite_a_hot_source(spark):
@@ -51,13 +103,13 @@ def test_a_sample_meets_three_sets_of_targets_despite_a_hot_source(spark):
 def test_odd_rows_and_a_source_too_small_for_its_target(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1], "no id"]
     docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 8, None])
-    docs = with_topics(docs.withColumn("source", F.when(F.col("doc_id") == 8, "long")))
-    mixed = mix(docs, {"source": Flattened(0)}).collect()
+    docs = docs.withColumns(dict.fromkeys(["source", "lang"], F.when(F.col("doc_id") == 8, "long")))
+    mixed = mix(with_topics(docs), {"source": Flattened(0)}, token_share=0.5).collect()
     assert len(mixed) == len(texts) and all(0 <= row.topic < 8 and row["odd.name"] == "clash" for row in mixed)
     assert all(row.probability == 1 and row.sampled for row in mixed if row.source is None)
     first, again = (row for row in mixed if row.source)
     assert first == again and first.probability == pytest.approx(0.25, abs=0.001)
-    assert mix(docs.limit(0), {"source": Flattened(0)}).isEmpty()
+    assert mix(with_topics(docs.limit(0))).isEmpty()
 
 
 def test_the_query_flattens_the_shares_without_python(spark, sample_dir):

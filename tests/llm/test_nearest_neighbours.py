@@ -1,12 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.made_up import stored, with_clashes
-from waxtally.llm.nearest_neighbours import build_index, search_index
+from waxtally.llm.batches import as_lists
+from waxtally.llm.nearest_neighbours import Sharding, build_index, search_index, shard_visits
 from waxtally.llm.pruned_graph import robust_prune
 from waxtally.llm.queries import nearest_embeddings
-from waxtally.scratch import stage
 
 
 def table(spark, rows):
@@ -38,21 +39,30 @@ def test_recall_over_several_shards_with_a_tight_cluster_and_many_copies(spark,
     points[:800], points[800:1400] = points[0], points[800] + 0.01 * points[800:1400]
     chance.shuffle(points)
     vectors = table(spark, list(enumerate(points.tolist())))
-    index = stage(build_index(vectors, shard_rows=1000))
-    assert sorted(i for row in index.collect() for i in row.vec_ids) == list(range(2400))
+    index = build_index(vectors, Sharding(shard_rows=500))
+    assert sorted(i for row in index.nodes.collect() for i in row.vec_ids) == list(range(2400))
     found = search_index(index, vectors.where("vec_id % 20 = 0"), block_queries=50).collect()
     assert recall(found, points, range(0, 2400, 20)) > 0.97
 
 
+def test_queries_among_clustered_vectors_visit_few_of_the_shards(spark):
+    chance = np.random.default_rng(3)
+    points = 3 * chance.normal(size=(200, 16))[chance.integers(0, 200, 12_000)] + chance.normal(size=(12_000, 16))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": as_lists(points)}))
+    index, queries = build_index(vectors, Sharding(shard_rows=400)), vectors.where("vec_id % 100 = 0")
+    assert shard_visits(index, queries, 10).count() < 0.1 * shard_visits(index, queries, 10, probes=999).count()
+    assert recall(search_index(index, queries).collect(), points, range(0, len(points), 100)) > 0.95
+
+
 def test_ties_few_candidates_and_unusable_vectors(spark):
     usable = [*[(1, [1.0, 0.0])] * 2, (4, [1.0, 3.0]), (3, [1.0, -3.0]), (2, [1.0, -0.0]), (5, [1.0, 0.0, 0.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     vectors = table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(broken, start=6)])
-    index = stage(build_index(vectors))
+    index = build_index(vectors)
     found = search_index(index, vectors.where("vec_id NOT IN (2, 3, 4) OR vec_id IS NULL"))
     assert rows_of(found) == [(1, 1, 2, 0.0), (1, 2, 3, 3.0), (1, 3, 4, 3.0)]
     assert search_index(index, vectors.limit(0)).isEmpty()
-    assert search_index(stage(build_index(vectors.limit(0))), vectors).isEmpty()
+    assert search_index(build_index(vectors.limit(0)), vectors).isEmpty()
 
 
 def test_the_query_against_brute_force(spark, sample_dir):

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,17 +47,21 @@ def test_each_stage_acts_on_what_was_planted_and_on_nothing_else(spark, tmp_path
     assert distinct == {doc_id: row for doc_id, row in clean.items() if doc_id not in (300, 301)}
     changed = [row for doc_id, row in masked.items() if row != distinct[doc_id]]
     assert masked.keys() == distinct.keys() and changed == [(302, "write to <EMAIL>", "fr", "web", 16)]
-    assert mixed.items() < masked.items() and 0.3 < len(mixed) / len(masked) < 0.8
+    # The two small sources are taken whole, and under half of the large one.
+    assert mixed.items() < masked.items() and 0.6 < len(mixed) / len(masked) < 0.8
     assert mixed.keys() == packed.keys() == {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
 
 
 def test_the_written_training_set_is_the_one_in_the_manifest(spark, tmp_path, out_dir):
     chance = random.Random(12)
     folder = write_corpus(tmp_path, [f"{prose(chance, 400)} kim@post.example" for _ in range(40)])
-    corpus_pipeline.write_training_set(spark, folder, out_dir)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("part-*"))
+    corpus_pipeline.write_training_set(spark, folder, out_dir, token_share=0.3)
     docs, sequences = (stored(out_dir, table) for table in ("documents", "sequences"))
-    manifest = corpus_pipeline.run(spark, folder).collect()
+    manifest = corpus_pipeline.run(spark, folder, token_share=0.3).collect()
 
+    assert 4 < len(docs) < 20 and len({file.parent for file in set(scratch.rglob("part-*")) - before}) == 1
     assert {doc["doc_id"] for doc in docs} == {piece.doc_id for piece in manifest}
     assert {doc["text"].split()[-1] for doc in docs} == {"<EMAIL>"}
     assert sum(sequence["n_tokens"] for sequence in sequences) == sum(piece.length for piece in manifest)
@@ -75,11 +80,11 @@ def test_toxic_documents_go_from_a_batch_that_has_no_labels_of_its_own(spark, tm
 
 def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, [])
-    rows = [*[(1, "same words", "en", "web", 10)] * 2, (None, "same words", None, None, None), (2, None, "en", "", 0)]
+    rows = [*[(1, "same words", "en", "web", 10)] * 2, (None, "a b c d", None, None, None), (2, None, "", "", 0)]
     docs = stage(with_clashes(spark.createDataFrame(rows, list(corpus_pipeline.DOCUMENT_COLUMNS))))
     counts = {name: apply(spark, docs, folder).count() for name, apply in corpus_pipeline.STAGES}
-    assert counts.pop("mixing") <= 4
-    assert counts == {"toxicity": 4, "near_duplicates": 3, "personal_data": 4, "packing": 4}
+    # Both sources and both languages have six tokens, so the targets are met as they are.
+    assert counts == {"toxicity": 4, "near_duplicates": 3, "personal_data": 4, "mixing": 4, "packing": 4}
 
 
 def test_an_empty_corpus_gives_an_empty_manifest(spark, tmp_path):

@@ -1,10 +1,11 @@
 """Sampling a corpus so that its tokens meet target shares of source, language and topic at once.
 
 Tokens are summed for each combination of the three. Iterative proportional fitting (Deming and Stephan, 1940) then
-scales the combinations' sampling rates to one dimension's targets after the other until they settle. A document is
+scales the combinations' sampling rates to one dimension's targets after the other until all are met. A document is
 kept if a hash of its id falls under its combination's rate. All of it is DataFrame code.
 """
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -16,98 +17,143 @@ from waxtally.llm.side_tables import SideTable
 from waxtally.operators.joins import lookup, probe_of
 from waxtally.scratch import checkpoint, stage, stage_measured
 
-TOPICS = 8
-TOKEN_SHARE = 0.5
-TOLERANCE = 1e-4
-SWEEPS_PER_JOB, MAX_JOBS = 6, 10
+# A column's targets are met if its values' shares are off by no more than this in all.
+TOLERANCE = 1e-3
+SWEEPS_PER_JOB = 5
+# Targets count as out of reach once a job leaves more than this share of the gap that it began with.
+STALLED = 0.9
+BISECTIONS = 3
 
 
 class Flattened(NamedTuple):
-    """Target weights that are the natural token counts to a power: 1 keeps the shares, 0 makes them equal."""
+    """Target weights that are the natural token counts to a power: 1 keeps the shares, 0 makes them equal.
+
+    Values with less than `rare_share` of the tokens are favoured no more than one with just that share. Otherwise the
+    rarest value alone would set how large a sample can be.
+    """
 
     exponent: float
+    rare_share: float = 0.0
 
 
 Targets = Mapping[str, Mapping[str, float] | Flattened]
-TARGETS: Targets = {"source": Flattened(0.5), "lang": Flattened(0.7), "topic": Flattened(0.5)}
+TARGETS: Targets = {"source": Flattened(0.5, 0.02), "lang": Flattened(0.7, 0.02), "topic": Flattened(0.5, 0.02)}
 
 
-def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Set `topic`, for a corpus without topic labels, to a cluster by vocabulary: a MinHash of the long words.
-
-    The more long words two texts share, the likelier they are to share a topic. A text without any is in topic 0.
-    """
-    long_words = F.regexp_extract_all(or_empty("text"), F.lit(r"\p{L}{8,}+"), 0)
-    lowest = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
-    return docs.withColumn("topic", F.coalesce(F.pmod(lowest, F.lit(topics)), F.lit(0)).cast("int"))
-
-
-def mix(docs: DataFrame, targets: Targets = TARGETS, token_share: float = TOKEN_SHARE, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, targets: Targets = TARGETS, token_share: float | None = None, seed: int = 0) -> DataFrame:
     """Add to every row its `n_tokens` (words and one end), its calibrated `probability`, and whether it is `sampled`.
 
     `targets` gives, for each column to balance, the relative weights of its values; a value that they leave out gets
-    none, and one that the corpus lacks is ignored. The sample is meant to hold `token_share` of all tokens. No
-    document is repeated, so a value with too few tokens for its target is taken whole and falls short.
-
-    A null value counts as the empty string and a null text as empty. The draw depends on `doc_id` and `seed` alone, so
-    it is the same in every run and for repeated rows. An empty table stays empty. Columns with the names of the three
-    new ones are replaced; the others are kept.
+    none, and one that the corpus lacks is ignored. The sample is meant to hold `token_share` of all tokens, by default
+    the most at which the targets are met. No document is repeated, so a value with too few tokens for its target is
+    taken whole. `residuals` has, for each of those columns, the expected share of the row's value less its target
+    share. If targets are out of reach, the residuals say by how much, and a warning is logged.
+
+    A null value counts as the empty string and a null text as empty. The draw depends on `seed` and `doc_id` alone, or
+    on the text where there is no id, so it is the same in every run and for repeated rows. An empty table stays empty.
+    Columns with the names of the four new ones are replaced; the others are kept.
     """
     values = {f"value_{i}": or_empty(F.col(name).cast("string")) for i, name in enumerate(targets)}
     n_tokens = (F.regexp_count(or_empty("text"), F.lit(WORD)) + 1).cast("bigint")
     cells = docs.groupBy(*(value.alias(name) for name, value in values.items())).agg(F.sum(n_tokens).alias("tokens"))
     rates = rake(SideTable.of(cells), dict(zip(values, targets.values(), strict=True)), token_share)
-    by_cell = stage(rates.select(F.xxhash64(*values).alias("cell"), "probability"))
+    residuals = F.struct(*(F.col(f"residual_{key}").alias(name) for key, name in zip(values, targets, strict=True)))
+    by_cell = stage(rates.select(F.xxhash64(*values).alias("cell"), "probability", residuals.alias("residuals")))
 
     def keyed(rows: DataFrame) -> DataFrame:
-        row = F.struct(*(rows[f"`{name}`"] for name in rows.drop("n_tokens", "probability", "sampled").columns))
-        return rows.select(row.alias("row"), F.xxhash64(*values.values()).alias("cell"))
+        kept = rows.drop("n_tokens", "probability", "residuals", "sampled").columns
+        return rows.select(F.struct(*(f"`{name}`" for name in kept)), F.xxhash64(*values.values())).toDF("row", "cell")
 
-    rated = lookup(keyed(docs), by_cell, "cell", "left", probe=keyed(probe_of(docs))).select("row.*", "probability")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
-    return rated.withColumns({"n_tokens": n_tokens, "sampled": draw < F.col("probability")})
+    rated = lookup(keyed(docs), by_cell, "cell", "left", probe=keyed(probe_of(docs)))
+    lot = F.xxhash64(F.lit(f"mix {seed}"), "doc_id", F.when(F.isnull("doc_id"), or_empty("text")))
+    sampled = F.shiftrightunsigned(lot, 11) / 2.0**53 < F.col("probability")
+    return rated.select("row.*", "probability", "residuals").withColumns({"n_tokens": n_tokens, "sampled": sampled})
 
 
-def rake(cells: SideTable, targets: Targets, token_share: float) -> DataFrame:
-    """Give each cell of a table of `tokens` the `probability` with which the sampled tokens meet all targets.
+def rake(cells: SideTable, targets: Targets, token_share: float | None = None) -> DataFrame:
+    """Give each cell of a table of `tokens` its `probability`, and a `residual_<column>` for each column of `targets`.
 
-    Targets that contradict each other cannot all be met; the fit then ends with those of the last column met.
+    Without a `token_share`, the budget is the one at which the first value is used up. If the cells cannot meet all
+    targets with that, the largest budget that does is sought, down to half of it. Targets that need still less are as
+    good as contradictory and not worth the corpus: the first budget stays, and the last column's targets come first.
     """
-    is_short = cells.is_short
-
-    def with_marginal(rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        if is_short:
-            return rows.coalesce(1).withColumn("marginal", F.sum(amount).over(Window.partitionBy(name)))
-        rows = checkpoint(rows.drop("marginal"))
-        return lookup(rows, stage(rows.groupBy(name).agg(F.sum(amount).alias("marginal"))), name)
-
-    rows, tokens, marginal = cells.rows, F.col("tokens"), F.col("marginal")
-    for name, target in targets.items():
-        weight = _weight(target, F.col(name), marginal)
-        shares = {f"weight_{name}": weight, f"part_{name}": weight * tokens / marginal}
-        rows = with_marginal(rows, name, tokens).withColumns(shares)
-    sums = {name: F.sum(f"part_{name}") for name in targets}
-    rows, totals = stage_measured(rows.withColumn("rate", F.lit(float(token_share))), tokens=F.sum(tokens), **sums)
-    budget = token_share * (totals["tokens"] or 0)
-
-    probability = F.least("rate", F.lit(1.0))
-    for _ in range(MAX_JOBS):
-        for _ in range(SWEEPS_PER_JOB):
-            rows = rows.withColumn("before", probability)
-            for name in targets:
-                goal = F.col(f"weight_{name}") * (budget / (totals[name] or 1))
-                # Rates of exhausted cells would grow without end; far above 1 they all mean the same.
-                rate = F.least(F.col("rate") * F.coalesce(F.try_divide(goal, marginal), F.lit(0)), F.lit(1e9))
-                rows = with_marginal(rows, name, tokens * probability).withColumn("rate", rate)
-        rows, last_sweep = stage_measured(rows, moved=F.sum(tokens * F.abs(probability - F.col("before"))))
-        if (last_sweep["moved"] or 0) <= TOLERANCE * budget:
-            break
-    return rows.select(*targets, "tokens", probability.alias("probability"))
-
-
-def _weight(target: Mapping[str, float] | Flattened, value: Column, tokens: Column) -> Column:
+    raking = _Raking(cells, targets)
+    fit = raking.fitted(raking.most if token_share is None else token_share * raking.tokens)
+    if token_share is None and fit.gap > TOLERANCE and (halved := raking.fitted(raking.most / 2)).gap <= TOLERANCE:
+        fit, too_many = halved, raking.most
+        for _ in range(BISECTIONS):
+            tried = raking.fitted((fit.budget + too_many) / 2)
+            fit, too_many = (tried, too_many) if tried.gap <= TOLERANCE else (fit, tried.budget)
+    if fit.gap > TOLERANCE:
+        logging.getLogger(__name__).warning("The mixture misses its targets by %.1f%% of its tokens", 100 * fit.gap)
+
+    residuals = {f"residual_{name}": F.col(f"got_{name}") / fit.tokens - F.col(f"share_{name}") for name in targets}
+    return fit.rows.withColumns(residuals).select(*targets, "tokens", "probability", *residuals)
+
+
+class _Fit(NamedTuple):
+    """Cells fitted to a `budget`, the `tokens` that they give, and the worst column's `gap` as a share of it."""
+
+    rows: DataFrame
+    budget: float
+    tokens: float
+    gap: float
+
+
+class _Raking:
+    """Cells with their target shares. The corpus has `tokens`, and no value runs out up to a budget of `most`."""
+
+    def __init__(self, cells: SideTable, targets: Targets):
+        self._is_short, self._names = cells.is_short, list(targets)
+        rows, tokens, whole = cells.rows, F.col("tokens"), F.col("whole")
+        self.tokens = rows.agg(F.sum(tokens)).first()[0] or 0
+        for name, target in targets.items():
+            weight = _weight(target, F.col(name), whole, self.tokens)
+            weighed = {f"share_{name}": weight, f"part_{name}": tokens / whole}
+            rows = self._with_sums(rows, name, whole=tokens).withColumns(weighed)
+
+        figures = {}
+        for name in targets:
+            weight, part = F.col(f"share_{name}"), F.col(f"part_{name}")
+            figures |= {name: F.sum(weight * part), f"most_{name}": F.min(F.try_divide(tokens / part, weight))}
+        rows, found = stage_measured(rows, **figures)
+        shares = {f"share_{name}": F.col(f"share_{name}") / (found[name] or 1) for name in targets}
+        self._rows = rows.withColumns(shares)
+        self.most = min((found[f"most_{name}"] or 0) * (found[name] or 0) for name in targets)
+
+    def fitted(self, budget: float) -> _Fit:
+        """Sweep until the targets are met or out of reach. A cell's probability is its rate, up to 1."""
+        rate, got, probability = F.col("rate"), F.col("got"), F.least("rate", F.lit(1.0))
+        rows, gap = self._rows.withColumn("rate", F.lit(budget / (self.tokens or 1))), float("inf")
+        taken, goals = F.col("tokens") * probability, {name: budget * F.col(f"share_{name}") for name in self._names}
+        while True:
+            for name, goal in [*goals.items()] * SWEEPS_PER_JOB:
+                # Only the cells that are not used up can make good a shortfall.
+                step = F.try_divide(goal - got, F.when(goal > got, F.col("free")).otherwise(got))
+                rows = self._with_sums(rows, name, got=taken, free=F.when(rate < 1, taken))
+                rows = rows.withColumn("rate", F.least(rate * (1 + F.coalesce(step, F.lit(0))), F.lit(1e9)))
+            for name in goals:
+                rows = self._with_sums(rows, name, **{f"got_{name}": taken})
+            gaps = {name: F.sum(F.abs(F.col(f"got_{name}") - goals[name]) * F.col(f"part_{name}")) for name in goals}
+            rows = rows.withColumn("probability", F.round(probability, 12))
+            rows, found = stage_measured(rows, tokens=F.sum(taken), **gaps)
+            before, gap = gap, max(found[name] or 0 for name in gaps) / (budget or 1)
+            if gap <= TOLERANCE or gap > STALLED * before:
+                return _Fit(rows, budget, found["tokens"] or 1, gap)
+
+    def _with_sums(self, rows: DataFrame, name: str, /, **amounts: Column) -> DataFrame:
+        """Add, for each amount, its sum over the cells with the same value of one column."""
+        if self._is_short:
+            same_value = Window.partitionBy(name)
+            return rows.coalesce(1).withColumns({key: F.sum(each).over(same_value) for key, each in amounts.items()})
+        rows = checkpoint(rows.drop(*amounts))
+        sums = rows.groupBy(name).agg(*(F.sum(each).alias(key) for key, each in amounts.items()))
+        return lookup(rows, stage(sums), name)
+
+
+def _weight(target: Mapping[str, float] | Flattened, value: Column, tokens: Column, all_tokens: int) -> Column:
     if isinstance(target, Flattened):
-        return F.pow(tokens, float(target.exponent))
+        return tokens * F.pow(F.greatest(tokens, F.lit(target.rare_share * all_tokens)), target.exponent - 1.0)
     if not target or min(target.values()) < 0:
         raise ValueError("Give at least one target weight, and no negative one")
     weights = F.map_from_arrays(F.lit(list(map(str, target))), F.lit(list(map(float, target.values()))))

@@ -1,34 +1,66 @@
 """Approximate nearest neighbours by Euclidean distance, from a pruned graph for each shard of the vectors.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so no cluster or group of copies can overfill one.
-Every block of queries searches every shard, and the shards' answers are merged by a top-k that is cut in each task.
+Vectors go to the cell of their nearest centroid. A crowded cell is split by a hash of the ids, so no cluster or group
+of copies can overfill a shard. A query searches the shards of its nearest cells only, and their answers are merged.
 """
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.llm.batches import Ragged
-from waxtally.llm.pruned_graph import AT_ONCE, GraphSettings, beam_search, build_graph, entry_points
+from waxtally.llm.batches import Ragged, as_lists, as_matrix
+from waxtally.llm.pruned_graph import (
+    AT_ONCE,
+    GraphSettings,
+    beam_search,
+    build_graph,
+    entry_points,
+    in_single_precision,
+)
 from waxtally.llm.side_tables import SideTable
+from waxtally.llm.vector_cells import Cells, fit_cells, nearest_points
 from waxtally.operators.joins import shuffle_width
 from waxtally.operators.ranking import top_k
+from waxtally.scratch import stage
 
-SHARD_ROWS = 4096
+SAMPLE_PER_CELL = 500
 BLOCK_QUERIES = 16_384
 SEARCH_BEAM = 96
 # Shards reach partitions by hash, so spare partitions keep two of them from waiting for one task.
 PARTITIONS_PER_SHARD = 4
-INDEX = "dimensions int, shard bigint, node bigint, vector array<double>, vec_ids array<bigint>, edges array<int>"
+CELL, SHARD = ["dimensions", "cell"], ["dimensions", "cell", "split"]
+NODES = "dimensions int, cell int, split int, node int, vector array<double>, vec_ids array<bigint>, edges array<int>"
 ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
+class Sharding(NamedTuple):
+    """The size of a shard, the most cells, and the share of the true neighbours that a query's cells should hold.
+
+    The cells for each vector length are fitted on a sample of about `sample_rows`. Every row is indexed.
+    """
+
+    shard_rows: int = 6000
+    max_cells: int = 16_384
+    sample_rows: int = 200_000
+    recall: float = 0.98
+
+
+class VectorIndex(NamedTuple):
+    """Two written tables: the graphs' `nodes`, and for each vector length the centroids and probes of its `cells`."""
+
+    nodes: DataFrame
+    cells: DataFrame
+
+
 def build_index(
-    vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: GraphSettings = GraphSettings()
-) -> DataFrame:
-    """Index every usable row (`vec_id`, `embedding`). The result is a table of graph nodes that can be stored.
+    vectors: DataFrame, sharding: Sharding = Sharding(), settings: GraphSettings = GraphSettings()
+) -> VectorIndex:
+    """Index every usable row (`vec_id`, `embedding`).
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
     Equal vectors of a shard share a node, repeated rows count once, and each vector length has shards of its own.
@@ -36,66 +68,124 @@ def build_index(
     """
 
     def indexed(shard: pa.Table) -> pa.Table:
-        points, node = np.unique(_matrix(shard["vector"]) + 0.0, axis=0, return_inverse=True)
-        node, ids = np.unique(np.stack([node, shard["vec_id"].to_numpy()]), axis=1)
+        rows = as_matrix(shard["vector"]) + 0.0
+        _, first, node = np.unique(rows.view(f"V{rows[0].nbytes}")[:, 0], return_index=True, return_inverse=True)
+        points, (node, ids) = rows[first], np.unique(np.stack([node, shard["vec_id"].to_numpy()]), axis=1)
         columns = {
-            "node": np.arange(len(points)),
-            "vector": _lists(points),
+            "node": np.arange(len(points), dtype=np.int32),
+            "vector": as_lists(points),
             "vec_ids": Ragged(ids, np.bincount(node)).lists(),
-            "edges": _lists(build_graph(points, settings).astype(np.int32)),
+            "edges": as_lists(build_graph(in_single_precision(points, points), settings).astype(np.int32)),
         }
-        return pa.table({name: shard[name][: len(points)] for name in ("dimensions", "shard")} | columns)
+        return pa.table({name: shard[name][: len(points)] for name in SHARD} | columns)
 
     usable = _usable(vectors)
-    plan = SideTable.of(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
-    sharded = plan.joined_to(usable, "dimensions").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
-    shards = plan.rows.agg(F.sum("shards")).first()[0] or 1
-    spread = sharded.repartition(PARTITIONS_PER_SHARD * min(shards, shuffle_width(vectors)), "dimensions", "shard")
-    return spread.groupBy("dimensions", "shard").applyInArrow(indexed, INDEX)
+    cells = stage(_fitted_cells(usable, sharding))
+    placed = stage(_in_cells(usable, {length: own._replace(probes=1) for length, own in _by_length(cells).items()}))
+    splits = F.ceil(F.count("*") / sharding.shard_rows).alias("splits")
+    plan = SideTable.of(placed.groupBy(*CELL).agg(splits))
+    sharded = plan.joined_to(placed, CELL).withColumn("split", F.pmod(F.xxhash64("vec_id"), "splits").cast("int"))
+    shards = plan.rows.agg(F.sum("splits")).first()[0] or 1
+    spread = sharded.repartition(PARTITIONS_PER_SHARD * min(shards, shuffle_width(vectors)), *SHARD)
+    return VectorIndex(stage(spread.groupBy(*SHARD).applyInArrow(indexed, NODES)), cells)
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM, block_queries: int = BLOCK_QUERIES
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = SEARCH_BEAM,
+    probes: int | None = None,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """The `k` nearest rows found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id` and `score`.
 
-    The index is read twice, so pass a stored one. `score` is the exact distance in double precision, and ties go to
-    the smaller `vec_id`. A query never finds its own id or a vector of another length. Unusable queries find nothing,
-    and of several queries with one id the smallest vector is used.
+    A query visits its nearest `probes` cells, by default as many as the index has measured, and always enough to hold
+    `k` others. `score` is the exact distance in double precision, and ties go to the smaller `vec_id`. A query never
+    finds its own id or a vector of another length. Unusable queries find nothing, and of several queries with one id
+    the smallest vector is used.
     """
 
     def searched(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return ANSWERS.empty_table()
         shard = shard.sort_by("node")
-        points, graph = _matrix(shard["vector"]), _matrix(shard["edges"])
-        entries, ids = entry_points(points), pc.list_slice(shard["vec_ids"].combine_chunks(), 0, k + 1)
+        points, graph = as_matrix(shard["vector"]), as_matrix(shard["edges"])
+        rounded = in_single_precision(points, points)
+        entries, ids = entry_points(rounded), pc.list_slice(shard["vec_ids"].combine_chunks(), 0, k + 1)
         answers = []
         for part in block.combine_chunks().to_batches(AT_ONCE):
-            wanted = _matrix(part["vector"])
-            found, _ = beam_search(points, graph, entries, wanted, max(beam, k + 1))
+            wanted = as_matrix(part["vector"])
+            found, _ = beam_search(rounded, graph, entries, in_single_precision(wanted, points), max(beam, k + 1))
             query, node = np.nonzero(found >= 0)[0], found[found >= 0]
             scores = np.linalg.norm(points[node] - wanted[query], axis=1)
             answers.append(_best(part["vec_id"].to_numpy()[query], ids.take(node), scores, k))
         return pa.concat_tables(answers)
 
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = asked.withColumn("dimensions", F.size("vector"))
-    blocks = asked.groupBy("dimensions").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-    shard_counts = index.groupBy("dimensions").agg((F.max("shard") + 1).alias("shards"))
-    plan = SideTable.of(shard_counts.join(blocks, "dimensions"))
-
-    key = ("dimensions", "shard", "block")
-    shards = plan.joined_to(index, "dimensions").withColumn("block", _each_below("blocks"))
-    dealt = plan.joined_to(asked, "dimensions").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    sides = shards, dealt.withColumn("shard", _each_below("shards"))
-    left, right = (side.drop("shards", "blocks").repartition(shuffle_width(index), *key) for side in sides)
-    meetings = left.groupBy(*key).cogroup(right.groupBy(*key))
-    found = meetings.applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
-    nearest = top_k(found, ["query_id"], ["score", "vec_id"], k)
+    visits = stage(shard_visits(index, queries, k, probes))
+    # A shard that very many queries visit is copied for each block of them.
+    plan = SideTable.of(visits.groupBy(*SHARD).agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    shards = plan.joined_to(index.nodes, SHARD, hot=False).withColumn("block", _each_below("blocks"))
+    dealt = plan.joined_to(visits, SHARD).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    key, width = [*SHARD, "block"], shuffle_width(queries)
+    left, right = (side.drop("blocks").repartition(width, *key).groupBy(*key) for side in (shards, dealt))
+    found = left.cogroup(right).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    # An id with several vectors can be found in several shards.
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    nearest = top_k(once, ["query_id"], ["score", "vec_id"], k)
     return nearest.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
 
 
+def shard_visits(index: VectorIndex, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+    """Each usable query once for every SHARD that it has to search."""
+    shards = SideTable.of(index.nodes.groupBy(*SHARD).agg(F.sum(F.size("vec_ids")).alias("rows")))
+    sizes = {(length, cell): rows for length, cell, rows in shards.rows.groupBy(*CELL).sum("rows").collect()}
+    visited = {}
+    for length, cells in _by_length(index.cells).items():
+        smallest_first = sorted(sizes.get((length, cell), 0) for cell in range(len(cells.centroids)))
+        enough = np.searchsorted(np.cumsum(smallest_first), k + 1) + 1
+        visited[length] = Cells(cells.centroids, max(probes or cells.probes, enough))
+    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return shards.joined_to(_in_cells(asked.withColumn("dimensions", F.size("vector")), visited), CELL).drop("rows")
+
+
+def _fitted_cells(usable: DataFrame, sharding: Sharding) -> DataFrame:
+    """Cells are meant to fill two thirds of a shard, so that only the crowded ones are split."""
+
+    def fitted(sample: pa.Table) -> pa.Table:
+        cells = fit_cells(as_matrix(sample["vector"]), sample["cells"][0].as_py(), sharding.recall)
+        flat = as_lists(cells.centroids.reshape(1, -1))
+        return pa.table({"dimensions": sample["dimensions"][:1], "centroids": flat, "probes": [cells.probes]})
+
+    cells = F.least(F.ceil(1.5 * F.count("*") / sharding.shard_rows), F.lit(sharding.max_cells))
+    one_in = F.ceil(F.count("*") / F.least(SAMPLE_PER_CELL * cells, F.lit(sharding.sample_rows)))
+    lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 1)
+    figures = cells.alias("cells"), one_in.alias("one_in"), F.min(lot).alias("first")
+    planned = SideTable.of(usable.groupBy("dimensions").agg(*figures)).joined_to(usable, "dimensions")
+    sample = planned.where((lot - F.col("first")) % F.col("one_in") == 0).select("dimensions", "cells", "vector")
+    by_length = sample.distinct().groupBy("dimensions")
+    return by_length.applyInArrow(fitted, "dimensions int, centroids array<double>, probes bigint")
+
+
+def _by_length(cells: DataFrame) -> dict[int, Cells]:
+    lengths, centroids, probes = cells.toArrow().columns
+    fitted = zip(lengths.to_pylist(), centroids, probes.to_pylist(), strict=True)
+    return {length: Cells(flat.values.to_numpy().reshape(-1, length), count) for length, flat, count in fitted}
+
+
+def _in_cells(rows: DataFrame, by_length: dict[int, Cells]) -> DataFrame:
+    """Each row once for every `cell` that its probes reach."""
+    shared = rows.sparkSession.sparkContext.broadcast({length: tuple(cells) for length, cells in by_length.items()})
+
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in batch["dimensions"].unique().to_pylist():
+                alike = batch.filter(pc.equal(batch["dimensions"], length))
+                found = nearest_points(as_matrix(alike["vector"]), *shared.value[length])
+                yield alike.append_column("cell", as_lists(found.astype(np.int32)))
+
+    listed = rows.mapInArrow(placed, "vec_id bigint, vector array<double>, dimensions int, cell array<int>")
+    return listed.withColumn("cell", F.explode("cell"))
+
+
 def _best(query_ids: np.ndarray, vec_ids: pa.ListArray, scores: np.ndarray, k: int) -> pa.Table:
     """Each query's `k` best ids, given the ids and the score of every node that it found."""
     found = pc.list_parent_indices(vec_ids).to_numpy()
@@ -114,12 +204,3 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _each_below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(lists).to_numpy()
-    return values.reshape(len(lists), len(values) // len(lists))
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return Ragged(matrix.reshape(-1), np.full(len(matrix), matrix.shape[1])).lists()

@@ -1,7 +1,7 @@
 """A robust-pruned directed neighbour graph over one shard of points (Subramanya and others, 2019).
 
 A graph is a matrix with one row of neighbours for each node, padded with the node's own number. Many searches, and
-many prunings, advance in step, so that every step is one array operation.
+many prunings, advance in step, so that every step is one array operation. Points are in single precision.
 """
 
 from typing import NamedTuple
@@ -12,6 +12,7 @@ AT_ONCE = 256
 ENTRY_POINTS = 16
 LEAST_IN_EDGES = 3
 PLACES_PER_NEAREST = 5
+EMPTY = np.iinfo(np.int64).max
 
 
 class GraphSettings(NamedTuple):
@@ -22,22 +23,28 @@ class GraphSettings(NamedTuple):
     alpha: float = 1.2
 
 
+def in_single_precision(points: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """Points moved and scaled so that those of a shard lie around 0, where single precision loses least."""
+    middle = np.median(shard[:AT_ONCE], axis=0)
+    return np.clip((points - middle) / (np.abs(shard - middle).max() or 1), -1e15, 1e15).astype(np.float32)
+
+
 def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """Start from random edges and refine twice, first with strict pruning and then with relaxed.
+    """Start from random edges and refine twice, first roughly and with strict pruning, and then with relaxed.
 
     A search for each node proposes its neighbours, pruning keeps a diverse few, and each kept edge is offered to its
     target in reverse.
     """
     count = len(points)
-    steps = np.random.default_rng(0).permutation(np.arange(1, count))[: settings.degree]
-    graph = (np.arange(count)[:, None] + steps) % count
+    steps = np.random.default_rng(0).permutation(np.arange(1, count))
     if count <= settings.degree + 1:
-        return graph
-    entries = entry_points(points)
-    for alpha in (1.0, settings.alpha):
+        return (np.arange(count)[:, None] + steps) % count
+    entries, graph = entry_points(points), (np.arange(count)[:, None] + steps[: settings.degree // 2]) % count
+    for degree, beam, alpha in (GraphSettings(settings.degree // 2, settings.beam // 4, 1.0), settings):
+        graph = np.hstack([graph, np.repeat(np.arange(count)[:, None], degree - graph.shape[1], axis=1)])
         for nodes in _in_parts(np.arange(count)):
-            _, visited = beam_search(points, graph, entries, points[nodes], settings.beam)
-            graph[nodes] = robust_prune(points, nodes, np.hstack([visited, graph[nodes]]), settings.degree, alpha)
+            _, visited = beam_search(points, graph, entries, points[nodes], beam)
+            graph[nodes] = robust_prune(points, nodes, np.hstack([visited, graph[nodes]]), degree, alpha)
         _add_reverse_edges(points, graph, alpha)
     _connect_outliers(graph)
     return graph
@@ -56,26 +63,27 @@ def beam_search(
     points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query the `width` nearest nodes found, nearest first, and the nodes expanded; both padded with -1."""
-    beam, distances = np.full((len(queries), width), -1), np.full((len(queries), width), np.inf)
-    waiting, seen = np.zeros(beam.shape, bool), np.zeros((len(queries), len(points)), bool)
+    # A place in the beam is one number that sorts by distance: 32 bits of that, the node, and a bit for "expanded".
+    beam, seen = np.full((len(queries), width), EMPTY), np.zeros(len(queries) * len(points), bool)
     active, offered, trail = np.arange(len(queries)), np.tile(entries, (len(queries), 1)), []
     while len(active):
-        fresh = ~seen[active[:, None], offered]
-        seen[active[:, None], offered] = True
-        away = np.full(offered.shape, np.inf)
-        away[fresh] = _squared(points[offered[fresh]] - np.repeat(queries[active], fresh.sum(axis=1), axis=0))
-
-        best = np.hstack([distances[active], away]).argsort(axis=1, kind="stable")[:, :width]
-        for held, new in ((distances, away), (beam, offered), (waiting, fresh)):
-            held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
-
-        active = active[waiting[active].any(axis=1)]
-        nearest = waiting[active].argmax(axis=1)
-        waiting[active, nearest] = False
+        pairs = (offered + len(points) * active[:, None]).reshape(-1)
+        fresh = np.flatnonzero(~seen[pairs])
+        seen[pairs] = True
+        nodes, places = offered.reshape(-1)[fresh], np.full(offered.shape, EMPTY)
+        offsets = points.take(nodes, axis=0)
+        offsets -= queries.take(active[fresh // offered.shape[1]], axis=0)
+        places.reshape(-1)[fresh] = _squared(offsets).view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+        merged = np.sort(np.hstack([beam[active], places]), axis=1)[:, :width]
+        beam[active], nearest = merged, (merged & 1).argmin(axis=1)
+        goes_on = beam[active, nearest] & 1 == 0
+        active, nearest = active[goes_on], nearest[goes_on]
+        beam[active, nearest] |= 1
         trail.append(np.full(len(queries), -1))
-        trail[-1][active] = beam[active, nearest]
-        offered = graph[beam[active, nearest]]
-    return beam, np.column_stack(trail)
+        trail[-1][active] = expanded = (beam[active, nearest] & 0xFFFFFFFF) >> 1
+        offered = graph[expanded]
+    return np.where(beam == EMPTY, -1, (beam & 0xFFFFFFFF) >> 1), np.column_stack(trail)
 
 
 def robust_prune(
@@ -87,20 +95,24 @@ def robust_prune(
     The last few places go to the nearest of the rest, since the centre of a cluster would prune all its other members.
     """
     candidates = np.sort(np.where(candidates < 0, nodes[:, None], candidates), axis=1)
-    offsets = points[candidates] - points[nodes, None]
+    offsets = points.take(candidates, axis=0)
+    offsets -= points[nodes, None]
     products = offsets @ offsets.transpose(0, 2, 1)
-    away, rows = np.einsum("nii->ni", products), np.arange(len(nodes))
-    free = (candidates != nodes[:, None]) & (np.diff(candidates, axis=1, prepend=-1) != 0)
-    to_kept, kept = np.full(away.shape, np.inf), np.repeat(nodes[:, None], degree, axis=1)
+    away, rows = np.einsum("nii->ni", products).copy(), np.arange(len(nodes))
+    # A candidate's turn is its rank by distance, put back by one tier for each pruning that drops it.
+    tier = np.int16(candidates.shape[1])
+    rank = away.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.int16)
+    rank[(candidates == nodes[:, None]) | (np.diff(candidates, axis=1, prepend=-1) == 0)] = 2 * tier
+    to_kept, kept = np.full_like(away, np.inf), np.repeat(nodes[:, None], degree, axis=1)
+    relaxed = away / alpha**2
     for place in range(degree):
-        strict = free & (to_kept > away)
-        allowed = np.where(strict.any(axis=1, keepdims=True), strict, free & (alpha**2 * to_kept > away))
-        if place >= degree - degree // PLACES_PER_NEAREST:
-            allowed = free
-        pick, found = np.where(allowed, away, np.inf).argmin(axis=1), allowed.any(axis=1)
-        kept[found, place] = candidates[rows, pick][found]
-        free[rows, pick] = False
-        to_kept = np.minimum(to_kept, away + away[rows, pick, None] - 2 * products[rows, pick])
+        is_pruning = place < degree - degree // PLACES_PER_NEAREST
+        turn = rank + tier * ((to_kept <= away).view(np.int8) + (to_kept <= relaxed)) if is_pruning else rank
+        pick = turn.argmin(axis=1)
+        found = turn[rows, pick] < 2 * tier
+        kept[found, place], rank[found, pick[found]] = candidates[found, pick[found]], 2 * tier
+        if is_pruning:
+            np.minimum(to_kept, away + away[rows, pick, None] - 2 * products[rows, pick], out=to_kept)
     return kept
 
 

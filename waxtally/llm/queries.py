@@ -10,7 +10,7 @@ from waxtally.llm.corpus import in_fold, read_table, tokenizer_file
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.fill_in_middle import fill_in_middle, restored_text
 from waxtally.llm.language_model import score_documents
-from waxtally.llm.mixing import mix, with_topics
+from waxtally.llm.mixing import TARGETS, mix
 from waxtally.llm.near_duplicates import near_duplicate_groups
 from waxtally.llm.nearest_neighbours import build_index, search_index
 from waxtally.llm.packing import SEQUENCE_LENGTH, assemble_sequences, cut_pieces, place_pieces
@@ -18,6 +18,7 @@ from waxtally.llm.pii import CERTAIN, find_personal_data
 from waxtally.llm.repeats import remove_repeats
 from waxtally.llm.site_templates import extract_main_text
 from waxtally.llm.token_counts import with_token_counts
+from waxtally.llm.topics import with_topics
 from waxtally.llm.vector_codes import compress_vectors
 from waxtally.operators.joins import lookup
 from waxtally.scratch import stage
@@ -87,9 +88,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance to be in a sample of half the tokens with flattened shares, and whether it is."""
+    """Every document's chance to be in the largest sample with flattened shares, and whether it is.
+
+    The residuals say by how much the shares of its source, language and topic miss their targets.
+    """
     mixed = mix(with_topics(read_table(spark, data_dir, "documents")))
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    residuals = (F.col("residuals")[name].alias(f"{name}_residual") for name in TARGETS)
+    return mixed.select("doc_id", *TARGETS, "n_tokens", "probability", "sampled", *residuals)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other embeddings for each one whose id is a multiple of 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return search_index(stage(build_index(vectors)), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
