@@ -6,18 +6,19 @@ A row without an id is a document like any other, but is nobody's duplicate. Rep
 the second stage leaves one of them.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.llm.corpus import read_table
-from waxtally.llm.mixing import mix, with_topics
+from waxtally.llm.mixing import mix
 from waxtally.llm.near_duplicates import drop_near_duplicates
 from waxtally.llm.pii import mask_personal_data
 from waxtally.llm.queries import packing_manifest, training_sequences
+from waxtally.llm.topics import with_topics
 from waxtally.llm.toxicity import drop_toxic, train_classifier
-from waxtally.scratch import stage, temporary_stages
+from waxtally.scratch import new_folder, stage, temporary_stages
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -39,9 +40,12 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return mask_personal_data(docs).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens with flattened shares of source, language and topic. Null is a value of its own."""
-    return mix(with_topics(docs)).where("sampled").select(*DOCUMENT_COLUMNS)
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, token_share: float | None = None) -> DataFrame:
+    """Sample to flattened shares of source, language and topic. Null is a value of its own.
+
+    The sample holds `token_share` of the tokens, by default the most that have those shares: all, if they already do.
+    """
+    return mix(with_topics(docs), token_share=token_share).where("sampled").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,24 +62,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written to the shared folder and read back."""
-    return _applied(STAGES, spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, token_share: float | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents. `token_share` is the budget of `mix_sources`.
+
+    Each result is written to the shared folder and read back. Only the last is kept, as earlier ones are not masked.
+    """
+    folder, (_, last_stage) = new_folder(spark, "manifest"), STAGES[-1]
+    with temporary_stages(spark):
+        last_stage(spark, _chosen_documents(spark, sf_dir, token_share), sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def write_training_set(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+def write_training_set(spark: SparkSession, sf_dir: str, out_dir: str, token_share: float | None = None) -> None:
     """Write what `run` describes: the chosen, masked texts as `documents.parquet` and their ids as `sequences.parquet`.
 
     Neither may exist yet. The results of the stages on the way are removed at the end.
     """
     with temporary_stages(spark):
-        docs = _applied(STAGES[:-1], spark, sf_dir)
+        docs = _chosen_documents(spark, sf_dir, token_share)
         docs.write.parquet(f"{out_dir}/documents.parquet")
         training_sequences(docs).write.parquet(f"{out_dir}/sequences.parquet")
 
 
-def _applied(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in stages:
-        docs = stage(apply(spark, docs, sf_dir))
+def _chosen_documents(spark: SparkSession, sf_dir: str, token_share: float | None) -> DataFrame:
+    docs, tuned = read_table(spark, sf_dir, "documents"), {mix_sources: partial(mix_sources, token_share=token_share)}
+    for _, apply in STAGES[:-1]:
+        docs = stage(tuned.get(apply, apply)(spark, docs, sf_dir))
     return docs
