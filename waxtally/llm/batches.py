@@ -82,9 +82,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(texts)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `limit` bytes of `text`."""
-    yield from (batch[part] for batch in batches for part in slices(batch["text"], limit))
+def sliced(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of one column."""
+    yield from (batch[part] for batch in batches for part in slices(batch[column], limit))
     # A worker outlives its tasks, and its allocators would keep all that the hungriest of them ever needed.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.llm.batches import Ragged, byte_lengths, ranges, slices
+from waxtally.llm.batches import Ragged, byte_lengths, ranges, sliced
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.segments import Cutting, Segments, cut
 from waxtally.llm.side_tables import SideTable
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters
     """
 
     def remains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["data"])):
+        for rows in sliced(batches, column="data"):
             texts = rows["data"].to_pylist()
             spans = [_merged(each) for each in rows["covered"].to_numpy(zero_copy_only=False)]
             if whole_characters:
@@ -141,7 +141,7 @@ def _segments(texts: DataFrame, cutting: Cutting) -> DataFrame:
             places = whole.offsets()[found.text] + found.start
             skipped = whole.offsets()[pc.list_parent_indices(lonely).to_numpy()] + lonely.flatten().to_numpy()
             wanted = ~np.isin(places, skipped)
-            flat, ends = memoryview(whole.values), (places + found.size)[wanted].tolist()
+            flat, ends = whole.values.tobytes(), (places + found.size)[wanted].tolist()
             data = [flat[start:end] for start, end in zip(places[wanted].tolist(), ends, strict=True)]
             yield pa.record_batch(
                 {
@@ -207,20 +207,19 @@ def _through_distinct(segments: DataFrame, window: int, members: Callable) -> Da
 
 def _cut_batches(batches: Iterable[pa.RecordBatch], cutting: Cutting) -> Iterator[tuple[pa.RecordBatch, Segments]]:
     """Runs of the rows that hold a window, each with its segments. Long texts are read in overlapping stretches."""
-    for batch in batches:
-        batch = batch.filter(byte_lengths(batch["data"]) >= cutting.window)
-        for rows in map(batch.__getitem__, slices(batch["data"])):
-            texts = _bytes_of(rows["data"])
-            counts = (texts.sizes - cutting.window) // STRETCH_BYTES + 1
-            text, start = np.repeat(np.arange(len(rows)), counts), STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
-            size = np.minimum(texts.sizes[text] - start, STRETCH_BYTES + cutting.window - 1)
-            first = texts.offsets()[text] + start
-            found = []
-            for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(np.cumsum(size) // STRETCH_BYTES)) + 1):
-                values = np.concatenate([texts.values[first[i] : first[i] + size[i]] for i in part])
-                own = cut(Ragged(values, size[part]), cutting)
-                found.append(own._replace(text=text[part][own.text], start=start[part][own.text] + own.start))
-            yield rows, Segments(*map(np.concatenate, zip(*found, strict=True)))
+    for batch in sliced(batches, column="data"):
+        if not len(rows := batch.filter(byte_lengths(batch["data"]) >= cutting.window)):
+            continue
+        texts = _bytes_of(rows["data"])
+        counts = (texts.sizes - cutting.window) // STRETCH_BYTES + 1
+        text, start = np.repeat(np.arange(len(rows)), counts), STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
+        size = np.minimum(texts.sizes[text] - start, STRETCH_BYTES + cutting.window - 1)
+        first, found = texts.offsets()[text] + start, []
+        for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(np.cumsum(size) // STRETCH_BYTES)) + 1):
+            values = np.concatenate([texts.values[first[i] : first[i] + size[i]] for i in part])
+            own = cut(Ragged(values, size[part]), cutting)
+            found.append(own._replace(text=text[part][own.text], start=start[part][own.text] + own.start))
+        yield rows, Segments(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def _with_whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
