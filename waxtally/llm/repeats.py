@@ -196,12 +196,12 @@ def _repeats_of(shard: pa.RecordBatch, window: int, members: Callable) -> pa.Rec
 
 def _through_distinct(segments: DataFrame, window: int, members: Callable) -> DataFrame:
     """The OCCURRENCES in written segments, found among at most two copies of each."""
-    digest = F.struct(F.xxhash64(F.lit(1), "data").alias("id"), F.xxhash64("data").alias("hash"))
+    digest = F.xxhash64(F.lit(1), "data").alias("id"), F.xxhash64("data").alias("hash")
     at_most_twice = F.explode(F.array_repeat("data", F.least(F.col("count"), F.lit(2)).cast("int")))
-    distinct = segments.groupBy("data").count().select(digest.alias("node"), at_most_twice.alias("data"))
+    distinct = segments.groupBy("data").count().select(F.struct(*digest).alias("node"), at_most_twice.alias("data"))
     inner = _occurrences(stage(distinct), Cutting(window, window), members).distinct()
-    inner = stage(inner.withColumnsRenamed({"node": "digest", "start": "offset"}))
-    placed = lookup(segments.select("node", "start", digest.alias("digest")), inner, "digest")
+    inner = stage(inner.select("repeat_id", "node.*", F.col("start").alias("offset"), "length"))
+    placed = lookup(segments.select("node", "start", *digest), inner, ["id", "hash"])
     return placed.select("repeat_id", "node", (F.col("start") + F.col("offset")).alias("start"), "length")
 
 
