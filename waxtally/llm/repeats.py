@@ -25,7 +25,7 @@ from waxtally.llm.expressions import or_empty
 from waxtally.llm.segments import Cutting, Segments, cut
 from waxtally.llm.side_tables import SideTable
 from waxtally.llm.suffix_array import all_members, build_suffix_array, maximal_intervals, outermost_members
-from waxtally.operators.joins import lookup, narrowed
+from waxtally.operators.joins import lookup
 from waxtally.scratch import stage
 
 MIN_BYTES = 200
@@ -33,6 +33,7 @@ MIN_BYTES = 200
 STRETCH_BYTES, SHARD_BYTES = 1 << 15, 1 << 14
 # The most memory that the suffixes under one anchor may take before it counts as crowded. No result depends on it.
 ANCHOR_BYTES = 96 << 20
+FILTER_SLOTS = 1 << 22
 
 # A text goes by its id and its hash, which tells apart the rows that share an id or have none.
 NODE = "node struct<id: bigint, hash: bigint>"
@@ -100,14 +101,12 @@ def _occurrences(texts: DataFrame, cutting: Cutting, members: Callable) -> DataF
     """The OCCURRENCES of the repeats among texts (`node`, `data`), as far as `members` picks them."""
     most = max(ANCHOR_BYTES // (cutting.reach * (cutting.reach + cutting.window)), 4)
     lonely, crowded = _count_anchors(texts, cutting, most)
-    segments = _segments(texts.join(lonely, "node", "left"), cutting)
+    segments = _segments(texts.join(lonely, "node", "left"), cutting, _not_lonely)
     if not crowded.length:
         return _scan_shards(segments, cutting.window, members)
 
-    everything = _segments(texts.withColumn("lonely", F.lit(None).cast("array<int>")), cutting)
-    in_crowds = crowded.joined_to(narrowed(everything, crowded.rows), "anchor", "left_semi", hot=False)
     ordinary = _scan_shards(crowded.joined_to(segments, "anchor", "left_anti"), cutting.window, members)
-    return ordinary.unionByName(_through_distinct(stage(in_crowds), cutting.window, members))
+    return ordinary.unionByName(_through_distinct(_crowded_segments(texts, cutting, crowded), cutting.window, members))
 
 
 def _count_anchors(texts: DataFrame, cutting: Cutting, most: int) -> tuple[DataFrame, SideTable]:
@@ -132,15 +131,18 @@ def _count_anchors(texts: DataFrame, cutting: Cutting, most: int) -> tuple[DataF
     return notable.where(F.isnull("anchor")).drop("anchor"), SideTable.of(notable.select("anchor").dropna())
 
 
-def _segments(texts: DataFrame, cutting: Cutting) -> DataFrame:
-    """The segments of texts with their bytes as `data`, but for those that start at one of the places in `lonely`."""
+def _not_lonely(rows: pa.RecordBatch, found: Segments) -> np.ndarray:
+    lonely = (pc.list_parent_indices(rows["lonely"]).to_numpy() << 32) + rows["lonely"].flatten().to_numpy()
+    return ~np.isin((found.text << 32) + found.start, lonely)
+
+
+def _segments(texts: DataFrame, cutting: Cutting, picked: Callable[..., np.ndarray]) -> DataFrame:
+    """The `picked` segments of texts, with their bytes as `data`."""
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _cut_batches(batches, cutting):
-            whole, lonely = _bytes_of(rows["data"]), rows["lonely"]
+            whole, wanted = _bytes_of(rows["data"]), picked(rows, found)
             places = whole.offsets()[found.text] + found.start
-            skipped = whole.offsets()[pc.list_parent_indices(lonely).to_numpy()] + lonely.flatten().to_numpy()
-            wanted = ~np.isin(places, skipped)
             flat, ends = whole.values.tobytes(), (places + found.size)[wanted].tolist()
             data = [flat[start:end] for start, end in zip(places[wanted].tolist(), ends, strict=True)]
             yield pa.record_batch(
@@ -155,6 +157,14 @@ def _segments(texts: DataFrame, cutting: Cutting) -> DataFrame:
     return texts.mapInArrow(shared, f"{NODE}, anchor bigint, start int, data binary")
 
 
+def _crowded_segments(texts: DataFrame, cutting: Cutting, crowded: SideTable) -> DataFrame:
+    """The segments under crowded anchors. They are cut where the texts are read, behind a filter of fixed size."""
+    slots = crowded.rows.select(F.pmod("anchor", F.lit(FILTER_SLOTS))).distinct().toArrow()[0].to_numpy()
+    is_wanted = texts.sparkSession.sparkContext.broadcast(np.bincount(slots, minlength=FILTER_SLOTS) > 0)
+    likely = _segments(texts, cutting, lambda _, found: is_wanted.value[found.anchor % FILTER_SLOTS])
+    return stage(crowded.joined_to(likely, "anchor", "left_semi", hot=False))
+
+
 def _scan_shards(segments: DataFrame, window: int, members: Callable) -> DataFrame:
     """The OCCURRENCES of the maximal repeats among segments, none of whose anchors is crowded."""
 
