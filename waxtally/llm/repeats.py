@@ -31,8 +31,8 @@ from waxtally.scratch import stage
 MIN_BYTES = 200
 # Texts are hashed in stretches of this size, and suffixes sorted in shards of this size, to stay in the cache.
 STRETCH_BYTES, SHARD_BYTES = 1 << 15, 1 << 14
-# The most memory that the suffixes under one anchor may take before it counts as crowded. No result depends on it.
-ANCHOR_BYTES = 96 << 20
+# An anchor is crowded beyond this many segments, or this much memory for their suffixes. No result depends on it.
+ANCHOR_SEGMENTS, ANCHOR_BYTES = 2500, 96 << 20
 FILTER_SLOTS = 1 << 22
 
 # A text goes by its id and its hash, which tells apart the rows that share an id or have none.
@@ -99,7 +99,7 @@ def _first_cutting(min_bytes: int) -> Cutting:
 
 def _occurrences(texts: DataFrame, cutting: Cutting, members: Callable) -> DataFrame:
     """The OCCURRENCES of the repeats among texts (`node`, `data`), as far as `members` picks them."""
-    most = max(ANCHOR_BYTES // (cutting.reach * (cutting.reach + cutting.window)), 4)
+    most = min(max(ANCHOR_BYTES // (cutting.reach * (cutting.reach + cutting.window)), 4), ANCHOR_SEGMENTS)
     lonely, crowded = _count_anchors(texts, cutting, most)
     segments = _segments(texts.join(lonely, "node", "left"), cutting, _not_lonely)
     if not crowded.length:
