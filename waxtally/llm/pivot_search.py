@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 # So many points are searched in step; their bounds then stay in the cache.
-AT_ONCE = 512
+AT_ONCE = 256
 LONGEST_WAVE = 32
 # Bounds are lowered by this share of the longest distance to a pivot, which is far more than rounding can add.
 SLACK = 2.0**-20
@@ -43,6 +43,8 @@ def nearest_entries(
     points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entries_to_pivots: np.ndarray
 ) -> Nearest:
     """The nearest of the integer `entries` for each of at least one integer point. Ties go to the lower index."""
+    if 4 * int(max(np.abs(points).max(), np.abs(entries).max())) ** 2 * points.shape[1] < 2**31:
+        points, entries = points.astype(np.int32), entries.astype(np.int32)
     blocks = (slice(start, start + AT_ONCE) for start in range(0, len(points), AT_ONCE))
     found = [_search(points[block], to_pivots[block], entries, entries_to_pivots) for block in blocks]
     return Nearest(*map(np.concatenate, zip(*found, strict=True)))
@@ -50,9 +52,9 @@ def nearest_entries(
 
 def _search(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entries_to_pivots: np.ndarray) -> Nearest:
     """Entries are tried in waves that double in width, so that every step is one array operation."""
-    bounds = np.zeros((len(points), len(entries)), np.float32)
+    bounds, gaps = np.zeros((2, len(points), len(entries)), np.float32)
     for of_points, of_entries in zip(to_pivots.T, np.ascontiguousarray(entries_to_pivots.T), strict=True):
-        gaps = of_points[:, None] - of_entries
+        np.subtract(of_points[:, None], of_entries, out=gaps)
         np.maximum(bounds, np.abs(gaps, out=gaps), out=bounds)
     order = bounds.argsort(axis=1)
     slack = SLACK * float(max(to_pivots.max(), entries_to_pivots.max()))
@@ -63,12 +65,13 @@ def _search(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entr
         active = active[bounds[active, order[active, tried]] <= np.sqrt(best.squared[active]) + slack]
         if not len(active):
             break
-        wave = order[active, tried : tried + min(tried + 1, LONGEST_WAVE)]
-        squared = np.column_stack([best.squared[active], _squared(entries[wave] - points[active, None])])
-        best.squared[active] = least = squared.min(axis=1)
-        contenders = np.column_stack([best.entry[active], wave])
-        best.entry[active] = np.where(squared == least[:, None], contenders, len(entries)).min(axis=1)
-        best.evaluated[active] = tried = tried + wave.shape[1]
+        wave = order[active, tried : tried + min(tried + 1, LONGEST_WAVE)].T
+        offsets = entries.take(wave, axis=0)
+        offsets -= points[active]
+        squared = np.vstack([best.squared[active], _squared(offsets)])
+        best.squared[active] = least = squared.min(axis=0)
+        best.entry[active] = np.where(squared == least, np.vstack([best.entry[active], wave]), len(entries)).min(axis=0)
+        best.evaluated[active] = tried = tried + len(wave)
     return best
 
 
