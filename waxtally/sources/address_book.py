@@ -12,6 +12,7 @@ twice, and a crash in mid-swap leaves the other copy.
 
 import json
 import secrets
+import time
 from collections.abc import Collection
 from functools import cached_property
 
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxtally.operators.joins import lookup, narrowed
+from waxtally.operators.ranking import newest
 from waxtally.scratch import stage
 from waxtally.sources.files import Folder
 from waxtally.sources.schemas import Table
 from waxtally.sources.tables import no_rows
 
 ENTRY = ("subscriber_email", "person", "seal")
-BOOK = Table("address_book", "subscriber_email string, person string, seal binary, copy int, page int")
+BOOK = Table("address_book", "subscriber_email string, person string, seal binary, added bigint, copy int, page int")
 CHOICES = {"subscribe_alert": "boolean", "subscribe_report": "boolean", "genre_names": "array<string>"}
 COPIES = [0, 1]
 ENTRIES_PER_PAGE, FEWEST_PAGES, MOST_PAGES = 2000, 4, 8192
@@ -63,12 +65,15 @@ class AddressBook:
     def enrol(self, addresses: DataFrame, pages: Collection[int] | None = None) -> DataFrame:
         """The ENTRY of each `subscriber_email`, after adding those that have none. Name their `pages` if known."""
         wanted = addresses.select("subscriber_email").dropna()
-        listed = narrowed(self._both_copies(pages), wanted).groupBy(*ENTRY).agg(F.collect_set("copy").alias("copies"))
+        written = narrowed(self._both_copies(pages), wanted).groupBy(*ENTRY, "added")
+        # Files of a killed write can surface with the next one. No table refers to their entries, which are older.
+        listed = newest(written.agg(F.collect_set("copy").alias("copies")), ["subscriber_email"], "added")
         # The salt is never stored, so nothing but the entry ties a person to an address.
         drawn = F.sha2(F.concat(F.lit(secrets.token_hex()), "subscriber_email"), 256)
         filled = {
             "person": F.coalesce("person", F.concat_ws("-", self.page(), drawn.substr(1, 32))),
             "seal": F.coalesce("seal", F.unhex(drawn.substr(33, 32))),
+            "added": F.coalesce("added", F.lit(time.time_ns())),
             "missing": F.array_except(F.lit(COPIES), F.coalesce("copies", F.array())),
             "page": self.page(),
         }
@@ -93,7 +98,7 @@ class AddressBook:
     def _rewrite(self, remaining: DataFrame, pages: Collection[int]) -> None:
         # Spark replaces only the partitions that it has rows for, so every page gets a blank one.
         blanks = self.spark.range(1).select(F.explode(F.lit(list(pages)).cast("array<int>")).alias("page"))
-        rows = remaining.select(*ENTRY, "page").unionByName(blanks, allowMissingColumns=True).distinct()
+        rows = remaining.select(*ENTRY, "added", "page").unionByName(blanks, allowMissingColumns=True).distinct()
         self._write(rows.withColumn("copy", F.explode(F.lit(COPIES))), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
