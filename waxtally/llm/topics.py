@@ -5,7 +5,6 @@ in the text's language, in standard deviations, so neither length, nor language,
 round runs over all documents, and only the centres reach the driver.
 """
 
-import json
 import math
 from itertools import combinations
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxtally.llm.expressions import let, or_empty
-from waxtally.operators.joins import lookup, probe_of
+from waxtally.operators.joins import lookup
 from waxtally.scratch import stage
 
 TOPICS = 8
@@ -31,18 +30,13 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     Letter case does not matter, a null language is one of its own, and ties go to the lower number. So a text without
     terms, null or empty too, is in topic 0. Repeated rows agree, an empty table stays empty, and other columns stay.
     """
-
-    def beside(rows: DataFrame, column: Column) -> DataFrame:
-        return rows.select(column, or_empty("lang").alias("lang"))
-
-    counted = stage(beside(docs, _bucket_counts("text").alias("counts")))
+    row = F.struct(*(f"`{name}`" for name in docs.drop("topic").columns))
+    # Writing the rows beside their counts costs less than counting again for every reader of the result.
+    counted = stage(docs.select(row, or_empty("lang"), _bucket_counts("text")).toDF("row", "lang", "counts"))
     usual = stage(counted.groupBy("lang").agg(_sums("counts").alias("usual")))
-    profiles = stage(lookup(counted, usual, "lang").select(_profile(F.col("counts")).alias("profile")))
-    centres = _centres(profiles.where(F.array_max("profile") > 0), topics)
-
-    row = F.struct(*(f"`{name}`" for name in docs.drop("topic").columns)).alias("row")
-    matched = lookup(beside(docs, row), usual, "lang", "left", probe=beside(probe_of(docs), row))
-    return matched.select("row.*", _nearest(let(_bucket_counts("row.text"), _profile), centres).alias("topic"))
+    profiled = lookup(counted, usual, "lang").select("row", _profile(F.col("counts")).alias("profile"))
+    centres = _centres(stage(profiled.drop("row")).where(F.array_max("profile") > 0), topics)
+    return _with_nearest(profiled, centres).select("row.*", "topic")
 
 
 def _bucket_counts(text: str) -> Column:
@@ -74,7 +68,7 @@ def _centres(profiles: DataFrame, topics: int) -> list[list[int]]:
     seeds = profiles.where(lot.isin([winner for _, winner in drawn.collect()])).distinct()
     centres = sorted(seed for (seed,) in seeds.collect())
     for _ in range(ROUNDS if centres else 0):
-        clusters = profiles.withColumn("topic", _nearest(F.col("profile"), centres)).groupBy("topic")
+        clusters = _with_nearest(profiles, centres).groupBy("topic")
         centres = sorted(total for _, total in clusters.agg(_sums("profile")).collect() if any(total))
         centres = _merged(centres, max(len(centres) // 2, topics))
     return centres
@@ -93,14 +87,16 @@ def _merged(centres: list[list[int]], count: int) -> list[list[int]]:
     return centres
 
 
-def _nearest(profile: Column, centres: list[list[int]]) -> Column:
-    directions = [[x / math.hypot(*centre) for x in centre] for centre in centres] or [[0] * BUCKETS]
-    listed = F.from_json(F.lit(json.dumps(directions)), "array<array<double>>")
+def _with_nearest(rows: DataFrame, centres: list[list[int]]) -> DataFrame:
+    """Add the `topic` of each `profile`. Products are spelled out, since Spark compiles those but not lambdas."""
 
-    def cosines(own: Column) -> Column:
-        return F.transform(listed, lambda centre: _total(F.zip_with(centre, own, lambda a, b: a * b)))
+    def cosine(centre: list[int]) -> str:
+        return " + ".join(f"weight_{i} * {x / math.hypot(*centre)!r}D" for i, x in enumerate(centre))
 
-    return let(let(profile, cosines), lambda each: (F.array_position(each, F.array_max(each)) - 1).cast("int"))
+    weights = (f"coalesce(double(profile[{i}]), 0D) AS weight_{i}" for i in range(BUCKETS))
+    cosines = F.expr(f"array({', '.join(map(cosine, centres)) or 0})")
+    best = F.array_position("cosines", F.array_max("cosines")) - 1
+    return rows.selectExpr("*", *weights).withColumn("cosines", cosines).withColumn("topic", best.cast("int"))
 
 
 def _total(values: Column) -> Column:
