@@ -65,6 +65,15 @@ def test_rows_without_an_id_are_drawn_one_by_one(spark):
     assert 450 < mix(docs, {"topic": Flattened(1)}, 0.5).where("sampled").count() < 550
 
 
+def test_given_token_counts_take_the_place_of_words(spark):
+    sizes = [("long", 100)] * 4 + [("short", 97), ("short", None), ("short", 0), ("short", -5)]
+    rows = [(i, "the same words", *size) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_tokens int")
+    mixed = mix(docs, {"source": Flattened(0)}, counted_in="n_tokens").orderBy("doc_id").collect()
+    assert [row.n_tokens for row in mixed] == [100] * 4 + [97, 1, 1, 1]
+    assert [row.probability for row in mixed] == pytest.approx([0.25] * 4 + [1] * 4)
+
+
 def test_planted_topics_are_recovered_whatever_the_length_and_case(spark):
     chance = random.Random(2)
     terms = [["".join(chance.choices("abcdefgh", k=7)) for _ in range(30)] for _ in range(8)]

@@ -40,8 +40,22 @@ Targets = Mapping[str, Mapping[str, float] | Flattened]
 TARGETS: Targets = {"source": Flattened(0.5, 0.02), "lang": Flattened(0.7, 0.02), "topic": Flattened(0.5, 0.02)}
 
 
-def mix(docs: DataFrame, targets: Targets = TARGETS, token_share: float | None = None, seed: int = 0) -> DataFrame:
-    """Add to every row its `n_tokens` (words and one end), its calibrated `probability`, and whether it is `sampled`.
+def word_tokens() -> Column:
+    """The words of a row's `text`, and one more for its end."""
+    return (F.regexp_count(or_empty("text"), F.lit(WORD)) + 1).cast("bigint")
+
+
+def mix(
+    docs: DataFrame,
+    targets: Targets = TARGETS,
+    token_share: float | None = None,
+    seed: int = 0,
+    counted_in: str | None = None,
+) -> DataFrame:
+    """Add to every row its `n_tokens`, its calibrated `probability`, and whether it is `sampled`.
+
+    Tokens are `word_tokens`, unless `counted_in` names a column that has their number already, such as a tokenizer's.
+    No text is scanned then, and a number that is null or under 1 counts as 1.
 
     `targets` gives, for each column to balance, the relative weights of its values; a value that they leave out gets
     none, and one that the corpus lacks is ignored. The sample is meant to hold `token_share` of all tokens, by default
@@ -54,7 +68,7 @@ def mix(docs: DataFrame, targets: Targets = TARGETS, token_share: float | None =
     Columns with the names of the four new ones are replaced; the others are kept.
     """
     values = {f"value_{i}": or_empty(F.col(name).cast("string")) for i, name in enumerate(targets)}
-    n_tokens = (F.regexp_count(or_empty("text"), F.lit(WORD)) + 1).cast("bigint")
+    n_tokens = F.greatest(F.col(counted_in).cast("bigint"), F.lit(1)) if counted_in else word_tokens()
     cells = docs.groupBy(*(value.alias(name) for name, value in values.items())).agg(F.sum(n_tokens).alias("tokens"))
     rates = rake(SideTable.of(cells), dict(zip(values, targets.values(), strict=True)), token_share)
     residuals = F.struct(*(F.col(f"residual_{key}").alias(name) for key, name in zip(values, targets, strict=True)))
@@ -62,12 +76,13 @@ def mix(docs: DataFrame, targets: Targets = TARGETS, token_share: float | None =
 
     def keyed(rows: DataFrame) -> DataFrame:
         kept = rows.drop("n_tokens", "probability", "residuals", "sampled").columns
-        return rows.select(F.struct(*(f"`{name}`" for name in kept)), F.xxhash64(*values.values())).toDF("row", "cell")
+        row = F.struct(*(f"`{name}`" for name in kept))
+        return rows.select(row, n_tokens, F.xxhash64(*values.values())).toDF("row", "n_tokens", "cell")
 
     rated = lookup(keyed(docs), by_cell, "cell", "left", probe=keyed(probe_of(docs)))
     lot = F.xxhash64(F.lit(f"mix {seed}"), "doc_id", F.when(F.isnull("doc_id"), or_empty("text")))
     sampled = F.shiftrightunsigned(lot, 11) / 2.0**53 < F.col("probability")
-    return rated.select("row.*", "probability", "residuals").withColumns({"n_tokens": n_tokens, "sampled": sampled})
+    return rated.select("row.*", "probability", "residuals", "n_tokens").withColumn("sampled", sampled)
 
 
 def rake(cells: SideTable, targets: Targets, token_share: float | None = None) -> DataFrame:
