@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waxtally.llm.expressions import let, or_empty
 from waxtally.operators.joins import lookup
 from waxtally.scratch import stage
+from waxtally.session import setting
 
 TOPICS = 8
 BUCKETS = 64
@@ -35,7 +36,10 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     counted = stage(docs.select(row, or_empty("lang"), _bucket_counts("text")).toDF("row", "lang", "counts"))
     usual = stage(counted.groupBy("lang").agg(_sums("counts").alias("usual")))
     profiled = lookup(counted, usual, "lang").select("row", _profile(F.col("counts")).alias("profile"))
-    centres = _centres(stage(profiled.drop("row")).where(F.array_max("profile") > 0), topics)
+    profiles = stage(profiled.drop("row")).where(F.array_max("profile") > 0)
+    # As a whole stage, a round is one method, too long for the JVM to compile. Otherwise Spark cuts it into short ones.
+    with setting(docs.sparkSession, "spark.sql.codegen.wholeStage", False):
+        centres = _centres(profiles, topics)
     return _with_nearest(profiled, centres).select("row.*", "topic")
 
 
