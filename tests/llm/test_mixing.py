@@ -129,3 +129,14 @@ def test_the_query_flattens_the_shares_without_python(spark, sample_dir):
         weights = Counter({value: share**exponent for value, share in shares(rows, column, "natural").items()})
         wanted = {value: weight / weights.total() for value, weight in weights.items()}
         assert shares(rows, column, "probability") == pytest.approx(wanted, abs=1e-3)
+
+
+def test_the_query_gives_what_mixing_the_whole_rows_gives(spark, tmp_path):
+    chance = random.Random(4)
+    texts = [*ODD_TEXTS, *(prose(chance, 60) for _ in range(200))]
+    docs = documents(spark, texts, [i if i % 3 else None for i in range(len(texts))])
+    docs = docs.withColumns({"lang": F.lit("xx"), "source": F.lit("web")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    narrow = calibrated_mixture(spark, str(tmp_path))
+    columns = "doc_id", "topic", "n_tokens", "probability", "sampled"
+    assert Counter(narrow.select(*columns).collect()) == Counter(mix(with_topics(docs)).select(*columns).collect())

@@ -45,6 +45,11 @@ def word_tokens() -> Column:
     return (F.regexp_count(or_empty("text"), F.lit(WORD)) + 1).cast("bigint")
 
 
+def text_without_id() -> Column:
+    """The `text` of a row that has no `doc_id`, or else null. Given token counts, `mix` needs no more of the texts."""
+    return F.when(F.isnull("doc_id"), or_empty("text"))
+
+
 def mix(
     docs: DataFrame,
     targets: Targets = TARGETS,
@@ -80,7 +85,7 @@ def mix(
         return rows.select(row, n_tokens, F.xxhash64(*values.values())).toDF("row", "n_tokens", "cell")
 
     rated = lookup(keyed(docs), by_cell, "cell", "left", probe=keyed(probe_of(docs)))
-    lot = F.xxhash64(F.lit(f"mix {seed}"), "doc_id", F.when(F.isnull("doc_id"), or_empty("text")))
+    lot = F.xxhash64(F.lit(f"mix {seed}"), "doc_id", text_without_id())
     sampled = F.shiftrightunsigned(lot, 11) / 2.0**53 < F.col("probability")
     return rated.select("row.*", "probability", "residuals", "n_tokens").withColumn("sampled", sampled)
 

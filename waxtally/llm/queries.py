@@ -10,7 +10,7 @@ from waxtally.llm.corpus import in_fold, read_table, tokenizer_file
 from waxtally.llm.expressions import or_empty
 from waxtally.llm.fill_in_middle import fill_in_middle, restored_text
 from waxtally.llm.language_model import score_documents
-from waxtally.llm.mixing import TARGETS, mix, word_tokens
+from waxtally.llm.mixing import TARGETS, mix, text_without_id, word_tokens
 from waxtally.llm.near_duplicates import near_duplicate_groups
 from waxtally.llm.nearest_neighbours import build_index, search_index
 from waxtally.llm.packing import SEQUENCE_LENGTH, assemble_sequences, cut_pieces, place_pieces
@@ -92,9 +92,9 @@ def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The residuals say by how much the shares of its source, language and topic miss their targets.
     """
-    # Finding topics writes the rows out, so tokens that are counted before it are counted once.
-    docs = read_table(spark, data_dir, "documents").withColumn("n_tokens", word_tokens())
-    mixed = mix(with_topics(docs), counted_in="n_tokens")
+    # Tokens are counted in the same pass as the terms for the topics, so the texts are read once.
+    needed = "doc_id", "source", "lang", word_tokens().alias("n_tokens"), text_without_id().alias("text")
+    mixed = mix(with_topics(read_table(spark, data_dir, "documents"), keep=needed), counted_in="n_tokens")
     residuals = (F.col("residuals")[name].alias(f"{name}_residual") for name in TARGETS)
     return mixed.select("doc_id", *TARGETS, "n_tokens", "probability", "sampled", *residuals)
 

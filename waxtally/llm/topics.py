@@ -6,6 +6,7 @@ round runs over all documents, and only the centres reach the driver.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,21 +26,25 @@ SEEDS_PER_TOPIC, ROUNDS = 4, 5
 PROFILE_LENGTH = 1000
 
 
-def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
+def with_topics(docs: DataFrame, topics: int = TOPICS, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Set each document's `topic`, a number below `topics`, from its whole `text` and its `lang`.
 
     Letter case does not matter, a null language is one of its own, and ties go to the lower number. So a text without
     terms, null or empty too, is in topic 0. Repeated rows agree, an empty table stays empty, and other columns stay.
+    If only a few narrow columns are wanted beside the topic, give them as `keep`; the texts are then never written out.
     """
-    row = F.struct(*(f"`{name}`" for name in docs.drop("topic").columns))
+    row = F.struct(*(keep or (f"`{name}`" for name in docs.drop("topic").columns)))
     # Writing the rows beside their counts costs less than counting again for every reader of the result.
     counted = stage(docs.select(row, or_empty("lang"), _bucket_counts("text")).toDF("row", "lang", "counts"))
     usual = stage(counted.groupBy("lang").agg(_sums("counts").alias("usual")))
     profiled = lookup(counted, usual, "lang").select("row", _profile(F.col("counts")).alias("profile"))
-    profiles = stage(profiled.drop("row")).where(F.array_max("profile") > 0)
+    if keep:
+        profiles = profiled = stage(profiled)
+    else:
+        profiles = stage(profiled.drop("row"))
     # As a whole stage, a round is one method, too long for the JVM to compile. Otherwise Spark cuts it into short ones.
     with setting(docs.sparkSession, "spark.sql.codegen.wholeStage", False):
-        centres = _centres(profiles, topics)
+        centres = _centres(profiles.select("profile").where(F.array_max("profile") > 0), topics)
     return _with_nearest(profiled, centres).select("row.*", "topic")
 
 
