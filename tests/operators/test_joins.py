@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup, narrowed
+from waxtally.operators.joins import FEWEST_FILTER_WORDS, lookup, narrowed, small_broadcasts
 from waxtally.operators.ranking import top_k
 from waxtally.session import setting
 
@@ -57,6 +57,15 @@ def test_a_large_table_is_narrowed_for_a_batch_of_any_size(spark, skewed, labels
         assert rows_of(narrowed(labels, wanted)) == rows_of(labels.where("key % 2 = 0"))
 
 
+def test_a_low_broadcast_limit_shrinks_the_filter_and_loses_no_key(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    with small_broadcasts(spark):
+        kept = narrowed(spark.range(600_000), spark.range(0, 600_000, 2))
+    assert max(sent) <= FEWEST_FILTER_WORDS
+    assert kept.where("id % 2 = 0").count() == 300_000 and kept.count() < 330_000
+
+
 def test_top_k_limits_each_group_before_the_shuffle(skewed):
     best = top_k(skewed, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in plan_of(best)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at
 from tests.by_hand import SignUpForm, distinct_changes
@@ -124,3 +125,17 @@ def test_the_service_equals_replaying_by_hand_after_every_run(spark, odd_dir, ou
     assert rows_of(live_unsubscribe_job(spark, odd_dir, out_dir=out_dir)) == in_order(expected)
     kept = all_text(out_dir)
     assert set(erased.values()) == {1, 2, 3, 4} and not [address for address in gone if repr(address) in kept]
+
+
+def test_the_people_of_a_large_run_are_not_broadcast(spark, tables_of, out_dir, monkeypatch):
+    fans = [f"fan{fan}@post.example" for fan in range(70_000)]
+    changes = [change(number, 1, fan, "insert", "Folk") for number, fan in enumerate(fans)]
+    source = Tables(spark, tables_of(**STORED, subscription_changes=[*changes, change(len(fans), 2, ADA, "delete")]))
+    store, limit = Store(spark, out_dir, copy_of=source), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    sent, broadcast = [], F.broadcast
+    with monkeypatch.context() as counted:
+        counted.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+        merge_changes(store, source.subscription_changes, erase=True)
+    assert max(sent) < len(fans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+    assert {row.subscriber_email for row in store.subscribers.collect()} == {*fans, BEN, CAT}

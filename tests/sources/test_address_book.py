@@ -32,3 +32,14 @@ def test_an_entry_left_by_a_killed_run_gives_way_to_the_one_in_use(spark, tmp_pa
     in_use = book.enrol(ada).collect()
     shutil.copytree(killed.path, book.path, dirs_exist_ok=True)
     assert book.entries().count() == 2 and book.enrol(ada).collect() == in_use
+
+
+def test_a_hundred_times_the_entries_take_ten_times_the_pages(spark, tmp_path):
+    addresses = spark.range(20_000).selectExpr("concat('fan', id, '@post.example') AS subscriber_email")
+
+    def pages(entries: int) -> int:
+        book = AddressBook(spark, str(tmp_path / str(entries)))
+        book.create(entries)
+        return addresses.select(book.page()).distinct().count()
+
+    assert (pages(64_000), pages(6_400_000)) == (32, 320)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waxtally import defaults
 from waxtally.functions.times import hour_at, hour_start, instant, time_of, utc_now
 from waxtally.operators import union_all
+from waxtally.operators.joins import small_broadcasts
 from waxtally.plans.alerts import hourly
 from waxtally.plans.alerts.rules import AlertRules
 from waxtally.plans.reports import daily
@@ -71,7 +72,8 @@ def run_schedule(
             _queue_messages(Timeline(store, hours), out_dir, rules)
         batch = store.begin("schedule")
         batch.raise_mark(NEXT_DUE, hours.stop)
-        figures = {"hours_run": len(hours), **(write_erasure(batch) if erase else {})}
+        with small_broadcasts(store.spark):
+            figures = {"hours_run": len(hours), **(write_erasure(batch) if erase else {})}
         if any(figures.values()):
             batch.commit(**figures)
         finish_erasure(store)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from waxtally.functions.lists import sorted_set
 from waxtally.operators import union_all
 from waxtally.operators.ids import with_new_ids
-from waxtally.operators.joins import lookup, narrowed, sought
+from waxtally.operators.joins import lookup, narrowed, small_broadcasts, sought
 from waxtally.plans.subscriptions import records
 from waxtally.plans.subscriptions.changes import ADDRESS, ORDER, account_versions, as_opening_inserts, checked_changes
 from waxtally.plans.subscriptions.erasure import finish_erasure, strike_pending, write_erasure
@@ -38,7 +38,7 @@ def merge_changes(
     With `erase`, the same batch erases whoever has unsubscribed. Runs are numbered from 1, unless a scheduler gives
     its own `run_no`. With `strict`, a change may name a loaded genre only from the time of the poll that brought it.
     """
-    with temporary_stages(store.spark):
+    with temporary_stages(store.spark), small_broadcasts(store.spark):
         batch = store.begin("subscription changes")
         offered = changes.take_new(batch) if isinstance(changes, Inbox) else changes
         figures = {} if offered is None else write_changes(batch, offered, run_no, strict)

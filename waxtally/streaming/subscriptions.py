@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waxtally.operators.joins import small_broadcasts
 from waxtally.plans.subscriptions.erasure import finish_erasure, write_erasure
 from waxtally.plans.subscriptions.lists import accounts
 from waxtally.plans.subscriptions.merge import write_changes
@@ -23,7 +24,8 @@ def start_subscriptions(
     """
 
     def step(batch: Batch, rows: DataFrame) -> dict[str, int]:
-        return write_changes(batch, rows) | (write_erasure(batch) if erase else {})
+        with small_broadcasts(batch.spark):
+            return write_changes(batch, rows) | (write_erasure(batch) if erase else {})
 
     return start_stream("subscriptions", changes, step, warehouse_dir, every, source, after_commit=finish_erasure)
 
