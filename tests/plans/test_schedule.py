@@ -9,8 +9,9 @@ from tests.building import RELEASED, at, document, item, numbered_sales, page
 from tests.by_hand import SignUpForm
 from tests.comparing import assert_same_rows, rows_of, select
 from waxtally.cli import main
+from waxtally.plans.alerts.rules import AlertRules
 from waxtally.plans.reports.archive import archived_report
-from waxtally.plans.schedule.run import queued_messages, warehouse_schedule_run
+from waxtally.plans.schedule.run import Inputs, queued_messages, run_schedule, warehouse_schedule_run
 from waxtally.plans.subscriptions.records import change_log
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import FEED_POLLS, SUBSCRIPTION_CHANGES
@@ -125,3 +126,31 @@ def test_a_morning_by_hand_with_a_crash_after_the_alerts(spark, tables_of, tmp_p
     assert {line["entry_name"]: line["amount"] for line in sections if line["section"] == "genres"} == {"Drone": 1.5}
     log = change_log(Store(spark, f"{tmp_path}/warehouse")).select("change_id", "subscriber_email", "reason")
     assert rows_of(log) == [(1, early, "unknown_genre"), (2, punctual, None), (3, None, None)]
+
+
+@pytest.mark.parametrize(("period_hours", "growth"), [(2, []), (120, [25.0])])
+def test_alerts_and_reports_share_one_pass_over_history(spark, tables_of, out_dir, scans_of, period_hours, growth):
+    """The first report reaches back to the start of the 27th, and only the longer period to the 24th."""
+    times = ["2025-12-01", "2025-12-24 09:00", "2025-12-27 00:00", *["2025-12-28 12:00"] * 2, "2025-12-29 08:30"]
+    folder = tables_of(
+        artists=[(1, "Moth")],
+        genres=[(1, "Folk")],
+        releases=[(1, "Tides", RELEASED, 1, "album")],
+        release_genres=[(1, 1)],
+        sale_facts=numbered_sales(*((time, 1) for time in times)),
+        subscribers=[(1, "fan@post.example", False, True)],
+        subscriber_genres=[(1, 1)],
+    )
+    source = Tables(spark, folder)
+    store = Store(spark, f"{out_dir}/warehouse", copy_of=source)
+    inboxes = (Inbox(spark, f"{out_dir}/{table.name}", table) for table in (FEED_POLLS, SUBSCRIPTION_CHANGES))
+    rules = AlertRules(period_minutes=period_hours * 60)
+    run_schedule(store, Inputs(*inboxes, source), out_dir, at("2025-12-30 09:00"), at("2025-12-29 09:00"), rules)
+
+    assert sum("sale_date" in scan for scan in scans_of("sale_facts")) == len(scans_of("release_genres")) == 1
+    messages = queued_messages(spark, out_dir).orderBy("run_at").collect()
+    assert [row.growth_pct for row in messages if row.message_kind == "genre_growth"] == growth
+    assert [row.transactions for row in messages if row.message_kind == "daily_report"] == [2, 1]
+    sections = archived_report(spark, f"{out_dir}/archive", date(2025, 12, 28))["sections"]
+    compared = {line["entry_name"]: line["amount"] for line in sections if line["section"] == "transactions"}
+    assert compared == {"current": 2, "previous": 1, "change_pct": 100}

@@ -69,12 +69,10 @@ def _fired(tables: Tables, hours: range, rules: AlertRules) -> DataFrame:
 
 
 def _best_artists(tables: Tables, tagged: DataFrame, grown: DataFrame, period: int) -> DataFrame:
-    """The `artists` of each grown `topic` and `hour`. Earnings are spelled out only for the hours that fired."""
-    per_genre = star.by_name(tagged, tables.genres.toDF("genre_id", "topic"), "artist_id", *HOURS)
-    fired_hours = grown.groupBy("topic").agg(F.collect_list("hour").alias("hours"))
-    earned = lookup(star.by_artist(tables, per_genre, "topic", *HOURS), fired_hours, "topic")
-    hourly = earned.withColumn("hour", F.explode(F.filter("hours", lambda hour: _counts_at(hour, period))))
-    totals = star.add_up(hourly, "topic", "hour", "artist_name")
+    """The `artists` of each grown `topic` and `hour`. Only the genres and hours that fired are summed."""
+    fired = stage(grown.select("topic", "hour").join(tables.genres.toDF("genre_id", "topic"), "topic"))
+    hourly = lookup(tagged, fired, "genre_id").where(_counts_at(F.col("hour"), period))
+    totals = star.by_artist(tables, hourly, "topic", "hour")
     best = top_k(totals, ["topic", "hour"], [F.desc("cents"), "artist_name"], ARTISTS_PER_ALERT)
     return best.groupBy("topic", "hour").agg(sorted_list(F.struct("pos", "artist_name", "cents")).alias("artists"))
 

@@ -33,6 +33,8 @@ from waxtally.sources.store import Store
 from waxtally.sources.tables import Tables
 
 REPORT_HOUR = 9
+# A report compares yesterday with the day before.
+REPORT_LOOK_BACK = timedelta(days=2)
 NEXT_DUE = "next due hour"
 
 
@@ -69,7 +71,8 @@ def run_schedule(
         merge_changes(store, inputs.changes, strict=True)
         hours = range(store.marks[NEXT_DUE], hour_at(until) + 1)
         if hours:
-            _queue_messages(Timeline(store, hours), out_dir, rules)
+            look_back = max(REPORT_LOOK_BACK, timedelta(minutes=rules.period_minutes))
+            _queue_messages(Timeline(store, hours, look_back), out_dir, rules)
         batch = store.begin("schedule")
         batch.raise_mark(NEXT_DUE, hours.stop)
         with small_broadcasts(store.spark):

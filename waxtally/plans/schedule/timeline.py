@@ -4,14 +4,18 @@ Sales carry their time, loaded genre links the time of their poll, and subscript
 loaded in one batch, and every hour in it can still be decided on what was known then.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxtally.functions.times import hour_start
+from waxtally.functions.times import hour_start, time_of
 from waxtally.operators.joins import lookup
+from waxtally.plans.schedule.excerpt import SalesExcerpt
 from waxtally.plans.subscriptions.records import stored_history
 from waxtally.plans.warehouse.genre_variants import genre_spellings
 from waxtally.scratch import stage
+from waxtally.session import run_together
 from waxtally.sources.schemas import DATED_GENRES, DATED_LINKS, SALES, SUBSCRIBER_GENRES, SUBSCRIBERS, Table
 from waxtally.sources.store import Snapshot
 from waxtally.sources.tables import Tables
@@ -23,13 +27,20 @@ def holds_at(hour: Column) -> Column:
 
 
 class Timeline:
-    """A warehouse over a range of numbered `hours`, with the `periods` of its accounts that reach into them."""
+    """A warehouse over a range of numbered `hours`, with the `periods` of its accounts that reach into them.
+
+    Its `tables` hold the sales of those hours' days, and of all days that the first hour can `look_back` into.
+    """
 
-    def __init__(self, tables: Snapshot, hours: range):
-        self.tables, self.hours = tables, hours
+    def __init__(self, tables: Snapshot, hours: range, look_back: timedelta):
+        self.hours = hours
         first, last = F.lit(hours[0]), F.lit(hours[-1])
         begins_within = _is_after("valid_from", first) & ~_is_after("valid_from", last)
-        self.periods = stage(stored_history(tables).where(holds_at(first) | begins_within))
+        self.tables, self.periods = run_together(
+            tables.spark,
+            lambda: SalesExcerpt(tables, (time_of(hours[0]) - look_back).date(), time_of(hours[-1]).date()),
+            lambda: stage(stored_history(tables).where(holds_at(first) | begins_within)),
+        )
 
     def follows(self) -> DataFrame:
         """Each period once for each `genre_id` that was followed in it."""
@@ -38,7 +49,7 @@ class Timeline:
 
 
 class TablesAt(Tables):
-    """The star tables at the start of one hour of a timeline, for any job that takes `Tables`."""
+    """The star tables at the start of one hour of a timeline, for any job that looks no further back than it."""
 
     def __init__(self, timeline: Timeline, hour: int):
         super().__init__(timeline.tables.spark, timeline.tables.root)
