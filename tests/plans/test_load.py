@@ -22,6 +22,7 @@ from waxtally.plans.warehouse.upserts import name_dimensions_upsert, release_gen
 from waxtally.session import setting
 from waxtally.sources.inbox import Inbox
 from waxtally.sources.schemas import ITEM_PAGES, PLACE_NAMES, STAR
+from waxtally.sources.sinks import staged_days
 from waxtally.sources.store import ROWS_PER_PAGE, Store
 from waxtally.sources.tables import Tables
 from waxtally.sql_specs import sql_spec
@@ -174,6 +175,31 @@ def test_late_pages_give_the_outcomes_of_judging_every_open_event_each_day(spark
     assert outcomes.selectExpr("count(DISTINCT sale_id) = count(loaded_on) AND any(outcome = 'recovered')").first()[0]
 
 
+def test_a_day_that_one_task_staged_is_read_by_several(spark):
+    fetches = spark.range(300_000, numPartitions=1).selectExpr(
+        "TIMESTAMP_NTZ '2025-12-29 10:00:00' AS fetched_at", "sha2(string(id), 256) AS html"
+    )
+    (day,) = staged_days(fetches, "fetched_at").values()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        per_task = dict(day.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    assert sum(per_task.values()) == 300_000 and max(per_task.values()) < 150_000
+
+
+def test_several_tasks_write_a_day_and_compaction_merges_their_files(spark, as_if_large, tables_of, out_dir):
+    polls = [(poll_id, MONDAY, document(item(), item("Unfetched"))) for poll_id in range(40)]
+    source = Tables(spark, tables_of(**MARKET | {"feed_polls": polls}))
+    store = Store(spark, out_dir, copy_of=source)
+
+    def written() -> list[tuple[int, int]]:
+        return [(rows.count(), len(rows.inputFiles())) for rows in (loaded_sales(store), store.read(WAITING))]
+
+    load_polls(store, source.feed_polls.where("poll_id > 0"), source, "most")
+    assert all(rows == 39 and files > 2 for rows, files in written())
+    load_polls(store, source.feed_polls, source, "the last")
+    compact_warehouse(store)
+    assert written() == [(40, 1), (40, 1)]
+
+
 def test_a_load_does_not_bring_back_a_merged_genre(spark, tables_of, out_dir):
     spellings = {"genres": [(1, "Hip Hop"), (2, "Hip-Hop"), (3, "Hiphop")], "release_genres": [(2, 1)]}
     fetch = (1, "https://moth.example/Tides", MONDAY, 200, page("hip-hop", "hiphop"))

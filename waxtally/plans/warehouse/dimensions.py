@@ -4,6 +4,7 @@ Stored rows never change. A name or release that is stored more than once goes b
 that was merged away by that of its survivor.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -88,13 +89,15 @@ def add_releases(batch: Batch, identified: DataFrame) -> int:
 
 def add_genre_links(batch: Batch, rows: DataFrame, identified: DataFrame) -> int:
     """Link releases to the genres that they were not linked to yet, and return the number of new links."""
-    seen = lookup(seen_genres(rows), GENRE.ids(batch, rows), "genre_name").join(identified, list(SOLD_RELEASE))
+    listed = rows.groupBy(*SOLD_RELEASE, "genre_names").agg(F.min("sale_date").alias("sale_date"))
+    named = seen_genres(listed.join(identified, list(SOLD_RELEASE)), ["release_id"])
+    seen = lookup(named, GENRE.ids(batch, rows), "genre_name")
     stored = narrowed(batch.release_genres, identified.select("release_id"))
     links = seen.groupBy(*stored.columns).agg(F.min("known_since").alias("known_since"))
     return batch.append(DATED_LINKS, links.join(stored, stored.columns, "left_anti"))["rows"]
 
 
-def seen_genres(rows: DataFrame) -> DataFrame:
-    """Each sold release once with each `genre_name` that any of its sale rows holds, `known_since` the first."""
+def seen_genres(rows: DataFrame, release: Sequence[str] = SOLD_RELEASE) -> DataFrame:
+    """Each sold `release` once with each `genre_name` that any of its sale rows holds, `known_since` the first."""
     tagged = rows.withColumn("genre_name", F.explode("genre_names"))
-    return tagged.groupBy(*SOLD_RELEASE, "genre_name").agg(F.min("sale_date").alias("known_since"))
+    return tagged.groupBy(*release, "genre_name").agg(F.min("sale_date").alias("known_since"))

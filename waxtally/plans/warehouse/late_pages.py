@@ -1,5 +1,8 @@
 """The load as it runs in practice, where pages land after the polls that name them."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +50,11 @@ def rejected_sale_retry(spark: SparkSession, data_dir: str, out_dir: str | None
         )
         days = sorted({*polled, *fetched})
         for day in days + days[-1:]:
-            for inbox, coming in ((polls, polled), (pages, fetched)):
-                if day in coming:
-                    inbox.deliver(coming.pop(day), day)
+            run_together(spark, partial(_land, polls, polled, day), partial(_land, pages, fetched, day))
             load_landed(store, polls, landed, day.isoformat())
     return event_outcomes(store)
+
+
+def _land(inbox: Inbox, coming: dict[date, DataFrame], day: date) -> None:
+    if day in coming:
+        inbox.deliver(coming.pop(day), day)

@@ -38,6 +38,7 @@ TRACED_SALES = Table(
     f"{SALES.ddl}, poll_id bigint, event_pos int, event_key binary, version bigint, recovered boolean",
     SALES.day,
     SALES.day_from,
+    spread_by="sale_id",
 )
 LOADED_POLLS = Table("loaded_polls", "poll_id bigint", sorted_by="poll_id")
 WAITING = Table(
@@ -45,6 +46,7 @@ WAITING = Table(
     f"poll_id bigint, event_pos int, polled_at timestamp_ntz, url string, reason string, event {feed.event_type()}",
     day="poll_day",
     day_from="polled_at",
+    spread_by="poll_id",
 )
 
 NUMBERED_TABLES = (SALES, RELEASES, ARTISTS, GENRES, COUNTRIES)
@@ -54,15 +56,19 @@ SALE_DETAILS = ("sale_id", "sale_date", "sale_price", "country_name", *SOLD_RELE
 
 def write_batch(batch: Batch, polls: DataFrame | None, source: Tables) -> dict[str, int]:
     """Write one batch, uncommitted, with the item pages and places of `source`; return its figures, if any."""
-    pages_read, offered, _ = run_together(
+
+    def read_pages() -> tuple[int, list[DataFrame]]:
+        count = _write_new_pages(batch, source)
+        return count, [_wake_events(batch)] if count and batch.holds(WAITING) else []
+
+    (pages_read, woken), new, _ = run_together(
         batch.spark,
-        lambda: _write_new_pages(batch, source),
+        read_pages,
         lambda: [] if polls is None else [_new_events(batch, polls)],
         partial(batch.note_highest_ids, *NUMBERED_TABLES),
     )
     figures = {"pages_read": pages_read} if pages_read else {}
-    if pages_read and batch.holds(WAITING):
-        offered.append(_wake_events(batch))
+    offered = new + woken
     return figures | _write_events(batch, union_all(offered)) if offered else figures
 
 
@@ -183,7 +189,10 @@ def _write_events(batch: Batch, events: DataFrame) -> dict[str, int]:
     pages = pages_for(batch, events.select(transform.needed_url()))
     judged = transform.with_rejected_text(transform.judged_events(events, pages))
     waits, opens_poll = transform.waits_for_page(), (F.col("event_pos") <= 0) & ~F.col("recovered")
-    kept = (feed.event_key().alias("event_key"), "url", F.when(waits, F.col("event")).alias("event"))
+    # Each outcome gets only the form of the event that its own table stores.
+    judged = judged.withColumn("rejected", F.when(~waits, F.col("rejected")))
+    event_key = F.when(F.isnull("reason"), feed.event_key())
+    kept = (event_key.alias("event_key"), "url", F.when(waits, F.col("event")).alias("event"))
     judged, counted = stage_measured(
         judged.select(*transform.REJECTS.columns, *SALE_ROW, *kept),
         polls=F.count_if(opens_poll),

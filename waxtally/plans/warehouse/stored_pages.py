@@ -29,7 +29,8 @@ def add_pages(batch: Batch, fetches: DataFrame, place_names: DataFrame) -> int:
 
 def current_pages(rows: DataFrame) -> DataFrame:
     """Of rows of PAGES, the one with the highest `fetch_id` for each URL."""
-    return newest(rows, ["url"], "fetch_id")
+    # URLs all begin alike, so they sort faster with their hash in front.
+    return newest(rows, ["url_hash", "url"], "fetch_id")
 
 
 def pages_for(tables: Snapshot, urls: DataFrame) -> DataFrame:
